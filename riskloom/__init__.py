@@ -1,10 +1,3 @@
 """Card-fraud and loan-default analytics on Apache Spark."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# The few NumPy kernels travel with their tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

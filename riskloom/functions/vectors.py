@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.runtime import on_executors
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a non-empty Arrow column of equally long lists as a matrix with one row per list."""
@@ -31,8 +33,7 @@ def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
 def map_vectors(kernel: Callable[[np.ndarray], np.ndarray | pa.Array], column: str, result_type: str) -> Column:
     """Apply ``kernel``, which maps a matrix to one value per row, to Arrow batches of an array column."""
 
-    @F.arrow_udf(result_type)
     def on_batch(vectors: pa.Array) -> pa.Array:
         return pa.array(kernel(to_matrix(vectors)))
 
-    return on_batch(column)
+    return F.arrow_udf(on_executors(on_batch), result_type)(column)

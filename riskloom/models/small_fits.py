@@ -1,0 +1,102 @@
+"""Tree growth inside one task, for tables of a checked, small size.
+
+MLlib launches a Spark job per tree level. On a table of a partition or so nearly all of that time is scheduling, and
+a parameter search over it would launch half a million jobs. There Spark spreads whole fits over the cluster instead.
+The method is MLlib's own (32 quantile bins, weighted variance reduction), so settings carry over between the two.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from riskloom.models.trees import LEAF, Tree
+
+BINS = 32
+MIN_GAIN = 1e-12
+ROWS_PER_FIT = 10_000
+MAX_CELLS = 20_000_000
+
+
+def is_small(n_rows: int, width: int, n_fits: int = 1) -> bool:
+    """Whether to give each task whole fits: the more fits share the cluster, the larger the table may be."""
+    return n_rows <= ROWS_PER_FIT * n_fits and n_rows * width <= MAX_CELLS
+
+
+def _split_points(column: np.ndarray) -> np.ndarray:
+    """Up to ``BINS - 1`` points between distinct values, at about equal ranks, padded with infinity."""
+    values, counts = np.unique(column, return_counts=True)
+    after = np.arange(len(values) - 1)
+    if len(values) > BINS:
+        ranks = len(column) * np.arange(1, BINS) / BINS
+        after = np.unique(counts.cumsum().searchsorted(ranks).clip(max=len(values) - 2))
+    return np.pad((values[after] + values[after + 1]) / 2, (0, BINS - len(after)), constant_values=np.inf)
+
+
+class BinnedTable:
+    """Labelled vectors with each feature cut into bins, ready to grow any number of trees on."""
+
+    def __init__(self, vectors: np.ndarray, labels: np.ndarray):
+        self.vectors, self.labels = vectors, labels
+        self.size, self.width = vectors.shape
+        self._points = np.array([_split_points(column) for column in vectors.T])
+        bins = np.array([points.searchsorted(column, side="right") for points, column in zip(self._points, vectors.T)])
+        # Label and bin share one code, so a single count gives both the rows and the class weight in a bin.
+        self._codes = (2 * bins + labels).astype(np.uint8)
+        self._at_or_below = np.triu(np.ones((BINS, BINS))).repeat(2, axis=0)
+
+    def grow(
+        self,
+        rows: np.ndarray,
+        targets: np.ndarray,
+        class_weights: Sequence[float],
+        depth: int,
+        min_leaf: int,
+        n_tried: int,
+        random: np.random.Generator,
+    ) -> tuple[Tree, np.ndarray]:
+        """Fit ``targets`` on the listed ``rows``, level by level. Returns the tree and each feature's gain."""
+        weights = np.asarray(class_weights)[self.labels[rows]]
+        masses = weights * targets[rows]
+        weight_below = self._at_or_below * np.tile(class_weights, BINS)[:, None]
+        node, n_nodes, next_id = np.zeros(len(rows), np.intp), 1, 1
+        levels, gains = [], np.zeros(self.width)
+        while n_nodes:
+            value = np.bincount(node, masses, n_nodes) / np.bincount(node, weights, n_nodes).clip(min=MIN_GAIN)
+            feature = np.full(n_nodes, LEAF)
+            is_open = (np.bincount(node, minlength=n_nodes) >= 2 * min_leaf) & (len(levels) < depth)
+            is_open &= np.bincount(node, (targets[rows] - value[node]) ** 2, n_nodes) > MIN_GAIN
+            if is_open.any():
+                kept = is_open[node]
+                tried = np.sort(random.permutation(self.width)[:n_tried])
+                open_no = (is_open.cumsum() - 1)[node[kept]]
+                gain, best, point = self._best_splits(rows[kept], open_no, masses[kept], weight_below, tried, min_leaf)
+                useful = gain > MIN_GAIN
+                splitting = np.flatnonzero(is_open)[useful]
+                feature[splitting], value[splitting] = best[useful], point[useful]
+                gains += np.bincount(best[useful], gain[useful], self.width)
+            splits = feature != LEAF
+            first_child = 2 * (splits.cumsum() - 1)
+            levels.append((feature, value, (next_id + first_child) * splits))
+            kept = splits[node]
+            rows, node, weights, masses = rows[kept], node[kept], weights[kept], masses[kept]
+            node = first_child[node] + (self.vectors[rows, feature[node]] >= value[node])
+            n_nodes = 2 * int(splits.sum())
+            next_id += n_nodes
+        return Tree(*map(np.concatenate, zip(*levels))), gains
+
+    def _best_splits(self, rows, node, masses, weight_below, tried, min_leaf) -> tuple[np.ndarray, ...]:
+        """Per node: the largest drop in weighted squared error, and the feature and point that give it."""
+        n_nodes, codes_per_node = node.max() + 1, 2 * BINS * len(tried)
+        slots = np.arange(0, codes_per_node, 2 * BINS)[:, None] + node * codes_per_node
+        slots += self._codes[tried].take(rows, axis=1)
+        counts, mass = (
+            np.bincount(slots.ravel(), by, n_nodes * codes_per_node).reshape(-1, 2 * BINS).astype(float, copy=False)
+            for by in (None, np.tile(masses, len(tried)))
+        )
+        n, weight, mass = counts @ self._at_or_below, counts @ weight_below, mass @ self._at_or_below
+        all_n, all_weight, all_mass = n[:, -1:], weight[:, -1:], mass[:, -1:]
+        excess = mass - weight * (all_mass / all_weight)
+        gain = excess * excess * all_weight / (weight * (all_weight - weight) + MIN_GAIN)
+        gain = (gain * ((n >= min_leaf) & (n <= all_n - min_leaf))).reshape(n_nodes, -1)
+        which, bin_no = np.divmod(gain.argmax(axis=1), BINS)
+        return gain.max(axis=1), tried[which], self._points[tried[which], bin_no]

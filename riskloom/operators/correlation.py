@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import double_sql, is_finite, quoted
 from riskloom.operators.series import melt_by_class, per_feature, series_name
-from riskloom.runtime import small_frame
+from riskloom.runtime import on_executors, small_frame
 
 # A sum of squares this small, relative to the terms it is the difference of, is rounding noise.
 ROUNDING_NOISE = 1e-13
@@ -48,7 +48,8 @@ def pair_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     width = len(columns)
     partial = rows.selectExpr(*[f"double({quoted(name)})" for name in columns]).mapInArrow(
-        _partition_moments, "a int, b int, n bigint, mean_a double, mean_b double, aa double, bb double, ab double"
+        on_executors(_partition_moments),
+        "a int, b int, n bigint, mean_a double, mean_b double, aa double, bb double, ab double",
     )
     blanks = rows.sparkSession.range(0, width * width, 1, 1).selectExpr(
         f"int(id DIV {width}) AS a", f"int(id % {width}) AS b", "0L AS n"

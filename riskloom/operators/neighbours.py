@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.vectors import map_vectors, squared_distances, to_lists, to_matrix
 from riskloom.operators.sampling import SEED, draw, uniform
-from riskloom.runtime import materialize, shuffle_partitions
+from riskloom.runtime import materialize, on_executors, shuffle_partitions
 
 POINTS_PER_CELL = 2048
 MAX_CELLS = 16_384
@@ -156,7 +156,8 @@ class NeighbourIndex:
         )
         task, partitions = ["cell", "block", "lane"], 2 * shuffle_partitions(visits.sparkSession)
         left, right = (side.toDF(*side.columns).repartition(partitions, *task).groupBy(*task) for side in (queries, blocks))
-        return left.cogroup(right).applyInArrow(lambda lane, block: _search_block(wanted, lane, block), FOUND_SCHEMA)
+        search = on_executors(lambda lane, block: _search_block(wanted, lane, block))
+        return left.cogroup(right).applyInArrow(search, FOUND_SCHEMA)
 
     def _best(self, found: DataFrame, exclude_self: bool) -> DataFrame:
         pairs = found.select("id", F.inline(F.arrays_zip("neighbour_ids", "distances")).alias("neighbour_id", "distance"))

@@ -1,12 +1,16 @@
 """Session set-up and the execution helpers that the operators share."""
 
+import io
 import math
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.sources import files
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,7 +36,8 @@ SESSION_DEFAULTS = {
 MAX_BROADCAST_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 10
 
-_checkpoint_setup = threading.Lock()
+_setup_lock = threading.RLock()
+_contexts_with_package = weakref.WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,7 +49,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    with _checkpoint_setup:
+    with _setup_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
             if context.master.partition("[")[0] != "local":
@@ -58,6 +65,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def on_executors(function: Callable) -> Callable:
+    """Return ``function`` once the executors can import this package, so that it need not be installed on them."""
+    spark, package = SparkSession.active(), Path(__file__).parent
+    with _setup_lock:
+        # A package that is no folder came from an archive that spark-submit has shipped already.
+        if package.is_dir() and spark.sparkContext not in _contexts_with_package:
+            content, path = io.BytesIO(), f"{scratch_folder(spark, package.name)}.zip"
+            with zipfile.ZipFile(content, "w") as archive:
+                for source in package.rglob("*.py"):
+                    archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+            files.write_bytes(spark, path, content.getvalue())
+            spark.sparkContext.addPyFile(files.qualified(spark, path))
+            _contexts_with_package.add(spark.sparkContext)
+    return function
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder: readers see the same values even after an executor is lost."""
     shared_folder(rows.sparkSession)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -17,6 +17,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     system, location = _locate(spark, path)
@@ -48,18 +54,23 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def write_json(spark: SparkSession, path: str, document: object) -> None:
-    """Write a new JSON file that appears whole or not at all. NumPy values are written as lists and numbers."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file that appears whole or not at all."""
     system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(document, default=lambda value: value.tolist()).encode())
+        stream.write(content)
     finally:
         stream.close()
     if exists(spark, path) or not system.rename(draft, _locate(spark, path)[1]):
         raise FileExistsError(f"will not overwrite {path}")
 
 
+def write_json(spark: SparkSession, path: str, document: object) -> None:
+    """Write a new JSON file. NumPy values are written as lists and numbers."""
+    write_bytes(spark, path, json.dumps(document, default=lambda value: value.tolist()).encode())
+
+
 def read_json(spark: SparkSession, path: str):
     """Read a file written by :func:`write_json`."""
     system, location = _locate(spark, require(spark, path))
