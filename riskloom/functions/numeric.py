@@ -24,8 +24,8 @@ def finite_sql(name: str) -> str:
 
 
 def is_finite(*names: str) -> Column:
-    """True where all the columns hold finite numbers, and never null."""
-    return F.expr(f"({' AND '.join(map(finite_sql, names))}) <=> true")
+    """True where all the columns hold finite numbers; false or null elsewhere."""
+    return F.expr(" AND ".join(map(finite_sql, names)))
 
 
 def finite(name: str) -> Column:

@@ -51,11 +51,11 @@ def score_cards(
     with new_run(spark, output) as run:
         cards = load_cards(run, source)
         require_columns(cards, ["txn_id", *CARD_MEASURES])
-        payments = with_model_inputs(spread(cards.where(is_scorable()))).withColumn("row_key", F.col("txn_id"))
-        scores = score_with_each(payments, pipelines, "txn_id")
+        payments = with_model_inputs(spread(cards.where(is_scorable())), all_scorable=True)
+        scores = score_with_each(payments.withColumn("row_key", F.col("txn_id")), pipelines, "txn_id")
         tables = {
             "predictions": scores.select("txn_id", "model_name", *_verdict("score", threshold)),
-            "quarantine": cards.where(~is_scorable()).withColumn("reason", unscorable_reason()),
+            "quarantine": cards.where(~is_scorable().eqNullSafe(True)).withColumn("reason", unscorable_reason()),
         }
         return run.write_tables(tables)[0]
 
@@ -87,7 +87,8 @@ def replies(triaged: DataFrame, pipelines: Mapping[str, ScoringPipeline]) -> Dat
 
     def answer(name: str) -> DataFrame:
         accepted = triaged.where((F.col("outcome") == "scored") & (F.col("model_used") == name))
-        payments = with_model_inputs(requests.valid_records(accepted, "received_at", "model_used", "threshold"))
+        records = requests.valid_records(accepted, "received_at", "model_used", "threshold")
+        payments = with_model_inputs(records, all_scorable=True)
         return pipelines[name].score(payments.withColumn("row_key", F.xxhash64("request_id", "item_no"))).select(
             "request_id",
             "item_no",

@@ -46,7 +46,7 @@ HYBRID_WEIGHTS = {"boosted_trees": ensembles.SUPERVISED_WEIGHT, "isolation_fores
 
 
 def _model_rows(cards: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    return with_model_inputs(usable_payments(cards)).select("txn_id", FRAUD_LABEL, *inputs)
+    return with_model_inputs(usable_payments(cards), all_scorable=True).select("txn_id", FRAUD_LABEL, *inputs)
 
 
 def card_dataset(cards: DataFrame, test_share: float = TEST_SHARE, inputs: Sequence[str] = MODEL_INPUTS) -> Dataset:
@@ -85,9 +85,9 @@ def train_and_score(spark: SparkSession, source: str, output: str, model: str) -
         return run.write_table("scores", scores.drop("row_key", "label", *MODEL_INPUTS))
 
 
-def fit_logistic(spark: SparkSession, source: str, output: str, spec: LogisticSpec = SPECS["logistic_regression"]) -> DataFrame:
+def fit_logistic(spark: SparkSession, source: str, output: str, max_iterations: int = 1000) -> DataFrame:
     """Fit and save a logistic model on all usable payments and list its coefficients; none unless both classes occur."""
-    schema = "feature string, coefficient double, importance double"
+    spec, schema = LogisticSpec(max_iterations=max_iterations), "feature string, coefficient double, importance double"
     with new_run(spark, output) as run:
         cards = load_cards(run, source)
         if not all(rebalancing.class_counts(usable_payments(cards), FRAUD_LABEL)):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.accounts import ACCOUNT, PROFILE_COLUMNS, account_profiles
-from riskloom.runtime import lookup
+from riskloom.runtime import lookup, materialize
 from riskloom.sources.batches import BATCH_NO, AppendTable, UpsertTable
 from riskloom.sources.tables import read_parquet
 
@@ -38,7 +38,7 @@ class ProfileStore:
         bookings = self._bookings.read()
         if applied:
             touched = bookings.where(F.col(BATCH_NO) == delivery_no).select(ACCOUNT).distinct()
-            bookings = bookings.join(lookup(touched), ACCOUNT, "left_semi")
+            bookings = materialize(bookings.join(lookup(touched), ACCOUNT, "left_semi"))
         known = self._profiles.read().select(ACCOUNT, "first_delivery")
         stamps = {"first_delivery": F.coalesce("first_delivery", F.lit(delivery_no)), "last_delivery": F.lit(delivery_no)}
         self._profiles.upsert(account_profiles(bookings).join(known, ACCOUNT, "left").withColumns(stamps), delivery_no)

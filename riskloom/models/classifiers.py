@@ -34,7 +34,7 @@ MLLIB_COLUMNS = {
     "rawPredictionCol": "",
     "predictionCol": "",
 }
-# Tells MLlib that there are two classes even where a training set shows one.
+# Without this, a forest that was shown label 0 alone would give no probability for label 1.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -52,12 +52,15 @@ class MllibClassifier(Classifier):
     @classmethod
     def train(cls, estimator: Estimator, examples: Examples, class_weights: Sequence[float]) -> Self:
         """Fit ``estimator`` across the cluster."""
+        metadata = BINARY_LABEL if isinstance(estimator, RandomForestClassifier) else None
         rows = examples.partitioned().select(
-            F.col("label").cast("double").alias("label", metadata=BINARY_LABEL),
+            F.col("label").cast("double").alias("label", metadata=metadata),
             F.get(F.lit([float(weight) for weight in class_weights]), "label").alias("_weight"),
             array_to_vector(F.col(FEATURES)).alias("_vector"),
         )
-        return cls(estimator.setParams(**MLLIB_COLUMNS).fit(materialize(rows)))
+        for name, column in MLLIB_COLUMNS.items():
+            estimator.set(estimator.getParam(name), column)
+        return cls(estimator.fit(materialize(rows)))
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         scored = self.fitted.transform(rows.withColumn("_vector", array_to_vector(F.col(FEATURES))))

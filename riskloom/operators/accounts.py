@@ -52,7 +52,7 @@ BEHAVIOUR_FEATURES = {
     "had_negative_balance": "if({balance_min} < 0, 1, 0)",
     "negative_balance_depth": "if({balance_min} >= 0, 0D, -{balance_min})",
     "balance_skew_indicator": "({balance_mean} - {balance_median}) / ({balance_std} + 1)",
-    "tx_type_diversity": "-aggregate({type_shares}, 0D, (total, p) -> total + p * ln(p + 1e-10))",
+    "tx_type_diversity": "{type_entropy}",
 }
 
 
@@ -136,23 +136,32 @@ def fit_categories(ledger: DataFrame) -> list[str]:
     return sorted(row.feature for row in found)
 
 
-def _share_maps(ledger: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Per account, ``category_shares`` maps each fitted category that it uses to its share of the bookings."""
+def source_columns(categories: Sequence[str]) -> list[str]:
+    """The ledger columns that fitted categories came from."""
+    return [column for column, prefix in CATEGORY_PREFIXES.items() if any(c.startswith(prefix) for c in categories)]
+
+
+def _category_mix(ledger: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Per account: ``category_shares``, a map of the listed categories it uses, and the entropy of all its types."""
     features = _category_features(ledger)
-    counts = (
+    is_type = f"startswith(feature, '{CATEGORY_PREFIXES['trans_type']}')"
+    listed = F.when(F.col("feature").isin(list(categories)), F.struct("feature", "share"))
+    return (
         _bookings(ledger)
         .groupBy(ACCOUNT, *features)
         .count()
         .repartition(ACCOUNT)
         .select(ACCOUNT, "count", F.explode(F.array(*features.values())).alias("feature"))
-        .groupBy(ACCOUNT, F.when(F.col("feature").isin(list(categories)), F.col("feature")).alias("feature"))
+        .groupBy(ACCOUNT, "feature")
         .agg(F.sum("count").alias("n"))
+        .withColumn("share", F.expr(f"{len(features)} * n / sum(n) OVER (PARTITION BY {ACCOUNT})"))
+        .groupBy(ACCOUNT)
+        .agg(
+            F.map_from_entries(F.collect_list(listed)).alias("category_shares"),
+            # Summed as whole multiples of 1e-16, so that equal shares give equal bits in whatever order they come.
+            F.expr(f"sum(if({is_type}, bigint(-1e16 * share * ln(share + 1e-10)), NULL)) / 1e16").alias("entropy"),
+        )
     )
-    totals = counts.groupBy(ACCOUNT).agg(
-        F.expr("map_from_entries(collect_list(if(feature IS NULL, NULL, struct(feature, n))))").alias("counts"),
-        (F.sum("n") / len(features)).alias("n_rows"),
-    )
-    return totals.select(ACCOUNT, F.expr("transform_values(counts, (k, n) -> n / n_rows)").alias("category_shares"))
 
 
 def category_shares(ledger: DataFrame) -> DataFrame:
@@ -160,24 +169,26 @@ def category_shares(ledger: DataFrame) -> DataFrame:
     categories = fit_categories(ledger)
     feature = F.explode(F.lit(categories).cast("array<string>")).alias("feature")
     share = F.coalesce(F.try_element_at("category_shares", "feature"), F.lit(0.0))
-    return _share_maps(ledger, categories).select("*", feature).select(ACCOUNT, "feature", share.alias("share"))
+    return _category_mix(ledger, categories).select("*", feature).select(ACCOUNT, "feature", share.alias("share"))
 
 
-def account_features(profiles: DataFrame, ledger: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Extend the profiles with ``category_shares`` and the behaviour features.
+def account_features(ledger: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
+    """The profiles with their behaviour features and, given fitted ``categories``, their ``category_shares``.
 
-    The shares are a map, not columns, because categories may differ in case alone. Type diversity is null where the
-    categories hold a single type.
+    The shares are a map, not columns, because categories may differ in case alone. Type diversity is null if all
+    accounts together have a single type.
     """
-    if not _category_features(ledger):
-        return derive(profiles, BEHAVIOUR_FEATURES)
-    accounts = profiles.join(_share_maps(ledger, categories), ACCOUNT)
+    accounts = account_profiles(ledger)
+    if _category_features(ledger):
+        mix = _category_mix(ledger, categories or [])
+        accounts = accounts.join(mix.drop("category_shares") if categories is None else mix, ACCOUNT)
     if "trans_type" in ledger.columns:
-        prefix = CATEGORY_PREFIXES["trans_type"]
-        several = sum(name.startswith(prefix) for name in categories) > 1
-        shares = F.map_values(F.map_filter("category_shares", lambda name, _: name.startswith(prefix)))
-        accounts = accounts.withColumn("type_shares", F.when(F.lit(several), F.sort_array(shares)))
-    return derive(accounts, BEHAVIOUR_FEATURES).drop("type_shares")
+        if categories is None:
+            n_types = _distinct_categories(ledger.select(ACCOUNT, "trans_type")).agg(F.count("*")).scalar()
+        else:
+            n_types = F.lit(sum(name.startswith(CATEGORY_PREFIXES["trans_type"]) for name in categories))
+        accounts = accounts.withColumn("type_entropy", F.when(n_types > 1, F.col("entropy")))
+    return derive(accounts, BEHAVIOUR_FEATURES).drop("entropy", "type_entropy")
 
 
 def profile_summary(ledger: DataFrame) -> DataFrame:

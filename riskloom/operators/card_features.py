@@ -42,7 +42,7 @@ EXTENDED_FEATURES = {
 
 
 def is_scorable() -> Column:
-    """Whether a payment has finite components and a finite amount that is not negative; never null."""
+    """Whether a payment has finite components and a finite amount that is not negative."""
     return is_finite(*CARD_MEASURES) & (F.col("amount") >= 0)
 
 
@@ -62,11 +62,14 @@ def usable_payments(cards: DataFrame) -> DataFrame:
     return labelled(cards, FRAUD_LABEL).where(is_scorable())
 
 
-def with_model_inputs(cards: DataFrame) -> DataFrame:
-    """Add the derived ones of :data:`MODEL_INPUTS`. Without a time, both hour features are 0."""
+def with_model_inputs(cards: DataFrame, all_scorable: bool = False) -> DataFrame:
+    """Add the derived ones of :data:`MODEL_INPUTS`. Without a time, both hour features are 0.
+
+    ``all_scorable`` skips a second check of the measures, which would make the stage too large for the JIT compiler.
+    """
     if "time_s" not in cards.columns:
         cards = cards.withColumn("time_s", F.lit(None).cast("double"))
-    return derive(with_finite(cards, CARD_COLUMNS), DERIVED_INPUTS)
+    return derive(with_finite(cards, ["time_s"] if all_scorable else CARD_COLUMNS), DERIVED_INPUTS)
 
 
 def with_extended_features(cards: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.bands import EFFECT_SIZES, band
-from riskloom.functions.numeric import EPSILON
-from riskloom.functions.tails import kolmogorov_tail, two_sided_normal_tail
-from riskloom.operators.ordering import cumulative_counts
+from riskloom.functions.numeric import EPSILON, quoted
+from riskloom.operators.rank_tests import rank_tests
 from riskloom.operators.series import melt_by_class, per_feature
 from riskloom.runtime import small_frame
 
@@ -37,40 +36,10 @@ def with_effect_rank(effects: DataFrame, decimals: int | None = None) -> DataFra
     return effects.withColumn("d_rank", F.row_number().over(Window.orderBy(size.desc_nulls_last(), "feature")))
 
 
-def rank_tests(values: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per feature, from one ordering of its values: the Kolmogorov-Smirnov and Mann-Whitney tests.
-
-    The statistics ``ks_stat`` and ``u0`` are exact. The two-sided ``ks_p`` and ``u_p`` are asymptotic, the latter
-    with tie and continuity corrections.
-    """
-    levels = cumulative_counts(values, ["series"], "value", {"c0": 1 - F.col("label"), "c1": F.col("label")})
-    sums = per_feature(
-        levels,
-        names,
-        F.expr("coalesce(sum(c0), 0)").alias("n0"),
-        F.expr("coalesce(sum(c1), 0)").alias("n1"),
-        F.expr("max(abs(try_divide(c0_so_far, c0_total) - try_divide(c1_so_far, c1_total)))").alias("ks_stat"),
-        F.expr("coalesce(sum(c0 * (c1_so_far - c1 / 2)), 0)").alias("u0"),
-        F.expr("sum((c0 + c1 - 1D) * (c0 + c1) * (c0 + c1 + 1))").alias("ties"),
-    )
-    pairs, n = F.col("n0").cast("double") * F.col("n1"), F.col("n0").cast("double") + F.col("n1")
-    variance = pairs / 12 * (n + 1 - F.try_divide("ties", n * (n - 1)))
-    z = F.when(variance > 0, (F.abs(F.col("u0") - pairs / 2) - 0.5) / F.sqrt(variance))
-    return sums.withColumn("ks_scaled", F.col("ks_stat") * F.sqrt(F.try_divide(pairs, n))).select(
-        "feature",
-        "n0",
-        "n1",
-        "ks_stat",
-        kolmogorov_tail("ks_scaled").alias("ks_p"),
-        "u0",
-        two_sided_normal_tail(z).alias("u_p"),
-    )
-
-
 def fraud_discrimination(cards: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Per card column: class statistics, effect size and its rank, and both rank tests."""
-    values = melt_by_class(cards, columns, label)
-    report = class_effects(values, columns).join(rank_tests(values, columns).drop("n0", "n1"), "feature")
+    tests = rank_tests(cards, dict(zip(columns, columns)), label).drop("n0", "n1")
+    report = class_effects(melt_by_class(cards, columns, label), columns).join(tests, "feature")
     return with_effect_rank(report).selectExpr(
         "feature",
         "n0 AS n_normal",
@@ -113,10 +82,10 @@ def default_discrimination(
 
     Derived ratios carry rounding noise, so the distributions are compared at six decimal places.
     """
-    names = list(columns)
+    millionths = table.withColumns({column: F.expr(f"rint({quoted(column)} * 1e6)") for column in columns.values()})
+    tests = rank_tests(millionths, columns, label).select("feature", "ks_stat", "ks_p")
     values = melt_by_class(table, list(columns.values()), label)
-    tests = rank_tests(values.withColumn("value", F.round("value", 6)), names).select("feature", "ks_stat", "ks_p")
-    report = class_effects(values, names, sample_variance=False).join(tests, "feature")
+    report = class_effects(values, list(columns), sample_variance=False).join(tests, "feature")
     return with_effect_rank(report.where(f"n0 >= {MIN_GOOD_LOANS} AND n1 >= {MIN_DEFAULTS}"), decimals=9).selectExpr(
         "feature",
         "mean0 AS mean_good",

@@ -27,7 +27,6 @@ THRESHOLD_PERCENTS = tuple(range(10, 91, 5))
 DEFAULT_THRESHOLD = 0.5
 FALSE_ALERT_COST = 10.0
 MISSED_CASE_COST = 100.0
-MAX_BROADCAST_MODELS = 1000
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
@@ -242,7 +241,7 @@ def approximate_ranking_metrics(scored: DataFrame, resolution_bits: int = 11) ->
     n_bounds = 2**resolution_bits - 1
     shares = F.expr(f"array({', '.join(f'{(no + 0.5) / n_bounds}D' for no in range(n_bounds))})")
     sketch = F.percentile_approx("score", shares, 8 * n_bounds).alias("bounds")
-    bounds = lookup(scored.where("true_label = 1").groupBy(MODEL).agg(sketch), MAX_BROADCAST_MODELS)
+    bounds = lookup(scored.where("true_label = 1").groupBy(MODEL).agg(sketch), cells_per_row=n_bounds)
     located = scored.join(bounds, MODEL, "left").withColumn("reached", F.lit(0))
     for step in (2**bit for bit in reversed(range(resolution_bits))):
         further = f"if(get(bounds, reached + {step - 1}) <= score, reached + {step}, reached)"

@@ -124,7 +124,7 @@ def _join_features(
     behaviour, ranks = concurrently(
         loans.sparkSession,
         [
-            lambda: lookup(accounts.account_features(accounts.account_profiles(ledger), ledger, categories)),
+            lambda: lookup(accounts.account_features(ledger, categories)),
             lambda: _amount_ranks(amounts),
         ],
     )
@@ -146,6 +146,7 @@ class LoanFeatureState:
 
     def transform(self, loans: DataFrame, ledger: DataFrame) -> DataFrame:
         """The feature table of other loans. No loan's features depend on the loans beside it."""
+        require_columns(ledger, accounts.source_columns(self.categories))
         amounts = _amounts(loans) if self.amounts is not None else None
         if amounts is not None:
             amounts = self.amounts.unionByName(amounts.withColumn("n", F.lit(0)))

@@ -77,6 +77,8 @@ def _accumulate(
     weights: Sequence[str],
     descending: bool = False,
 ) -> DataFrame:
+    # Left to itself, Spark would keep an input that is partitioned by the keys alone, a whole group to a task.
+    rows = rows.repartition(*keys, *slices)
     direction = F.desc if descending else F.asc
     group = Window.partitionBy(*keys)
     earlier_slices = group.orderBy(*map(direction, slices)).rowsBetween(Window.unboundedPreceding, -1)

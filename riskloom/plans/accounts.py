@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.profile_refresh import ProfileStore
 from riskloom.operators import accounts
-from riskloom.runtime import concurrently, scratch_folder
+from riskloom.runtime import scratch_folder
 from riskloom.sources.tables import read_table
 
 LATEST_DELIVERY_START = date(2024, 12, 1)
@@ -35,11 +35,8 @@ def account_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's volatility, stability, overdraft and diversity features."""
-    ledger = read_table(spark, data_dir, "ledger").drop("operation")
-    profiles, categories = concurrently(
-        spark, [lambda: accounts.account_profiles(ledger), lambda: accounts.fit_categories(ledger)]
-    )
-    return accounts.account_features(profiles, ledger, categories).select(accounts.ACCOUNT, *accounts.BEHAVIOUR_FEATURES)
+    features = accounts.account_features(read_table(spark, data_dir, "ledger").drop("operation"))
+    return features.select(accounts.ACCOUNT, *accounts.BEHAVIOUR_FEATURES)
 
 
 def account_profile_refresh(

@@ -8,10 +8,11 @@ from riskloom.jobs import card_exploration
 from riskloom.operators import correlation, density, describe, discrimination, timeline
 from riskloom.operators.loan_features import LOAN_TERMS
 from riskloom.operators.quantiles import approximate_quantiles
+from riskloom.operators.rank_tests import rank_tests
 from riskloom.operators.series import melt_by_class
 from riskloom.runtime import concurrently, scratch_folder
 from riskloom.sources.schemas import CARD_COLUMNS, CARD_MEASURES, COMPONENTS, FRAUD_LABEL, LOAN_STATUSES
-from riskloom.sources.tables import read_table, spread, table_path
+from riskloom.sources.tables import read_table, table_path
 
 KEY_PAIRS = (("v14", "v12"), ("v14", "v17"), ("v10", "v12"))
 REPORTED_PERCENTILES = (25, 50, 75, 95, 99)
@@ -33,7 +34,7 @@ def card_numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles and tail cutoffs of every card column."""
-    return approximate_quantiles(spread(_cards(spark, data_dir)), CARD_COLUMNS, REPORTED_PERCENTILES)
+    return approximate_quantiles(_cards(spark, data_dir), CARD_COLUMNS, REPORTED_PERCENTILES)
 
 
 def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +91,13 @@ def card_outlier_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_discrimination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card columns ranked by effect size, with class statistics and the gap between their distributions."""
-    report = discrimination.fraud_discrimination(spread(_cards(spark, data_dir)), CARD_COLUMNS, FRAUD_LABEL)
+    report = discrimination.fraud_discrimination(_cards(spark, data_dir), CARD_COLUMNS, FRAUD_LABEL)
     return report.drop("u_normal", "rank_sum_p")
 
 
 def card_rank_sum_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card column, the Mann-Whitney test of whether frauds rank differently from normal payments."""
-    values = melt_by_class(spread(_cards(spark, data_dir)), CARD_COLUMNS, FRAUD_LABEL)
-    return discrimination.rank_tests(values, CARD_COLUMNS).selectExpr(
+    return rank_tests(_cards(spark, data_dir), dict(zip(CARD_COLUMNS, CARD_COLUMNS)), FRAUD_LABEL).selectExpr(
         "feature", "n0 AS n_normal", "n1 AS n_fraud", "u0 AS u_normal", "u_p AS p_value"
     )
 

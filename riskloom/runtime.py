@@ -27,13 +27,15 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so a wide stage runs ten times faster unfused than fused beyond this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_CELLS = 4_000_000
 MAX_CONCURRENT_JOBS = 10
 
 _setup_lock = threading.RLock()
@@ -97,14 +99,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def lookup(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup(rows: DataFrame, cells_per_row: int | None = None) -> DataFrame:
     """Prepare the one-row-per-key side of a join.
 
-    It is broadcast if it counts few enough rows. Otherwise it is shuffled from its checkpoint, which lets adaptive
-    execution split the other side's hot keys; it cannot do so when an aggregate feeds the join directly.
+    It is broadcast if it counts few enough cells; give ``cells_per_row`` if it has arrays. Otherwise it is shuffled
+    from its checkpoint, which lets adaptive execution split the other side's hot keys. That is not possible when an
+    aggregate feeds the join directly.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_broadcast_rows else rows
+    cells = rows.count() * (cells_per_row or len(rows.columns))
+    return F.broadcast(rows) if cells <= MAX_BROADCAST_CELLS else rows
 
 
 def parallelism(spark: SparkSession) -> int:

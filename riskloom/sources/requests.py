@@ -11,9 +11,7 @@ from riskloom.sources.schemas import CARD_COLUMNS, CARD_FIELD_NAMES
 OPTIONAL_FIELD = "Time"
 AMOUNT_FIELD = "Amount"
 # Variant fields keep apart what a double would blur: absent from null, and a number from a quoted number.
-RECORD_FIELDS = ", ".join(f"`{name}` variant" for name in CARD_FIELD_NAMES.values())
-BATCH_FIELDS = f"transactions array<struct<{RECORD_FIELDS}>>"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+RECORD_SCHEMA = f"struct<{', '.join(f'`{name}` variant' for name in CARD_FIELD_NAMES.values())}>"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -21,31 +19,18 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def _whole_payload_as(fields: str) -> Column:
-    """A list of one struct if the payload is exactly one JSON object, else null.
+def _json_records(requests: DataFrame) -> DataFrame:
+    """Add ``json_records``: the payload's records as the endpoint lays them out, null for what is no JSON object.
 
     Spark ignores whatever follows the first JSON value. So the payload is parsed as the first of two list items,
-    and only counts if the second, a seal that the payload cannot forge, is read back intact.
+    and counts only if the second, a seal that the payload cannot forge, is read back intact.
     """
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal, F.lit("}]"))
-    parsed = F.from_json(sealed, f"array<struct<{fields}, _seal bigint>>", STRICT_JSON)
-
-    def unsealed(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal), F.get(items, 0).dropFields("_seal"))
-
-    return F.transform(F.array(parsed), unsealed)
-
-
-def _json_records() -> Column:
-    # Of a repeated key Spark keeps the last value that fits the schema, so a later one that does not is sought apart.
-    last_list = F.from_json("payload", "transactions string", STRICT_JSON)["transactions"]
-    is_last = (F.regexp_count("payload", F.lit('"transactions"')) < 2) | F.from_json(
-        F.concat(F.lit("["), last_list, F.lit("]")), "array<array<struct<_seal string>>>"
-    )[0].isNotNull()
-    return F.when(F.col("endpoint") == "single", _whole_payload_as(RECORD_FIELDS)).when(
-        (F.col("endpoint") == "batch") & is_last, _whole_payload_as(BATCH_FIELDS)[0]["transactions"]
-    )
+    sealed = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
+    records = f"""
+        CASE WHEN NOT try_variant_get(sealed, '$[1]', 'bigint') <=> xxhash64(payload) THEN NULL
+             WHEN endpoint = 'single' THEN array(try_variant_get(sealed, '$[0]', '{RECORD_SCHEMA}'))
+             WHEN endpoint = 'batch' THEN try_variant_get(sealed, '$[0].transactions', 'array<{RECORD_SCHEMA}>') END"""
+    return requests.withColumn("sealed", F.expr(sealed)).withColumn("json_records", F.expr(records)).drop("sealed")
 
 
 def _checked_records() -> Column:
@@ -70,10 +55,14 @@ def _checked_records() -> Column:
 
 
 def decode(requests: DataFrame) -> DataFrame:
-    """Add ``records``, null for a malformed payload, and ``is_valid``, true if no record has a fault."""
+    """Add ``records``, null for a malformed payload, and ``is_valid``, true if no record has a fault.
+
+    Of a repeated JSON key the last one counts. Spark offers that only as a session setting, which this turns on.
+    """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     well_formed = F.expr("size(json_records) > 0 AND forall(json_records, record -> record IS NOT NULL)")
     return (
-        requests.withColumn("json_records", _json_records())
+        _json_records(requests)
         .withColumn("records", F.when(well_formed, _checked_records()))
         .withColumn("is_valid", F.expr("forall(records, record -> size(record.faults) = 0) <=> true"))
         .drop("json_records")

@@ -6,7 +6,7 @@ from riskloom.runtime import parallelism
 from riskloom.sources import files
 
 SPREAD_BYTES_PER_TASK = 256 * 1024
-SPLIT_BYTES = 128 * 1024**2
+SMALLEST_SPLIT_BYTES = 4 * 1024**2
 MAX_BATCH_BYTES = 64 * 1024**3
 
 
@@ -36,14 +36,14 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan with too few splits out to the idle cores, ahead of CPU-heavy work. Large scans are left alone."""
+    """Ahead of CPU-heavy work, deal out a scan that is too small for Spark to split. Others are left alone."""
     spark = rows.sparkSession
     paths, cores = rows.inputFiles(), parallelism(spark)
     if len(paths) >= cores:
         return rows
     size = sum(files.size_in_bytes(spark, path) for path in paths if files.exists(spark, path))
     tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > len(paths) and size < cores * SPLIT_BYTES else rows
+    return rows.repartition(tasks) if tasks > len(paths) and size < cores * SMALLEST_SPLIT_BYTES else rows
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
