@@ -37,6 +37,7 @@ JOBS = {
     "search-card-grids": card_training.search_card_grids,
     "search-card-autoencoder": card_training.search_card_autoencoder,
     "study-cards": card_training.study_card_models,
+    "explain-cards": card_training.explain_card_model,
     "score-cards": card_scoring.score_cards,
     "decode-requests": card_scoring.decode_requests,
     "answer-requests": card_scoring.summarise_batch_requests,

@@ -14,8 +14,8 @@ def quoted(name: str) -> str:
 
 
 def double_sql(value: float | None) -> str:
-    """A finite number, or null, as SQL text that keeps every bit."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
+    """A number, or null, as SQL text that keeps every bit."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
 def finite_sql(name: str) -> str:

@@ -11,6 +11,7 @@ from riskloom.jobs.ingest import load_cards
 from riskloom.models.pipeline import ScoringPipeline, score_with_each
 from riskloom.models.store import load_pipelines
 from riskloom.operators.card_features import is_scorable, unscorable_reason, with_model_inputs
+from riskloom.operators.ensembles import hybrid_blend
 from riskloom.operators.evaluation import DEFAULT_THRESHOLD
 from riskloom.runtime import cached
 from riskloom.sources import requests
@@ -38,6 +39,21 @@ def _verdict(score: str, threshold: Column | float) -> list[Column]:
     ]
 
 
+def _scorable_payments(cards: DataFrame) -> DataFrame:
+    require_columns(cards, ["txn_id", *CARD_MEASURES])
+    payments = with_model_inputs(spread(cards.where(is_scorable())), all_scorable=True)
+    return payments.withColumn("row_key", F.col("txn_id"))
+
+
+def hybrid_scores(cards: DataFrame, classifier: ScoringPipeline, detector: ScoringPipeline) -> DataFrame:
+    """Each scorable payment's classifier score, detector score and their blend, with its decision and risk level."""
+    payments = _scorable_payments(cards)
+    for name, pipeline in {"supervised_score": classifier, "anomaly_score": detector}.items():
+        payments = pipeline.score(payments).select(*payments.columns, F.col("probability").alias(name))
+    blended = hybrid_blend(payments.select("txn_id", "supervised_score", "anomaly_score"))
+    return blended.withColumn("risk_level", band("combined_score", CARD_RISK_LEVELS))
+
+
 def score_cards(
     spark: SparkSession,
     source: str,
@@ -50,9 +66,7 @@ def score_cards(
     pipelines = load_pipelines(spark, store, models)
     with new_run(spark, output) as run:
         cards = load_cards(run, source)
-        require_columns(cards, ["txn_id", *CARD_MEASURES])
-        payments = with_model_inputs(spread(cards.where(is_scorable())), all_scorable=True)
-        scores = score_with_each(payments.withColumn("row_key", F.col("txn_id")), pipelines, "txn_id")
+        scores = score_with_each(_scorable_payments(cards), pipelines, "txn_id")
         tables = {
             "predictions": scores.select("txn_id", "model_name", *_verdict("score", threshold)),
             "quarantine": cards.where(~is_scorable().eqNullSafe(True)).withColumn("reason", unscorable_reason()),

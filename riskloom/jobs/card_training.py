@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.card_sampling import report_class_counts
 from riskloom.jobs.ingest import load_cards
-from riskloom.jobs.training import choose, save_model, save_models, write_comparison, write_curves
+from riskloom.jobs.training import choose, importances, save_model, save_models, write_comparison, write_curves
 from riskloom.models import tuning
 from riskloom.models.base import FEATURES, Examples
 from riskloom.models.classifiers import BoostingSpec, ForestSpec, LogisticSpec
@@ -85,6 +85,13 @@ def train_and_score(spark: SparkSession, source: str, output: str, model: str) -
         return run.write_table("scores", scores.drop("row_key", "label", *MODEL_INPUTS))
 
 
+def explain_card_model(spark: SparkSession, source: str, output: str, model: str = "random_forest") -> DataFrame:
+    """Train and save one card classifier, and rank the model inputs by their importance to it."""
+    (name,) = choose(CLASSIFIERS, [model])
+    with new_run(spark, output) as run:
+        return importances(run, save_model(run, card_dataset(load_cards(run, source)), name, SPECS[name]))
+
+
 def fit_logistic(spark: SparkSession, source: str, output: str, max_iterations: int = 1000) -> DataFrame:
     """Fit and save a logistic model on all usable payments and list its coefficients; none unless both classes occur."""
     spec, schema = LogisticSpec(max_iterations=max_iterations), "feature string, coefficient double, importance double"
@@ -217,13 +224,18 @@ def cross_validate_cards(
 
 
 def search_card_grids(
-    spark: SparkSession, source: str, output: str, models: Collection[str] = tuple(tuning.GRIDS), folds: int = 3
+    spark: SparkSession,
+    source: str,
+    output: str,
+    models: Collection[str] = tuple(tuning.GRIDS),
+    folds: int = 3,
+    metric: str = "average_precision",
 ) -> DataFrame:
     """Cross-validate the full parameter grids of the tree models, then refit and save the best of each."""
     grids = {name: sorted(tuning.GRIDS[name], key=tuning.as_grid_label) for name in choose(tuning.GRIDS, models)}
     with new_run(spark, output) as run:
         dataset = card_dataset(load_cards(run, source))
-        search = tuning.search_trees(dataset.train, grids, folds)
+        search = tuning.search_trees(dataset.train, grids, folds, metric)
         save_models(run, dataset, search.winners)
         n_train = F.lit(dataset.train.size).cast("bigint").alias("n_train")
         history = search.history(spark, tuning.as_grid_label)

@@ -91,13 +91,14 @@ class _Progress:
 
     def run_on_shard(self, training: np.ndarray, held_out: np.ndarray, seed: Sequence[int]) -> np.ndarray:
         """A shard's part of a pass, as one vector that can be summed over the shards."""
-        spec, state = self.spec, self.state.astype(float)
+        spec, state, training = self.spec, self.state.astype(np.float32), training.astype(np.float32)
         losses = [network.reconstruction_errors(self.sizes, weights, held_out).sum() for weights in self.unjudged]
         trainer, reached = network.Trainer(self.sizes, state, spec.dropout, spec.l2, spec.learning_rate), []
         for epoch_no in range(self.epochs_done, self.epochs_done + self.next_epochs):
             trainer.run_epoch(training, spec.batch_size, epoch_no, np.random.default_rng([*seed, epoch_no]))
             reached.append(state[0].copy())
-        return np.concatenate([[len(training), len(held_out)], losses, len(training) * np.ravel([*reached, *state])])
+        weights = np.concatenate([*reached, *state], dtype=float)
+        return np.concatenate([[len(training), len(held_out)], losses, len(training) * weights])
 
     def absorb(self, summed: np.ndarray) -> None:
         """Take in the sum of :meth:`run_on_shard` over all shards."""

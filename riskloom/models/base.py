@@ -15,12 +15,15 @@ from riskloom.sources import files
 
 FEATURES = "features"
 FEWEST_ROWS_PER_TASK = 10_000
-MOST_ROWS_PER_TASK = 1_000_000
+MOST_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Training rows with ``row_key``, a ``label`` of 0 or 1 and a ``features`` array, and their dimensions."""
+    """Training rows with ``row_key``, a ``label`` of 0 or 1 and a ``features`` array, and their dimensions.
+
+    If the rows have a ``weight``, the classifiers multiply their class weights by it.
+    """
 
     rows: DataFrame
     negatives: int
@@ -40,6 +43,11 @@ class Examples:
         """The number of rows."""
         return self.negatives + self.positives
 
+    @property
+    def is_weighted(self) -> bool:
+        """Whether the rows bring their own weights."""
+        return "weight" in self.rows.columns
+
     @property
     def spark(self) -> SparkSession:
         """The session that the rows belong to."""
@@ -51,10 +59,10 @@ class Examples:
             raise ValueError("there are no normal rows to train on")
         return replace(self, rows=self.rows.where("label = 0"), positives=0)
 
-    def partitioned(self) -> DataFrame:
+    def partitioned(self, fewest_rows: int = FEWEST_ROWS_PER_TASK) -> DataFrame:
         """The rows in a layout set by their keys alone. MLlib seeds by partition, so this makes its fits repeatable."""
-        partitions = partition_count(self.spark, self.size, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-        rows = self.rows.select("row_key", "label", FEATURES)
+        partitions = partition_count(self.spark, self.size, fewest_rows, MOST_ROWS_PER_TASK)
+        rows = self.rows.select("row_key", "label", FEATURES, "weight" if self.is_weighted else F.lit(1).alias("weight"))
         return rows.repartition(partitions, "row_key").sortWithinPartitions("row_key")
 
 

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.vectors import map_vectors, to_matrix
 from riskloom.models import small_fits
-from riskloom.models.base import FEATURES, Classifier, Examples
+from riskloom.models.base import FEATURES, FEWEST_ROWS_PER_TASK, Classifier, Examples
 from riskloom.models.small_fits import BinnedTable
 from riskloom.models.trees import TREE_SCHEMA, Tree, sum_of_leaves
 from riskloom.operators.sampling import SEED
@@ -34,6 +34,8 @@ MLLIB_COLUMNS = {
     "rawPredictionCol": "",
     "predictionCol": "",
 }
+# A forest takes each row through all its trees in a pass, so far fewer rows keep a task busy.
+FEWEST_FOREST_ROWS_PER_TASK = 500
 # Without this, a forest that was shown label 0 alone would give no probability for label 1.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -52,10 +54,10 @@ class MllibClassifier(Classifier):
     @classmethod
     def train(cls, estimator: Estimator, examples: Examples, class_weights: Sequence[float]) -> Self:
         """Fit ``estimator`` across the cluster."""
-        metadata = BINARY_LABEL if isinstance(estimator, RandomForestClassifier) else None
-        rows = examples.partitioned().select(
-            F.col("label").cast("double").alias("label", metadata=metadata),
-            F.get(F.lit([float(weight) for weight in class_weights]), "label").alias("_weight"),
+        is_forest = isinstance(estimator, RandomForestClassifier)
+        rows = examples.partitioned(FEWEST_FOREST_ROWS_PER_TASK if is_forest else FEWEST_ROWS_PER_TASK).select(
+            F.col("label").cast("double").alias("label", metadata=BINARY_LABEL if is_forest else None),
+            (F.get(F.lit([float(weight) for weight in class_weights]), "label") * F.col("weight")).alias("_weight"),
             array_to_vector(F.col(FEATURES)).alias("_vector"),
         )
         for name, column in MLLIB_COLUMNS.items():
@@ -132,6 +134,16 @@ class ForestSpec:
     features: str = "sqrt"
     weights: str = "balanced"
 
+    @property
+    def endless(self) -> Self:
+        """These settings without their size. Models that share them are prefixes of one another."""
+        return replace(self, trees=0)
+
+    @property
+    def cost(self) -> float:
+        """Roughly how long a fit takes, in arbitrary units."""
+        return self.trees * self.depth * (0.6 if self.features == "all" else 0.3)
+
     @property
     def leaf_size(self) -> int:
         """The fewest rows in a leaf."""
@@ -152,8 +164,8 @@ class ForestSpec:
         )
         return MllibClassifier.train(estimator, examples, self._class_weights(examples.negatives, examples.positives))
 
-    def fit_and_score(self, table: BinnedTable, vectors: np.ndarray) -> np.ndarray:
-        """Train on a small table inside a task and return the probabilities of ``vectors``."""
+    def grow(self, table: BinnedTable) -> list[Tree]:
+        """Train on a small table inside a task."""
         random, trees = np.random.default_rng(SEED), []
         n_tried = {"sqrt": math.sqrt(table.width), "log2": max(1, math.log2(table.width)), "all": table.width}
         for _ in range(self.trees):
@@ -162,7 +174,11 @@ class ForestSpec:
             weights = self._class_weights(*np.bincount(counted, minlength=2))
             shape = self.depth, self.leaf_size, math.ceil(n_tried[self.features])
             trees.append(table.grow(rows, table.labels, weights, *shape, random)[0])
-        return sum_of_leaves(trees, vectors) / self.trees
+        return trees
+
+    def score(self, trees: Sequence[Tree], vectors: np.ndarray) -> np.ndarray:
+        """The probabilities of ``vectors`` under as many of ``trees`` as these settings ask for."""
+        return sum_of_leaves(trees[: self.trees], vectors) / self.trees
 
 
 @dataclass(frozen=True)
@@ -177,12 +193,22 @@ class BoostingSpec:
     positive_weight: float | None = None
     min_leaf: int = 20
 
+    @property
+    def endless(self) -> Self:
+        """These settings without their size. Models that share them are prefixes of one another."""
+        return replace(self, rounds=0)
+
+    @property
+    def cost(self) -> float:
+        """Roughly how long a fit takes, in arbitrary units."""
+        return self.rounds * self.depth
+
     def _class_weights(self, negatives: int, positives: int) -> tuple[float, float]:
         return 1.0, self.positive_weight or max(negatives, 1) / max(positives, 1)
 
     def fit(self, examples: Examples) -> Classifier:
         """Train with MLlib, or within one task if the table is too small to be split."""
-        if small_fits.is_small(examples.size, examples.width):
+        if small_fits.applies_to(examples):
             schema = f"{TREE_SCHEMA}, gains array<double>"
             grown = examples.partitioned().coalesce(1).mapInArrow(on_executors(self._boost_partition), schema).collect()
             trees = [Tree(tree.feature, tree.value, tree.left) for tree in grown]
@@ -198,9 +224,13 @@ class BoostingSpec:
         )
         return MllibClassifier.train(estimator, examples, self._class_weights(examples.negatives, examples.positives))
 
-    def fit_and_score(self, table: BinnedTable, vectors: np.ndarray) -> np.ndarray:
-        """Train on a small table inside a task and return the probabilities of ``vectors``."""
-        return _sigmoid(sum_of_leaves([tree for tree, _ in self._boost(table)], vectors))
+    def grow(self, table: BinnedTable) -> list[Tree]:
+        """Train on a small table inside a task."""
+        return [tree for tree, _ in self._boost(table)]
+
+    def score(self, trees: Sequence[Tree], vectors: np.ndarray) -> np.ndarray:
+        """The probabilities of ``vectors`` under as many of ``trees`` as these settings ask for."""
+        return _sigmoid(sum_of_leaves(trees[: self.rounds], vectors))
 
     def _boost_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)

@@ -46,7 +46,8 @@ class Dataset:
     def test_scores(self, pipelines: Mapping[str, ScoringPipeline]) -> DataFrame:
         """Every pipeline's verdict on every test row, in the form that the evaluation operators read."""
         test = self.rows.where("data_split = 'test'")
-        scores = score_with_each(test, pipelines, "row_key", "label", *{"amount"}.intersection(test.columns))
+        kept = [name for name in ("row_key", "label", "amount") if name in test.columns]
+        scores = score_with_each(test, pipelines, *kept)
         return materialize(scores.withColumnsRenamed({"row_key": "case_id", "label": "true_label"}))
 
     def comparison(self, scores: DataFrame, rank_by: str = "average_precision") -> DataFrame:

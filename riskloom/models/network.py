@@ -9,6 +9,7 @@ ADAM_DECAYS = (0.9, 0.999)
 ADAM_EPSILON = 1e-7
 # Scaled features can still be extreme, and one unclipped gradient from such a row would stall Adam for good.
 MAX_GRADIENT_NORM = 5.0
+DROPOUT_PATTERN_LENGTH = 2**17
 
 
 def _layers(sizes: Sequence[int], weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -46,7 +47,10 @@ class Trainer:
         self._layers, self._gradients = _layers(sizes, state[0]), _layers(sizes, self._gradient)
         n_hidden = len(sizes) - 2
         self._regularised = [layer < n_hidden and layer != n_hidden // 2 for layer in range(n_hidden + 1)]
-        self._dropout, self._l2, self._learning_rate = dropout, l2, learning_rate
+        self._l2, self._learning_rate = l2, learning_rate
+        # Drawing dropout masks would cost more than the matrix products, so they are cut from one long pattern.
+        kept = np.random.default_rng(0).random(DROPOUT_PATTERN_LENGTH, np.float32) >= dropout
+        self._dropout_pattern = (kept / (1 - dropout)).astype(state.dtype)
 
     def run_epoch(self, vectors: np.ndarray, batch_size: int, epoch_no: int, random: np.random.Generator) -> None:
         """Go through ``vectors`` once in random order."""
@@ -58,28 +62,37 @@ class Trainer:
         """The gradient of the batch's penalised mean squared error, by backpropagation."""
         signals, gates = [batch], []
         for (matrix, bias), regularised in zip(self._layers[:-1], self._regularised):
-            summed = signals[-1] @ matrix + bias
-            gate = summed > 0
-            if regularised and self._dropout:
-                gate = (gate & (random.random(summed.shape, np.float32) >= self._dropout)) * (1 / (1 - self._dropout))
+            signal = signals[-1] @ matrix
+            signal += bias
+            gate = (signal > 0).astype(signal.dtype)
+            if regularised:
+                gate *= self._dropout_mask(gate.shape, random)
+            signal *= gate
             gates.append(gate)
-            signals.append(summed * gate)
+            signals.append(signal)
         matrix, bias = self._layers[-1]
         error = (signals[-1] @ matrix + bias - batch) * (2 / batch.size)
         for layer in reversed(range(len(self._layers))):
             matrix, (matrix_gradient, bias_gradient) = self._layers[layer][0], self._gradients[layer]
             np.matmul(signals[layer].T, error, out=matrix_gradient)
-            error.sum(axis=0, out=bias_gradient)
+            np.matmul(np.ones(len(error), error.dtype), error, out=bias_gradient)
             if self._regularised[layer]:
                 matrix_gradient += 2 * self._l2 * matrix
             if layer:
                 error = (error @ matrix.T) * gates[layer - 1]
         return self._gradient
 
+    def _dropout_mask(self, shape: tuple[int, int], random: np.random.Generator) -> np.ndarray:
+        cut = self._dropout_pattern[int(random.random() * DROPOUT_PATTERN_LENGTH / 2) :][: shape[0] * shape[1]]
+        return cut.reshape(shape) if len(cut) == shape[0] * shape[1] else np.resize(cut, shape)
+
     def _step(self, gradient: np.ndarray, step_no: int) -> None:
         weights, mean, square = self._state
         mean_decay, square_decay = ADAM_DECAYS
-        gradient *= MAX_GRADIENT_NORM / max(np.sqrt(gradient @ gradient), MAX_GRADIENT_NORM)
+        norm = float(np.linalg.norm(gradient.astype(float)))
+        if not np.isfinite(norm):
+            return
+        gradient *= MAX_GRADIENT_NORM / max(norm, MAX_GRADIENT_NORM)
         mean += (1 - mean_decay) * (gradient - mean)
         square += (1 - square_decay) * (gradient * gradient - square)
         rate = self._learning_rate * (1 - square_decay**step_no) ** 0.5 / (1 - mean_decay**step_no)

@@ -6,20 +6,25 @@ The method is MLlib's own (32 quantile bins, weighted variance reduction), so se
 """
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
+from riskloom.models.base import FEWEST_ROWS_PER_TASK, Examples
 from riskloom.models.trees import LEAF, Tree
 
 BINS = 32
+UP_TO_BIN = np.triu(np.ones((BINS, BINS)))
 MIN_GAIN = 1e-12
-ROWS_PER_FIT = 10_000
+ROWS_PER_FIT = FEWEST_ROWS_PER_TASK
 MAX_CELLS = 20_000_000
 
 
-def is_small(n_rows: int, width: int, n_fits: int = 1) -> bool:
+def applies_to(examples: Examples, n_fits: int = 1) -> bool:
     """Whether to give each task whole fits: the more fits share the cluster, the larger the table may be."""
-    return n_rows <= ROWS_PER_FIT * n_fits and n_rows * width <= MAX_CELLS
+    is_small = examples.size <= ROWS_PER_FIT * n_fits and examples.size * examples.width <= MAX_CELLS
+    return is_small and not examples.is_weighted
 
 
 def _split_points(column: np.ndarray) -> np.ndarray:
@@ -32,6 +37,45 @@ def _split_points(column: np.ndarray) -> np.ndarray:
     return np.pad((values[after] + values[after + 1]) / 2, (0, BINS - len(after)), constant_values=np.inf)
 
 
+def _best_splits(totals: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
+    """Per node: the largest drop in weighted squared error, and the feature's position and the bin that give it."""
+    (n, weight, mass), (all_n, all_weight, all_mass) = totals.reshape(3, totals.shape[1], -1), totals[:, :, 0, -1:]
+    gain = (mass - weight * (all_mass / all_weight)) ** 2 / (np.abs(weight * (all_weight - weight)) + MIN_GAIN)
+    gain *= (n >= min_leaf) & (n <= all_n - min_leaf)
+    return gain.max(axis=1) * all_weight[:, 0], *np.divmod(gain.argmax(axis=1), BINS)
+
+
+class _Level(NamedTuple):
+    """The rows that have reached one level of a tree, each with its node there."""
+
+    rows: np.ndarray
+    node: np.ndarray
+    labels: np.ndarray
+    targets: np.ndarray
+    class_weights: Sequence[float]
+    n_nodes: int
+
+    @property
+    def weights(self) -> np.ndarray:
+        return np.take(self.class_weights, self.labels)
+
+    def describe(self) -> tuple[np.ndarray, ...]:
+        """Each node's row count, its weighted mean target, and whether its targets differ."""
+        total, weights = partial(np.bincount, self.node, minlength=self.n_nodes), self.weights
+        mean = total(weights * self.targets) / total(weights).clip(min=MIN_GAIN)
+        return total(), mean, total((self.targets - mean[self.node]) ** 2) > MIN_GAIN
+
+    def only(self, nodes: np.ndarray) -> "_Level":
+        """The rows of the given nodes, which are numbered anew from 0."""
+        if len(nodes) == self.n_nodes:
+            return self
+        numbers = np.full(self.n_nodes, -1)
+        numbers[nodes] = np.arange(len(nodes))
+        node = numbers[self.node]
+        kept = np.flatnonzero(node >= 0)
+        return _Level(self.rows[kept], node[kept], self.labels[kept], self.targets[kept], self.class_weights, len(nodes))
+
+
 class BinnedTable:
     """Labelled vectors with each feature cut into bins, ready to grow any number of trees on."""
 
@@ -39,10 +83,8 @@ class BinnedTable:
         self.vectors, self.labels = vectors, labels
         self.size, self.width = vectors.shape
         self._points = np.array([_split_points(column) for column in vectors.T])
-        bins = np.array([points.searchsorted(column, side="right") for points, column in zip(self._points, vectors.T)])
-        # Label and bin share one code, so a single count gives both the rows and the class weight in a bin.
-        self._codes = (2 * bins + labels).astype(np.uint8)
-        self._at_or_below = np.triu(np.ones((BINS, BINS))).repeat(2, axis=0)
+        bins = [points.searchsorted(column, side="right") for points, column in zip(self._points, vectors.T)]
+        self._bins = np.column_stack(bins).astype(np.uint8)
 
     def grow(
         self,
@@ -55,48 +97,56 @@ class BinnedTable:
         random: np.random.Generator,
     ) -> tuple[Tree, np.ndarray]:
         """Fit ``targets`` on the listed ``rows``, level by level. Returns the tree and each feature's gain."""
-        weights = np.asarray(class_weights)[self.labels[rows]]
-        masses = weights * targets[rows]
-        weight_below = self._at_or_below * np.tile(class_weights, BINS)[:, None]
-        node, n_nodes, next_id = np.zeros(len(rows), np.intp), 1, 1
-        levels, gains = [], np.zeros(self.width)
-        while n_nodes:
-            value = np.bincount(node, masses, n_nodes) / np.bincount(node, weights, n_nodes).clip(min=MIN_GAIN)
-            feature = np.full(n_nodes, LEAF)
-            is_open = (np.bincount(node, minlength=n_nodes) >= 2 * min_leaf) & (len(levels) < depth)
-            is_open &= np.bincount(node, (targets[rows] - value[node]) ** 2, n_nodes) > MIN_GAIN
-            if is_open.any():
-                kept = is_open[node]
+        level = _Level(rows, np.zeros(len(rows), np.intp), self.labels[rows], targets[rows], class_weights, 1)
+        # With most features tried it pays to bin them all, and get the larger child as parent minus sibling.
+        subtracting = 3 * n_tried > self.width
+        grown, gains, next_id, parents = [], np.zeros(self.width), 1, None
+        while level.n_nodes:
+            sizes, value, is_mixed = level.describe()
+            feature = np.full(level.n_nodes, LEAF)
+            candidates = np.flatnonzero(is_mixed & (sizes >= 2 * min_leaf) & (len(grown) < depth))
+            if len(candidates):
                 tried = np.sort(random.permutation(self.width)[:n_tried])
-                open_no = (is_open.cumsum() - 1)[node[kept]]
-                gain, best, point = self._best_splits(rows[kept], open_no, masses[kept], weight_below, tried, min_leaf)
+                if subtracting:
+                    totals = self._totals_by_subtraction(level, candidates, sizes, parents)
+                else:
+                    totals = self._totals(level.only(candidates), tried)
+                gain, which, bin_no = _best_splits(totals.take(tried, axis=2) if subtracting else totals, min_leaf)
                 useful = gain > MIN_GAIN
-                splitting = np.flatnonzero(is_open)[useful]
-                feature[splitting], value[splitting] = best[useful], point[useful]
-                gains += np.bincount(best[useful], gain[useful], self.width)
+                best, parents = tried[which[useful]], totals[:, useful]
+                feature[candidates[useful]], value[candidates[useful]] = best, self._points[best, bin_no[useful]]
+                gains += np.bincount(best, gain[useful], self.width)
             splits = feature != LEAF
-            first_child = 2 * (splits.cumsum() - 1)
-            levels.append((feature, value, (next_id + first_child) * splits))
-            kept = splits[node]
-            rows, node, weights, masses = rows[kept], node[kept], weights[kept], masses[kept]
-            node = first_child[node] + (self.vectors[rows, feature[node]] >= value[node])
-            n_nodes = 2 * int(splits.sum())
-            next_id += n_nodes
-        return Tree(*map(np.concatenate, zip(*levels))), gains
-
-    def _best_splits(self, rows, node, masses, weight_below, tried, min_leaf) -> tuple[np.ndarray, ...]:
-        """Per node: the largest drop in weighted squared error, and the feature and point that give it."""
-        n_nodes, codes_per_node = node.max() + 1, 2 * BINS * len(tried)
-        slots = np.arange(0, codes_per_node, 2 * BINS)[:, None] + node * codes_per_node
-        slots += self._codes[tried].take(rows, axis=1)
-        counts, mass = (
-            np.bincount(slots.ravel(), by, n_nodes * codes_per_node).reshape(-1, 2 * BINS).astype(float, copy=False)
-            for by in (None, np.tile(masses, len(tried)))
-        )
-        n, weight, mass = counts @ self._at_or_below, counts @ weight_below, mass @ self._at_or_below
-        all_n, all_weight, all_mass = n[:, -1:], weight[:, -1:], mass[:, -1:]
-        excess = mass - weight * (all_mass / all_weight)
-        gain = excess * excess * all_weight / (weight * (all_weight - weight) + MIN_GAIN)
-        gain = (gain * ((n >= min_leaf) & (n <= all_n - min_leaf))).reshape(n_nodes, -1)
-        which, bin_no = np.divmod(gain.argmax(axis=1), BINS)
-        return gain.max(axis=1), tried[which], self._points[tried[which], bin_no]
+            grown.append((feature, value, (next_id + 2 * (splits.cumsum() - 1)) * splits))
+            level = level.only(np.flatnonzero(splits))
+            goes_right = self.vectors[level.rows, feature[splits][level.node]] >= value[splits][level.node]
+            level = level._replace(node=2 * level.node + goes_right, n_nodes=2 * level.n_nodes)
+            next_id += level.n_nodes
+        return Tree(*map(np.concatenate, zip(*grown))), gains
+
+    def _totals(self, level: _Level, features: np.ndarray | None = None) -> np.ndarray:
+        """The row count, weight and weighted target sum, each by node and feature, up to every bin."""
+        bins = self._bins.take(level.rows, axis=0)
+        bins = bins if features is None else bins.take(features, axis=1)
+        per_node = BINS * bins.shape[1]
+        slots = (bins + np.arange(0, per_node, BINS, dtype=np.int32)) + (level.node * per_node)[:, None]
+        count = partial(np.bincount, minlength=level.n_nodes * per_node)
+        totals, (weight0, weight1) = np.empty((3, level.n_nodes * per_node)), level.class_weights
+        totals[0] = count(slots.ravel())
+        totals[1] = weight0 * totals[0] + (weight1 - weight0) * count(slots[level.labels == 1].ravel())
+        masses = level.weights * level.targets
+        matters = slice(None) if masses.all() else masses != 0
+        totals[2] = count(slots[matters].ravel(), masses[matters].repeat(bins.shape[1]))
+        return (totals.reshape(-1, BINS) @ UP_TO_BIN).reshape(3, level.n_nodes, -1, BINS)
+
+    def _totals_by_subtraction(
+        self, level: _Level, nodes: np.ndarray, sizes: np.ndarray, parents: np.ndarray | None
+    ) -> np.ndarray:
+        if parents is None:
+            return self._totals(level)
+        families, family_no = np.unique(nodes // 2, return_inverse=True)
+        smaller = 2 * families + (sizes[2 * families + 1] < sizes[2 * families])
+        totals = self._totals(level.only(smaller)).take(family_no, axis=1)
+        is_larger = nodes != smaller[family_no]
+        totals[:, is_larger] = parents[:, nodes[is_larger] // 2] - totals[:, is_larger]
+        return totals

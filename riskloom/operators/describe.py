@@ -18,12 +18,14 @@ class _Quartiles:
 
     def __init__(self, values: DataFrame, n_series: int, multiplier: float = FENCE_MULTIPLIER):
         found = OrderStatistics(values).quantiles(QUARTILES)
-        by_quartile = zip(*[found.get(series, [None] * 3) for series in range(n_series)])
-        self.q1, self.median, self.q3 = (
-            F.expr(f"get(array({', '.join(map(double_sql, quartile))}), series)") for quartile in by_quartile
+        marks = {
+            series: (q1, median, q3, q1 - multiplier * (q3 - q1), q3 + multiplier * (q3 - q1))
+            for series, (q1, median, q3) in found.items()
+        }
+        self.q1, self.median, self.q3, self.lower_fence, self.upper_fence = (
+            F.expr(f"get(array({', '.join(map(double_sql, of_each_series))}), series)")
+            for of_each_series in zip(*[marks.get(series, [None] * 5) for series in range(n_series)])
         )
-        self.lower_fence = self.q1 - multiplier * (self.q3 - self.q1)
-        self.upper_fence = self.q3 + multiplier * (self.q3 - self.q1)
         self.is_low = F.col("value") < self.lower_fence - FENCE_TOLERANCE
         self.is_high = F.col("value") > self.upper_fence + FENCE_TOLERANCE
 

@@ -36,6 +36,11 @@ def card_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_training.train_and_score(spark, *_paths(spark, data_dir), "random_forest")
 
 
+def card_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model input's importance to the fraud forest."""
+    return card_training.explain_card_model(spark, *_paths(spark, data_dir))
+
+
 def card_boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable payment's fraud probability under gradient-boosted trees."""
     return card_training.train_and_score(spark, *_paths(spark, data_dir), "boosted_trees")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs.loan_preparation import LoanMatrix, build_loan_features, select_loan_features
 from riskloom.operators import loan_features
 from riskloom.operators.accounts import ACCOUNT, account_moments
+from riskloom.operators.describe import class_histograms
 from riskloom.operators.discrimination import default_mean_gap
 from riskloom.runtime import lookup, scratch_folder
 from riskloom.sources.schemas import DEFAULT_LABEL
@@ -45,6 +46,12 @@ def loan_class_mean_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_mean_gap(labels.join(behaviour, ACCOUNT), COMPARED_BEHAVIOUR, DEFAULT_LABEL)
 
 
+def loan_class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the loan terms in 25 bins, for good and for defaulted loans."""
+    loans = read_table(spark, data_dir, "loans").withColumn(DEFAULT_LABEL, loan_features.is_default())
+    return class_histograms(loans, loan_features.LOAN_TERMS, DEFAULT_LABEL, bins=25)
+
+
 def loan_discrimination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All loan features ranked by how well they separate defaults from good loans."""
     return LoanMatrix.build(*read_bank(spark, data_dir)).discrimination()

@@ -14,6 +14,11 @@ def card_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_cards(read_table(spark, data_dir, "card_txn"))
 
 
+def card_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that keeps a payment from being scored, with what is wrong with it."""
+    return quality.card_row_faults(read_table(spark, data_dir, "card_txn"))
+
+
 def bank_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated ids, missing values and impossible values in the loans and the ledger."""
     return quality.validate_bank(*read_bank(spark, data_dir))

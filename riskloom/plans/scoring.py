@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import card_scoring
+from riskloom.models.store import load_pipelines
 from riskloom.runtime import scratch_folder
-from riskloom.sources.tables import table_path
+from riskloom.sources.tables import read_table, table_path
 
 REPLY_COLUMNS = ("request_id", "item_no", "transaction_id", "is_fraud", "probability", "risk_level", "model_used")
 
@@ -14,6 +15,13 @@ def card_table_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_scoring.score_cards(spark, table_path(data_dir, "card_txn"), data_dir, scratch_folder(spark, "scoring"))
 
 
+def card_hybrid_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scorable payment under a blend of the saved classifier and the saved detector, showing each one's part."""
+    saved = load_pipelines(spark, data_dir, ["boosted_trees", "isolation_forest"])
+    cards = read_table(spark, data_dir, "card_txn")
+    return card_scoring.hybrid_scores(cards, saved["boosted_trees"], saved["isolation_forest"])
+
+
 def batch_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply to every payment of the accepted batch requests."""
     source, output = table_path(data_dir, "score_requests"), scratch_folder(spark, "replies")

@@ -1,7 +1,3 @@
-WITH inputs AS (
-    SELECT * FROM {card_model_features} UNPIVOT (x FOR feature IN (COLUMNS(* EXCLUDE txn_id)))
-    WHERE txn_id IN (SELECT txn_id FROM {_cards} WHERE COLUMNS('^v\d+$') IS NOT NULL AND amount >= 0)
-)
 SELECT txn_id, model_name, round(p, 6) AS probability, p >= 0.5 AS is_fraud,
        CASE WHEN p >= 0.7 THEN 'HIGH' WHEN p >= 0.3 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level
-FROM {_tree_scores}
+FROM {_card_scores}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.accounts import ACCOUNT, account_moments, overdrafts
+from riskloom.runtime import lookup
 from riskloom.sources import files
 from riskloom.sources.batches import UpsertTable
 from riskloom.sources.schemas import LEDGER_SCHEMA
@@ -51,6 +52,6 @@ def flag_overdrawn_loans(
 
     def write_batch(accounts: DataFrame, batch_no: int) -> None:
         borrowers = read_parquet(accounts.sparkSession, loans).select("loan_id", ACCOUNT).distinct()
-        overdrawn_table(spark, output).upsert(borrowers.join(accounts, ACCOUNT), batch_no)
+        overdrawn_table(spark, output).upsert(borrowers.join(lookup(accounts), ACCOUNT), batch_no)
 
     return start(overdrafts(read_stream(spark, source, LEDGER_SCHEMA)), write_batch, checkpoint, every)

@@ -4,12 +4,17 @@ A request may be delivered again and may arrive any time late, so by default eve
 state. ``forget_after``, such as ``"7 days"``, bounds that state at the price of ignoring requests later than that.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.jobs.card_scoring import REFUSAL_SCHEMA, REPLY_SCHEMA, refusals, replies, triage
 from riskloom.models.store import load_pipelines
+from riskloom.runtime import on_executors
 from riskloom.sources.batches import AppendTable, UpsertTable
 from riskloom.sources.schemas import REQUEST_SCHEMA
 from riskloom.sources.tables import read_stream
@@ -45,8 +50,15 @@ def alert_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/hourly_alerts", ALERT_SCHEMA, ALERT_KEYS)
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream deduplication has no map-side step, so a flood of copies of one request is thinned out here first."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
+
+
 def _new_requests(spark: SparkSession, source: str, forget_after: str | None) -> DataFrame:
-    requests = read_stream(spark, source, REQUEST_SCHEMA)
+    arrivals = read_stream(spark, source, REQUEST_SCHEMA)
+    requests = arrivals.mapInArrow(on_executors(_without_nearby_copies), REQUEST_SCHEMA)
     if forget_after:
         return requests.withWatermark("received_at", forget_after).dropDuplicatesWithinWatermark(["request_id"])
     return requests.dropDuplicates(["request_id"])
