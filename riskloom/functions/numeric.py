@@ -18,6 +18,11 @@ def double_sql(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def doubles(values: Iterable[float | None]) -> Column:
+    """A literal array, made in one call to the JVM however long it is."""
+    return F.expr(f"array({', '.join(map(double_sql, values))})")
+
+
 def finite_sql(name: str) -> str:
     """SQL that tests a column for a finite number. Spark orders NaN above infinity, so one comparison does it."""
     return f"abs(double({quoted(name)})) < double('inf')"

@@ -22,14 +22,6 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
-def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The squared Euclidean distance from each row to each of the others, by one matrix product."""
-    squared = (-2 * rows) @ others.T
-    squared += np.einsum("ij,ij->i", others, others)
-    squared += np.einsum("ij,ij->i", rows, rows)[:, None]
-    return squared
-
-
 def map_vectors(kernel: Callable[[np.ndarray], np.ndarray | pa.Array], column: str, result_type: str) -> Column:
     """Apply ``kernel``, which maps a matrix to one value per row, to Arrow batches of an array column."""
 

@@ -119,8 +119,14 @@ def replies(triaged: DataFrame, pipelines: Mapping[str, ScoringPipeline]) -> Dat
 
 def refusals(triaged: DataFrame) -> DataFrame:
     """One row of :data:`REFUSAL_SCHEMA` per refused request."""
-    reason, faults = F.col("outcome").alias("reason"), requests.fault_list().alias("faults")
-    return triaged.where("outcome != 'scored'").select("request_id", "received_at", "model_used", "payload", reason, faults)
+    return triaged.where("outcome != 'scored'").select(
+        "request_id",
+        "received_at",
+        "model_used",
+        "payload",
+        F.col("outcome").alias("reason"),
+        requests.fault_list().alias("faults"),
+    )
 
 
 def answer_batch_requests(spark: SparkSession, source: str, store: str, output: str) -> tuple[DataFrame, DataFrame]:

@@ -93,8 +93,9 @@ def explain_card_model(spark: SparkSession, source: str, output: str, model: str
 
 
 def fit_logistic(spark: SparkSession, source: str, output: str, max_iterations: int = 1000) -> DataFrame:
-    """Fit and save a logistic model on all usable payments and list its coefficients; none unless both classes occur."""
-    spec, schema = LogisticSpec(max_iterations=max_iterations), "feature string, coefficient double, importance double"
+    """Fit and save a logistic model on all usable payments, and list its coefficients if both classes occur."""
+    spec = LogisticSpec(max_iterations=max_iterations)
+    schema = "feature string, coefficient double, importance double"
     with new_run(spark, output) as run:
         cards = load_cards(run, source)
         if not all(rebalancing.class_counts(usable_payments(cards), FRAUD_LABEL)):
@@ -150,9 +151,9 @@ def train_rebalanced(
         )
         scores = dataset.test_scores(save_models(run, balanced, {name: SPECS[name] for name in CLASSIFIERS}) | detector)
         run.write_json("models/hybrid", {"weights": HYBRID_WEIGHTS, "cutoff": evaluation.DEFAULT_THRESHOLD})
-        hybrid = ensembles.ensemble_average(scores, HYBRID_WEIGHTS, keys=("case_id", "true_label", "amount")).selectExpr(
-            "case_id", "true_label", "amount", f"'hybrid' AS {MODEL}", "ensemble_score AS score", "prediction"
-        )
+        case = "case_id", "true_label", "amount"
+        blend = ensembles.ensemble_average(scores, HYBRID_WEIGHTS, keys=case)
+        hybrid = blend.selectExpr(*case, f"'hybrid' AS {MODEL}", "ensemble_score AS score", "prediction")
         scores = materialize(scores.where(F.col(MODEL).isin(*CLASSIFIERS)).unionByName(hybrid))
         comparison, *_ = concurrently(
             spark,

@@ -40,7 +40,8 @@ class ProfileStore:
             touched = bookings.where(F.col(BATCH_NO) == delivery_no).select(ACCOUNT).distinct()
             bookings = materialize(bookings.join(lookup(touched), ACCOUNT, "left_semi"))
         known = self._profiles.read().select(ACCOUNT, "first_delivery")
-        stamps = {"first_delivery": F.coalesce("first_delivery", F.lit(delivery_no)), "last_delivery": F.lit(delivery_no)}
+        stamp = F.lit(delivery_no)
+        stamps = {"first_delivery": F.coalesce("first_delivery", stamp), "last_delivery": stamp}
         self._profiles.upsert(account_profiles(bookings).join(known, ACCOUNT, "left").withColumns(stamps), delivery_no)
 
     def profiles(self) -> DataFrame:

@@ -49,7 +49,7 @@ def mirrored_widths(n_features: int, n_layers: int, bottleneck: int) -> tuple[in
 
 @dataclass(frozen=True)
 class AutoencoderSpec:
-    """Hidden ``widths`` and training settings. Training stops after ``patience`` epochs without a lower held-out loss."""
+    """Hidden ``widths`` and training settings. It stops after ``patience`` epochs without a lower held-out loss."""
 
     widths: tuple[int, ...]
     dropout: float = 0.0
@@ -114,7 +114,9 @@ class _Progress:
         self.unjudged, self.state = averaged[: -len(self.state)], averaged[-len(self.state) :]
 
 
-def _run_pass(active: Mapping[int, _Progress], lanes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_pass(
+    active: Mapping[int, _Progress], lanes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Advance this lane's share of the networks on this partition's shard."""
     if not (batches := list(batches)):
         return

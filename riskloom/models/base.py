@@ -62,7 +62,8 @@ class Examples:
     def partitioned(self, fewest_rows: int = FEWEST_ROWS_PER_TASK) -> DataFrame:
         """The rows in a layout set by their keys alone. MLlib seeds by partition, so this makes its fits repeatable."""
         partitions = partition_count(self.spark, self.size, fewest_rows, MOST_ROWS_PER_TASK)
-        rows = self.rows.select("row_key", "label", FEATURES, "weight" if self.is_weighted else F.lit(1).alias("weight"))
+        weight = "weight" if self.is_weighted else F.lit(1).alias("weight")
+        rows = self.rows.select("row_key", "label", FEATURES, weight)
         return rows.repartition(partitions, "row_key").sortWithinPartitions("row_key")
 
 

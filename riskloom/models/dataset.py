@@ -29,8 +29,8 @@ class Dataset:
         cls, rows: DataFrame, key: str, label: str, features: Mapping[str, str], test_share: float = TEST_SHARE
     ) -> Self:
         """Split by label and fit a robust scaler on the training part. ``features`` maps names to columns."""
-        split = stratified_split(rows, key, label, test_share)
-        split = materialize(split.withColumns({"row_key": F.col(key), "label": F.col(label)}))
+        split = stratified_split(materialize(rows), key, label, test_share)
+        split = split.withColumns({"row_key": F.col(key), "label": F.col(label)})
         train = split.where("data_split = 'train'")
         scaler = Scaler.robust(train, list(features.values()))
         examples = Examples.of(train.select("row_key", "label", scaler.vector().alias(FEATURES)))

@@ -11,16 +11,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.distances import nearest_centre
 from riskloom.functions.vectors import map_vectors
 from riskloom.models.base import FEATURES, Detector, Examples
 from riskloom.operators.detector_scores import CUTOFF_QUANTILES
-from riskloom.operators.neighbours import nearest_centre
 from riskloom.operators.sampling import SEED
 from riskloom.runtime import concurrently, materialize
 
 
 def _assign(centres: np.ndarray, vectors: np.ndarray) -> pa.StructArray:
-    cluster_no = nearest_centre(centres, vectors)
+    cluster_no = nearest_centre(centres, vectors).astype(np.int32)
     distance = np.linalg.norm(vectors - centres[cluster_no], axis=1)
     return pa.StructArray.from_arrays([cluster_no, distance], ["cluster_no", "raw_score"])
 

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.base import FEATURES, Detector, Examples
-from riskloom.operators.neighbours import NEAR_EXACT, NeighbourIndex
+from riskloom.operators.neighbours import NeighbourIndex
 from riskloom.runtime import lookup, materialize
 from riskloom.sources import files
 
+# Longer than a near-exact search needs, because the neighbours of an outlier all lie in one direction.
+DEFAULT_REACH = 0.45
 DENSITY = "1 / (avg(greatest(distance, k_distance)) + 1e-10)"
 
 
@@ -54,7 +56,7 @@ class LocalOutlierSpec:
 
     neighbours: int = 20
     quantile: float = 0.999
-    reach: float = NEAR_EXACT
+    reach: float = DEFAULT_REACH
 
     def fit(self, examples: Examples) -> LocalOutlierFactor:
         """Learn the densities of the normal rows."""

@@ -56,7 +56,7 @@ class ScoringPipeline:
 
 
 def score_with_each(rows: DataFrame, pipelines: Mapping[str, ScoringPipeline], *keep: str) -> DataFrame:
-    """One row per input row and pipeline, from a single scan: ``keep``, ``model_name``, ``score`` and ``prediction``."""
+    """One row per input row and pipeline, in one scan: ``keep``, ``model_name``, ``score`` and ``prediction``."""
     verdicts = [f"_verdict_{number}" for number in range(len(pipelines))]
     for column, (name, pipeline) in zip(verdicts, pipelines.items()):
         verdict = F.struct(F.lit(name).alias("model_name"), F.col("probability").alias("score"), "prediction")

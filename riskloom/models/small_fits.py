@@ -73,7 +73,8 @@ class _Level(NamedTuple):
         numbers[nodes] = np.arange(len(nodes))
         node = numbers[self.node]
         kept = np.flatnonzero(node >= 0)
-        return _Level(self.rows[kept], node[kept], self.labels[kept], self.targets[kept], self.class_weights, len(nodes))
+        per_row = self.rows, node, self.labels, self.targets
+        return _Level(*(values[kept] for values in per_row), self.class_weights, len(nodes))
 
 
 class BinnedTable:

@@ -77,17 +77,16 @@ def pair_density(rows: DataFrame, pairs: Sequence[tuple[str, str]], label: str,
     The kernel is a normal density along x times one along what of y the regression on x leaves unexplained.
     """
     keys = ["series", "label"]
-    stacked = F.array(*[F.struct(F.lit(no), F.col(x), F.col(y)).cast("struct<series int, x double, y double>")
-                        for no, (x, y) in enumerate(pairs)])
-    values = labelled(rows, label).select(F.col(label).alias("label"), F.inline(stacked)).where(is_finite("x", "y"))
+    structs = [f"struct({no} AS series, {quoted(x)} AS x, {quoted(y)} AS y)" for no, (x, y) in enumerate(pairs)]
+    stacked = labelled(rows, label).select(F.col(label).alias("label"), F.inline(F.array(*map(F.expr, structs))))
+    values = stacked.where(is_finite("x", "y"))
     surfaces = materialize(_surface_shapes(values, keys, points))
     cells = [
-        F.expr(f"floor((x - x_start) / x_bandwidth * {SURFACE_CELLS_PER_BANDWIDTH})").alias("x_cell"),
-        F.expr(f"floor((y - y_start - slope * (x - x_start)) / y_bandwidth * {SURFACE_CELLS_PER_BANDWIDTH})").alias(
-            "y_cell"
-        ),
+        F.expr(f"floor((x - x_start) / x_bandwidth * {SURFACE_CELLS_PER_BANDWIDTH})"),
+        F.expr(f"floor((y - y_start - slope * (x - x_start)) / y_bandwidth * {SURFACE_CELLS_PER_BANDWIDTH})"),
     ]
     offsets = "pow(x_offset / x_bandwidth, 2) + pow((y_start + y_no * y_step - ridge) / y_bandwidth, 2)"
+    kernel = f"exp(-({offsets}) / 2) / (2 * pi() * x_bandwidth * y_bandwidth)"
     # Two rows per pair are broadcast.
     sums = (
         values.join(F.broadcast(surfaces), keys)
@@ -100,7 +99,7 @@ def pair_density(rows: DataFrame, pairs: Sequence[tuple[str, str]], label: str,
         .withColumn("ridge", F.expr("y + slope * x_offset"))
         .withColumn("y_no", _points_within_reach("y", "ridge", f"{SURFACE_REACH} * y_bandwidth", points))
         .groupBy(*keys, "x_no", "y_no")
-        .agg(F.expr(f"sum(weight / n * exp(-({offsets}) / 2) / (2 * pi() * x_bandwidth * y_bandwidth))").alias("density"))
+        .agg(F.expr(f"sum(weight / n * {kernel})").alias("density"))
     )
     return (
         surfaces.withColumn("x_no", _all_points(points))

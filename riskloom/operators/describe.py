@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import double_sql, percent
+from riskloom.functions.numeric import doubles, percent
 from riskloom.operators.quantiles import QUARTILES, OrderStatistics
 from riskloom.operators.series import melt, melt_by_class, per_feature, series_name
 
@@ -23,7 +23,7 @@ class _Quartiles:
             for series, (q1, median, q3) in found.items()
         }
         self.q1, self.median, self.q3, self.lower_fence, self.upper_fence = (
-            F.expr(f"get(array({', '.join(map(double_sql, of_each_series))}), series)")
+            F.get(doubles(of_each_series), "series")
             for of_each_series in zip(*[marks.get(series, [None] * 5) for series in range(n_series)])
         )
         self.is_low = F.col("value") < self.lower_fence - FENCE_TOLERANCE

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.bands import CARD_RISK_LEVELS, band
-from riskloom.functions.numeric import finite, is_finite, percent, ratio_or_zero
+from riskloom.functions.numeric import doubles, finite, is_finite, percent, ratio_or_zero
 from riskloom.operators.ordering import cumulative_counts
 from riskloom.runtime import lookup, materialize
 
@@ -188,11 +188,12 @@ def tuning_uplift(scored: DataFrame) -> DataFrame:
         *[F.max(F.when(is_it, F.col("average_precision"))).alias(f"{name}_ap") for name, is_it in variants.items()],
         F.count("*").alias("n_models"),
     )
-    return families.where("n_models = 2").drop("n_models").withColumn("uplift", F.expr("100 * (tuned_ap - baseline_ap)"))
+    complete = families.where("n_models = 2").drop("n_models")
+    return complete.withColumn("uplift", F.expr("100 * (tuned_ap - baseline_ap)"))
 
 
 def _with_origin(levels: DataFrame) -> DataFrame:
-    """Curve points with running ``tp`` and ``fp``; each model's first level also yields point 0, which flags nothing."""
+    """Curve points with running ``tp`` and ``fp``; a model's first level also yields point 0, flagging nothing."""
     points = levels.withColumn("point_no", F.explode(F.expr("if(level_no = 1, array(0L, 1L), array(level_no))")))
     flags_any = F.col("point_no") > 0
     return points.withColumns(
@@ -239,7 +240,7 @@ def approximate_ranking_metrics(scored: DataFrame, resolution_bits: int = 11) ->
     thousand, however rare positives are. With fewer positives than bounds the result is exact.
     """
     n_bounds = 2**resolution_bits - 1
-    shares = F.expr(f"array({', '.join(f'{(no + 0.5) / n_bounds}D' for no in range(n_bounds))})")
+    shares = doubles((no + 0.5) / n_bounds for no in range(n_bounds))
     sketch = F.percentile_approx("score", shares, 8 * n_bounds).alias("bounds")
     bounds = lookup(scored.where("true_label = 1").groupBy(MODEL).agg(sketch), cells_per_row=n_bounds)
     located = scored.join(bounds, MODEL, "left").withColumn("reached", F.lit(0))

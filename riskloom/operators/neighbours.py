@@ -1,124 +1,172 @@
 """Nearest-neighbour search by Euclidean distance, without comparing all pairs.
 
-Space is cut into Voronoi cells around k-means centres (Lu et al. 2012). A query first searches its own cell, which
-bounds the distance to its k-th neighbour. It then visits only the cells whose border lies within that bound. No
-candidate is dropped on the way, so the result is exact, unless the caller shortens the ``reach``.
+Space is cut into Voronoi cells around k-means centres (Lu et al. 2012), and a crowded cell is cut again in the same
+way, so cells stay small however many points there are. A query first searches its own cell, which bounds the distance
+to its k-th neighbour. It then visits only the cells whose border lies within that bound. No candidate is dropped on
+the way, so the result is exact, unless the caller shortens the ``reach``.
 
 Points have a unique bigint ``id`` and a ``vector``. A task holds one block of a cell and one lane of its visitors,
-both of bounded size, so a crowded cell or a huge group of copies becomes more tasks, not larger ones.
+both of bounded size, so a popular cell or a huge group of copies becomes more tasks, not larger ones.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.vectors import map_vectors, squared_distances, to_lists, to_matrix
+from riskloom.functions import distances
+from riskloom.functions.vectors import to_lists, to_matrix
 from riskloom.operators.sampling import SEED, draw, uniform
-from riskloom.runtime import materialize, on_executors, shuffle_partitions
+from riskloom.runtime import lookup, materialize, on_executors, shuffle_partitions
 
 POINTS_PER_CELL = 2048
-MAX_CELLS = 16_384
-CENTRE_SAMPLE_PER_CELL = 128
 MAX_BLOCK_POINTS = 16_384
 MAX_LANE_QUERIES = 8_192
-DISTANCES_PER_STEP = 250_000
-# Distances taken from dot products are off by about this much, relative to the squared lengths involved.
-DOT_PRODUCT_ERROR = 1e-12
+MAX_PARTS = 1024
+MAX_CUTS = 6
+SAMPLED_PER_CENTRE = 64
 
 EXACT = 1.0
 # A neighbour rarely lies straight across a cell border: in many dimensions only a small part of its offset points
 # that way. Visiting just the borders within this share of the bound finds nearly all neighbours.
 NEAR_EXACT = 0.3
 
-FOUND_SCHEMA = "id bigint, neighbour_ids array<bigint>, distances array<double>"
+VISIT_COLUMNS = {"id": "bigint", "vector": "array<double>", "bound": "double", "home": "bigint", "cell": "bigint"}
+VISIT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in VISIT_COLUMNS.items())
+FOUND_SCHEMA = "id bigint, neighbour_id array<bigint>, distance array<double>"
 
 
-def _steps(n_queries: int, n_points: int) -> Iterator[slice]:
-    size = max(1, DISTANCES_PER_STEP // n_points)
-    return (slice(start, start + size) for start in range(0, n_queries, size))
+class _Cells(NamedTuple):
+    """Vectors by ``cell``, either points or the centres of a cell's parts, and each cell's ``count`` of them."""
 
+    rows: DataFrame
+    sizes: DataFrame
 
-def nearest_centre(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """The number of the centre closest to each vector."""
-    parts = [squared_distances(vectors[step], centres).argmin(axis=1) for step in _steps(len(vectors), len(centres))]
-    return np.concatenate(parts).astype(np.int32)
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Cells":
+        rows = materialize(rows)
+        return cls(rows, materialize(rows.groupBy("cell").count()))
 
+    def meet(self, visits: DataFrame, block_size: int, kernel: Callable, schema: str) -> DataFrame:
+        """Run ``kernel`` on every pairing of a lane of a cell's visits with a block of its vectors."""
+        lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / MAX_LANE_QUERIES).alias("lanes"))
+        shapes = lookup(lanes.join(self.sizes.selectExpr("cell", f"ceil(count / {block_size}) AS blocks"), "cell"))
+
+        def dealt(rows: DataFrame, into: str, copied_to: str):
+            own = F.pmod(draw(into, SEED, "id"), F.col(f"{into}s"))
+            rows = rows.join(shapes, "cell").withColumn(into, own)
+            rows = rows.withColumn(copied_to, F.explode(F.expr(f"sequence(0, {copied_to}s - 1)")))
+            tasks = 2 * shuffle_partitions(rows.sparkSession)
+            return rows.toDF(*rows.columns).repartition(tasks, "cell", "block", "lane").groupBy("cell", "block", "lane")
+
+        pairs = dealt(visits, "lane", "block").cogroup(dealt(self.rows, "block", "lane"))
+        return pairs.applyInArrow(on_executors(lambda lane, block: kernel(lane, block)), schema)
+
+
+def _as_visits(points: DataFrame) -> DataFrame:
+    """Points as unbounded visits to cell 0, which is all of space."""
+    return points.selectExpr("id", "vector", "double('inf') AS bound", "0L AS home", "0L AS cell")
+
+
+def _cut(sample: pa.Table) -> pa.Table:
+    """The centres of a cell's parts, each under the number that its part will have as a cell."""
+    cell, parts, first_part = (sample[name][0].as_py() for name in ("cell", "parts", "first_part"))
+    centres = distances.rough_centres(to_matrix(sample.sort_by("draw")["vector"]), parts)
+    numbers = first_part + np.arange(len(centres))
+    vectors = to_lists(centres.ravel(), np.full(*centres.shape))
+    return pa.table({"cell": np.full(len(centres), cell), "id": numbers, "vector": vectors})
+
+
+def _centres_of_parts(points: DataFrame, crowded: DataFrame, points_per_cell: int, seed: int) -> DataFrame:
+    parts = f"least(ceil(count / {points_per_cell}), {MAX_PARTS}) AS parts"
+    cuts = lookup(crowded.selectExpr("*", parts, f"cell * {MAX_PARTS} + 1 AS first_part"))
+    return (
+        points.join(cuts, "cell")
+        .withColumn("draw", uniform("centres", seed, "id"))
+        .where(f"draw * count < {SAMPLED_PER_CENTRE} * parts")
+        .groupBy("cell")
+        .applyInArrow(on_executors(_cut), "cell bigint, id bigint, vector array<double>")
+    )
 
-def _cells_within(centres: np.ndarray, queries: np.ndarray) -> pa.ListArray:
-    """For rows of (vector..., home cell, radius): the other cells whose border with the home cell is that near."""
-    reached = []
-    for step in _steps(len(queries), len(centres)):
-        vectors, home, radius = queries[step, :-2], queries[step, -2].astype(int), queries[step, -1:]
-        squared, rows = squared_distances(vectors, centres), np.arange(len(home))
-        error = DOT_PRODUCT_ERROR * ((vectors**2).sum(axis=1, keepdims=True) + (centres**2).sum(axis=1).max())
-        between_centres = np.sqrt(squared_distances(centres[home], centres).clip(min=0) + error) + np.finfo(float).tiny
-        within = squared - squared[rows, home, None] - error <= 2 * radius * between_centres
-        within[rows, home] = False
-        reached.append((within.nonzero()[1].astype(np.int32), within.sum(axis=1)))
-    return to_lists(*map(np.concatenate, zip(*reached)))
 
+def _send_on(reach: float | None, visits: pa.Table, centres: pa.Table) -> pa.Table:
+    """Pass visits on to the parts of their cell: to those within ``reach`` of their bound, else to the nearest."""
+    visits = visits.select(list(VISIT_COLUMNS))
+    if not len(visits):
+        return visits
+    vectors, positions = to_matrix(visits["vector"]), to_matrix(centres["vector"])
+    if reach is None:
+        visit, part = np.arange(len(visits)), distances.nearest_centre(positions, vectors)
+    else:
+        visit, part = distances.centres_within(positions, vectors, reach * visits["bound"].to_numpy())
+    return visits.drop_columns("cell").take(visit).append_column("cell", centres["id"].take(part))
+
+
+def _send_from_top(centres: pa.Table, reach: float | None, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    for batch in batches:
+        yield from _send_on(reach, pa.table(batch), centres).to_batches()
+
+
+def _enter(visits: DataFrame, top_centres: pa.Table, reach: float | None) -> DataFrame:
+    return visits.mapInArrow(partial(on_executors(_send_from_top), top_centres, reach), VISIT_SCHEMA)
 
-def _search_block(k: int, queries: pa.Table, block: pa.Table) -> pa.Table:
-    """Each query's ``k`` nearest points of one block, among those within its ``bound``, ties by id."""
-    empty = np.empty(0, np.int64), np.empty(0), np.zeros(len(queries), np.int64)
-    found = list(_nearest_in_steps(k, queries, block)) if len(queries) and len(block) else [empty]
-    ids, distances, lengths = map(np.concatenate, zip(*found))
-    return pa.table(
-        {"id": queries["id"], "neighbour_ids": to_lists(ids, lengths), "distances": to_lists(distances, lengths)}
-    )
 
+def _descend(visits: DataFrame, centres: _Cells, reach: float | None) -> DataFrame:
+    """Move the visits of the cells that were cut on to their parts; the others stay where they are."""
+    staying = visits.join(lookup(centres.sizes), "cell", "left_anti")
+    return centres.meet(visits, MAX_PARTS, partial(_send_on, reach), VISIT_SCHEMA).unionByName(staying)
 
-def _nearest_in_steps(k: int, queries: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    points, point_ids = to_matrix(block["vector"]), block["id"].to_numpy()
-    all_vectors, all_bounds = to_matrix(queries["vector"]), queries["bound"].to_numpy()
-    longest = (points**2).sum(axis=1).max()
-    for step in _steps(len(all_vectors), len(points)):
-        vectors, limit = all_vectors[step], all_bounds[step] ** 2
-        # A matrix product shortlists, with room for its rounding; the shortlist is then measured exactly.
-        squared = squared_distances(vectors, points)
-        if len(points) > k and np.isinf(limit).any():
-            limit = np.minimum(limit, np.partition(squared, k - 1, axis=1)[:, k - 1])
-        limit = limit + DOT_PRODUCT_ERROR * ((vectors**2).sum(axis=1) + longest)
-        query, point = np.divmod(np.flatnonzero(squared <= limit[:, None]), len(points))
-        distances = np.sqrt(((vectors[query] - points[point]) ** 2).sum(axis=1))
-        order = np.lexsort((point_ids[point], distances, query))
-        best = order[np.arange(len(order)) - query.searchsorted(query) < k]
-        yield point_ids[point[best]], distances[best], np.bincount(query[best], minlength=len(vectors))
+
+def _search_block(k: int, visits: pa.Table, block: pa.Table) -> pa.Table:
+    ids, lengths, counts = np.empty(0, np.int64), np.empty(0), np.zeros(len(visits), np.int64)
+    if len(visits) and len(block):
+        points = to_matrix(block["vector"]), block["id"].to_numpy()
+        queries = to_matrix(visits["vector"]), visits["bound"].to_numpy()
+        ids, lengths, counts = distances.nearest_points(*points, *queries, k)
+    return pa.table({"id": visits["id"], "neighbour_id": to_lists(ids, counts), "distance": to_lists(lengths, counts)})
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Points laid out in cells and blocks, ready for searches of their ``k`` nearest."""
+    """Points laid out in cells, ready for searches of their ``k`` nearest.
+
+    The centres of the first cut, at most :data:`MAX_PARTS`, travel with the tasks. Those of further cuts are tables.
+    """
 
-    points: DataFrame
-    cells: DataFrame
-    centres: np.ndarray
+    points: _Cells
+    top_centres: pa.Table | None
+    further_centres: Sequence[_Cells]
     k: int
+    block_points: int
 
     @classmethod
     def build(
         cls, points: DataFrame, k: int, points_per_cell: int = POINTS_PER_CELL, block_points: int = MAX_BLOCK_POINTS
     ) -> Self:
-        """Index ``points``. Of equal vectors only the ``k + 1`` smallest ids are kept: no other can be a neighbour."""
+        """Index ``points``. Of equal vectors only the ``k + 1`` smallest ids are kept: no other can be a neighbour.
+
+        Centres come from bounded samples. They decide how much is compared, never what an exact search finds.
+        """
         copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
-        distinct = points.select("id", "vector", copy_no.alias("copy_no")).where(F.col("copy_no") <= k + 1)
-        distinct = materialize(distinct.drop("copy_no"))
-        centres = _fit_centres(distinct, points_per_cell)
-        placed = _with_cell(distinct, centres)
-        placed = materialize(placed) if len(centres) > 1 else placed
-        # At most MAX_CELLS rows, so safe to broadcast.
-        cells = materialize(placed.groupBy("cell").agg(F.ceil(F.count("*") / block_points).alias("blocks")))
-        block = F.pmod(draw("block", SEED, "id"), F.col("blocks")).alias("block")
-        return cls(placed.join(F.broadcast(cells), "cell").select("cell", block, "id", "vector"), cells, centres, k)
+        cells = _Cells.of(_as_visits(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)))
+        top, further = None, []
+        for cut_no in range(MAX_CUTS):
+            crowded = cells.sizes.where(F.col("count") > max(block_points, points_per_cell))
+            if crowded.isEmpty():
+                break
+            centres = _centres_of_parts(cells.rows, crowded, points_per_cell, SEED + cut_no)
+            if top is None:
+                top = centres.toArrow()
+                cells = _Cells.of(_enter(cells.rows, top, None))
+            else:
+                further.append(_Cells.of(centres))
+                cells = _Cells.of(_descend(cells.rows, further[-1], None))
+        return cls(cells, top, further, k, block_points)
 
     def search(self, queries: DataFrame, reach: float = EXACT, exclude_self: bool = True) -> DataFrame:
         """One row per query ``id`` and ``neighbour_rank`` from 1, with ``neighbour_id`` and the true ``distance``.
@@ -126,71 +174,42 @@ class NeighbourIndex:
         Ties go to the smaller id. With ``exclude_self``, a point with the query's own id is not its neighbour.
         """
         wanted = self.k + exclude_self
-        placed = _with_cell(queries.select("id", "vector"), self.centres)
-        if len(self.centres) <= 1:
-            return self._best(self._visit(placed.withColumn("bound", F.lit(math.inf)), wanted), exclude_self)
-        placed = materialize(placed)
-        at_home = materialize(self._visit(placed.withColumn("bound", F.lit(math.inf)), wanted))
-        bounds = at_home.groupBy("id").agg(F.min(F.get("distances", wanted - 1)).alias("bound"))
-        bounded = placed.join(bounds, "id", "left").fillna(math.inf, ["bound"])
-        probes = bounded.withColumn("probe", F.concat("vector", F.array("cell", F.col("bound") * reach)))
-        further = map_vectors(partial(_cells_within, self.centres), "probe", "array<int>")
-        itineraries = materialize(probes.select("id", "vector", "bound", further.alias("cells")))
-        visits = itineraries.withColumn("cell", F.explode("cells"))
-        return self._best(at_home.union(self._visit(visits, wanted)), exclude_self)
-
-    def _visit(self, visits: DataFrame, wanted: int) -> DataFrame:
-        """Search every block of the cell that each row of ``visits`` names."""
-        lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / MAX_LANE_QUERIES).alias("lanes"))
-        shape = F.broadcast(materialize(lanes.join(self.cells, "cell")))
-        queries = visits.join(shape, "cell").select(
-            "cell",
-            F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"),
-            F.pmod(draw("lane", SEED, "id"), F.col("lanes")).alias("lane"),
-            "id",
-            "vector",
-            "bound",
-        )
-        blocks = self.points.join(shape, "cell").select(
-            "cell", "block", F.explode(F.expr("sequence(0, lanes - 1)")).alias("lane"), "id", "vector"
-        )
-        task, partitions = ["cell", "block", "lane"], 2 * shuffle_partitions(visits.sparkSession)
-        left, right = (side.toDF(*side.columns).repartition(partitions, *task).groupBy(*task) for side in (queries, blocks))
-        search = on_executors(lambda lane, block: _search_block(wanted, lane, block))
-        return left.cogroup(right).applyInArrow(search, FOUND_SCHEMA)
-
-    def _best(self, found: DataFrame, exclude_self: bool) -> DataFrame:
-        pairs = found.select("id", F.inline(F.arrays_zip("neighbour_ids", "distances")).alias("neighbour_id", "distance"))
+        at_home = self._route(_as_visits(queries), None)
+        found = self._search_cells(at_home, wanted)
+        if self.top_centres is not None:
+            found = materialize(found)
+            bounds = found.groupBy("id").agg(F.min(F.get("distance", wanted - 1)).alias("kth_distance"))
+            bounded = at_home.join(bounds, "id", "left").selectExpr(
+                "id", "vector", "coalesce(kth_distance, bound) AS bound", "cell AS home", "0L AS cell"
+            )
+            found = found.union(self._search_cells(self._route(bounded, reach), wanted))
+
+        pairs = found.repartition("id").select("id", F.inline(F.arrays_zip("neighbour_id", "distance")))
         if exclude_self:
             pairs = pairs.where("neighbour_id != id")
         rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
         ranked = pairs.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")
         return ranked.where(F.col("neighbour_rank") <= self.k)
 
+    def _route(self, visits: DataFrame, reach: float | None) -> DataFrame:
+        """Take visits down through all cuts, leaving out the ``home`` cell that they have searched already."""
+        if self.top_centres is None:
+            return materialize(visits)
+        visits = materialize(_enter(visits, self.top_centres, reach).where("cell != home"))
+        for centres in self.further_centres:
+            visits = materialize(_descend(visits, centres, reach).where("cell != home"))
+        return visits
 
-def _fit_centres(points: DataFrame, points_per_cell: int) -> np.ndarray:
-    """Centres from a bounded sample. They decide how much is compared, never what an exact search finds."""
-    n_points = points.count()
-    n_cells = min(MAX_CELLS, n_points // points_per_cell)
-    if n_cells < 2:
-        return np.zeros((1, 0))
-    sample = points.where(uniform("centres", SEED, "id") < n_cells * CENTRE_SAMPLE_PER_CELL / n_points)
-    sample = sample.repartition(math.ceil(n_cells / 128), "id").sortWithinPartitions("id")
-    vectors = sample.select(array_to_vector(F.col("vector")).alias("features"))
-    model = KMeans(k=n_cells, initMode="random", maxIter=6, seed=SEED).fit(vectors)
-    return np.array(model.clusterCenters())
-
-
-def _with_cell(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    cell = map_vectors(partial(nearest_centre, centres), "vector", "int") if len(centres) > 1 else F.lit(0)
-    return points.withColumn("cell", cell)
+    def _search_cells(self, visits: DataFrame, wanted: int) -> DataFrame:
+        return self.points.meet(visits, self.block_points, partial(_search_block, wanted), FOUND_SCHEMA)
 
 
-def as_points(rows: DataFrame, key: str, columns: list[str] | tuple[str, ...]) -> DataFrame:
+def as_points(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """``rows`` as points: the ``key`` as ``id`` and the columns as ``vector``."""
     return rows.select(F.col(key).cast("bigint").alias("id"), F.array(*columns).cast("array<double>").alias("vector"))
 
 
 def nearest_neighbours(points: DataFrame, k: int, reach: float = EXACT) -> DataFrame:
     """Each point's ``k`` nearest other points, or all others if there are fewer."""
+    points = materialize(points)
     return NeighbourIndex.build(points, k).search(points, reach)

@@ -1,7 +1,7 @@
 """Exact running totals that never put a whole group into one task.
 
 A plain ``sum(...).over(orderBy(...))`` sorts each group in a single task. Here the ordering is cut into slices at
-sampled bounds, the window runs inside each slice, and the totals of the earlier slices are added on. The bounds are
+sampled bounds, each slice gets a task and a window, and the totals of the earlier slices are added on. The bounds are
 literals, so they hold after an executor is lost, and they affect only the balance of the work, never the result.
 """
 
@@ -11,10 +11,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.numeric import doubles
 from riskloom.runtime import shuffle_partitions
 
-SLICES_PER_PARTITION = 4
 BOUNDS_SAMPLE_FRACTION = 0.02
+FEWEST_ROWS_PER_SLICE = 1000
 
 
 def cumulative_counts(
@@ -27,8 +28,9 @@ def cumulative_counts(
     """
     sums = [F.sum(weight).alias(name) for name, weight in weights.items()]
     levels = rows.groupBy(*keys, value).agg(*sums, F.lit(1).alias("level"))
-    sliced = _with_slice(levels, value, _slice_bounds(rows, value), "_slice")
-    totals = _accumulate(sliced, keys, ["_slice"], [value], [*weights, "level"], descending)
+    bounds = _slice_bounds(rows, value)
+    sliced = _with_slice(levels, value, bounds, "_slice")
+    totals = _accumulate(sliced, len(bounds) + 1, keys, [value], [*weights, "level"], descending)
     return totals.withColumnRenamed("level_so_far", "level_no").drop("level", "level_total")
 
 
@@ -39,16 +41,20 @@ def running_totals(rows: DataFrame, order_by: str, tie_break: str, weights: Mapp
     in their slice and are cut further by the tie-break.
     """
     bounds, tie_bounds = _slice_bounds(rows, order_by), _slice_bounds(rows, tie_break)
+    tasks = max(len(bounds), len(tie_bounds)) + 1
     sliced = _with_slice(_with_slice(rows, order_by, bounds, "_slice"), tie_break, tie_bounds, "_tie_slice")
-    tie_slice = F.when(F.col(order_by).isin(bounds), F.col("_tie_slice")).otherwise(len(tie_bounds) + 1)
-    sliced = sliced.withColumns({"_tie_slice": tie_slice, **weights})
-    return _accumulate(sliced, [], ["_slice", "_tie_slice"], [order_by, tie_break], list(weights)).drop(*weights)
+    is_on_bound = F.get(doubles(bounds), F.col("_slice") - 1) == F.col(order_by)
+    # Steps of one more than the number of tasks leave room for the tie slices and still move on by one task.
+    finer = F.col("_slice") * (tasks + 1) + F.when(is_on_bound, F.col("_tie_slice")).otherwise(tasks)
+    sliced = sliced.withColumns({"_slice": finer, **weights}).drop("_tie_slice")
+    return _accumulate(sliced, tasks, [], [order_by, tie_break], list(weights)).drop(*weights)
 
 
 def with_position(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Number the rows from 1 along a unique numeric ``key``."""
-    sliced = _with_slice(rows, key, _slice_bounds(rows, key), "_slice").withColumn("_row", F.lit(1))
-    numbered = _accumulate(sliced, [], ["_slice"], [key], ["_row"])
+    bounds = _slice_bounds(rows, key)
+    sliced = _with_slice(rows, key, bounds, "_slice").withColumn("_row", F.lit(1))
+    numbered = _accumulate(sliced, len(bounds) + 1, [], [key], ["_row"])
     return numbered.withColumnRenamed("_row_so_far", name).drop("_row", "_row_total")
 
 
@@ -58,49 +64,57 @@ def _sort_key(column: str) -> Column:
 
 
 def _slice_bounds(rows: DataFrame, column: str) -> list[float]:
-    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    """Values that cut the column into about equal slices: one per shuffle partition, or fewer for a small table."""
+    most = max(2, shuffle_partitions(rows.sparkSession))
     sample = rows.select(_sort_key(column).alias("key")).sample(BOUNDS_SAMPLE_FRACTION, seed=0)
-    return sorted({0.0, *sample.approxQuantile("key", [cut / slices for cut in range(1, slices)], 0.25 / slices)})
+    cuts = F.percentile_approx("key", doubles(cut / most for cut in range(most)), 10 * most)
+    sampled, found = sample.agg(F.count("*"), cuts).first()
+    slices = min(most, int(sampled / BOUNDS_SAMPLE_FRACTION) // FEWEST_ROWS_PER_SLICE)
+    return sorted({found[cut * most // slices] for cut in range(1, slices)}) or [0.0]
 
 
 def _with_slice(rows: DataFrame, column: str, bounds: Sequence[float], name: str) -> DataFrame:
     bucketizer = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="_key", outputCol=name)
     sliced = bucketizer.transform(rows.withColumn("_key", _sort_key(column)))
-    return sliced.withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(0))).drop("_key")
+    return sliced.withColumn(name, F.coalesce(F.col(name).cast("bigint"), F.lit(0))).drop("_key")
 
 
 def _accumulate(
     rows: DataFrame,
+    tasks: int,
     keys: Sequence[str],
-    slices: Sequence[str],
     order_by: Sequence[str],
     weights: Sequence[str],
     descending: bool = False,
 ) -> DataFrame:
-    # Left to itself, Spark would keep an input that is partitioned by the keys alone, a whole group to a task.
-    rows = rows.repartition(*keys, *slices)
+    """Sum along the slices. Each is led by an extra row that carries what came before it, so no join is needed."""
     direction = F.desc if descending else F.asc
     group = Window.partitionBy(*keys)
-    earlier_slices = group.orderBy(*map(direction, slices)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy(*keys, *slices)
+    earlier_slices = group.orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    carried_over = (
+        rows.groupBy(*keys, "_slice")
         .agg(*[F.sum(name).alias(name) for name in weights])
         .select(
             *keys,
-            *slices,
-            *[F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"{name}_so_far") for name in weights],
+            "_slice",
+            F.lit(True).alias("_leads"),
+            *[F.sum(name).over(earlier_slices).alias(name) for name in weights],
             *[F.sum(name).over(group).alias(f"{name}_total") for name in weights],
         )
     )
-    within_slice = (
-        Window.partitionBy(*keys, *slices)
-        .orderBy(*map(direction, order_by))
+    so_far = (
+        Window.partitionBy("_task", *keys, "_slice")
+        .orderBy(F.desc_nulls_last("_leads"), *map(direction, order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.col(f"_{name}") for name in weights}
+    sums = {f"{name}_so_far": F.sum(name).over(so_far) for name in weights}
+    totals = {f"{name}_total": F.max(f"{name}_total").over(so_far) for name in weights}
+    # Slices are dealt out in turn, because hashing them would give some tasks several and others none.
     return (
-        rows.withColumns({f"_{name}": F.sum(name).over(within_slice) for name in weights})
-        .join(offsets, [*keys, *slices])
-        .withColumns(so_far)
-        .drop(*slices, *[f"_{name}" for name in weights])
+        rows.unionByName(carried_over, allowMissingColumns=True)
+        .withColumn("_task", F.pmod("_slice", tasks).cast("int"))
+        .repartitionById(tasks, "_task")
+        .withColumns(sums | totals)
+        .where(F.col("_leads").isNull())
+        .drop("_slice", "_task", "_leads")
     )

@@ -117,8 +117,9 @@ def grouped_quantiles(
         return below + (above - below) * F.max((position % 1).cast("double"))
 
     # Only the levels next to a wanted position matter; this cheap test spares the rest the decimal arithmetic.
-    near = " OR ".join(f"{p!r}D * (n_total - 1) BETWEEN n_so_far - n - 2 AND n_so_far + 1" for p in probabilities.values())
-    return levels.where(near).groupBy(*keys).agg(*[quantile(p).alias(name) for name, p in probabilities.items()])
+    near = [f"{p!r}D * (n_total - 1) BETWEEN n_so_far - n - 2 AND n_so_far + 1" for p in probabilities.values()]
+    quantiles = [quantile(probability).alias(name) for name, probability in probabilities.items()]
+    return levels.where(" OR ".join(near)).groupBy(*keys).agg(*quantiles)
 
 
 def approximate_quantiles(

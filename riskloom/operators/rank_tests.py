@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import quoted
+from riskloom.functions.numeric import doubles, quoted
 from riskloom.functions.tails import kolmogorov_tail, two_sided_normal_tail
 from riskloom.functions.vectors import to_lists
 from riskloom.operators.series import labelled, melt, per_feature
@@ -65,7 +65,7 @@ def _slice_bounds(table: DataFrame, n_rows: int, values_per_slice: int) -> dict[
     if slices < 2:
         return {}
     sample = melt(table.sample(min(1.0, SAMPLED_PER_SLICE * slices / n_rows), seed=0), table.columns[1:])
-    shares = F.split(F.lit(" ".join(str(cut / slices) for cut in range(1, slices))), " ").cast("array<double>")
+    shares = doubles(cut / slices for cut in range(1, slices))
     found = sample.groupBy("series").agg(F.percentile_approx("value", shares, 4 * slices)).collect()
     return {series: np.array(bounds) for series, bounds in found}
 

@@ -36,7 +36,8 @@ def time_bucket_rate(cards: DataFrame, buckets: int = 48) -> DataFrame:
     timed = _timed(cards)
     first, last = timed.agg(F.min("time_s"), F.max("time_s")).first()
     low, high = double_sql(first), double_sql(last)
-    bucket_no = f"int(least(greatest(ceil(try_divide({buckets} * (time_s - {low}), {high} - {low})), 1), {buckets})) - 1"
+    position = f"try_divide({buckets} * (time_s - {low}), {high} - {low})"
+    bucket_no = f"int(least(greatest(ceil({position}), 1), {buckets})) - 1"
     blanks = cards.sparkSession.range(0, 0 if first is None else buckets, 1, 1).selectExpr("int(id) AS bucket_no")
     bucketed = timed.selectExpr(f"{bucket_no} AS bucket_no", FRAUD_LABEL).unionByName(blanks, allowMissingColumns=True)
     return _count_by(bucketed, "bucket_no").selectExpr(

@@ -39,14 +39,15 @@ def card_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of the key card columns by class, and of the loan terms by status."""
-    cards, loans = concurrently(
+    loans = read_table(spark, data_dir, "loans")
+    by_class, by_status = concurrently(
         spark,
         [
             lambda: card_exploration.fraud_box_stats(_cards(spark, data_dir)),
-            lambda: describe.box_stats(read_table(spark, data_dir, "loans"), LOAN_TERMS, clean_text("status"), LOAN_STATUSES),
+            lambda: describe.box_stats(loans, LOAN_TERMS, clean_text("status"), LOAN_STATUSES),
         ],
     )
-    return cards.select(F.lit("card_txn").alias("table_name"), "*").union(loans.select(F.lit("loans"), "*"))
+    return by_class.select(F.lit("card_txn").alias("table_name"), "*").union(by_status.select(F.lit("loans"), "*"))
 
 
 def card_class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,11 +41,12 @@ def card_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and infinite values per column, and duplicate rows, of the three source tables."""
-    profiles = [
-        quality.column_quality(read_table(spark, data_dir, name), ["txn_id"]).select(F.lit(name).alias("table_name"), "*")
-        for name in ("card_txn", "loans", "ledger")
-    ]
-    return reduce(DataFrame.unionByName, profiles)
+
+    def profile(name: str) -> DataFrame:
+        columns = quality.column_quality(read_table(spark, data_dir, name), surrogate_keys=["txn_id"])
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(profile, ["card_txn", "loans", "ledger"]))
 
 
 def loan_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 -- One row per loan row and candidate feature.
-WITH features AS (SELECT account_id, is_default, COLUMNS(* EXCLUDE (loan_id, account_id, is_default, duration_bin))::DOUBLE
+WITH features AS (SELECT account_id, is_default,
+COLUMNS(* EXCLUDE (loan_id, account_id, is_default, duration_bin))::DOUBLE
                   FROM {loan_feature_table}),
 shares AS {account_category_shares}
 SELECT is_default, feature, x FROM features UNPIVOT (x FOR feature IN (COLUMNS(* EXCLUDE (account_id, is_default))))

@@ -6,7 +6,8 @@ scaled AS (
 ),
 nodes AS (SELECT model_name, tree_no, unnest(nodes, recursive := true) FROM saved_trees),
 walk AS (
-    SELECT txn_id, nodes.* FROM (SELECT DISTINCT txn_id, model_name FROM scaled) JOIN nodes USING (model_name) WHERE node_no = 1
+    SELECT txn_id, nodes.* FROM (SELECT DISTINCT txn_id, model_name FROM scaled)
+           JOIN nodes USING (model_name) WHERE node_no = 1
     UNION ALL
     SELECT txn_id, nodes.*
     FROM (SELECT txn_id, model_name, tree_no, 2 * node_no + (x >= node_value)::INT AS node_no
@@ -15,7 +16,8 @@ walk AS (
 )
 SELECT txn_id, model_name,
        if(model_name = 'boosted_trees', 1 / (1 + exp(-sum(node_value))),
-          least(greatest((pow(2, -avg(node_value) / 10.244771) - score_min) / (score_max - score_min + 1e-8), 0), 1)) AS p
+          least(greatest((pow(2, -avg(node_value) / 10.244771) - score_min) / (score_max - score_min + 1e-8), 0), 1))
+              AS p
 FROM walk JOIN saved_models USING (model_name)
 WHERE is_leaf
 GROUP BY txn_id, model_name, score_min, score_max

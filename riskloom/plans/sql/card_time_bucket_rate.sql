@@ -5,6 +5,8 @@ counts AS (
     FROM timed
     GROUP BY ALL
 )
-SELECT bucket_no::INT AS bucket_no, lo + bucket_no * (hi - lo) / 48 AS start_s, lo + (bucket_no + 1) * (hi - lo) / 48 AS end_s,
+SELECT bucket_no::INT AS bucket_no, lo + bucket_no * (hi - lo) / 48 AS start_s,
+       lo + (bucket_no + 1) * (hi - lo) / 48 AS end_s,
        coalesce(n, 0) AS n_rows, coalesce(frauds, 0) AS n_fraud, frauds / n AS fraud_rate
-FROM (SELECT *, unnest(range(48)) AS bucket_no FROM (SELECT DISTINCT lo, hi FROM timed)) LEFT JOIN counts USING (bucket_no)
+FROM (SELECT *, unnest(range(48)) AS bucket_no FROM (SELECT DISTINCT lo, hi FROM timed))
+LEFT JOIN counts USING (bucket_no)

@@ -9,7 +9,8 @@ fitted AS (
     GROUP BY detector
 )
 SELECT detector, case_id,
-       (raw_score - min(raw_score) OVER batch) / (max(raw_score) OVER batch - min(raw_score) OVER batch + 1e-8) AS batch_score,
+       (raw_score - min(raw_score) OVER batch) / (max(raw_score) OVER batch - min(raw_score) OVER batch + 1e-8)
+           AS batch_score,
        CASE WHEN lo IS NOT NULL THEN least(greatest((raw_score - lo) / (hi - lo + 1e-8), 0), 1) END AS fitted_score,
        cutoff, (raw_score > cutoff)::INT AS prediction
 FROM scores LEFT JOIN fitted USING (detector)

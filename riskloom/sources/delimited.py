@@ -203,7 +203,8 @@ def _unquoted(position: str, declared: Field) -> str:
 def _typed(declared: Field) -> Column:
     text = f"{declared.column}_text"
     if declared.kind in NUMBER_PATTERNS:
-        return F.expr(f"if({text} RLIKE r'{NUMBER_PATTERNS[declared.kind]}', try_cast({text} AS {declared.kind}), NULL)")
+        is_number = f"{text} RLIKE r'{NUMBER_PATTERNS[declared.kind]}'"
+        return F.expr(f"if({is_number}, try_cast({text} AS {declared.kind}), NULL)")
     return clean_text(text) if declared.kind == "text" else F.col(text)
 
 

@@ -18,7 +18,9 @@ from riskloom.sources.schemas import CARD_MEASURES, COMPONENTS
 
 def plan(name: str) -> Callable:
     """The ready-made query of that name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    modules = [
+        importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)
+    ]
     return next(getattr(module, name) for module in modules if callable(getattr(module, name, None)))
 
 
@@ -50,13 +52,17 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tolerance: fl
         table = table[order].astype(dict.fromkeys(inexact, float))
         return table.sort_values(order, key=lambda c: c.round(6) if c.name in inexact else c, ignore_index=True)
 
-    pd.testing.assert_frame_equal(canonical(actual), canonical(expected), check_dtype=False, rtol=tolerance, atol=tolerance)
+    pd.testing.assert_frame_equal(
+        canonical(actual), canonical(expected), check_dtype=False, rtol=tolerance, atol=tolerance
+    )
 
 
 def usable(cards: pd.DataFrame) -> pd.DataFrame:
     """The payments fit for training, in id order."""
     complete = np.isfinite(cards[list(CARD_MEASURES)]).all(axis=1)
-    return cards[complete & (cards.amount >= 0) & cards.fraud_label.isin([0, 1])].sort_values("txn_id", ignore_index=True)
+    return cards[complete & (cards.amount >= 0) & cards.fraud_label.isin([0, 1])].sort_values(
+        "txn_id", ignore_index=True
+    )
 
 
 def model_inputs(cards: pd.DataFrame) -> pd.DataFrame:

@@ -17,7 +17,9 @@ def scored(spark):
 
 
 def test_metrics_and_their_undefined_cases(scored):
-    found = evaluation.model_comparison(scored).orderBy("model_rank").select("model_name", *evaluation.METRICS, "best_f1")
+    found = evaluation.model_comparison(scored).orderBy("model_rank").select(
+        "model_name", *evaluation.METRICS, "best_f1"
+    )
     assert found.collect() == [
         ("positives", 1, 1, 1, None, 1, True),
         ("mixed", 0.75, 0.75, 0.75, 0.9375, pytest.approx(0.95), False),
@@ -45,7 +47,9 @@ def test_estimated_ranking_metrics_are_exact_with_few_positives(spark, data_dir)
 
 
 def test_estimated_ranking_metrics_stay_close_with_many_positives(spark):
-    cases = spark.range(600_000).selectExpr("string(id % 2) AS model_name", "int(rand(1) < 0.1) AS true_label", "0 AS prediction")
+    cases = spark.range(600_000).selectExpr(
+        "string(id % 2) AS model_name", "int(rand(1) < 0.1) AS true_label", "0 AS prediction"
+    )
     log_odds = F.randn(2) + 1.5 * F.col("true_label") - F.when(F.col("model_name") == "0", 30).otherwise(0)
     scored = cases.withColumn("score", 1 / (1 + F.exp(-log_odds)))
     estimated, exact = (
@@ -69,7 +73,9 @@ def test_ensembles_take_their_members_and_threshold_as_parameters(spark):
 
 def test_detectors_that_lack_a_split(spark):
     rows = [(1, "untrained", "test", 1, 2.0), (2, "unvalidated", "train", 0, 1.0)]
-    scores = spark.createDataFrame(rows, "case_id bigint, detector string, data_split string, true_label int, raw_score double")
+    scores = spark.createDataFrame(
+        rows, "case_id bigint, detector string, data_split string, true_label int, raw_score double"
+    )
     assert detector_scores.detector_flags(scores).collect() == [("untrained", 1, 0, None, None, None)]
     search = detector_scores.percentile_cutoff_search(scores)
     assert search.count() == 8 and search.where("chosen").select("detector", "pct").collect() == [("unvalidated", 95)]

@@ -83,7 +83,9 @@ def test_saved_feature_state_gives_a_few_loans_the_features_they_had_among_all(s
     again = state.candidates(state.transform(loans.where(few), ledger))[0]
     assert_same_rows(frame(again), frame(state.candidates(table.where(few))[0]))
 
-    unseen = spark.createDataFrame([(1, None, -1e12), (2, None, 1e12)], "loan_id bigint, account_id bigint, amount double")
+    unseen = spark.createDataFrame(
+        [(1, None, -1e12), (2, None, 1e12)], "loan_id bigint, account_id bigint, amount double"
+    )
     lowest, highest = column(state.transform(unseen, ledger).orderBy("loan_id"), "amount_percentile")
     assert 0 < lowest < 0.01 and highest == 1
 
@@ -122,3 +124,15 @@ def test_bank_validation_and_audit_report_absent_columns(spark, tiny_dir):
 def test_duplicates_treat_null_and_nan_alike_but_mind_their_place(spark):
     rows = [(1.0, None), (1.0, math.nan), (None, 1.0), (0.0, 0.0), (-0.0, 0.0)]
     assert column(quality.column_quality(spark.createDataFrame(rows, "a double, b double")), "duplicate_rows") == [2, 2]
+
+
+def test_row_validation_names_each_faulty_field(spark):
+    cards = invented_cards(3, 0).drop(columns="v28").assign(v1=["1.5", "many", "NaN"], amount=[-0.01, 0, math.inf])
+    faults = quality.card_row_faults(spark.createDataFrame(cards))
+    assert faults.where("field_name = 'v28' AND problem = 'missing'").count() == 3
+    assert sorted(faults.where("field_name != 'v28'").collect()) == [
+        (1, "amount", "negative"),
+        (2, "v1", "not_numeric"),
+        (3, "amount", "not_finite"),
+        (3, "v1", "not_finite"),
+    ]

@@ -49,7 +49,9 @@ def test_a_batch_counts_once_and_a_failed_attempt_not_at_all(spark, tmp_path: Pa
 def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
     table, expected = UpsertTable(spark, str(tmp_path), "key bigint, value int", ["key"], snapshot_every=3), {}
     for batch_no in range(5, 13):
-        table.upsert(spark.range(batch_no % 5, batch_no % 5 + 2).selectExpr(f"{batch_no} AS value", "id AS key"), batch_no)
+        table.upsert(
+            spark.range(batch_no % 5, batch_no % 5 + 2).selectExpr(f"{batch_no} AS value", "id AS key"), batch_no
+        )
         expected |= {batch_no % 5: batch_no, batch_no % 5 + 1: batch_no}
         assert dict(table.read().collect()) == expected
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= 3
@@ -87,13 +89,16 @@ def test_a_refresh_can_be_interrupted_and_repeated(spark, dirty_dir, tmp_path, m
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_restarts_and_a_crash(spark, dirty_dir, tmp_path: Path, monkeypatch, name):
     source_table, job, further, kept_table = STREAMS[name]
-    rows, inbox, output = pq.read_table(f"{dirty_dir}/{source_table}.parquet"), tmp_path / "inbox", str(tmp_path / "out")
+    rows = pq.read_table(f"{dirty_dir}/{source_table}.parquet")
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
 
     def deliver_and_run(part: int | None) -> None:
         if part is not None:
             pq.write_table(rows.take(list(range(part % 3, len(rows), 3))[::-1]), inbox / f"part-{part}.parquet")
-        job(spark, str(inbox), *[dirty_dir + path for path in further], output, str(tmp_path / "state")).awaitTermination()
+        job(
+            spark, str(inbox), *[dirty_dir + path for path in further], output, str(tmp_path / "state")
+        ).awaitTermination()
 
     deliver_and_run(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

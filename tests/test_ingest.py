@@ -86,14 +86,21 @@ def test_loan_lines_corrupted_for_the_test(spark):
         "1;2;;1e999;12;1;A": ("not_numeric", None),
         '1;2;;5;12;1;"' + 'x""' * 50_000 + '"': (None, "x" * 50_000),
     }
-    assert [(row.reject_reason, row.status) for row in parse(spark, "loans", [*cases, "", " \t"])] == list(cases.values())
+    parsed = parse(spark, "loans", [*cases, "", " \t"])
+    assert [(row.reject_reason, row.status) for row in parsed] == list(cases.values())
 
 
 def test_card_lines_get_the_first_reason_that_applies(spark):
     def line(time="0", v1="1", amount="2", label="0"):
         return ",".join([time, v1, *["1"] * 27, amount, label])
 
-    lines = [line("", label=""), line(label="1.0"), line("x", v1=" "), line(v1="NaN", amount="-1"), line(amount="-1", label="2")]
+    lines = [
+        line("", label=""),
+        line(label="1.0"),
+        line("x", v1=" "),
+        line(v1="NaN", amount="-1"),
+        line(amount="-1", label="2"),
+    ]
     found = parse(spark, "cards", [*lines, line(label="1e30"), line(amount='"1,5"')])
     reasons = [None, None, "missing", "not_numeric", "negative_amount", "bad_label", "not_numeric"]
     assert [row.reject_reason for row in found] == reasons
@@ -105,7 +112,9 @@ def test_files_are_numbered_across_splits_and_a_rerun_repeats_nothing(spark, tmp
     exports.mkdir()
     lines = [f'{no};7;200101;{"oops" if no % 100 == 0 else 5};12;1;"A"' for no in range(2, 1001)]
     (exports / "a.csv").write_text("\r\n".join([LOAN_HEADER, *lines]))
-    (exports / "b.csv").write_text('\N{BYTE ORDER MARK}" status ";loan_id;account_id;date;amount;duration;payments;note\nD;0;7;;5;12;1;x')
+    (exports / "b.csv").write_text(
+        '\N{BYTE ORDER MARK}" status ";loan_id;account_id;date;amount;duration;payments;note\nD;0;7;;5;12;1;x'
+    )
     spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     try:
         for _ in range(2):
@@ -113,11 +122,15 @@ def test_files_are_numbered_across_splits_and_a_rerun_repeats_nothing(spark, tmp
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
-    loans, quarantine = (frame(spark.read.parquet(latest_run(spark, output).path(t))) for t in ("loans", "loans_quarantine"))
+    loans, quarantine = (
+        frame(spark.read.parquet(latest_run(spark, output).path(t))) for t in ("loans", "loans_quarantine")
+    )
     assert len(loans) == loans.line_id.nunique() == 990
     assert loans.status[loans.loan_id == 0].tolist() == ["D"]
     assert sorted(quarantine.line_no) == list(range(100, 1001, 100))
-    assert all(row.raw_line.startswith(f"{row.line_no};") and row.file_id.endswith("a.csv") for row in quarantine.itertuples())
+    assert all(
+        row.raw_line.startswith(f"{row.line_no};") and row.file_id.endswith("a.csv") for row in quarantine.itertuples()
+    )
 
 
 def test_a_missing_file_column_or_kind_is_an_error(spark, tmp_path):
@@ -145,7 +158,8 @@ def test_bank_exports_give_the_features_of_their_accepted_lines(spark, data_dir,
     from_lines = frame(plan("bank_files_to_loan_features")(spark, data_dir))
     assert_same_rows(from_lines, expected[from_lines.columns])
 
-    for (kind, file_id), lines in read(data_dir, "bank_csv_lines").sort_values("line_no").groupby(["file_kind", "file_id"]):
+    all_lines = read(data_dir, "bank_csv_lines").sort_values("line_no")
+    for (kind, file_id), lines in all_lines.groupby(["file_kind", "file_id"]):
         (exports / f"{kind}-{file_id}.csv").write_text("\n".join(lines.raw_line), encoding="utf-8")
     from_files = frame(build_loan_features(spark, str(exports), str(tmp_path / "output")))
     shared = expected.columns.drop("line_id")

@@ -55,18 +55,27 @@ def test_card_classifiers_rank_held_out_fraud(spark, data_dir, name):
         ("loan_autoencoder_scores", "error", "is_default", [0], 0.95, 0.6),
     ],
 )
-def test_detectors_are_calibrated_on_their_training_rows(spark, data_dir, name, raw, label, fitted_labels, quantile, least_auc):
+def test_detectors_are_calibrated_on_their_training_rows(
+    spark, data_dir, name, raw, label, fitted_labels, quantile, least_auc
+):
     scored = frame(plan(name)(spark, data_dir))
-    fitted, test = scored[raw][(scored.data_split == "train") & scored[label].isin(fitted_labels)], scored.query("data_split == 'test'")
+    fitted = scored[raw][(scored.data_split == "train") & scored[label].isin(fitted_labels)]
+    test = scored[scored.data_split == "test"]
     np.testing.assert_allclose(scored.cutoff, fitted.quantile(quantile))
-    np.testing.assert_allclose(scored.probability, ((scored[raw] - fitted.min()) / (np.ptp(fitted) + 1e-8)).clip(0, 1), atol=1e-12)
+    np.testing.assert_allclose(
+        scored.probability, ((scored[raw] - fitted.min()) / (np.ptp(fitted) + 1e-8)).clip(0, 1), atol=1e-12
+    )
     assert (scored.prediction == (scored[raw] > scored.cutoff)).all()
     assert roc_auc(test[label], test[raw]) > least_auc
 
 
 @pytest.mark.parametrize(
     ("name", "n_models", "ranked_by"),
-    [("card_training_job", 4, "average_precision"), ("card_model_study", 5, "average_precision"), ("card_rebalanced_training_job", 4, "f1")],
+    [
+        ("card_training_job", 4, "average_precision"),
+        ("card_model_study", 5, "average_precision"),
+        ("card_rebalanced_training_job", 4, "f1"),
+    ],
 )
 def test_card_comparisons(spark, data_dir, name, n_models, ranked_by):
     comparison = frame(plan(name)(spark, data_dir)).sort_values("model_rank")
@@ -75,10 +84,17 @@ def test_card_comparisons(spark, data_dir, name, n_models, ranked_by):
     assert (comparison.roc_auc > 0.75).all() and (comparison.average_precision > 0.4).all()
 
 
+def test_the_card_forest_leans_on_the_key_components(spark, data_dir):
+    ranking = frame(plan("card_feature_importance")(spark, data_dir)).sort_values("importance_rank")
+    assert len(ranking) == 34 and ranking.importance.sum() == pytest.approx(1)
+    assert {"v14", "pca_magnitude"} <= set(ranking.feature[:10])
+
+
 def test_card_cross_validation(spark, data_dir):
     folds = frame(plan("card_cross_validation")(spark, data_dir))
     by_model = folds.groupby("model_name")
-    assert len(folds) == 15 and (by_model.n_rows.transform("sum") == folds.n_usable).all() and np.ptp(folds.n_fraud) <= 1
+    assert len(folds) == 15 and (by_model.n_rows.transform("sum") == folds.n_usable).all()
+    assert np.ptp(folds.n_fraud) <= 1
     np.testing.assert_allclose(folds.std_roc_auc, by_model.roc_auc.transform("std", ddof=0))
     assert (folds.mean_roc_auc > 0.8).all()
 
@@ -95,16 +111,23 @@ def test_models_trained_from_csv_on_the_command_line_score_tables_and_requests(s
     export, store, output = tmp_path / "cards.csv", tmp_path / "store", tmp_path / "output"
     cards = pd.read_parquet(cards_path)
     cards.drop(columns="txn_id").rename(columns=CARD_FIELD_NAMES | {"fraud_label": "Class"}).to_csv(export, index=False)
-    cli.main(["train-cards", str(export), str(store), "--models", "random_forest", "boosted_trees", "--test-share", "0.25"])
+    cli.main(
+        ["train-cards", str(export), str(store), "--models", "random_forest", "boosted_trees", "--test-share", "0.25"]
+    )
     comparison = report(run_folder(spark, store), "model_comparison")
     assert comparison.model_rank.tolist() == [1, 2] and (comparison.n_test == 250).all()
     assert len(report(run_folder(spark, store), "boosted_trees_importances")) == 34
 
-    scored = frame(card_scoring.score_cards(spark, cards_path, str(store), str(output), ["random_forest"], threshold=0.9))
-    assert (scored.is_fraud == (scored.probability >= 0.9)).all() and scored.merge(cards).query("is_fraud").fraud_label.all()
+    scored = frame(
+        card_scoring.score_cards(spark, cards_path, str(store), str(output), ["random_forest"], threshold=0.9)
+    )
+    assert (scored.is_fraud == (scored.probability >= 0.9)).all()
+    assert scored.merge(cards).query("is_fraud").fraud_label.all()
     quarantine = pd.read_parquet(run_folder(spark, output) / "quarantine")
     assert dict(zip(quarantine.txn_id, quarantine.reason)) == {998: "not_finite", 999: "negative_amount"}
-    replies, _ = card_scoring.answer_batch_requests(spark, f"{tiny_dir}/score_requests.parquet", str(store), str(output))
+    replies, _ = card_scoring.answer_batch_requests(
+        spark, f"{tiny_dir}/score_requests.parquet", str(store), str(output)
+    )
     assert not replies.isEmpty()
 
 
@@ -147,7 +170,9 @@ def test_loan_scoring_covers_repeated_loans(spark, dirty_dir):
     scored = frame(plan("loan_scoring_job")(spark, dirty_dir))
     assert sorted(scored.loan_id) == sorted(read(dirty_dir, "loans").loan_id)
     assert (scored.data_split == "test").sum() == math.ceil(len(scored) / 5)
-    levels = pd.cut(scored.probability, [0, 0.3, 0.6, 0.8, 2], right=False, labels=["LOW", "MEDIUM", "HIGH", "CRITICAL"])
+    levels = pd.cut(
+        scored.probability, [0, 0.3, 0.6, 0.8, 2], right=False, labels=["LOW", "MEDIUM", "HIGH", "CRITICAL"]
+    )
     assert scored.risk_level.tolist() == levels.tolist()
 
 
@@ -174,7 +199,8 @@ def test_loan_study_bundles_a_forest_that_scores(spark, dirty_dir, tmp_path):
     assert_consistent(study, n_loans)
     by_variant = study.pivot(index="family", columns="variant")
     gain = by_variant.average_precision.tuned - by_variant.average_precision.baseline
-    assert len(study) == 6 and by_variant.uplift.baseline.isna().all() and np.allclose(by_variant.uplift.tuned, 100 * gain)
+    assert len(study) == 6 and by_variant.uplift.baseline.isna().all()
+    assert np.allclose(by_variant.uplift.tuned, 100 * gain)
     assert_tracks_the_best(report(run_folder(spark, store), "autoencoder_trials"), "score")
     details = json.loads((run_folder(spark, store) / "models/deployment/pipeline.json").read_text())["details"]
     assert set(details) == {"features", "params", "cutoff", "metrics"}

@@ -57,6 +57,17 @@ def test_a_model_copes_with_two_equal_rows_of_one_class(spark, spec):
     assert scored.probability.between(0, 0.5).all() and not scored.prediction.any()
 
 
+@pytest.mark.parametrize("spec", SPECS[:3], ids=lambda spec: type(spec).__name__)
+def test_row_weights_decide_between_contradicting_rows(spark, spec):
+    rows = spark.range(200).selectExpr(
+        "id AS row_key",
+        "id % 2 AS label",
+        "array(double(id < 100)) AS features",
+        "if(label = features[0], 9, 1) AS weight",
+    )
+    assert spec.fit(Examples.of(rows)).transform(rows).where("prediction != features[0]").isEmpty()
+
+
 def test_boosting_within_a_task_is_the_same_method_as_across_the_cluster(spark, monkeypatch):
     random = np.random.default_rng(6)
     vectors = random.integers(0, 12, (600, 5)).astype(float)
@@ -77,7 +88,9 @@ def test_cross_validation_gives_like_results_in_lanes_and_across_the_cluster(dat
     monkeypatch.setattr(small_fits, "MAX_CELLS", 0)
     across_cluster = frame(cross_validate(dataset.train, specs, folds=3))
     assert len(in_lanes) == 6 and (in_lanes.groupby("trial_no").n_cases.sum() == dataset.train.size).all()
-    assert_same_rows(*[found[["trial_no", "fold_no", "n_cases", "roc_auc"]] for found in (in_lanes, across_cluster)], 0.02)
+    assert_same_rows(
+        *[found[["trial_no", "fold_no", "n_cases", "roc_auc"]] for found in (in_lanes, across_cluster)], 0.02
+    )
 
 
 def test_logistic_coefficients_are_the_minimiser(spark, data_dir):
@@ -111,7 +124,9 @@ def test_backpropagation_matches_finite_differences():
     batch = random.normal(size=(6, 4))
     gradient = network.Trainer(sizes, np.stack([weights] * 3), 0, 0, 0.01).gradient(batch, random)
     nudges = np.eye(len(weights)) * 1e-6
-    above, below = ([network.reconstruction_errors(sizes, weights + sign * n, batch).mean() for n in nudges] for sign in (1, -1))
+    above, below = (
+        [network.reconstruction_errors(sizes, weights + sign * n, batch).mean() for n in nudges] for sign in (1, -1)
+    )
     np.testing.assert_allclose(gradient, np.subtract(above, below) / 2e-6, atol=1e-7)
 
 
@@ -142,7 +157,9 @@ def test_a_restarted_autoencoder_search_trains_only_the_missing_trials(dataset,
     assert asked_for == [2] and set(first.loss) < set(second.loss)
 
 
-@pytest.mark.parametrize("damage", [lambda nodes: nodes[:-1], lambda nodes: [{**nodes[0], "feature": "v99"}, *nodes[1:]]])
+@pytest.mark.parametrize(
+    "damage", [lambda nodes: nodes[:-1], lambda nodes: [{**nodes[0], "feature": "v99"}, *nodes[1:]]]
+)
 def test_a_missing_unknown_or_damaged_model_is_an_error(spark, tiny_dir, tmp_path, damage):
     with pytest.raises(FileNotFoundError):
         load_pipelines(spark, str(tmp_path))

@@ -1,7 +1,6 @@
 """Neighbour search, and the oversampling and outlier factors built on it, against brute force."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from riskloom.jobs.card_scoring import score_cards
@@ -16,8 +15,11 @@ def points(spark, ids: np.ndarray, vectors: np.ndarray):
     return spark.createDataFrame(zip(ids.tolist(), vectors.tolist()), "id bigint, vector array<double>")
 
 
-@pytest.mark.parametrize(("points_per_cell", "block_points"), [(10_000, 10_000), (40, 25), (4, 100)])
-def test_search_is_exact_with_ties_copies_and_outliers(spark, monkeypatch, points_per_cell, block_points):
+@pytest.mark.parametrize(
+    ("points_per_cell", "block_points", "parts"), [(10_000, 10_000, 1024), (40, 25, 6), (4, 100, 1024)]
+)
+def test_search_is_exact_with_ties_copies_and_outliers(spark, monkeypatch, points_per_cell, block_points, parts):
+    monkeypatch.setattr(neighbours, "MAX_PARTS", parts)
     monkeypatch.setattr(neighbours, "MAX_LANE_QUERIES", 150)
     random = np.random.default_rng(5)
     lattice, copies = random.integers(0, 4, (250, 4)).astype(float), np.full((300, 4), 1.5)
@@ -37,7 +39,9 @@ def test_few_points_get_all_the_others(spark, n_points):
 def test_fraud_neighbours_are_the_true_nearest(spark, data_dir):
     frauds = usable(read(data_dir, "card_txn")).query("fraud_label == 1")
     expected = true_neighbours(frauds.txn_id.to_numpy(), frauds[list(COMPONENTS)].to_numpy(), 5)
-    assert_same_rows(frame(plan("fraud_nearest_neighbours")(spark, data_dir)), expected.rename(columns={"id": "txn_id"}))
+    assert_same_rows(
+        frame(plan("fraud_nearest_neighbours")(spark, data_dir)), expected.rename(columns={"id": "txn_id"})
+    )
 
 
 def test_a_shortened_reach_still_finds_nine_in_ten(spark, data_dir):
@@ -46,7 +50,7 @@ def test_a_shortened_reach_still_finds_nine_in_ten(spark, data_dir):
     ids, vectors = cards.index.to_numpy(), cards.to_numpy()
     twentieth = true_neighbours(ids, vectors, 20).groupby("id").distance.max()
     table = points(spark, ids, vectors)
-    in_small_cells = NeighbourIndex.build(table, 20, points_per_cell=100).search(table, neighbours.NEAR_EXACT)
+    in_small_cells = NeighbourIndex.build(table, 20, 100, 400).search(table, neighbours.NEAR_EXACT)
     for result in (in_small_cells, plan("card_neighbours_approx")(spark, data_dir).withColumnRenamed("txn_id", "id")):
         found = frame(result)
         assert len(found.drop_duplicates(["id", "neighbour_id"])) == 20 * len(ids)
@@ -78,7 +82,13 @@ def test_exactly_the_mutually_nearest_opposites_are_dropped(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("method", "n_fraud", "expected"),
-    [("none", 10, (90, 10)), ("undersample", 10, (20, 10)), ("smote", 2, (98, 49)), ("smote", 1, (99, 1)), ("smote", 60, (40, 60))],
+    [
+        ("none", 10, (90, 10)),
+        ("undersample", 10, (20, 10)),
+        ("smote", 2, (98, 49)),
+        ("smote", 1, (99, 1)),
+        ("smote", 60, (40, 60)),
+    ],
 )
 def test_rebalancing_methods(spark, method, n_fraud, expected):
     cards = spark.createDataFrame(invented_cards(100, n_fraud))

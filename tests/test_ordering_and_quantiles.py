@@ -63,7 +63,9 @@ def test_grouped_quantiles_are_exact(spark, values):
 def test_cumulative_counts_equal_a_plain_running_sum(spark, values, descending):
     expected = values.groupby(["series", "value"]).size().rename("n").sort_index(ascending=not descending).reset_index()
     by_series = expected.groupby("series").n
-    expected = expected.assign(n_so_far=by_series.cumsum(), n_total=by_series.transform("sum"), level_no=by_series.cumcount() + 1)
+    expected = expected.assign(
+        n_so_far=by_series.cumsum(), n_total=by_series.transform("sum"), level_no=by_series.cumcount() + 1
+    )
     found = cumulative_counts(spark.createDataFrame(values), ["series"], "value", {"n": F.lit(1)}, descending)
     assert_same_rows(frame(found), expected)
 

@@ -24,7 +24,13 @@ def sizes(rows, column: str) -> dict:
 
 @pytest.mark.parametrize(
     ("counts", "share", "quotas"),
-    [((90, 10), 0.2, [18, 2]), ((12, 3), 0.2, [2, 1]), ((29, 1), 0.1, [3, 0]), ((1, 0), 0.2, [1, 0]), ((0, 0), 0.2, [0, 0])],
+    [
+        ((90, 10), 0.2, [18, 2]),
+        ((12, 3), 0.2, [2, 1]),
+        ((29, 1), 0.1, [3, 0]),
+        ((1, 0), 0.2, [1, 0]),
+        ((0, 0), 0.2, [0, 0]),
+    ],
 )
 def test_the_odd_row_of_a_quota_goes_to_the_larger_remainder(counts, share, quotas):
     assert sampling.class_quotas(counts, share) == quotas
@@ -51,10 +57,13 @@ def test_undersampling_keeps_two_negatives_per_positive(spark, negatives, positi
     assert (found.get((True, 0), 0), found.get((True, 1), 0)) == (kept, positives)
 
 
-@pytest.mark.parametrize(("negatives", "positives", "large", "small"), [(9000, 100, 5000, 2900), (50, 3100, 50, 0), (70, 5, 70, 70)])
+@pytest.mark.parametrize(
+    ("negatives", "positives", "large", "small"), [(9000, 100, 5000, 2900), (50, 3100, 50, 0), (70, 5, 70, 70)]
+)
 def test_inspection_samples_hold_every_positive(spark, negatives, positives, large, small):
     rows = frame(sampling.inspection_sample(classes(spark, negatives, positives), "id", "label"))
-    assert rows.groupby("label")[["in_sample", "in_small_sample"]].sum().values.tolist() == [[large, small], [positives] * 2]
+    chosen = rows.groupby("label")[["in_sample", "in_small_sample"]].sum()
+    assert chosen.values.tolist() == [[large, small], [positives] * 2]
     assert rows.in_sample[rows.in_small_sample].all()
 
 
@@ -83,7 +92,8 @@ def test_equal_rows_get_distinct_repeatable_keys(spark):
 def test_sampling_queries_cover_every_labelled_payment(spark, dirty_dir):
     cards = read(dirty_dir, "card_txn").query("fraud_label in (0, 1)")
     for name in ("card_stratified_split", "card_stratified_folds", "card_undersample", "card_keep_frauds_sample"):
-        assert sorted(row[:2] for row in plan(name)(spark, dirty_dir).collect()) == sorted(zip(cards.txn_id, cards.fraud_label))
+        listed = [row[:2] for row in plan(name)(spark, dirty_dir).collect()]
+        assert sorted(listed) == sorted(zip(cards.txn_id, cards.fraud_label))
 
 
 def test_sampling_jobs_write_whole_rows_and_report_counts(spark, cards_path, tmp_path):

@@ -53,7 +53,9 @@ def test_tail_probabilities(spark):
     points = spark.createDataFrame([(x,) for x in (0.0, 0.5, 1.0, 1.36, 30.0, 40.0, None)], "x double")
     found = frame(points.select(kolmogorov_tail("x").alias("ks"), two_sided_normal_tail(F.col("x")).alias("normal")))
     np.testing.assert_allclose(found.ks, [1, 0.963945243665, 0.269999671677, 0.049485876755, 0, 0, np.nan], rtol=1e-9)
-    np.testing.assert_allclose(found.normal, [*(math.erfc(x / 2**0.5) for x in (0, 0.5, 1, 1.36, 30)), 0, 1], rtol=1e-10)
+    np.testing.assert_allclose(
+        found.normal, [*(math.erfc(x / 2**0.5) for x in (0, 0.5, 1, 1.36, 30)), 0, 1], rtol=1e-10
+    )
 
 
 def test_describe_corrects_for_sample_size_and_knows_its_limits(spark):
