@@ -29,7 +29,7 @@ class ProfileStore:
         applied = self._profiles.batch_numbers()
         if delivery_no in applied:
             return
-        if unfinished := set(self._bookings.committed()) - {*applied, delivery_no}:
+        if unfinished := set(self._bookings.batch_numbers()) - {*applied, delivery_no}:
             raise ValueError(f"delivery {min(unfinished)} stopped midway and must be rerun first")
         if delivery_no < max(applied, default=delivery_no):
             raise ValueError(f"delivery {delivery_no} is numbered below delivery {max(applied)}, which is applied")

@@ -18,7 +18,7 @@ from riskloom.operators.accounts import ACCOUNT
 from riskloom.operators.ordering import cumulative_counts
 from riskloom.operators.quantiles import column_quantiles
 from riskloom.operators.series import melt, per_feature
-from riskloom.runtime import concurrently, lookup, materialize
+from riskloom.runtime import concurrently, lookup, materialize, prefilter
 from riskloom.sources import files
 from riskloom.sources.schemas import DEFAULT_LABEL, DEFAULT_STATUS, require_columns
 
@@ -120,7 +120,6 @@ def risk_flags(loans: DataFrame, ledger: DataFrame) -> DataFrame:
 def _join_features(
     loans: DataFrame, ledger: DataFrame, categories: Sequence[str], amounts: DataFrame | None
 ) -> DataFrame:
-    require_columns(loans, [ACCOUNT])
     behaviour, ranks = concurrently(
         loans.sparkSession,
         [
@@ -146,11 +145,13 @@ class LoanFeatureState:
 
     def transform(self, loans: DataFrame, ledger: DataFrame) -> DataFrame:
         """The feature table of other loans. No loan's features depend on the loans beside it."""
-        require_columns(ledger, accounts.source_columns(self.categories))
+        require_columns(loans, [ACCOUNT])
+        require_columns(ledger, [ACCOUNT, *accounts.source_columns(self.categories)])
         amounts = _amounts(loans) if self.amounts is not None else None
         if amounts is not None:
             amounts = self.amounts.unionByName(amounts.withColumn("n", F.lit(0)))
-        return _in_order(_with_flags(_join_features(loans, ledger, self.categories, amounts), self.cutoffs))
+        joined = _join_features(loans, prefilter(ledger, loans, ACCOUNT), self.categories, amounts)
+        return _in_order(_with_flags(joined, self.cutoffs))
 
     def candidates(self, table: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         """The table with a column per category share, and the column that holds each numeric feature."""
@@ -179,8 +180,13 @@ def fit_loan_features(loans: DataFrame, ledger: DataFrame) -> tuple[DataFrame, L
     A feature whose input column is absent is left out. The joined rows are checkpointed so that the flags compare
     the very values that their cutoffs were taken from.
     """
-    categories, amounts = accounts.fit_categories(ledger), _amounts(loans)
-    joined = materialize(_join_features(loans, ledger, categories, amounts))
+    for table in (loans, ledger):
+        require_columns(table, [ACCOUNT])
+    categories, bookings = concurrently(
+        loans.sparkSession, [lambda: accounts.fit_categories(ledger), lambda: prefilter(ledger, loans, ACCOUNT)]
+    )
+    amounts = _amounts(loans)
+    joined = materialize(_join_features(loans, bookings, categories, amounts))
     state = LoanFeatureState(categories, _fit_cutoffs(joined), amounts)
     return _in_order(_with_flags(joined, state.cutoffs)), state
 

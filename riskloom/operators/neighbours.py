@@ -16,7 +16,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import distances
@@ -56,12 +56,14 @@ class _Cells(NamedTuple):
         """Run ``kernel`` on every pairing of a lane of a cell's visits with a block of its vectors."""
         lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / MAX_LANE_QUERIES).alias("lanes"))
         shapes = lookup(lanes.join(self.sizes.selectExpr("cell", f"ceil(count / {block_size}) AS blocks"), "cell"))
+        pairings = shapes.selectExpr("sum(lanes * blocks)").first()[0] or 1
+        tasks = min(pairings, 2 * shuffle_partitions(visits.sparkSession))
 
-        def dealt(rows: DataFrame, into: str, copied_to: str):
+        def dealt(rows: DataFrame, into: str, copied_to: str) -> GroupedData:
             own = F.pmod(draw(into, SEED, "id"), F.col(f"{into}s"))
             rows = rows.join(shapes, "cell").withColumn(into, own)
             rows = rows.withColumn(copied_to, F.explode(F.expr(f"sequence(0, {copied_to}s - 1)")))
-            tasks = 2 * shuffle_partitions(rows.sparkSession)
+            # Both sides stem from the same tables, and fresh column identities keep Spark from confusing them.
             return rows.toDF(*rows.columns).repartition(tasks, "cell", "block", "lane").groupBy("cell", "block", "lane")
 
         pairs = dealt(visits, "lane", "block").cogroup(dealt(self.rows, "block", "lane"))

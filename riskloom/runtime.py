@@ -107,8 +107,17 @@ def lookup(rows: DataFrame, cells_per_row: int | None = None) -> DataFrame:
     aggregate feeds the join directly.
     """
     rows = materialize(rows)
-    cells = rows.count() * (cells_per_row or len(rows.columns))
-    return F.broadcast(rows) if cells <= MAX_BROADCAST_CELLS else rows
+    return F.broadcast(rows) if _fits_broadcast(rows, cells_per_row or len(rows.columns)) else rows
+
+
+def prefilter(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join, drop the rows whose ``key`` has no partner, if there are few enough keys to do so unshuffled."""
+    keys = materialize(partners.select(key).distinct())
+    return rows.join(F.broadcast(keys), key, "left_semi") if _fits_broadcast(keys, 1) else rows
+
+
+def _fits_broadcast(rows: DataFrame, cells_per_row: int) -> bool:
+    return rows.count() * cells_per_row <= MAX_BROADCAST_CELLS
 
 
 def parallelism(spark: SparkSession) -> int:

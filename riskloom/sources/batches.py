@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.runtime import small_frame
 from riskloom.sources import files
@@ -32,10 +33,14 @@ class AppendTable:
         folders = [marker.rpartition("/")[0] for marker in markers]
         return dict(sorted((int(folder.split("/")[-2].partition("=")[2]), folder) for folder in folders))
 
+    def batch_numbers(self) -> list[int]:
+        """The finished batches, ascending."""
+        return list(self.committed())
+
     def append(self, rows: DataFrame, batch_no: int, tag: str = "rows") -> None:
         """Add ``rows`` as batch ``batch_no``, unless that batch is there already."""
         if not self.committed(batch_no):
-            declared = rows.to(self.read([]).drop(BATCH_NO).schema)
+            declared = rows.to(StructType.fromDDL(self.schema))
             writer = declared.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(f"{self.folder}/{BATCH_NO}={batch_no}/attempt={uuid.uuid4().hex}-{tag}")
 
@@ -62,7 +67,7 @@ class UpsertTable:
 
     def batch_numbers(self) -> list[int]:
         """The batches applied so far, ascending."""
-        return list(self._batches.committed())
+        return self._batches.batch_numbers()
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Apply ``rows``, at most one per key, as batch ``batch_no``, unless that batch was applied already."""

@@ -36,8 +36,8 @@ def track_profiles(
     spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each account's amount and balance statistics current, writing only the accounts that changed."""
-    profiles = account_moments(read_stream(spark, source, LEDGER_SCHEMA))
-    return start(profiles, profile_table(spark, output).upsert, checkpoint, every)
+    profiles, table = account_moments(read_stream(spark, source, LEDGER_SCHEMA)), profile_table(spark, output)
+    return start(profiles, table, table.upsert, checkpoint, every)
 
 
 def flag_overdrawn_loans(
@@ -49,9 +49,10 @@ def flag_overdrawn_loans(
     overdraft, with the earlier ones counted.
     """
     files.require(spark, loans)
+    table = overdrawn_table(spark, output)
 
     def write_batch(accounts: DataFrame, batch_no: int) -> None:
         borrowers = read_parquet(accounts.sparkSession, loans).select("loan_id", ACCOUNT).distinct()
-        overdrawn_table(spark, output).upsert(borrowers.join(lookup(accounts), ACCOUNT), batch_no)
+        table.upsert(borrowers.join(lookup(accounts), ACCOUNT), batch_no)
 
-    return start(overdrafts(read_stream(spark, source, LEDGER_SCHEMA)), write_batch, checkpoint, every)
+    return start(overdrafts(read_stream(spark, source, LEDGER_SCHEMA)), table, write_batch, checkpoint, every)

@@ -24,5 +24,5 @@ def monitor_models(
     spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each model's volume, hit rate and mistakes per risk level."""
-    totals = risk_level_totals(read_stream(spark, source, MODEL_SCORE_SCHEMA))
-    return start(totals, monitor_table(spark, output).upsert, checkpoint, every)
+    totals, table = risk_level_totals(read_stream(spark, source, MODEL_SCORE_SCHEMA)), monitor_table(spark, output)
+    return start(totals, table, table.upsert, checkpoint, every)

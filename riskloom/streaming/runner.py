@@ -6,16 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.runtime import cached
+from riskloom.sources import files
+from riskloom.sources.batches import AppendTable, UpsertTable
 
 
 def start(
-    stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+    stream: DataFrame,
+    table: AppendTable | UpsertTable,
+    write_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: str | None,
 ) -> StreamingQuery:
-    """Hand each micro-batch's new and changed rows to ``write_batch``, which must ignore a batch number it has seen.
+    """Hand each micro-batch's new and changed rows to ``write_batch``, to be put into ``table`` under its number.
 
     The stream polls at the interval ``every``, such as ``"30 seconds"``. Without one it works off what has arrived
-    and stops. Its output belongs to its ``checkpoint``: batch numbers start again with a new checkpoint.
+    and stops. A table that is ahead of the ``checkpoint`` is refused, because it would ignore the coming batches.
     """
+    written = table.batch_numbers()
+    if written and not files.exists(stream.sparkSession, f"{checkpoint}/offsets/{written[-1]}"):
+        raise ValueError(f"the output holds batch {written[-1]}, which the checkpoint {checkpoint} does not know")
 
     def on_batch(rows: DataFrame, batch_no: int) -> None:
         with cached(rows):

@@ -74,13 +74,13 @@ def score_requests(
     forget_after: str | None = None,
 ) -> StreamingQuery:
     """Answer each payment of each request exactly once, and quarantine the refused requests."""
-    pipelines = load_pipelines(spark, store)
+    pipelines, table = load_pipelines(spark, store), reply_table(spark, output)
 
     def write_batch(triaged: DataFrame, batch_no: int) -> None:
-        reply_table(spark, output).append(replies(triaged, pipelines), batch_no)
+        table.append(replies(triaged, pipelines), batch_no)
         refusal_table(spark, output).append(refusals(triaged), batch_no)
 
-    return start(triage(_new_requests(spark, source, forget_after), pipelines), write_batch, checkpoint, every)
+    return start(triage(_new_requests(spark, source, forget_after), pipelines), table, write_batch, checkpoint, every)
 
 
 def track_hourly_alerts(
@@ -93,10 +93,10 @@ def track_hourly_alerts(
     forget_after: str | None = None,
 ) -> StreamingQuery:
     """Keep the totals of scored payments and alerts per UTC hour and model; a late request counts in its own hour."""
-    pipelines = load_pipelines(spark, store)
+    pipelines, table = load_pipelines(spark, store), alert_table(spark, output)
 
     def write_batch(triaged: DataFrame, batch_no: int) -> None:
-        table, received = alert_table(triaged.sparkSession, output), F.unix_micros("received_at")
+        received = F.unix_micros("received_at")
         added = (
             replies(triaged, pipelines)
             .withColumn("hour_start", F.timestamp_micros(received - F.pmod(received, HOUR_MICROS)))
@@ -110,4 +110,4 @@ def track_hourly_alerts(
         )
         table.upsert(totals.where("changed"), batch_no)
 
-    return start(triage(_new_requests(spark, source, forget_after), pipelines), write_batch, checkpoint, every)
+    return start(triage(_new_requests(spark, source, forget_after), pipelines), table, write_batch, checkpoint, every)

@@ -125,3 +125,10 @@ def test_bounded_stream_state_gives_the_same_replies_within_its_horizon(spark, t
 def test_a_stream_does_not_start_without_its_models(spark, tiny_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         scoring.score_requests(spark, f"{tiny_dir}/score_requests.parquet", *[str(tmp_path / name) for name in "abc"])
+
+
+def test_a_stream_refuses_output_from_another_checkpoint(spark, tiny_dir, tmp_path):
+    source, output = f"{tiny_dir}/model_scores.parquet", str(tmp_path)
+    monitoring.monitor_models(spark, source, output, f"{output}/first").awaitTermination()
+    with pytest.raises(ValueError, match="does not know"):
+        monitoring.monitor_models(spark, source, output, f"{output}/second")
