@@ -12,7 +12,7 @@ from riskloom.functions.numeric import derive, with_finite
 from riskloom.functions.text import clean_text
 from riskloom.operators.quantiles import column_quantiles, grouped_quantiles
 from riskloom.operators.series import melt
-from riskloom.runtime import concurrently, lookup, materialize
+from riskloom.runtime import broadcast_if_small, concurrently, materialize
 from riskloom.sources.schemas import require_columns
 
 ACCOUNT = "account_id"
@@ -84,7 +84,7 @@ def account_profiles(ledger: DataFrame, hot_account_rows: int = HOT_ACCOUNT_ROWS
     if not measures or hot.isEmpty():
         profiles = _ordinary_profiles(bookings, measures)
     else:
-        hot = lookup(hot)
+        hot = broadcast_if_small(hot)
         ordinary = _ordinary_profiles(bookings.join(hot, ACCOUNT, "left_anti"), measures)
         profiles = ordinary.unionByName(_hot_profiles(bookings.join(hot, ACCOUNT, "left_semi"), measures))
     return profiles.select(ACCOUNT, *[name for name in PROFILE_COLUMNS if name in profiles.columns])

@@ -13,7 +13,7 @@ from riskloom.functions.numeric import is_finite, rescale
 from riskloom.operators.evaluation import DECISION_METRICS
 from riskloom.operators.quantiles import grouped_quantiles
 from riskloom.operators.series import labelled
-from riskloom.runtime import lookup
+from riskloom.runtime import broadcast_if_small, lookup, materialize
 
 DETECTOR = "detector"
 # The quantile of its training scores above which a detector raises an alert.
@@ -83,8 +83,8 @@ def percentile_cutoff_search(scores: DataFrame, percents: Sequence[int] = CANDID
     """
     wanted = {f"p{pct}": pct / 100 for pct in percents}
     quantiles = grouped_quantiles(_split(scores, "train"), [DETECTOR], "raw_score", wanted)
-    cutoffs = lookup(quantiles.withColumns({name: F.round(name, CUTOFF_DECIMALS) for name in wanted}))
-    judged = labelled(_split(scores, "validation"), "true_label").join(cutoffs, DETECTOR)
+    cutoffs = materialize(quantiles.withColumns({name: F.round(name, CUTOFF_DECIMALS) for name in wanted}))
+    judged = labelled(_split(scores, "validation"), "true_label").join(broadcast_if_small(cutoffs), DETECTOR)
     candidates = ", ".join(f"{pct}, p{pct}" for pct in percents)
     # The cutoffs themselves go in as blank rows, so that a detector without validation rows is reported too.
     trials = (

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import distances
 from riskloom.functions.vectors import to_lists, to_matrix
 from riskloom.operators.sampling import SEED, draw, uniform
-from riskloom.runtime import lookup, materialize, on_executors, shuffle_partitions
+from riskloom.runtime import broadcast_if_small, materialize, on_executors, shuffle_partitions
 
 POINTS_PER_CELL = 2048
 MAX_BLOCK_POINTS = 16_384
@@ -55,9 +55,10 @@ class _Cells(NamedTuple):
     def meet(self, visits: DataFrame, block_size: int, kernel: Callable, schema: str) -> DataFrame:
         """Run ``kernel`` on every pairing of a lane of a cell's visits with a block of its vectors."""
         lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / MAX_LANE_QUERIES).alias("lanes"))
-        shapes = lookup(lanes.join(self.sizes.selectExpr("cell", f"ceil(count / {block_size}) AS blocks"), "cell"))
+        shapes = materialize(lanes.join(self.sizes.selectExpr("cell", f"ceil(count / {block_size}) AS blocks"), "cell"))
         pairings = shapes.selectExpr("sum(lanes * blocks)").first()[0] or 1
         tasks = min(pairings, 2 * shuffle_partitions(visits.sparkSession))
+        shapes = broadcast_if_small(shapes)
 
         def dealt(rows: DataFrame, into: str, copied_to: str) -> GroupedData:
             own = F.pmod(draw(into, SEED, "id"), F.col(f"{into}s"))
@@ -86,7 +87,7 @@ def _cut(sample: pa.Table) -> pa.Table:
 
 def _centres_of_parts(points: DataFrame, crowded: DataFrame, points_per_cell: int, seed: int) -> DataFrame:
     parts = f"least(ceil(count / {points_per_cell}), {MAX_PARTS}) AS parts"
-    cuts = lookup(crowded.selectExpr("*", parts, f"cell * {MAX_PARTS} + 1 AS first_part"))
+    cuts = broadcast_if_small(crowded.selectExpr("*", parts, f"cell * {MAX_PARTS} + 1 AS first_part"))
     return (
         points.join(cuts, "cell")
         .withColumn("draw", uniform("centres", seed, "id"))
@@ -120,7 +121,7 @@ def _enter(visits: DataFrame, top_centres: pa.Table, reach: float | None) -> Dat
 
 def _descend(visits: DataFrame, centres: _Cells, reach: float | None) -> DataFrame:
     """Move the visits of the cells that were cut on to their parts; the others stay where they are."""
-    staying = visits.join(lookup(centres.sizes), "cell", "left_anti")
+    staying = visits.join(broadcast_if_small(centres.sizes), "cell", "left_anti")
     return centres.meet(visits, MAX_PARTS, partial(_send_on, reach), VISIT_SCHEMA).unionByName(staying)
 
 

@@ -99,15 +99,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def broadcast_if_small(stored: DataFrame, cells_per_row: int | None = None) -> DataFrame:
+    """Count a checkpointed table and mark it for broadcast if it is small; give ``cells_per_row`` if it has arrays."""
+    return F.broadcast(stored) if _fits_broadcast(stored, cells_per_row or len(stored.columns)) else stored
+
+
 def lookup(rows: DataFrame, cells_per_row: int | None = None) -> DataFrame:
     """Prepare the one-row-per-key side of a join.
 
-    It is broadcast if it counts few enough cells; give ``cells_per_row`` if it has arrays. Otherwise it is shuffled
-    from its checkpoint, which lets adaptive execution split the other side's hot keys. That is not possible when an
-    aggregate feeds the join directly.
+    It is broadcast if it is small. Otherwise it is shuffled from its checkpoint, which lets adaptive execution split
+    the other side's hot keys. That is not possible when an aggregate feeds the join directly.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if _fits_broadcast(rows, cells_per_row or len(rows.columns)) else rows
+    return broadcast_if_small(materialize(rows), cells_per_row)
 
 
 def prefilter(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:

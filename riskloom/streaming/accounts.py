@@ -52,7 +52,8 @@ def flag_overdrawn_loans(
     table = overdrawn_table(spark, output)
 
     def write_batch(accounts: DataFrame, batch_no: int) -> None:
-        borrowers = read_parquet(accounts.sparkSession, loans).select("loan_id", ACCOUNT).distinct()
+        # The join runs in the caller's session, because the stream's own has adaptive execution turned off.
+        borrowers = read_parquet(spark, loans).select("loan_id", ACCOUNT).distinct()
         table.upsert(borrowers.join(lookup(accounts), ACCOUNT), batch_no)
 
     return start(overdrafts(read_stream(spark, source, LEDGER_SCHEMA)), table, write_batch, checkpoint, every)

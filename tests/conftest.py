@@ -3,15 +3,17 @@
 import os
 import shutil
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from riskloom.runtime import build_session
-from tests.support import invented_cards
+from tests.support import frame, invented_cards, plan
 
 # The columns that are never null, and whether a table may repeat rows.
 DIRTIED_TABLES = {
@@ -40,6 +42,26 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def started_queries(request, spark) -> Iterator[dict[str, Future]]:
+    """The queries of a module's selected tests, run side by side: one small query leaves most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    folders = [request.getfixturevalue(test.callspec.params.get("tables", "data_dir")) for test in tests]
+    queries = [plan(test.callspec.params["name"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        test.nodeid: pool.submit(lambda query, folder: frame(query(spark, folder)), query, folder)
+        for test, query, folder in zip(tests, queries, folders)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_queries) -> pd.DataFrame:
+    """The rows of the query in the test's ``name`` parameter, on the folder in its ``tables`` parameter if any."""
+    return started_queries[request.node.nodeid].result()
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

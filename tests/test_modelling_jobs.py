@@ -39,12 +39,11 @@ def assert_tracks_the_best(trials: pd.DataFrame, score: str) -> None:
 
 
 @pytest.mark.parametrize("name", ["card_forest_scores", "card_boosted_scores"])
-def test_card_classifiers_rank_held_out_fraud(spark, data_dir, name):
-    scored = frame(plan(name)(spark, data_dir))
-    test = scored[scored.data_split == "test"]
-    assert sorted(scored.txn_id) == usable(read(data_dir, "card_txn")).txn_id.tolist()
-    assert len(test) == math.ceil(len(scored) / 5) and average_precision(test.fraud_label, test.probability) > 0.7
-    assert (scored.prediction == (scored.probability >= 0.5)).all()
+def test_card_classifiers_rank_held_out_fraud(result, data_dir, name):
+    test = result[result.data_split == "test"]
+    assert sorted(result.txn_id) == usable(read(data_dir, "card_txn")).txn_id.tolist()
+    assert len(test) == math.ceil(len(result) / 5) and average_precision(test.fraud_label, test.probability) > 0.7
+    assert (result.prediction == (result.probability >= 0.5)).all()
 
 
 @pytest.mark.parametrize(
@@ -55,17 +54,14 @@ def test_card_classifiers_rank_held_out_fraud(spark, data_dir, name):
         ("loan_autoencoder_scores", "error", "is_default", [0], 0.95, 0.6),
     ],
 )
-def test_detectors_are_calibrated_on_their_training_rows(
-    spark, data_dir, name, raw, label, fitted_labels, quantile, least_auc
-):
-    scored = frame(plan(name)(spark, data_dir))
-    fitted = scored[raw][(scored.data_split == "train") & scored[label].isin(fitted_labels)]
-    test = scored[scored.data_split == "test"]
-    np.testing.assert_allclose(scored.cutoff, fitted.quantile(quantile))
+def test_detectors_are_calibrated_on_their_training_rows(result, name, raw, label, fitted_labels, quantile, least_auc):
+    fitted = result[raw][(result.data_split == "train") & result[label].isin(fitted_labels)]
+    test = result[result.data_split == "test"]
+    np.testing.assert_allclose(result.cutoff, fitted.quantile(quantile))
     np.testing.assert_allclose(
-        scored.probability, ((scored[raw] - fitted.min()) / (np.ptp(fitted) + 1e-8)).clip(0, 1), atol=1e-12
+        result.probability, ((result[raw] - fitted.min()) / (np.ptp(fitted) + 1e-8)).clip(0, 1), atol=1e-12
     )
-    assert (scored.prediction == (scored[raw] > scored.cutoff)).all()
+    assert (result.prediction == (result[raw] > result.cutoff)).all()
     assert roc_auc(test[label], test[raw]) > least_auc
 
 
@@ -77,8 +73,8 @@ def test_detectors_are_calibrated_on_their_training_rows(
         ("card_rebalanced_training_job", 4, "f1"),
     ],
 )
-def test_card_comparisons(spark, data_dir, name, n_models, ranked_by):
-    comparison = frame(plan(name)(spark, data_dir)).sort_values("model_rank")
+def test_card_comparisons(result, data_dir, name, n_models, ranked_by):
+    comparison = result.sort_values("model_rank")
     assert_consistent(comparison, len(usable(read(data_dir, "card_txn"))))
     assert len(comparison) == n_models and comparison[ranked_by].is_monotonic_decreasing
     assert (comparison.roc_auc > 0.75).all() and (comparison.average_precision > 0.4).all()
