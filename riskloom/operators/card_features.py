@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import derive, double_sql, finite, is_finite, with_finite
+from riskloom.functions.numeric import derive, double_sql, finite, finite_sql, is_finite, with_finite
 from riskloom.operators.quantiles import column_quantiles
 from riskloom.operators.series import labelled
 from riskloom.sources.schemas import CARD_COLUMNS, CARD_MEASURES, COMPONENTS, FRAUD_LABEL, require_columns
@@ -48,11 +48,11 @@ def is_scorable() -> Column:
 
 def unscorable_reason() -> Column:
     """Why a payment cannot be scored: missing, not_finite or negative_amount; null if it can."""
-    missing = F.expr(" OR ".join(f"{name} IS NULL" for name in CARD_MEASURES))
-    return (
-        F.when(missing, "missing")
-        .when(~is_finite(*CARD_MEASURES), "not_finite")
-        .when(F.col("amount") < 0, "negative_amount")
+    measures = f"array({', '.join(CARD_MEASURES)})"
+    return F.expr(
+        f"""CASE WHEN exists({measures}, x -> x IS NULL) THEN 'missing'
+                 WHEN NOT forall({measures}, x -> {finite_sql("x")}) THEN 'not_finite'
+                 WHEN amount < 0 THEN 'negative_amount' END"""
     )
 
 

@@ -53,6 +53,11 @@ class Layout:
         """The typed table's columns, in order."""
         return [declared.column for declared in self.fields]
 
+    @property
+    def kinds(self) -> list[str]:
+        """The kinds of field that occur."""
+        return sorted({declared.kind for declared in self.fields})
+
 
 CARD_LAYOUT = Layout(
     separator=",",
@@ -167,24 +172,30 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     layout's order. An accepted line gets its typed values. A rejected one keeps its ``raw_line`` and gets the first
     ``reject_reason`` of: field_count, missing, not_numeric and the layout's own rules.
     """
-    by_header = "positions" in lines.columns
-    width = "width" if by_header else len(layout.fields)
-    split = lines.where((F.col("line_no") > 1) & (strip("raw_line") != "")).withColumn(
-        "parts", _split_fields(layout.separator)
+    if "positions" not in lines.columns:
+        in_order = list(range(len(layout.fields)))
+        lines = lines.withColumns({"width": F.lit(len(in_order)), "positions": F.lit(in_order)})
+    # The fields of a kind go through the same steps as one array. Steps written out per field would add up to a
+    # method too long for the JVM to compile.
+    numbers = {kind: [no for no, f in enumerate(layout.fields) if f.kind == kind] for kind in layout.kinds}
+    places = {layout.columns[no]: (kind, at) for kind in numbers for at, no in enumerate(numbers[kind])}
+    typed = (
+        lines.where((F.col("line_no") > 1) & (strip("raw_line") != ""))
+        .withColumn("parts", _split_fields(layout.separator))
+        .withColumns({f"{kind}_texts": _unquoted(kind, numbers[kind]) for kind in numbers})
+        .withColumns({f"{kind}_values": _typed(kind) for kind in numbers})
+        .selectExpr("*", *[f"{kind}_values[{at}] AS {column}" for column, (kind, at) in places.items()])
     )
-    texts = split.selectExpr(
-        *LINE_COLUMNS,
-        "raw_line",
-        f"size(parts) = {width} AND octet_length(array_join(parts, ' ')) = octet_length(raw_line) AS is_whole",
-        *[
-            f"{_unquoted(f'positions[{number}]' if by_header else str(number), declared)} AS {declared.column}_text"
-            for number, declared in enumerate(layout.fields)
-        ],
-    )
-    typed = texts.withColumns({declared.column: _typed(declared) for declared in layout.fields})
-    judged = typed.withColumn("reject_reason", _reject_reason(layout))
+    unreadable = "size(array_compact({0}_values)) < size(array_compact({0}_texts))"
+    reasons = {
+        "field_count": "size(parts) != width OR octet_length(array_join(parts, ' ')) != octet_length(raw_line)",
+        "missing": " OR ".join(["false", *["{}_texts[{}] IS NULL".format(*places[name]) for name in layout.filled]]),
+        "not_numeric": " OR ".join(unreadable.format(kind) for kind in numbers if kind in NUMBER_PATTERNS),
+        **layout.rules,
+    }
+    first_reason = " ".join(f"WHEN {rule} THEN '{reason}'" for reason, rule in reasons.items())
     values = {c: f"CAST({c} AS {layout.casts[c]})" if c in layout.casts else c for c in layout.columns}
-    return judged.selectExpr(
+    return typed.withColumn("reject_reason", F.expr(f"CASE {first_reason} END")).selectExpr(
         *LINE_COLUMNS,
         "if(reject_reason IS NULL, NULL, raw_line) AS raw_line",
         "reject_reason",
@@ -192,32 +203,22 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _unquoted(position: str, declared: Field) -> str:
-    """SQL for a field's text without its enclosing quotes; null if it is empty or, for a number, blank."""
-    part = f"get(parts, {position})"
-    inner = f"""replace(substr(trim({part}), 2, length(trim({part})) - 2), '""', '"')"""
-    text = f"""if(contains({part}, '"'), {inner}, {part})"""
-    return f"nullif(trim({text}), '')" if declared.kind in NUMBER_PATTERNS else f"nullif({text}, '')"
-
-
-def _typed(declared: Field) -> Column:
-    text = f"{declared.column}_text"
-    if declared.kind in NUMBER_PATTERNS:
-        is_number = f"{text} RLIKE r'{NUMBER_PATTERNS[declared.kind]}'"
-        return F.expr(f"if({is_number}, try_cast({text} AS {declared.kind}), NULL)")
-    return clean_text(text) if declared.kind == "text" else F.col(text)
+def _unquoted(kind: str, field_numbers: list[int]) -> Column:
+    """The texts of those fields without their enclosing quotes; null where empty or, for numbers, blank."""
+    inner = """replace(substr(trim(part), 2, length(trim(part)) - 2), '""', '"')"""
+    text = f"""if(contains(part, '"'), {inner}, part)"""
+    text = f"trim({text})" if kind in NUMBER_PATTERNS else text
+    parts = f"transform(array({', '.join(map(str, field_numbers))}), number -> get(parts, positions[number]))"
+    return F.expr(f"transform(transform({parts}, part -> {text}), text -> if(text = '', NULL, text))")
 
 
-def _reject_reason(layout: Layout) -> Column:
-    numbers = [declared.column for declared in layout.fields if declared.kind in NUMBER_PATTERNS]
-    unreadable = [f"{name}_text IS NOT NULL AND NOT ({finite_sql(name)}) <=> true" for name in numbers]
-    reasons = {
-        "field_count": "NOT is_whole",
-        "missing": " OR ".join(["false", *[f"{name}_text IS NULL" for name in layout.filled]]),
-        "not_numeric": " OR ".join(unreadable),
-        **layout.rules,
-    }
-    return F.expr("CASE " + " ".join(f"WHEN {rule} THEN '{reason}'" for reason, rule in reasons.items()) + " END")
+def _typed(kind: str) -> Column:
+    """The values of the texts of one kind; null for a number that is unreadable or does not fit its type."""
+    texts = f"{kind}_texts"
+    if kind not in NUMBER_PATTERNS:
+        return F.transform(texts, clean_text) if kind == "text" else F.col(texts)
+    read = f"transform({texts}, text -> if(text RLIKE r'{NUMBER_PATTERNS[kind]}', try_cast(text AS {kind}), NULL))"
+    return F.expr(f"transform({read}, number -> if({finite_sql('number')}, number, NULL))")
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
