@@ -19,6 +19,7 @@ from riskloom.jobs import (
     loan_training,
     profile_refresh,
 )
+from riskloom.operators import evaluation, rebalancing
 from riskloom.runtime import build_session
 from riskloom.streaming import accounts, monitoring, scoring
 
@@ -62,6 +63,10 @@ ARGUMENT_HELP = {
     "store": "a training job's output folder, or a folder with the saved_models and saved_trees tables",
     "checkpoint": "the stream's checkpoint folder, to be kept together with its output",
     "kind": f"one of {', '.join(ingest.LAYOUTS)}",
+    "method": f"one of {', '.join(rebalancing.METHODS)}; default: %(default)s",
+    "metric": f"one of {', '.join(evaluation.METRICS)}; default: %(default)s",
+    "delivery_no": "the delivery's number; later deliveries have higher ones",
+    "loans": "the Parquet table of loans",
     "every": "poll at this interval, such as '30 seconds', instead of stopping when the input is worked off",
     "forget_after": "forget request ids, and ignore requests, older than this, such as '7 days'",
 }
@@ -76,9 +81,9 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
             continue
         if parameter.annotation is bool:
             settings["action"] = argparse.BooleanOptionalAction
-        if name == "models":
-            settings["nargs"] = "+"
         text = ARGUMENT_HELP.get(name, "default: %(default)s")
+        if name == "models":
+            settings["nargs"], text = "+", f"default: {' '.join(parameter.default or ['all that are saved'])}"
         parser.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=text, **settings)
 
 

@@ -9,6 +9,8 @@ from riskloom.runtime import cached
 from riskloom.sources import files
 from riskloom.sources.batches import AppendTable, UpsertTable
 
+FEWEST_ROWS_PER_FILE = 2000
+
 
 def start(
     stream: DataFrame,
@@ -29,8 +31,8 @@ def start(
     def on_batch(rows: DataFrame, batch_no: int) -> None:
         with cached(rows):
             # Stream state is committed only when the whole batch is computed, even if it was written before a restart.
-            rows.count()
-            write_batch(rows, batch_no)
+            n_rows = rows.count()
+            write_batch(rows.coalesce(1 + n_rows // FEWEST_ROWS_PER_FILE), batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
