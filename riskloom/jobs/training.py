@@ -40,7 +40,7 @@ def save_model(run: Run, dataset: Dataset, name: str, spec: Spec, model: Model |
 def save_models(run: Run, dataset: Dataset, specs: Mapping[str, Spec]) -> dict[str, ScoringPipeline]:
     """:func:`save_model` for several models side by side."""
     saves = [partial(save_model, run, dataset, name, spec) for name, spec in specs.items()]
-    return dict(zip(specs, concurrently(run.spark, saves)))
+    return dict(zip(specs, concurrently(run.spark, saves, dataset.train.concurrent_fits)))
 
 
 def write_comparison(run: Run, dataset: Dataset, scores: DataFrame, rank_by: str = "average_precision") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import flag, rescale
 from riskloom.operators.evaluation import DEFAULT_THRESHOLD
 from riskloom.operators.quantiles import column_quantiles
-from riskloom.runtime import cached, partition_count
+from riskloom.runtime import MAX_CONCURRENT_JOBS, cached, parallelism, partition_count
 from riskloom.sources import files
 
 FEATURES = "features"
@@ -48,6 +48,11 @@ class Examples:
         """Whether the rows bring their own weights."""
         return "weight" in self.rows.columns
 
+    @property
+    def concurrent_fits(self) -> int:
+        """How many fits to run at once. Each caches its own copy of the rows, so a large table gets one at a time."""
+        return max(1, min(MAX_CONCURRENT_JOBS, parallelism(self.spark) * MOST_ROWS_PER_TASK // self.size))
+
     @property
     def spark(self) -> SparkSession:
         """The session that the rows belong to."""

@@ -53,5 +53,6 @@ class KMeansSpec:
             partial(KMeans(k=self.clusters, maxIter=self.max_iterations, tol=self.tolerance, seed=seed).fit, vectors)
             for seed in range(SEED, SEED + self.starts)
         ]
-        tightest = min(concurrently(examples.spark, starts), key=lambda model: model.summary.trainingCost)
+        models = concurrently(examples.spark, starts, examples.concurrent_fits)
+        tightest = min(models, key=lambda model: model.summary.trainingCost)
         return KMeansDetector(np.array(tightest.clusterCenters()).tolist()).calibrated(examples.rows, self.quantile)

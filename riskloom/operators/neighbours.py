@@ -25,8 +25,8 @@ from riskloom.operators.sampling import SEED, draw, uniform
 from riskloom.runtime import broadcast_if_small, materialize, on_executors, shuffle_partitions
 
 POINTS_PER_CELL = 2048
-MAX_BLOCK_POINTS = 16_384
-MAX_LANE_QUERIES = 8_192
+MAX_BLOCK_POINTS = 12_000
+MAX_LANE_QUERIES = 4096
 MAX_PARTS = 1024
 MAX_CUTS = 6
 SAMPLED_PER_CENTRE = 64

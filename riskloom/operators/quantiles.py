@@ -5,12 +5,13 @@ exact nor interpolates. Use :func:`column_quantiles` for a known list of columns
 histograms, and :func:`grouped_quantiles` when the groups come from the data.
 """
 
+import json
 import math
+from bisect import bisect_right
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,9 @@ from riskloom.runtime import small_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
 BINS_PER_E_FOLD = 64
-MAX_BINS_PER_RANGE = 8192
+PARTS_PER_RANGE = 1024
+# A range with at most this many values per part is split into its distinct values instead.
+FEW_VALUES_PER_PART = 64
 
 
 class _Range(NamedTuple):
@@ -36,26 +39,28 @@ class _Range(NamedTuple):
 class OrderStatistics:
     """Finds the values at given ranks of a few series by narrowing histograms.
 
-    ``values`` has an integer ``series`` and a finite ``value``. The first scan bins them logarithmically. Each
-    further scan splits only the bins that hold a wanted rank into at most ``max_bins`` parts, so a trillion values
-    take about four scans, and what is collected does not grow with them.
+    ``values`` has an integer ``series`` and a finite ``value``. The first scan bins them logarithmically. Each further
+    scan splits only the bins that hold a wanted rank into ``parts``, so a trillion values take about four scans.
+    Only the first histogram and then one row per wanted rank are collected.
     """
 
-    def __init__(self, values: DataFrame, max_bins: int = MAX_BINS_PER_RANGE):
-        self._values = values.select("series", "value")
-        self._max_bins = max_bins
+    def __init__(self, values: DataFrame, parts: int = PARTS_PER_RANGE):
+        self._values, self._parts = values.select("series", "value"), parts
         coarse = F.expr(f"int(signum(value) * ln(1 + abs(double(value))) * {BINS_PER_E_FOLD})")
-        self._coarse = _histograms(self._values, "series", coarse)
-        self.counts: dict[int, int] = {series: int(bins["size"].sum()) for series, bins in self._coarse.items()}
+        self._bins: dict[int, list[_Range]] = {}
+        self.counts: dict[int, int] = {}
+        histogram = _histogram(self._values, "series", coarse).toArrow().to_pydict()
+        for series, low, high, size in sorted(zip(*histogram.values())):
+            before = self.counts.get(series, 0)
+            self._bins.setdefault(series, []).append(_Range(series, low, high, size, before))
+            self.counts[series] = before + size
 
     def at(self, wanted: Iterable[tuple[int, int]]) -> dict[tuple[int, int], float]:
         """The value for each ``(series, rank)``, ranks counting from 0 in ascending order."""
-        found = {(series, rank): _range_of(self._coarse[series], series, rank, 0) for series, rank in wanted}
-        while unsettled := sorted({span for span in found.values() if span.low < span.high}):
+        found = {(series, rank): _holding(self._bins[series], rank) for series, rank in wanted}
+        while unsettled := {target: span for target, span in found.items() if span.low < span.high}:
             finer = self._split(unsettled)
-            for (series, rank), span in found.items():
-                if span in finer:
-                    found[series, rank] = _range_of(finer[span], series, rank, span.before)
+            found |= {(series, rank): _holding(finer[span], rank) for (series, rank), span in unsettled.items()}
         return {target: span.low for target, span in found.items()}
 
     def quantiles(self, probabilities: Sequence[float]) -> dict[int, list[float]]:
@@ -69,31 +74,42 @@ class OrderStatistics:
 
         return {series: [interpolate(series, at) for at in positions[series]] for series in positions}
 
-    def _split(self, spans: Sequence[_Range]) -> dict[_Range, pd.DataFrame]:
+    def _split(self, unsettled: Mapping[tuple[int, int], _Range]) -> dict[_Range, list[_Range]]:
+        """For each range, those of its parts that hold a wanted rank, in order."""
+        spans = sorted(set(unsettled.values()))
+        number = {span: no for no, span in enumerate(spans)}
         kind = self._values.schema["value"].dataType.simpleString()
+        few = FEW_VALUES_PER_PART * self._parts
         ranges = small_frame(
             self._values.sparkSession,
-            [(no, span.series, span.low, span.high, span.size <= self._max_bins) for no, span in enumerate(spans)],
-            f"range_no int, series int, low {kind}, high {kind}, is_short boolean",
+            [(no, span.series, span.low, span.high, span.size <= few) for span, no in number.items()],
+            f"range_no int, series int, low {kind}, high {kind}, has_few boolean",
         )
+        offsets = [[] for _ in spans]
+        for (_, rank), span in unsettled.items():
+            offsets[number[span]].append(rank - span.before)
+
         inside = self._values.join(F.broadcast(ranges), "series").where("value BETWEEN low AND high")
-        part = F.expr(f"if(is_short, value, floor((value - low) / (high - low) * {self._max_bins}))")
-        return {spans[no]: bins for no, bins in _histograms(inside, "range_no", part).items()}
+        part = F.expr(f"if(has_few, value, floor((value - low) / (high - low) * {self._parts}))")
+        parts = (
+            _histogram(inside, "range_no", part)
+            .withColumn("skipped", F.expr("sum(size) OVER (PARTITION BY range_no ORDER BY low) - size"))
+            .withColumn("offsets", F.from_json(F.lit(json.dumps(offsets)), "array<array<bigint>>"))
+            .where("exists(offsets[range_no], offset -> offset >= skipped AND offset < skipped + size)")
+        )
+        finer = {span: [] for span in spans}
+        for no, low, high, size, skipped in sorted(parts.drop("offsets").collect()):
+            finer[spans[no]].append(_Range(spans[no].series, low, high, size, spans[no].before + skipped))
+        return finer
 
 
-def _histograms(values: DataFrame, key: str, bin_of_value: Column) -> dict[int, pd.DataFrame]:
-    bins = values.groupBy(key, bin_of_value.alias("bin")).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
-    )
-    ordered = bins.drop("bin").toArrow().to_pandas().sort_values([key, "low"])
-    return {int(number): histogram for number, histogram in ordered.groupby(key)}
+def _histogram(values: DataFrame, key: str, bin_of_value: Column) -> DataFrame:
+    extent = F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
+    return values.groupBy(key, bin_of_value.alias("bin")).agg(*extent).drop("bin")
 
 
-def _range_of(bins: pd.DataFrame, series: int, rank: int, before: int) -> _Range:
-    ends = before + bins["size"].to_numpy().cumsum()
-    at = ends.searchsorted(rank, side="right")
-    low, high, size = (bins[column].iat[at].item() for column in ("low", "high", "size"))
-    return _Range(series, low, high, size, int(ends[at]) - size)
+def _holding(ranges: Sequence[_Range], rank: int) -> _Range:
+    return ranges[bisect_right(ranges, rank, key=lambda span: span.before) - 1]
 
 
 def column_quantiles(

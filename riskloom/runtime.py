@@ -145,9 +145,11 @@ def partition_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_row
     return max(1, math.ceil(n_rows / most_rows), min(parallelism(spark), math.ceil(n_rows / fewest_rows)))
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
-    """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], object]], limit: int = MAX_CONCURRENT_JOBS
+) -> list:
+    """Submit independent Spark actions side by side, ``limit`` at a time, and return their results in order."""
+    with ThreadPoolExecutor(limit) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

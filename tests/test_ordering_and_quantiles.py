@@ -45,9 +45,9 @@ def test_quartiles_interpolate_and_ignore_what_is_not_finite(spark):
     assert column_quantiles(rows, ["x", "nothing"], [0.25, 0.5, 0.75]) == {"x": [2, 3, 6.25], "nothing": [None] * 3}
 
 
-@pytest.mark.parametrize("max_bins", [16, 8192])
-def test_narrowing_finds_exact_quantiles_however_many_scans_it_takes(spark, values, max_bins):
-    found = OrderStatistics(spark.createDataFrame(values), max_bins).quantiles(PROBABILITIES)
+@pytest.mark.parametrize("parts", [2, 16, 8192])
+def test_narrowing_finds_exact_quantiles_however_many_scans_it_takes(spark, values, parts):
+    found = OrderStatistics(spark.createDataFrame(values), parts).quantiles(PROBABILITIES)
     for series, group in values.groupby("series"):
         np.testing.assert_allclose(found[series], true_quantiles(group.value), rtol=1e-12)
 
