@@ -8,24 +8,32 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom import catalogue
 from riskloom.jobs import (
     card_exploration,
     card_sampling,
     card_scoring,
     card_training,
     ingest,
+    loan_exploration,
     loan_preparation,
     loan_scoring,
     loan_training,
+    model_evaluation,
     profile_refresh,
+    validation,
 )
+from riskloom.models import ensemble
 from riskloom.operators import evaluation, rebalancing
 from riskloom.runtime import build_session
 from riskloom.streaming import accounts, monitoring, scoring
 
 JOBS = {
     "ingest": ingest.ingest_exports,
+    "validate-cards": validation.validate_cards,
+    "validate-bank": validation.validate_bank,
     "explore-cards": card_exploration.explore_cards,
+    "explore-loans": loan_exploration.explore_loans,
     "split-cards": card_sampling.split_cards,
     "sample-cards": card_sampling.sample_cards,
     "undersample-cards": card_sampling.undersample_cards,
@@ -40,6 +48,7 @@ JOBS = {
     "study-cards": card_training.study_card_models,
     "explain-cards": card_training.explain_card_model,
     "score-cards": card_scoring.score_cards,
+    "blend-cards": card_scoring.blend_cards,
     "decode-requests": card_scoring.decode_requests,
     "answer-requests": card_scoring.summarise_batch_requests,
     "refresh-profiles": profile_refresh.refresh_profiles,
@@ -51,12 +60,16 @@ JOBS = {
     "study-loans": loan_training.study_loan_tuning,
     "explain-loans": loan_training.explain_loan_forest,
     "score-loans": loan_scoring.score_loans,
+    "evaluate-models": model_evaluation.evaluate_models,
+    "calibrate-detectors": model_evaluation.calibrate_detectors,
     "stream-replies": scoring.score_requests,
     "stream-hourly-alerts": scoring.track_hourly_alerts,
     "stream-profiles": accounts.track_profiles,
     "stream-overdrafts": accounts.flag_overdrawn_loans,
     "stream-model-monitor": monitoring.monitor_models,
+    "run-query": catalogue.run_query,
 }
+LIST_QUERIES = "list-queries"
 ARGUMENT_HELP = {
     "source": "the input file or folder",
     "output": "the folder that receives the results",
@@ -65,6 +78,10 @@ ARGUMENT_HELP = {
     "kind": f"one of {', '.join(ingest.LAYOUTS)}",
     "method": f"one of {', '.join(rebalancing.METHODS)}; default: %(default)s",
     "metric": f"one of {', '.join(evaluation.METRICS)}; default: %(default)s",
+    "combination": f"one of {', '.join(ensemble.METHODS)}; default: %(default)s",
+    "weights": "the saved models to combine, each as MODEL=WEIGHT; default: %(default)s",
+    "name": f"a name from {LIST_QUERIES}",
+    "data_dir": "a folder that holds the tables as NAME.parquet",
     "delivery_no": "the delivery's number; later deliveries have higher ones",
     "loans": "the Parquet table of loans",
     "every": "poll at this interval, such as '30 seconds', instead of stopping when the input is worked off",
@@ -72,6 +89,17 @@ ARGUMENT_HELP = {
 }
 
 
+class _StoreWeights(argparse.Action):
+    """Gathers MODEL=WEIGHT arguments into a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        pairs = [value.partition("=") for value in values]
+        try:
+            setattr(namespace, self.dest, {name: float(weight) for name, _, weight in pairs})
+        except ValueError:
+            parser.error(f"{option_string} takes pairs such as boosted_trees=2")
+
+
 def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
     """A job's required parameters become positional arguments, and its others options."""
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
@@ -84,6 +112,8 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
         text = ARGUMENT_HELP.get(name, "default: %(default)s")
         if name == "models":
             settings["nargs"], text = "+", f"default: {' '.join(parameter.default or ['all that are saved'])}"
+        if name == "weights":
+            settings |= {"nargs": "+", "action": _StoreWeights}
         parser.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=text, **settings)
 
 
@@ -94,15 +124,21 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+    commands.add_parser(LIST_QUERIES, help="List the ready-made queries that run-query takes.")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the chosen job and show the first rows of its result, or follow its stream."""
     arguments = vars(build_parser().parse_args(argv))
+    job = arguments.pop("job")
+    if job == LIST_QUERIES:
+        for name, query in catalogue.all_queries().items():
+            print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    result: DataFrame | StreamingQuery = JOBS[arguments.pop("job")](build_session(), **arguments)
+    result: DataFrame | StreamingQuery = JOBS[job](build_session(), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     else:

@@ -62,11 +62,7 @@ def explore_cards(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write every exploration table, and return a digest, read from them, of how each column separates fraud."""
     with new_run(spark, output) as run:
         cards = load_cards(run, source)
-
-        def write(name: str) -> DataFrame:
-            return run.write_table(name, TABLES[name](cards))
-
-        tables = dict(zip(TABLES, concurrently(spark, [partial(write, name) for name in TABLES])))
+        tables = run.build_tables({name: partial(build, cards) for name, build in TABLES.items()})
         follow_ups = {
             "digest": _digest(tables),
             "effect_sizes": discrimination.effect_size_summary(tables["discrimination"]),

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.bands import CARD_RISK_LEVELS, band
 from riskloom.jobs.ingest import load_cards
-from riskloom.models.pipeline import ScoringPipeline, score_with_each
+from riskloom.models.ensemble import Ensemble
+from riskloom.models.pipeline import Scorer, score_with_each
 from riskloom.models.store import load_pipelines
 from riskloom.operators.card_features import is_scorable, unscorable_reason, with_model_inputs
-from riskloom.operators.ensembles import hybrid_blend
+from riskloom.operators.ensembles import HYBRID_WEIGHTS
 from riskloom.operators.evaluation import DEFAULT_THRESHOLD
 from riskloom.runtime import cached
 from riskloom.sources import requests
@@ -45,13 +46,15 @@ def _scorable_payments(cards: DataFrame) -> DataFrame:
     return payments.withColumn("row_key", F.col("txn_id"))
 
 
-def hybrid_scores(cards: DataFrame, classifier: ScoringPipeline, detector: ScoringPipeline) -> DataFrame:
-    """Each scorable payment's classifier score, detector score and their blend, with its decision and risk level."""
+def _unscorable_payments(cards: DataFrame) -> DataFrame:
+    return cards.where(~is_scorable().eqNullSafe(True)).withColumn("reason", unscorable_reason())
+
+
+def ensemble_scores(cards: DataFrame, ensemble: Ensemble) -> DataFrame:
+    """Each scorable payment's verdict from every member and from the whole ensemble, with its risk level."""
     payments = _scorable_payments(cards)
-    for name, pipeline in {"supervised_score": classifier, "anomaly_score": detector}.items():
-        payments = pipeline.score(payments).select(*payments.columns, F.col("probability").alias(name))
-    blended = hybrid_blend(payments.select("txn_id", "supervised_score", "anomaly_score"))
-    return blended.withColumn("risk_level", band("combined_score", CARD_RISK_LEVELS))
+    scored = ensemble.score(payments).drop(*[name for name in payments.columns if name != "txn_id"])
+    return scored.withColumn("risk_level", band("probability", CARD_RISK_LEVELS))
 
 
 def score_cards(
@@ -69,11 +72,28 @@ def score_cards(
         scores = score_with_each(_scorable_payments(cards), pipelines, "txn_id")
         tables = {
             "predictions": scores.select("txn_id", "model_name", *_verdict("score", threshold)),
-            "quarantine": cards.where(~is_scorable().eqNullSafe(True)).withColumn("reason", unscorable_reason()),
+            "quarantine": _unscorable_payments(cards),
         }
         return run.write_tables(tables)[0]
 
 
+def blend_cards(
+    spark: SparkSession,
+    source: str,
+    store: str,
+    output: str,
+    weights: Mapping[str, float] = HYBRID_WEIGHTS,
+    combination: str = "weighted_average",
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Score payments with a weighted average or vote of saved models, showing each member's part."""
+    ensemble = Ensemble(load_pipelines(spark, store, weights), weights, combination, threshold)
+    with new_run(spark, output) as run:
+        cards = load_cards(run, source)
+        tables = {"predictions": ensemble_scores(cards, ensemble), "quarantine": _unscorable_payments(cards)}
+        return run.write_tables(tables)[0]
+
+
 def triage(distinct_requests: DataFrame, known_models: Collection[str]) -> DataFrame:
     """Decode requests and settle each one's ``model_used``, ``threshold`` and ``outcome``.
 
@@ -92,7 +112,7 @@ def triage(distinct_requests: DataFrame, known_models: Collection[str]) -> DataF
     )
 
 
-def replies(triaged: DataFrame, pipelines: Mapping[str, ScoringPipeline]) -> DataFrame:
+def replies(triaged: DataFrame, pipelines: Mapping[str, Scorer]) -> DataFrame:
     """One row of :data:`REPLY_SCHEMA`, plus ``received_at`` and ``amount``, per record of the accepted requests.
 
     Each model sees only its own requests, so ``triaged`` is read once per model and should be cached.

@@ -15,6 +15,7 @@ from riskloom.models.base import FEATURES, Examples
 from riskloom.models.classifiers import BoostingSpec, ForestSpec, LogisticSpec
 from riskloom.models.cross_validation import cross_validate
 from riskloom.models.dataset import Dataset
+from riskloom.models.ensemble import Ensemble
 from riskloom.models.isolation import IsolationSpec
 from riskloom.models.kmeans import KMeansSpec
 from riskloom.models.lof import LocalOutlierSpec
@@ -42,7 +43,6 @@ SPECS = {
 CLASSIFIERS = ("logistic_regression", "random_forest", "boosted_trees")
 DEFAULT_MODELS = ("boosted_trees", "random_forest", "isolation_forest", "kmeans")
 STUDY_INPUTS = (*MODEL_INPUTS, "v14_squared", "amount_zscore")
-HYBRID_WEIGHTS = {"boosted_trees": ensembles.SUPERVISED_WEIGHT, "isolation_forest": ensembles.ANOMALY_WEIGHT}
 
 
 def _model_rows(cards: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
@@ -149,12 +149,9 @@ def train_rebalanced(
                 lambda: save_models(run, dataset, {"isolation_forest": SPECS["isolation_forest"]}),
             ],
         )
-        scores = dataset.test_scores(save_models(run, balanced, {name: SPECS[name] for name in CLASSIFIERS}) | detector)
-        run.write_json("models/hybrid", {"weights": HYBRID_WEIGHTS, "cutoff": evaluation.DEFAULT_THRESHOLD})
-        case = "case_id", "true_label", "amount"
-        blend = ensembles.ensemble_average(scores, HYBRID_WEIGHTS, keys=case)
-        hybrid = blend.selectExpr(*case, f"'hybrid' AS {MODEL}", "ensemble_score AS score", "prediction")
-        scores = materialize(scores.where(F.col(MODEL).isin(*CLASSIFIERS)).unionByName(hybrid))
+        classifiers = save_models(run, balanced, {name: SPECS[name] for name in CLASSIFIERS})
+        hybrid = Ensemble(classifiers | detector, ensembles.HYBRID_WEIGHTS).save(spark, run.path("models/hybrid"))
+        scores = dataset.test_scores(classifiers | {"hybrid": hybrid})
         comparison, *_ = concurrently(
             spark,
             [
@@ -166,9 +163,8 @@ def train_rebalanced(
     return comparison.select(MODEL, F.lit(n_synthetic).cast("bigint").alias("n_synthetic"), *comparison.columns[1:])
 
 
-def _search_autoencoder(run: Run, dataset: Dataset, output: str, trials: int) -> tuple[DataFrame, ScoringPipeline]:
-    """Trials are kept beside the runs, not in one, so that a restarted job finds them."""
-    search = tuning.search_by_reconstruction(dataset.train, f"{output}/trials", trials)
+def _search_autoencoder(run: Run, dataset: Dataset, trials: int) -> tuple[DataFrame, ScoringPipeline]:
+    search = tuning.search_by_reconstruction(dataset.train, run.trials_folder, trials)
     run.write_json("autoencoder_params", asdict(search.best_spec))
     model = search.best_model.calibrated(search.rows, search.best_spec.quantile)
     pipeline = save_model(run, dataset, "autoencoder", search.best_spec, model)
@@ -178,7 +174,7 @@ def _search_autoencoder(run: Run, dataset: Dataset, output: str, trials: int) ->
 def search_card_autoencoder(spark: SparkSession, source: str, output: str, trials: int = 20) -> DataFrame:
     """Search for the autoencoder that best reconstructs normal payments, save it, and list the trials."""
     with new_run(spark, output) as run:
-        return _search_autoencoder(run, card_dataset(load_cards(run, source)), output, trials)[0]
+        return _search_autoencoder(run, card_dataset(load_cards(run, source)), trials)[0]
 
 
 def study_card_models(spark: SparkSession, source: str, output: str, trials: int = 20) -> DataFrame:
@@ -189,7 +185,7 @@ def study_card_models(spark: SparkSession, source: str, output: str, trials: int
             spark,
             [
                 lambda: save_models(run, dataset, {name: SPECS[name] for name in DEFAULT_MODELS}),
-                lambda: _search_autoencoder(run, dataset, output, trials),
+                lambda: _search_autoencoder(run, dataset, trials),
             ],
         )
         scores = dataset.test_scores(pipelines | {"autoencoder": autoencoder})
@@ -209,7 +205,7 @@ def cross_validate_cards(
         rows = _model_rows(load_cards(run, source)).select("txn_id", FRAUD_LABEL, F.array(*MODEL_INPUTS))
         examples = Examples.of(rows.toDF("row_key", "label", FEATURES))
         of_model = Window.partitionBy("trial_no")
-        report = cross_validate(examples, [SPECS[name] for name in names], folds).select(
+        report = cross_validate(examples, [SPECS[name] for name in names], folds, run.trials_folder).select(
             series_name(names, "trial_no").alias(MODEL),
             "fold_no",
             F.lit(examples.size).cast("bigint").alias("n_usable"),
@@ -236,7 +232,7 @@ def search_card_grids(
     grids = {name: sorted(tuning.GRIDS[name], key=tuning.as_grid_label) for name in choose(tuning.GRIDS, models)}
     with new_run(spark, output) as run:
         dataset = card_dataset(load_cards(run, source))
-        search = tuning.search_trees(dataset.train, grids, folds, metric)
+        search = tuning.search_trees(dataset.train, grids, folds, metric, run.trials_folder)
         save_models(run, dataset, search.winners)
         n_train = F.lit(dataset.train.size).cast("bigint").alias("n_train")
         history = search.history(spark, tuning.as_grid_label)

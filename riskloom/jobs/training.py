@@ -5,7 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from riskloom.models.base import Classifier, Model, Spec
+from riskloom.models.base import Model, Spec
+from riskloom.models.classifiers import MllibClassifier
 from riskloom.models.dataset import Dataset
 from riskloom.models.pipeline import ScoringPipeline
 from riskloom.operators import evaluation
@@ -32,7 +33,7 @@ def save_model(run: Run, dataset: Dataset, name: str, spec: Spec, model: Model |
     What comes back is the reloaded copy, so every score that a job reports is one that the saved model gives.
     """
     pipeline = dataset.pipeline(spec, model).save(run.spark, run.path(f"models/{name}"))
-    if isinstance(pipeline.model, Classifier):
+    if isinstance(pipeline.model, MllibClassifier):
         run.write_report(f"{name}_importances", importances(run, pipeline), "importance_rank")
     return pipeline
 
@@ -52,10 +53,9 @@ def write_comparison(run: Run, dataset: Dataset, scores: DataFrame, rank_by: str
 
 def write_curves(run: Run, scores: DataFrame) -> None:
     """Write every model's ROC and precision-recall points."""
-    concurrently(
-        run.spark,
-        [
-            lambda: run.write_table("roc_points", evaluation.roc_points(scores)),
-            lambda: run.write_table("precision_recall_points", evaluation.precision_recall_points(scores)),
-        ],
+    run.build_tables(
+        {
+            "roc_points": lambda: evaluation.roc_points(scores),
+            "precision_recall_points": lambda: evaluation.precision_recall_points(scores),
+        }
     )

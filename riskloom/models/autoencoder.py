@@ -5,6 +5,7 @@ Spark averages what the shards reached after each epoch. The next pass measures
 while it trains on, so early stopping sees every epoch at no extra scan. Any number of networks share the passes.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -26,6 +27,8 @@ from riskloom.runtime import materialize, on_executors, parallelism, partition_c
 HELD_OUT_SHARE = 0.1
 FEWEST_SHARD_ROWS = 20_000
 MAX_EPOCHS_PER_PASS = 10
+MAX_PARTS_PER_SUM = 200
+PART_SCHEMA = "number bigint, shard bigint, part array<double>"
 
 
 @dataclass(frozen=True)
@@ -125,7 +128,16 @@ def _run_pass(
     shard, lane = divmod(rows["slot"][0].as_py(), lanes)
     for number in list(active)[lane::lanes]:
         part = active[number].run_on_shard(vectors[~held_out], vectors[held_out], [SEED, number, shard])
-        yield pa.record_batch({"number": [number], "part": to_lists(part, [len(part)])})
+        yield pa.record_batch({"number": [number], "shard": [shard], "part": to_lists(part, [len(part)])})
+
+
+def _sum_over_shards(parts: DataFrame, shards: int) -> DataFrame:
+    """One ``part`` per network. Many shards are summed in stages, so that no task receives the weights of them all."""
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("part")))).alias("part")
+    while shards > 1:
+        shards = math.ceil(shards / MAX_PARTS_PER_SUM)
+        parts = parts.groupBy("number", F.pmod("shard", shards).alias("shard")).agg(total)
+    return parts
 
 
 def train_together(examples: Examples, specs: Mapping[int, AutoencoderSpec]) -> Iterator[tuple[int, Autoencoder]]:
@@ -148,10 +160,9 @@ def train_together(examples: Examples, specs: Mapping[int, AutoencoderSpec]) ->
         weights = network.initial_weights(sizes, np.random.default_rng([SEED, number]))
         active[number] = _Progress(spec, sizes, np.stack([weights, 0 * weights, 0 * weights]))
     while active:
-        parts = slotted.mapInArrow(partial(on_executors(_run_pass), active, lanes), "number bigint, part array<double>")
-        total = vector_to_array(Summarizer.sum(array_to_vector(F.col("part")))).alias("total")
-        totals = parts.groupBy("number").agg(total).toArrow()
-        for number, summed in zip(totals["number"].to_pylist(), totals["total"]):
+        parts = slotted.mapInArrow(partial(on_executors(_run_pass), active, lanes), PART_SCHEMA)
+        totals = _sum_over_shards(parts, shards).toArrow()
+        for number, summed in zip(totals["number"].to_pylist(), totals["part"]):
             progress = active[number]
             progress.absorb(summed.values.to_numpy())
             if progress.is_finished:

@@ -103,10 +103,6 @@ class Classifier(Model):
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1."""
 
-    @abstractmethod
-    def importances(self) -> list[float]:
-        """How much each feature matters, in feature order."""
-
     def transform(self, rows: DataFrame) -> DataFrame:
         return self.with_probability(rows).withColumn("prediction", flag(F.col("probability") >= DEFAULT_THRESHOLD))
 

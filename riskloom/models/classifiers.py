@@ -1,13 +1,12 @@
-"""Logistic regression, random forests and gradient-boosted trees, weighted for rare positives."""
+"""Logistic regression, random forests and gradient-boosted trees from MLlib, weighted for rare positives."""
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -19,13 +18,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.vectors import map_vectors, to_matrix
-from riskloom.models import small_fits
+from riskloom.functions.vectors import map_vectors
 from riskloom.models.base import FEATURES, FEWEST_ROWS_PER_TASK, Classifier, Examples
-from riskloom.models.small_fits import BinnedTable
-from riskloom.models.trees import TREE_SCHEMA, Tree, sum_of_leaves
+from riskloom.models.trees import Tree, sum_of_leaves
 from riskloom.operators.sampling import SEED
-from riskloom.runtime import materialize, on_executors
+from riskloom.runtime import materialize
 
 MLLIB_COLUMNS = {
     "featuresCol": "_vector",
@@ -70,6 +67,7 @@ class MllibClassifier(Classifier):
         return scored.withColumn("probability", probability).drop("_vector", "_probabilities")
 
     def importances(self) -> list[float]:
+        """How much each feature matters, in feature order."""
         if isinstance(self.fitted, LogisticRegressionModel):
             return np.abs(self.fitted.coefficients.toArray()).tolist()
         return self.fitted.featureImportances.toArray().tolist()
@@ -82,24 +80,16 @@ class MllibClassifier(Classifier):
         return cls(PipelineModel.read().session(spark).load(f"{folder}/mllib").stages[0])
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
 @dataclass(frozen=True)
 class BoostedTrees(Classifier):
-    """Trees whose outputs add up to the log-odds of label 1, with the gain that each feature brought."""
+    """Trees that were trained elsewhere and exported. Their outputs add up to the log-odds of label 1."""
 
     trees: Sequence[Tree]
-    gains: Sequence[float] = ()
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         log_odds = map_vectors(partial(sum_of_leaves, self.trees), FEATURES, "double")
         return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
-    def importances(self) -> list[float]:
-        return [gain / (sum(self.gains) or 1.0) for gain in self.gains]
-
 
 @dataclass(frozen=True)
 class LogisticSpec:
@@ -134,22 +124,13 @@ class ForestSpec:
     features: str = "sqrt"
     weights: str = "balanced"
 
-    @property
-    def endless(self) -> Self:
-        """These settings without their size. Models that share them are prefixes of one another."""
-        return replace(self, trees=0)
-
-    @property
-    def cost(self) -> float:
-        """Roughly how long a fit takes, in arbitrary units."""
-        return self.trees * self.depth * (0.6 if self.features == "all" else 0.3)
-
     @property
     def leaf_size(self) -> int:
         """The fewest rows in a leaf."""
         return max(self.min_leaf, math.ceil(self.min_split / 2))
 
-    def _class_weights(self, negatives: int, positives: int) -> tuple[float, float]:
+    def class_weights(self, negatives: int, positives: int) -> tuple[float, float]:
+        """The weights of a row labelled 0 and of one labelled 1."""
         balanced = balanced_weights(negatives, positives)
         return {"balanced": balanced, "balanced_per_tree": balanced, "none": (1.0, 1.0)}[self.weights]
 
@@ -162,23 +143,7 @@ class ForestSpec:
             featureSubsetStrategy=self.features,
             seed=SEED,
         )
-        return MllibClassifier.train(estimator, examples, self._class_weights(examples.negatives, examples.positives))
-
-    def grow(self, table: BinnedTable) -> list[Tree]:
-        """Train on a small table inside a task."""
-        random, trees = np.random.default_rng(SEED), []
-        n_tried = {"sqrt": math.sqrt(table.width), "log2": max(1, math.log2(table.width)), "all": table.width}
-        for _ in range(self.trees):
-            rows = np.sort(random.integers(table.size, size=table.size))
-            counted = table.labels[rows] if self.weights == "balanced_per_tree" else table.labels
-            weights = self._class_weights(*np.bincount(counted, minlength=2))
-            shape = self.depth, self.leaf_size, math.ceil(n_tried[self.features])
-            trees.append(table.grow(rows, table.labels, weights, *shape, random)[0])
-        return trees
-
-    def score(self, trees: Sequence[Tree], vectors: np.ndarray) -> np.ndarray:
-        """The probabilities of ``vectors`` under as many of ``trees`` as these settings ask for."""
-        return sum_of_leaves(trees[: self.trees], vectors) / self.trees
+        return MllibClassifier.train(estimator, examples, self.class_weights(examples.negatives, examples.positives))
 
 
 @dataclass(frozen=True)
@@ -193,26 +158,12 @@ class BoostingSpec:
     positive_weight: float | None = None
     min_leaf: int = 20
 
-    @property
-    def endless(self) -> Self:
-        """These settings without their size. Models that share them are prefixes of one another."""
-        return replace(self, rounds=0)
-
-    @property
-    def cost(self) -> float:
-        """Roughly how long a fit takes, in arbitrary units."""
-        return self.rounds * self.depth
-
-    def _class_weights(self, negatives: int, positives: int) -> tuple[float, float]:
+    def class_weights(self, negatives: int, positives: int) -> tuple[float, float]:
+        """The weights of a row labelled 0 and of one labelled 1."""
         return 1.0, self.positive_weight or max(negatives, 1) / max(positives, 1)
 
     def fit(self, examples: Examples) -> Classifier:
-        """Train with MLlib, or within one task if the table is too small to be split."""
-        if small_fits.applies_to(examples):
-            schema = f"{TREE_SCHEMA}, gains array<double>"
-            grown = examples.partitioned().coalesce(1).mapInArrow(on_executors(self._boost_partition), schema).collect()
-            trees = [Tree(tree.feature, tree.value, tree.left) for tree in grown]
-            return BoostedTrees(trees, np.sum([tree.gains for tree in grown], axis=0).tolist())
+        """Train with MLlib, which samples the columns anew at every split."""
         estimator = GBTClassifier(
             maxIter=self.rounds,
             maxDepth=self.depth,
@@ -222,30 +173,7 @@ class BoostingSpec:
             minInstancesPerNode=self.min_leaf,
             seed=SEED,
         )
-        return MllibClassifier.train(estimator, examples, self._class_weights(examples.negatives, examples.positives))
-
-    def grow(self, table: BinnedTable) -> list[Tree]:
-        """Train on a small table inside a task."""
-        return [tree for tree, _ in self._boost(table)]
-
-    def score(self, trees: Sequence[Tree], vectors: np.ndarray) -> np.ndarray:
-        """The probabilities of ``vectors`` under as many of ``trees`` as these settings ask for."""
-        return _sigmoid(sum_of_leaves(trees[: self.rounds], vectors))
-
-    def _boost_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        grown = self._boost(BinnedTable(to_matrix(rows[FEATURES]), rows["label"].to_numpy()))
-        yield pa.RecordBatch.from_pylist([{**tree._asdict(), "gains": gains} for tree, gains in grown])
-
-    def _boost(self, table: BinnedTable) -> Iterator[tuple[Tree, np.ndarray]]:
-        """Boost as MLlib does: the first tree fits labels of -1 and 1, and the margin is half the log-odds."""
-        random = np.random.default_rng(SEED)
-        weights = self._class_weights(*np.bincount(table.labels, minlength=2))
-        shape = self.depth, self.min_leaf, math.ceil(self.column_sample * table.width)
-        signs, log_odds = 2.0 * table.labels - 1, np.zeros(table.size)
-        for round_no in range(self.rounds):
-            targets, step = (4 * signs * _sigmoid(-signs * log_odds), self.rate) if round_no else (signs, 1.0)
-            rows = np.flatnonzero(random.random(table.size) < self.row_sample)
-            tree, gains = table.grow(rows, 2 * step * targets, weights, *shape, random)
-            log_odds += sum_of_leaves([tree], table.vectors)
-            yield tree, gains / step**2
+        return MllibClassifier.train(estimator, examples, self.class_weights(examples.negatives, examples.positives))
+
+
+TreeSpec = ForestSpec | BoostingSpec

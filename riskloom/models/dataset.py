@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models.base import FEATURES, Detector, Examples, Model, Spec
-from riskloom.models.pipeline import ScoringPipeline, score_with_each
+from riskloom.models.pipeline import Scorer, ScoringPipeline, score_with_each
 from riskloom.operators import evaluation
 from riskloom.operators.sampling import TEST_SHARE, stratified_split
 from riskloom.operators.scaling import Scaler
@@ -43,7 +43,7 @@ class Dataset:
         details = {"features": self.feature_names, "params": asdict(spec), "cutoff": cutoff}
         return ScoringPipeline(self.scaler, model, details)
 
-    def test_scores(self, pipelines: Mapping[str, ScoringPipeline]) -> DataFrame:
+    def test_scores(self, pipelines: Mapping[str, Scorer]) -> DataFrame:
         """Every pipeline's verdict on every test row, in the form that the evaluation operators read."""
         test = self.rows.where("data_split = 'test'")
         kept = [name for name in ("row_key", "label", "amount") if name in test.columns]

@@ -17,6 +17,9 @@ from riskloom.operators.detector_scores import CUTOFF_QUANTILES
 from riskloom.operators.sampling import SEED, uniform
 from riskloom.runtime import on_executors, parallelism
 
+# The trees draw from a random pool this many times the size of all their samples together.
+POOL_FACTOR = 10
+
 
 def expected_path_length(n_rows: int) -> float:
     """The mean number of random splits that isolate one of ``n_rows``."""
@@ -48,12 +51,15 @@ class IsolationSpec:
     def fit(self, examples: Examples) -> IsolationForest:
         """Draw all samples in one scan, grow the trees in parallel, and calibrate on every normal row."""
         normal = examples.normal()
+        # Drawing in two stages is just as uniform, and costs a large table one hash per row instead of one per tree.
+        pool_size = min(normal.size, POOL_FACTOR * self.trees * self.sample_size)
         # A tree takes its lowest draws. Ten standard deviations of headroom let all others go before the shuffle.
         headroom = self.sample_size + 10 * math.sqrt(self.sample_size) + 50
         grown = (
-            normal.rows.withColumn("tree_no", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
+            normal.rows.where(uniform("isolation pool", SEED, "row_key") < pool_size / normal.size)
+            .withColumn("tree_no", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
             .select("tree_no", uniform("isolation", SEED, "row_key", "tree_no").alias("draw"), FEATURES)
-            .where(F.col("draw") < headroom / normal.size)
+            .where(F.col("draw") < headroom / pool_size)
             .repartition(min(self.trees, parallelism(examples.spark)), "tree_no")
             .groupBy("tree_no")
             .applyInArrow(on_executors(lambda rows: self._grow(rows)), f"tree_no bigint, {TREE_SCHEMA}")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Self
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,20 @@ from riskloom.operators.scaling import Scaler
 from riskloom.sources import files
 from riskloom.sources.schemas import require_columns
 
+PIPELINE_MANIFEST = "pipeline.json"
 MODEL_KINDS = {
     kind.__name__: kind
     for kind in (MllibClassifier, BoostedTrees, IsolationForest, KMeansDetector, LocalOutlierFactor, Autoencoder)
 }
 
 
+class Scorer(Protocol):
+    """What the scoring jobs need of a pipeline, or of an ensemble of pipelines."""
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add at least ``probability`` and the 0/1 ``prediction`` to rows that have the unscaled inputs."""
+
+
 @dataclass(frozen=True)
 class ScoringPipeline:
     """Scales the scaler's columns, in its order, and feeds them to the model. ``details`` record how it was made."""
@@ -41,21 +49,22 @@ class ScoringPipeline:
         """Write everything into a new ``folder`` and return the pipeline as read back from it."""
         self.scaler.save(spark, folder)
         self.model.save(spark, folder)
-        files.write_json(spark, f"{folder}/pipeline.json", {"kind": type(self.model).__name__, "details": self.details})
+        manifest = {"kind": type(self.model).__name__, "details": self.details}
+        files.write_json(spark, f"{folder}/{PIPELINE_MANIFEST}", manifest)
         return self.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what :meth:`save` wrote: a missing part raises ``FileNotFoundError``, a damaged one ``ValueError``."""
         try:
-            manifest = files.read_json(spark, f"{folder}/pipeline.json")
+            manifest = files.read_json(spark, f"{folder}/{PIPELINE_MANIFEST}")
             model = MODEL_KINDS[manifest["kind"]].load(spark, folder)
             return cls(Scaler.load(spark, folder), model, manifest["details"])
         except (KeyError, TypeError, ValueError) as error:
             raise ValueError(f"damaged model in {folder}: {error!r}") from error
 
 
-def score_with_each(rows: DataFrame, pipelines: Mapping[str, ScoringPipeline], *keep: str) -> DataFrame:
+def score_with_each(rows: DataFrame, pipelines: Mapping[str, Scorer], *keep: str) -> DataFrame:
     """One row per input row and pipeline, in one scan: ``keep``, ``model_name``, ``score`` and ``prediction``."""
     verdicts = [f"_verdict_{number}" for number in range(len(pipelines))]
     for column, (name, pipeline) in zip(verdicts, pipelines.items()):

@@ -1,8 +1,6 @@
-"""Tree growth inside one task, for tables of a checked, small size.
+"""The arithmetic that a task of :mod:`~riskloom.models.trial_lanes` does to grow a tree.
 
-MLlib launches a Spark job per tree level. On a table of a partition or so nearly all of that time is scheduling, and
-a parameter search over it would launch half a million jobs. There Spark spreads whole fits over the cluster instead.
-The method is MLlib's own (32 quantile bins, weighted variance reduction), so settings carry over between the two.
+The method is MLlib's (32 quantile bins, weighted variance reduction), so the settings found carry over to it.
 """
 
 from collections.abc import Sequence
@@ -11,20 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from riskloom.models.base import FEWEST_ROWS_PER_TASK, Examples
 from riskloom.models.trees import LEAF, Tree
 
 BINS = 32
 UP_TO_BIN = np.triu(np.ones((BINS, BINS)))
 MIN_GAIN = 1e-12
-ROWS_PER_FIT = FEWEST_ROWS_PER_TASK
-MAX_CELLS = 20_000_000
-
-
-def applies_to(examples: Examples, n_fits: int = 1) -> bool:
-    """Whether to give each task whole fits: the more fits share the cluster, the larger the table may be."""
-    is_small = examples.size <= ROWS_PER_FIT * n_fits and examples.size * examples.width <= MAX_CELLS
-    return is_small and not examples.is_weighted
 
 
 def _split_points(column: np.ndarray) -> np.ndarray:
@@ -96,12 +85,12 @@ class BinnedTable:
         min_leaf: int,
         n_tried: int,
         random: np.random.Generator,
-    ) -> tuple[Tree, np.ndarray]:
-        """Fit ``targets`` on the listed ``rows``, level by level. Returns the tree and each feature's gain."""
+    ) -> Tree:
+        """Fit ``targets`` on the listed ``rows``, level by level, trying ``n_tried`` random features at each."""
         level = _Level(rows, np.zeros(len(rows), np.intp), self.labels[rows], targets[rows], class_weights, 1)
         # With most features tried it pays to bin them all, and get the larger child as parent minus sibling.
         subtracting = 3 * n_tried > self.width
-        grown, gains, next_id, parents = [], np.zeros(self.width), 1, None
+        grown, next_id, parents = [], 1, None
         while level.n_nodes:
             sizes, value, is_mixed = level.describe()
             feature = np.full(level.n_nodes, LEAF)
@@ -116,14 +105,13 @@ class BinnedTable:
                 useful = gain > MIN_GAIN
                 best, parents = tried[which[useful]], totals[:, useful]
                 feature[candidates[useful]], value[candidates[useful]] = best, self._points[best, bin_no[useful]]
-                gains += np.bincount(best, gain[useful], self.width)
             splits = feature != LEAF
             grown.append((feature, value, (next_id + 2 * (splits.cumsum() - 1)) * splits))
             level = level.only(np.flatnonzero(splits))
             goes_right = self.vectors[level.rows, feature[splits][level.node]] >= value[splits][level.node]
             level = level._replace(node=2 * level.node + goes_right, n_nodes=2 * level.n_nodes)
             next_id += level.n_nodes
-        return Tree(*map(np.concatenate, zip(*grown))), gains
+        return Tree(*map(np.concatenate, zip(*grown)))
 
     def _totals(self, level: _Level, features: np.ndarray | None = None) -> np.ndarray:
         """The row count, weight and weighted target sum, each by node and feature, up to every bin."""

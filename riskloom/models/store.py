@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from riskloom.models.classifiers import BoostedTrees
+from riskloom.models.ensemble import ENSEMBLE_MANIFEST, Ensemble
 from riskloom.models.isolation import IsolationForest
-from riskloom.models.pipeline import ScoringPipeline
+from riskloom.models.pipeline import PIPELINE_MANIFEST, Scorer, ScoringPipeline
 from riskloom.models.trees import LEAF, Tree
 from riskloom.operators.scaling import Scaler
 from riskloom.runtime import concurrently
@@ -16,19 +17,24 @@ from riskloom.sources import files
 from riskloom.sources.runs import latest_run
 from riskloom.sources.tables import read_parquet, table_path
 
+LOADERS = {PIPELINE_MANIFEST: ScoringPipeline.load, ENSEMBLE_MANIFEST: Ensemble.load}
 MAX_MODEL_TABLE_BYTES = 64 * 1024 * 1024
 # The expected path length that exported isolation forests assume, that of 256-row samples.
 EXPORTED_PATH_LENGTH = 10.244771
 
 
-def load_pipelines(spark: SparkSession, store: str, names: Collection[str] | None = None) -> dict[str, ScoringPipeline]:
+def load_pipelines(spark: SparkSession, store: str, names: Collection[str] | None = None) -> dict[str, Scorer]:
     """Load the named models, by default all. A missing store, or an unknown or damaged model, is an error."""
     if files.exists(spark, table_path(files.require(spark, store), "saved_models")):
         return _load_exported(spark, store, names)
     run = latest_run(spark, store)
-    saved = [path.split("/")[-2] for path in files.find(spark, run.folder, "models/*/pipeline.json")]
-    names = _choose(names, saved)
-    loads = [partial(ScoringPipeline.load, spark, run.path(f"models/{name}")) for name in names]
+    saved = {
+        path.split("/")[-2]: load
+        for manifest, load in LOADERS.items()
+        for path in files.find(spark, run.folder, f"models/*/{manifest}")
+    }
+    names = _choose(names, list(saved))
+    loads = [partial(saved[name], spark, run.path(f"models/{name}")) for name in names]
     return dict(zip(names, concurrently(spark, loads)))
 
 

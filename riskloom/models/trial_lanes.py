@@ -1,0 +1,145 @@
+"""Tree parameter searches on a table of checked, small size, where the trials are what Spark distributes.
+
+MLlib launches a job per tree level, so a search of 500 fits launches half a million jobs however few rows it has.
+A table that passes :func:`applies_to` is instead copied, like the small side of a join, to lanes of tasks that divide
+the trials among them. Lanes only rank settings: the winners are refitted with MLlib, like every model that is saved.
+"""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.numeric import flag
+from riskloom.functions.vectors import to_matrix
+from riskloom.models.base import FEATURES, FEWEST_ROWS_PER_TASK, Examples
+from riskloom.models.classifiers import BoostingSpec, ForestSpec, TreeSpec
+from riskloom.models.cross_validation import KEYS, RESULT_COLUMNS, with_folds
+from riskloom.models.small_fits import BinnedTable
+from riskloom.models.trees import Tree, sum_of_leaves
+from riskloom.operators.evaluation import DEFAULT_THRESHOLD, model_metrics
+from riskloom.operators.sampling import SEED
+from riskloom.runtime import materialize, on_executors, parallelism
+
+MAX_CELLS = 20_000_000
+TASKS_PER_CORE = 5
+
+
+def applies_to(examples: Examples, n_fits: int) -> bool:
+    """Whether the table is small enough for lanes: the more fits share the cluster, the more rows it may have."""
+    is_small = examples.size <= FEWEST_ROWS_PER_TASK * n_fits and examples.size * examples.width <= MAX_CELLS
+    return is_small and not examples.is_weighted
+
+
+def cross_validate_in_lanes(examples: Examples, specs: Sequence[TreeSpec], folds: int) -> DataFrame:
+    """The same table as :func:`~riskloom.models.cross_validation.cross_validate` gives, on the same folds."""
+    if not applies_to(examples, len(specs) * folds):
+        raise ValueError(f"a table of {examples.size} rows is too large, or weighted, to be copied to lanes")
+    shares = _deal([trial_of(spec) for spec in specs], max(1, TASKS_PER_CORE * parallelism(examples.spark) // folds))
+    tasks = [(fold_no, share) for share in shares for fold_no in range(folds)]
+    copies = with_folds(examples, folds).withColumn("task_no", F.explode(F.sequence(F.lit(0), F.lit(len(tasks) - 1))))
+    lanes = copies.repartitionById(len(tasks), "task_no").sortWithinPartitions("row_key")
+    schema = "trial_no int, fold_no int, true_label int, score double"
+    scores = materialize(lanes.mapInArrow(partial(on_executors(_run_lane), tasks), schema))
+    decided = scores.withColumn("prediction", flag(F.col("score") >= DEFAULT_THRESHOLD))
+    return model_metrics(decided, KEYS).select(*RESULT_COLUMNS)
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+@dataclass(frozen=True)
+class _ForestTrial:
+    spec: ForestSpec
+
+    @property
+    def family(self) -> ForestSpec:
+        return replace(self.spec, trees=0)
+
+    @property
+    def cost(self) -> float:
+        return self.spec.trees * self.spec.depth * (0.6 if self.spec.features == "all" else 0.3)
+
+    def grow(self, table: BinnedTable) -> Iterator[Tree]:
+        spec, random = self.spec, np.random.default_rng(SEED)
+        n_tried = {"sqrt": math.sqrt(table.width), "log2": max(1, math.log2(table.width)), "all": table.width}
+        shape = spec.depth, spec.leaf_size, math.ceil(n_tried[spec.features])
+        for _ in range(spec.trees):
+            rows = np.sort(random.integers(table.size, size=table.size))
+            counted = table.labels[rows] if spec.weights == "balanced_per_tree" else table.labels
+            yield table.grow(rows, table.labels, spec.class_weights(*np.bincount(counted, minlength=2)), *shape, random)
+
+    def score(self, trees: Sequence[Tree], vectors: np.ndarray) -> np.ndarray:
+        return sum_of_leaves(trees[: self.spec.trees], vectors) / self.spec.trees
+
+
+@dataclass(frozen=True)
+class _BoostingTrial:
+    spec: BoostingSpec
+
+    @property
+    def family(self) -> BoostingSpec:
+        return replace(self.spec, rounds=0)
+
+    @property
+    def cost(self) -> float:
+        return self.spec.rounds * self.spec.depth
+
+    def grow(self, table: BinnedTable) -> Iterator[Tree]:
+        """Boost as MLlib does: the first tree fits labels of -1 and 1, and the margin is half the log-odds."""
+        spec, random = self.spec, np.random.default_rng(SEED)
+        weights = spec.class_weights(*np.bincount(table.labels, minlength=2))
+        shape = spec.depth, spec.min_leaf, math.ceil(spec.column_sample * table.width)
+        signs, log_odds = 2.0 * table.labels - 1, np.zeros(table.size)
+        for tree_no in range(spec.rounds):
+            targets, step = (4 * signs * _sigmoid(-signs * log_odds), spec.rate) if tree_no else (signs, 1.0)
+            rows = np.flatnonzero(random.random(table.size) < spec.row_sample)
+            tree = table.grow(rows, 2 * step * targets, weights, *shape, random)
+            log_odds += sum_of_leaves([tree], table.vectors)
+            yield tree
+
+    def score(self, trees: Sequence[Tree], vectors: np.ndarray) -> np.ndarray:
+        return _sigmoid(sum_of_leaves(trees[: self.spec.rounds], vectors))
+
+
+Trial = _ForestTrial | _BoostingTrial
+
+
+def trial_of(spec: TreeSpec) -> Trial:
+    """How a lane grows and scores ``spec``, and its rough ``cost``. Trials of one ``family`` share their first trees."""
+    return _ForestTrial(spec) if isinstance(spec, ForestSpec) else _BoostingTrial(spec)
+
+
+def _deal(trials: Sequence[Trial], n_shares: int) -> list[dict[int, Trial]]:
+    """Divide the numbered trials into shares of about equal cost, costliest first, keeping families together."""
+    shares, share_of, loads = [{} for _ in range(n_shares)], {}, np.zeros(n_shares)
+    for number, trial in sorted(enumerate(trials), key=lambda numbered: -numbered[1].cost):
+        if trial.family not in share_of:
+            share_of[trial.family] = loads.argmin()
+            loads[loads.argmin()] += trial.cost
+        shares[share_of[trial.family]][number] = trial
+    return [share for share in shares if share]
+
+
+def _run_lane(
+    tasks: Sequence[tuple[int, Mapping[int, Trial]]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
+    fold_no, trials = tasks[rows["task_no"][0].as_py()]
+    vectors, labels, folds = to_matrix(rows[FEATURES]), rows["label"].to_numpy(), rows["fold_no"].to_numpy()
+    held_out = folds == fold_no
+    if held_out.all() or not held_out.any():
+        return
+    table, grown = BinnedTable(vectors[~held_out], labels[~held_out]), {}
+    for number, trial in trials.items():
+        if trial.family not in grown:
+            grown[trial.family] = list(trial.grow(table))
+        scores = trial.score(grown[trial.family], vectors[held_out])
+        columns = np.full(len(scores), number, np.int32), folds[held_out], labels[held_out].astype(np.int32), scores
+        yield pa.record_batch(list(columns), [*KEYS, "true_label", "score"])

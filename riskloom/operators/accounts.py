@@ -20,6 +20,8 @@ MEASURES = ("amount", "balance")
 CATEGORY_PREFIXES = {"trans_type": "pct_type_", "operation": "pct_op_"}
 MAX_CATEGORIES = 10_000
 HOT_ACCOUNT_ROWS = 100_000
+# With this many, the chance of overlooking an account of twice the hot size is below 1e-26.
+SAMPLED_PER_HOT_ACCOUNT = 200
 
 MOMENTS = {
     "trans_id": {"n_transactions": "count(trans_id)"},
@@ -74,13 +76,12 @@ def account_moments(ledger: DataFrame) -> DataFrame:
 def account_profiles(ledger: DataFrame, hot_account_rows: int = HOT_ACCOUNT_ROWS) -> DataFrame:
     """Each account's booking count and its amount and balance statistics, exact medians included.
 
-    A median needs all of an account's values. They meet in one task only if there are at most ``hot_account_rows``;
-    larger accounts are ranked across tasks.
+    A median needs all of an account's values. They meet in one task only up to about ``hot_account_rows``; larger
+    accounts are ranked across tasks.
     """
     bookings = _bookings(ledger)
     measures = [name for name in MEASURES if name in ledger.columns]
-    hot = bookings.groupBy(ACCOUNT).count().where(F.col("count") > hot_account_rows).select(ACCOUNT)
-    hot = materialize(hot)
+    hot = _hot_accounts(bookings, hot_account_rows)
     if not measures or hot.isEmpty():
         profiles = _ordinary_profiles(bookings, measures)
     else:
@@ -90,6 +91,13 @@ def account_profiles(ledger: DataFrame, hot_account_rows: int = HOT_ACCOUNT_ROWS
     return profiles.select(ACCOUNT, *[name for name in PROFILE_COLUMNS if name in profiles.columns])
 
 
+def _hot_accounts(bookings: DataFrame, hot_account_rows: int) -> DataFrame:
+    """The large accounts, by a sample that spares the ledger a shuffle. It decides their route, not their profile."""
+    fraction = SAMPLED_PER_HOT_ACCOUNT / max(hot_account_rows, SAMPLED_PER_HOT_ACCOUNT)
+    sampled = bookings.select(ACCOUNT).sample(fraction, seed=0).groupBy(ACCOUNT).count()
+    return materialize(sampled.where(F.col("count") > fraction * hot_account_rows).select(ACCOUNT))
+
+
 def _ordinary_profiles(bookings: DataFrame, measures: Sequence[str]) -> DataFrame:
     # Every value is shuffled either way, and the bare values are smaller than partial aggregates that contain them.
     by_account = bookings.repartition(ACCOUNT).groupBy(ACCOUNT)

@@ -10,6 +10,7 @@ from riskloom.operators.evaluation import DEFAULT_THRESHOLD, MODEL
 
 SUPERVISED_WEIGHT = 0.7
 ANOMALY_WEIGHT = 0.3
+HYBRID_WEIGHTS = {"boosted_trees": SUPERVISED_WEIGHT, "isolation_forest": ANOMALY_WEIGHT}
 
 
 def weighted_mean(weights: Mapping[str, float]) -> Column:

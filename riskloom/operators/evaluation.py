@@ -180,6 +180,14 @@ def model_comparison(scored: DataFrame) -> DataFrame:
     return model_metrics(scored).select(MODEL, "n_cases", "accuracy", *METRICS, *ranks)
 
 
+def best_models(metrics: DataFrame) -> DataFrame:
+    """For each metric of :func:`model_metrics` that any model has, the best model; ties go to the first name."""
+    values = metrics.unpivot(MODEL, ["accuracy", *METRICS], "metric", "value").where("value IS NOT NULL")
+    # Rounding lets sums that are equal on paper tie.
+    best = F.min(F.struct(-F.round("value", 12), MODEL, "value"))
+    return values.groupBy("metric").agg(best[MODEL].alias(MODEL), best["value"].alias("best_value"))
+
+
 def tuning_uplift(scored: DataFrame) -> DataFrame:
     """Per family with a FAMILY_baseline and a FAMILY_tuned model: the points of average precision gained."""
     variants = {name: F.col(MODEL).endswith(f"_{name}") for name in ("baseline", "tuned")}
@@ -242,7 +250,7 @@ def approximate_ranking_metrics(scored: DataFrame, resolution_bits: int = 11) ->
     n_bounds = 2**resolution_bits - 1
     shares = doubles((no + 0.5) / n_bounds for no in range(n_bounds))
     sketch = F.percentile_approx("score", shares, 8 * n_bounds).alias("bounds")
-    bounds = lookup(scored.where("true_label = 1").groupBy(MODEL).agg(sketch), cells_per_row=n_bounds)
+    bounds = lookup(scored.where("true_label = 1").groupBy(MODEL).agg(sketch))
     located = scored.join(bounds, MODEL, "left").withColumn("reached", F.lit(0))
     for step in (2**bit for bit in reversed(range(resolution_bits))):
         further = f"if(get(bounds, reached + {step - 1}) <= score, reached + {step}, reached)"

@@ -111,7 +111,7 @@ def _with_flags(joined: DataFrame, cutoffs: Mapping[str, float | None]) -> DataF
 
 def risk_flags(loans: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add the loan-to-account ratios and risk flags, from one pre-aggregated pass over the ledger."""
-    behaviour = derive(accounts.account_moments(ledger), accounts.BEHAVIOUR_FEATURES)
+    behaviour = derive(accounts.account_moments(prefilter(ledger, loans, ACCOUNT)), accounts.BEHAVIOUR_FEATURES)
     joined = _with_terms(loans, None).join(lookup(behaviour), ACCOUNT, "left")
     joined = materialize(derive(joined, INTERACTION_FEATURES))
     return _with_flags(joined, _fit_cutoffs(joined))

@@ -58,14 +58,19 @@ def with_position(rows: DataFrame, key: str, name: str) -> DataFrame:
     return numbered.withColumnRenamed("_row_so_far", name).drop("_row", "_row_total")
 
 
+def with_slice_no(rows: DataFrame, column: str, slices: int) -> DataFrame:
+    """Add ``slice_no``, which rises with the numeric ``column`` and cuts the rows into parts of about equal size."""
+    return _with_slice(rows, column, _slice_bounds(rows, column, slices), "slice_no")
+
+
 def _sort_key(column: str) -> Column:
     # Adding zero turns -0.0 into 0.0; the bucketizer would tell the two apart.
     return F.col(column).cast("double") + 0.0
 
 
-def _slice_bounds(rows: DataFrame, column: str) -> list[float]:
-    """Values that cut the column into about equal slices: one per shuffle partition, or fewer for a small table."""
-    most = max(2, shuffle_partitions(rows.sparkSession))
+def _slice_bounds(rows: DataFrame, column: str, slices: int = 2) -> list[float]:
+    """Values that cut the column evenly into ``slices``, or one per shuffle partition; a small table gets fewer."""
+    most = max(slices, shuffle_partitions(rows.sparkSession))
     sample = rows.select(_sort_key(column).alias("key")).sample(BOUNDS_SAMPLE_FRACTION, seed=0)
     cuts = F.percentile_approx("key", doubles(cut / most for cut in range(most)), 10 * most)
     sampled, found = sample.agg(F.count("*"), cuts).first()

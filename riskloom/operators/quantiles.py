@@ -12,18 +12,19 @@ from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.ordering import cumulative_counts
+from riskloom.operators.ordering import with_slice_no
 from riskloom.operators.series import melt, series_name
-from riskloom.runtime import small_frame
+from riskloom.runtime import lookup, small_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
 BINS_PER_E_FOLD = 64
 PARTS_PER_RANGE = 1024
 # A range with at most this many values per part is split into its distinct values instead.
 FEW_VALUES_PER_PART = 64
+VALUE_SLICES = 128
 
 
 class _Range(NamedTuple):
@@ -123,8 +124,31 @@ def column_quantiles(
 def grouped_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, probabilities: Mapping[str, float]
 ) -> DataFrame:
-    """One row per group, with a column per named probability. Groups may be any number and any size."""
-    levels = cumulative_counts(rows, keys, value, {"n": F.lit(1)})
+    """One row per group, with a column per named probability. Groups may be any number and any size.
+
+    One scan counts each group's values per slice of the value range. The next shuffles and sorts only the slices
+    that hold a wanted rank. Keys and values must not be null.
+    """
+    sliced = with_slice_no(rows.select(*keys, value), value, VALUE_SLICES)
+    count, group = F.count("*").alias("n"), Window.partitionBy(*keys)
+    # True for the n values up to number n_so_far if a wanted position lies among them or next to them.
+    near = [f"{p!r}D * (n_total - 1) BETWEEN n_so_far - n - 2 AND n_so_far + 1" for p in probabilities.values()]
+    is_wanted = F.expr(" OR ".join(near))
+    slices = (
+        sliced.groupBy(*keys, "slice_no")
+        .agg(count)
+        .withColumns({"n_so_far": F.sum("n").over(group.orderBy("slice_no")), "n_total": F.sum("n").over(group)})
+        .where(is_wanted)
+        .select(*keys, "slice_no", F.expr("n_so_far - n").alias("n_before"), "n_total")
+    )
+    in_slice = Window.partitionBy(*keys, "slice_no").orderBy(value)
+    levels = (
+        sliced.join(lookup(slices), [*keys, "slice_no"])
+        .groupBy(*slices.columns, value)
+        .agg(count)
+        .withColumn("n_so_far", F.col("n_before") + F.sum("n").over(in_slice))
+        .where(is_wanted)
+    )
 
     def quantile(probability: float) -> Column:
         position = F.expr(f"{probability!r}BD * (n_total - 1)")
@@ -132,10 +156,7 @@ def grouped_quantiles(
         above = F.min(F.when(F.col("n_so_far") > F.ceil(position), F.col(value)))
         return below + (above - below) * F.max((position % 1).cast("double"))
 
-    # Only the levels next to a wanted position matter; this cheap test spares the rest the decimal arithmetic.
-    near = [f"{p!r}D * (n_total - 1) BETWEEN n_so_far - n - 2 AND n_so_far + 1" for p in probabilities.values()]
-    quantiles = [quantile(probability).alias(name) for name, probability in probabilities.items()]
-    return levels.where(" OR ".join(near)).groupBy(*keys).agg(*quantiles)
+    return levels.groupBy(*keys).agg(*[quantile(p).alias(name) for name, p in probabilities.items()])
 
 
 def approximate_quantiles(

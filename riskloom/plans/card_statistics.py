@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import clean_text
-from riskloom.jobs import card_exploration
+from riskloom.jobs import card_exploration, loan_exploration
 from riskloom.operators import correlation, density, describe, discrimination, timeline
-from riskloom.operators.loan_features import LOAN_TERMS
 from riskloom.operators.quantiles import approximate_quantiles
 from riskloom.operators.rank_tests import rank_tests
 from riskloom.operators.series import melt_by_class
 from riskloom.runtime import concurrently, scratch_folder
-from riskloom.sources.schemas import CARD_COLUMNS, CARD_MEASURES, COMPONENTS, FRAUD_LABEL, LOAN_STATUSES
+from riskloom.sources.schemas import CARD_COLUMNS, CARD_MEASURES, COMPONENTS, FRAUD_LABEL
 from riskloom.sources.tables import read_table, table_path
 
 KEY_PAIRS = (("v14", "v12"), ("v14", "v17"), ("v10", "v12"))
@@ -44,7 +42,7 @@ def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             lambda: card_exploration.fraud_box_stats(_cards(spark, data_dir)),
-            lambda: describe.box_stats(loans, LOAN_TERMS, clean_text("status"), LOAN_STATUSES),
+            lambda: loan_exploration.status_box_stats(loans),
         ],
     )
     return by_class.select(F.lit("card_txn").alias("table_name"), "*").union(by_status.select(F.lit("loans"), "*"))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import is_finite
+from riskloom.jobs.model_evaluation import evaluate_models
 from riskloom.operators import detector_scores, ensembles, evaluation
 from riskloom.runtime import materialize, scratch_folder
 from riskloom.sources.runs import new_run
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, table_path
 
 ENSEMBLE_WEIGHTS = {"boosted_trees_tuned": 2, "random_forest_tuned": 1, "autoencoder_tuned": 1}
 MEMBER_SCORE_NAMES = {
@@ -21,6 +22,11 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.usable_scores(read_table(spark, data_dir, "model_scores"))
 
 
+def model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's rank, best threshold and costs, from a run that writes every evaluation table."""
+    return evaluate_models(spark, table_path(data_dir, "model_scores"), scratch_folder(spark, "evaluation"))
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All models by decision and ranking quality, also written as CSV."""
     comparison = materialize(evaluation.model_comparison(_scored(spark, data_dir)))
@@ -29,6 +35,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison
 
 
+def best_model_per_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model that wins by accuracy, by precision, by recall, by F1, by ROC-AUC and by average precision."""
+    return evaluation.best_models(evaluation.model_metrics(_scored(spark, data_dir)))
+
+
 def ranking_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC-AUC and average precision, estimated without sorting its scores."""
     return evaluation.approximate_ranking_metrics(_scored(spark, data_dir))

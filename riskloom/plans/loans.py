@@ -2,17 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.jobs import loan_exploration
 from riskloom.jobs.loan_preparation import LoanMatrix, build_loan_features, select_loan_features
 from riskloom.operators import loan_features
-from riskloom.operators.accounts import ACCOUNT, account_moments
-from riskloom.operators.describe import class_histograms
-from riskloom.operators.discrimination import default_mean_gap
-from riskloom.runtime import lookup, scratch_folder
+from riskloom.operators.accounts import ACCOUNT
+from riskloom.runtime import scratch_folder
 from riskloom.sources.schemas import DEFAULT_LABEL
 from riskloom.sources.tables import read_bank, read_table
 
-COMPARED_BEHAVIOUR = ("n_transactions", "amount_mean", "amount_std", "balance_mean", "balance_std", "balance_min")
-
 
 def loan_term_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's default label, payment ratios, implied interest, size rank and term bands."""
@@ -40,18 +37,19 @@ def loan_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_class_mean_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average account behaviour of good and of defaulted loans; loans without bookings are skipped."""
-    loans, ledger = read_bank(spark, data_dir)
-    labels = loans.select(ACCOUNT, loan_features.is_default().alias(DEFAULT_LABEL))
-    behaviour = lookup(account_moments(ledger).select(ACCOUNT, *COMPARED_BEHAVIOUR))
-    return default_mean_gap(labels.join(behaviour, ACCOUNT), COMPARED_BEHAVIOUR, DEFAULT_LABEL)
+    return loan_exploration.behaviour_gap(*read_bank(spark, data_dir))
 
 
 def loan_class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the loan terms in 25 bins, for good and for defaulted loans."""
-    loans = read_table(spark, data_dir, "loans").withColumn(DEFAULT_LABEL, loan_features.is_default())
-    return class_histograms(loans, loan_features.LOAN_TERMS, DEFAULT_LABEL, bins=25)
+    return loan_exploration.term_histograms(read_table(spark, data_dir, "loans"))
 
 
 def loan_discrimination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All loan features ranked by how well they separate defaults from good loans."""
     return LoanMatrix.build(*read_bank(spark, data_dir)).discrimination()
+
+
+def loan_exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A digest of how each feature separates defaults, from a run that writes every loan exploration table."""
+    return loan_exploration.explore_loans(spark, data_dir, scratch_folder(spark, "loan-exploration"))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import card_scoring
+from riskloom.models.ensemble import Ensemble
 from riskloom.models.store import load_pipelines
+from riskloom.operators.ensembles import HYBRID_WEIGHTS
 from riskloom.runtime import scratch_folder
 from riskloom.sources.tables import read_table, table_path
 
@@ -17,9 +19,24 @@ def card_table_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_hybrid_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scorable payment under a blend of the saved classifier and the saved detector, showing each one's part."""
-    saved = load_pipelines(spark, data_dir, ["boosted_trees", "isolation_forest"])
-    cards = read_table(spark, data_dir, "card_txn")
-    return card_scoring.hybrid_scores(cards, saved["boosted_trees"], saved["isolation_forest"])
+    hybrid = Ensemble(load_pipelines(spark, data_dir, HYBRID_WEIGHTS), HYBRID_WEIGHTS)
+    return card_scoring.ensemble_scores(read_table(spark, data_dir, "card_txn"), hybrid).selectExpr(
+        "txn_id",
+        "boosted_trees_score AS supervised_score",
+        "isolation_forest_score AS anomaly_score",
+        "probability AS combined_score",
+        "prediction",
+        "risk_level",
+    )
+
+
+def card_ensemble_voting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scorable payment decided by an equal vote of all saved models, each deciding by its own cutoff."""
+    saved = load_pipelines(spark, data_dir)
+    jury = Ensemble(saved, dict.fromkeys(saved, 1.0), method="voting")
+    return card_scoring.ensemble_scores(read_table(spark, data_dir, "card_txn"), jury).selectExpr(
+        "txn_id", *[f"{name}_prediction" for name in saved], "probability AS vote_share", "prediction"
+    )
 
 
 def batch_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

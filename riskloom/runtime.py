@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.functions.sizes import row_bytes
 from riskloom.sources import files
 
 SESSION_DEFAULTS = {
@@ -35,8 +36,8 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
-MAX_BROADCAST_CELLS = 4_000_000
-MAX_CONCURRENT_JOBS = 10
+MAX_BROADCAST_BYTES = 64 * 1024**2
+MAX_CONCURRENT_JOBS = 16
 
 _setup_lock = threading.RLock()
 _contexts_with_package = weakref.WeakSet()
@@ -106,28 +107,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(stored: DataFrame, cells_per_row: int | None = None) -> DataFrame:
-    """Count a checkpointed table and mark it for broadcast if it is small; give ``cells_per_row`` if it has arrays."""
-    return F.broadcast(stored) if _fits_broadcast(stored, cells_per_row or len(stored.columns)) else stored
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Weigh a checkpointed table, and mark it for broadcast if it is within :data:`MAX_BROADCAST_BYTES`."""
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored
 
 
-def lookup(rows: DataFrame, cells_per_row: int | None = None) -> DataFrame:
+def lookup(rows: DataFrame) -> DataFrame:
     """Prepare the one-row-per-key side of a join.
 
     It is broadcast if it is small. Otherwise it is shuffled from its checkpoint, which lets adaptive execution split
     the other side's hot keys. That is not possible when an aggregate feeds the join directly.
     """
-    return broadcast_if_small(materialize(rows), cells_per_row)
+    return broadcast_if_small(materialize(rows))
 
 
 def prefilter(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     """Ahead of a join, drop the rows whose ``key`` has no partner, if there are few enough keys to do so unshuffled."""
     keys = materialize(partners.select(key).distinct())
-    return rows.join(F.broadcast(keys), key, "left_semi") if _fits_broadcast(keys, 1) else rows
+    return rows.join(F.broadcast(keys), key, "left_semi") if _fits_broadcast(keys) else rows
 
 
-def _fits_broadcast(rows: DataFrame, cells_per_row: int) -> bool:
-    return rows.count() * cells_per_row <= MAX_BROADCAST_CELLS
+def _fits_broadcast(stored: DataFrame) -> bool:
+    return (stored.agg(F.sum(row_bytes(stored.schema))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ repeats nor destroys rows, and readers that use :func:`latest_run` never see hal
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -26,6 +26,11 @@ class Run:
     spark: SparkSession
     folder: str
 
+    @property
+    def trials_folder(self) -> str:
+        """Where searches keep their finished trials: beside the runs, so that a restarted job finds them."""
+        return f"{self.folder.rpartition('/')[0]}/trials"
+
     def path(self, name: str) -> str:
         """Where this run keeps ``name``."""
         return f"{self.folder}/{name}"
@@ -39,6 +44,14 @@ class Run:
         """Write several tables side by side and return them as read back."""
         return concurrently(self.spark, [partial(self.write_table, *table) for table in tables.items()])
 
+    def build_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Like :meth:`write_tables`, for tables that take Spark jobs to define; those run side by side too."""
+
+        def build(name: str) -> DataFrame:
+            return self.write_table(name, builders[name]())
+
+        return dict(zip(builders, concurrently(self.spark, [partial(build, name) for name in builders])))
+
     def write_report(self, name: str, rows: DataFrame, *order_by: str) -> None:
         """Write a short report, such as one row per model or feature, as one CSV file with a header."""
         ordered = rows.repartition(1).sortWithinPartitions(*(order_by or rows.columns[:1]))

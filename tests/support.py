@@ -1,7 +1,5 @@
 """Helpers that the tests share."""
 
-import importlib
-import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
@@ -12,16 +10,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from riskloom import plans
+from riskloom import catalogue
 from riskloom.sources.schemas import CARD_MEASURES, COMPONENTS
 
 
 def plan(name: str) -> Callable:
     """The ready-made query of that name."""
-    modules = [
-        importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)
-    ]
-    return next(getattr(module, name) for module in modules if callable(getattr(module, name, None)))
+    return catalogue.find_query(name)
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
