@@ -70,6 +70,7 @@ JOBS = {
     "run-query": catalogue.run_query,
 }
 LIST_QUERIES = "list-queries"
+NUMBER_TYPES = {int: int, float: float, float | None: float}
 ARGUMENT_HELP = {
     "source": "the input file or folder",
     "output": "the folder that receives the results",
@@ -103,7 +104,7 @@ class _StoreWeights(argparse.Action):
 def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
     """A job's required parameters become positional arguments, and its others options."""
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        settings = {"type": parameter.annotation} if parameter.annotation in (int, float) else {}
+        settings = {"type": NUMBER_TYPES[parameter.annotation]} if parameter.annotation in NUMBER_TYPES else {}
         if parameter.default is parameter.empty:
             parser.add_argument(name, help=ARGUMENT_HELP.get(name), **settings)
             continue

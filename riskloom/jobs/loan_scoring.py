@@ -1,8 +1,10 @@
 """Scoring loans with a saved model and the feature state that it was trained with. Nothing is fitted here."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.bands import LOAN_RISK_LEVELS, band
+from riskloom.functions.numeric import flag
 from riskloom.jobs.ingest import load_bank
 from riskloom.jobs.loan_preparation import FEATURE_STATE
 from riskloom.models.store import load_pipelines
@@ -27,7 +29,20 @@ def default_risk(loans: DataFrame, ledger: DataFrame, store: str, model: str = "
     return scored.select(*loans.columns, "probability", "prediction", risk_level)
 
 
-def score_loans(spark: SparkSession, source: str, store: str, output: str, model: str = "random_forest") -> DataFrame:
-    """Write every loan with its default probability, decision and risk level."""
+def score_loans(
+    spark: SparkSession,
+    source: str,
+    store: str,
+    output: str,
+    model: str = "random_forest",
+    threshold: float | None = None,
+) -> DataFrame:
+    """Write every loan with its default probability, decision and risk level.
+
+    The decision is the model's own, unless a ``threshold`` on the probability is given.
+    """
     with new_run(spark, output) as run:
-        return run.write_table("scored_loans", default_risk(*load_bank(run, source), store, model))
+        scored = default_risk(*load_bank(run, source), store, model)
+        if threshold is not None:
+            scored = scored.withColumn("prediction", flag(F.col("probability") >= threshold))
+        return run.write_table("scored_loans", scored)

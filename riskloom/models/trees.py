@@ -6,7 +6,8 @@ from typing import NamedTuple
 import numpy as np
 
 LEAF = -1
-NODES_PER_STEP = 50_000
+# Keeps the arrays of a step in the processor's cache.
+NODES_PER_STEP = 16_000
 TREE_SCHEMA = "feature array<bigint>, value array<double>, left array<bigint>"
 
 
@@ -36,7 +37,7 @@ def sum_of_leaves(trees: Sequence[Tree], vectors: np.ndarray) -> np.ndarray:
         block = vectors[start : start + step]
         cells, row_starts = block.ravel(), np.arange(len(block))[:, None] * block.shape[1]
         node = np.tile(roots, (len(block), 1))
-        while not is_leaf[node].all():
-            node = onward[node] + (cells[row_starts + tested[node]] >= split[node])
-        sums.append(value[node].sum(axis=1))
+        while not is_leaf.take(node).all():
+            node = onward.take(node) + (cells.take(row_starts + tested.take(node)) >= split.take(node))
+        sums.append(value.take(node).sum(axis=1))
     return np.concatenate(sums)

@@ -30,11 +30,12 @@ COPIED_TABLES = ("saved_models", "saved_trees", "score_requests", "card_csv_line
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
@@ -48,7 +49,7 @@ def started_queries(request, spark) -> Iterator[dict[str, Future]]:
     tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
     folders = [request.getfixturevalue(test.callspec.params.get("tables", "data_dir")) for test in tests]
     queries = [plan(test.callspec.params["name"]) for test in tests]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         test.nodeid: pool.submit(lambda query, folder: frame(query(spark, folder)), query, folder)
         for test, query, folder in zip(tests, queries, folders)

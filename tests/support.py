@@ -8,9 +8,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import catalogue
+from riskloom.sources.runs import latest_run
 from riskloom.sources.schemas import CARD_MEASURES, COMPONENTS
 
 
@@ -37,6 +38,17 @@ def read(data_dir: str, name: str) -> pd.DataFrame:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pandas()
 
 
+def run_folder(spark: SparkSession, output: Path) -> Path:
+    """The folder of the newest complete run in ``output``."""
+    return output / latest_run(spark, str(output)).folder.rpartition("/")[2]
+
+
+def report(folder: Path, name: str) -> pd.DataFrame:
+    """A CSV report of a run, which must be a single file."""
+    (path,) = folder.glob(f"{name}.csv/*.csv")
+    return pd.read_csv(path)
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tolerance: float = 1e-9) -> None:
     """Compare two tables whatever their row and column order, allowing for rounding in floats."""
     assert sorted(actual.columns) == sorted(expected.columns)

@@ -2,6 +2,9 @@
 
 import json
 import math
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,19 +14,26 @@ import pytest
 from riskloom import cli
 from riskloom.jobs import card_scoring, card_training, loan_training
 from riskloom.jobs.loan_scoring import default_risk, score_loans
-from riskloom.sources.runs import latest_run
 from riskloom.sources.schemas import CARD_FIELD_NAMES
 from riskloom.sources.tables import read_bank
-from tests.support import average_precision, frame, plan, read, roc_auc, usable
+from tests.support import average_precision, frame, plan, read, report, roc_auc, run_folder, usable
 
 
-def run_folder(spark, output: Path) -> Path:
-    return output / latest_run(spark, str(output)).folder.rpartition("/")[2]
+@pytest.fixture(scope="module")
+def started_jobs(spark, data_dir, dirty_dir, cards_path, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """The result and output folder of the slow jobs, run side by side: boosting a small table leaves the cores idle."""
+    jobs = {
+        "training": partial(loan_training.train_loan_models, spark, data_dir),
+        "tuning": partial(loan_training.tune_loan_models, spark, data_dir, trials=3),
+        "study": partial(loan_training.study_loan_tuning, spark, dirty_dir, trials=2, autoencoder_trials=3),
+        "rebalanced": partial(card_training.train_rebalanced, spark, cards_path, method="undersample"),
+    }
 
+    def run(name: str, output: Path) -> tuple[pd.DataFrame, Path]:
+        return frame(jobs[name](str(output))), output
 
-def report(folder: Path, name: str) -> pd.DataFrame:
-    (path,) = folder.glob(f"{name}.csv/*.csv")
-    return pd.read_csv(path)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in jobs}
 
 
 def assert_consistent(comparison: pd.DataFrame, n_rows: int) -> None:
@@ -80,14 +90,25 @@ def test_card_comparisons(result, data_dir, name, n_models, ranked_by):
     assert (comparison.roc_auc > 0.75).all() and (comparison.average_precision > 0.4).all()
 
 
+def test_the_saved_hybrid_scores_like_any_other_model(spark, cards_path, tmp_path, started_jobs):
+    comparison, store = started_jobs["rebalanced"].result()
+    assert "hybrid" in set(comparison.model_name) and not comparison.n_synthetic.any()
+    scored = frame(card_scoring.score_cards(spark, cards_path, str(store), str(tmp_path)))
+    by_model = scored.pivot(index="txn_id", columns="model_name", values="probability")
+    assert by_model.shape == (998, 5)
+    blend = 0.7 * by_model.boosted_trees + 0.3 * by_model.isolation_forest
+    np.testing.assert_allclose(by_model.hybrid, blend, atol=1e-6)
+
+
 def test_the_card_forest_leans_on_the_key_components(spark, data_dir):
     ranking = frame(plan("card_feature_importance")(spark, data_dir)).sort_values("importance_rank")
     assert len(ranking) == 34 and ranking.importance.sum() == pytest.approx(1)
     assert {"v14", "pca_magnitude"} <= set(ranking.feature[:10])
 
 
-def test_card_cross_validation(spark, data_dir):
-    folds = frame(plan("card_cross_validation")(spark, data_dir))
+@pytest.mark.parametrize("name", ["card_cross_validation"])
+def test_card_cross_validation(result, name):
+    folds = result
     by_model = folds.groupby("model_name")
     assert len(folds) == 15 and (by_model.n_rows.transform("sum") == folds.n_usable).all()
     assert np.ptp(folds.n_fraud) <= 1
@@ -143,23 +164,24 @@ def test_every_job_explains_itself(job, capsys):
     assert "output" in capsys.readouterr().out
 
 
-def test_loan_training_saves_models_that_score_loans_without_a_status(spark, data_dir, tmp_path):
+def test_loan_training_saves_models_that_score_loans_without_a_status(spark, data_dir, started_jobs):
     loans, ledger = read_bank(spark, data_dir)
-    comparison = frame(loan_training.train_loan_models(spark, data_dir, str(tmp_path))).set_index("model_name")
+    comparison, store = started_jobs["training"].result()
+    comparison = comparison.set_index("model_name")
     assert_consistent(comparison, loans.count())
     assert (comparison.roc_auc[list(loan_training.TREE_MODELS)] > 0.85).all()
-    folder = run_folder(spark, tmp_path)
+    folder = run_folder(spark, store)
     assert report(folder, "top_features").d_rank.tolist() == list(range(1, 16))
     assert not json.loads((folder / "validation.json").read_text())["coverage"]["is_valid"]
 
-    scored = default_risk(loans.drop("status"), ledger, str(tmp_path), "boosted_trees")
+    scored = default_risk(loans.drop("status"), ledger, str(store), "boosted_trees")
     assert scored.where("probability BETWEEN 0 AND 1").count() == loans.count()
     with pytest.raises(ValueError, match="payments"):
-        default_risk(loans.drop("payments"), ledger, str(tmp_path))
+        default_risk(loans.drop("payments"), ledger, str(store))
     with pytest.raises(ValueError, match="operation"):
-        default_risk(loans, ledger.drop("operation"), str(tmp_path))
+        default_risk(loans, ledger.drop("operation"), str(store))
     with pytest.raises(FileNotFoundError):
-        default_risk(loans, ledger, str(tmp_path / "absent"))
+        default_risk(loans, ledger, str(store / "absent"))
 
 
 def test_loan_scoring_covers_repeated_loans(spark, dirty_dir):
@@ -180,18 +202,17 @@ def test_balances_drive_the_loan_forest(spark, data_dir):
     assert families.n_features.sum() == len(ranking) and families.importance_sum.sum() == pytest.approx(1)
 
 
-def test_loan_tuning(spark, data_dir, tmp_path):
-    history = frame(loan_training.tune_loan_models(spark, data_dir, str(tmp_path), trials=3))
+def test_loan_tuning(spark, started_jobs):
+    history, store = started_jobs["tuning"].result()
     for name, trials in history.groupby("model_name"):
         assert_tracks_the_best(trials, "cv_score")
         assert trials.params.nunique() == 3 and trials.cv_score.max() > 0.3
-        written = report(run_folder(spark, tmp_path), f"{name}_trials")
+        written = report(run_folder(spark, store), f"{name}_trials")
         assert written.params.map(json.loads).map(len).eq(6).all() and (written.state == "COMPLETE").all()
 
 
-def test_loan_study_bundles_a_forest_that_scores(spark, dirty_dir, tmp_path):
-    store, n_loans = tmp_path / "store", len(read(dirty_dir, "loans"))
-    study = frame(loan_training.study_loan_tuning(spark, dirty_dir, str(store), trials=2, autoencoder_trials=3))
+def test_loan_study_bundles_a_forest_that_scores(spark, dirty_dir, tmp_path, started_jobs):
+    (study, store), n_loans = started_jobs["study"].result(), len(read(dirty_dir, "loans"))
     assert_consistent(study, n_loans)
     by_variant = study.pivot(index="family", columns="variant")
     gain = by_variant.average_precision.tuned - by_variant.average_precision.baseline
@@ -200,4 +221,5 @@ def test_loan_study_bundles_a_forest_that_scores(spark, dirty_dir, tmp_path):
     assert_tracks_the_best(report(run_folder(spark, store), "autoencoder_trials"), "score")
     details = json.loads((run_folder(spark, store) / "models/deployment/pipeline.json").read_text())["details"]
     assert set(details) == {"features", "params", "cutoff", "metrics"}
-    assert score_loans(spark, dirty_dir, str(store), str(tmp_path / "scored"), "deployment").count() == n_loans
+    scored = frame(score_loans(spark, dirty_dir, str(store), str(tmp_path), "deployment", threshold=0.1))
+    assert len(scored) == n_loans and (scored.prediction == (scored.probability >= 0.1)).all()

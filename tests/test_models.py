@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.jobs.card_training import card_dataset
-from riskloom.models import autoencoder, base, network, small_fits, tuning
+from riskloom.models import autoencoder, classifiers, isolation, network, trial_lanes, tuning
 from riskloom.models.autoencoder import AutoencoderSpec, mirrored_widths
 from riskloom.models.base import Classifier, Examples
-from riskloom.models.classifiers import BoostedTrees, BoostingSpec, ForestSpec, LogisticSpec, MllibClassifier
+from riskloom.models.classifiers import BoostingSpec, ForestSpec, LogisticSpec, MllibClassifier
 from riskloom.models.cross_validation import cross_validate
 from riskloom.models.isolation import IsolationSpec, expected_path_length
 from riskloom.models.kmeans import KMeansSpec
+from riskloom.models.small_fits import BinnedTable
 from riskloom.models.store import EXPORTED_PATH_LENGTH, load_pipelines
 from riskloom.operators.sampling import hold_out
 from tests.support import assert_same_rows, frame, model_inputs, plan, read, roc_auc, usable
@@ -73,19 +74,22 @@ def test_boosting_within_a_task_is_the_same_method_as_across_the_cluster(spark,
     vectors = random.integers(0, 12, (600, 5)).astype(float)
     labels = (vectors[:, 0] * vectors[:, 1] / 20 - vectors[:, 2] / 3 + random.normal(size=600) > 1).astype(int)
     rows = spark.createDataFrame(pd.DataFrame({"row_key": range(600), "label": labels, "features": vectors.tolist()}))
-    spec, examples = BoostingSpec(rounds=6, depth=3, rate=0.3), Examples.of(rows)
-    in_task = spec.fit(examples)
-    monkeypatch.setattr(small_fits, "ROWS_PER_FIT", 0)
-    monkeypatch.setattr(base, "FEWEST_ROWS_PER_TASK", 200)
-    across_cluster = spec.fit(examples)
-    assert isinstance(in_task, BoostedTrees) and isinstance(across_cluster, MllibClassifier)
-    assert_same_rows(*[frame(model.transform(rows).drop("features")) for model in (in_task, across_cluster)])
+    spec = BoostingSpec(rounds=6, depth=3, rate=0.3)
+    trial = trial_lanes.trial_of(spec)
+    in_task = trial.score(list(trial.grow(BinnedTable(vectors, labels))), vectors)
+    monkeypatch.setattr(classifiers, "FEWEST_ROWS_PER_TASK", 200)
+    across_cluster = spec.fit(Examples.of(rows))
+    assert isinstance(across_cluster, MllibClassifier)
+    scored = frame(across_cluster.transform(rows)).sort_values("row_key")
+    np.testing.assert_allclose(scored.probability, in_task, rtol=1e-9, atol=1e-9)
 
 
 def test_cross_validation_gives_like_results_in_lanes_and_across_the_cluster(dataset, monkeypatch):
     specs = [ForestSpec(trees=15, depth=4, weights="balanced_per_tree"), BoostingSpec(rounds=4, depth=2)]
-    in_lanes = frame(cross_validate(dataset.train, specs, folds=3))
-    monkeypatch.setattr(small_fits, "MAX_CELLS", 0)
+    in_lanes = frame(trial_lanes.cross_validate_in_lanes(dataset.train, specs, folds=3))
+    monkeypatch.setattr(trial_lanes, "MAX_CELLS", 0)
+    with pytest.raises(ValueError, match="too large"):
+        trial_lanes.cross_validate_in_lanes(dataset.train, specs, folds=3)
     across_cluster = frame(cross_validate(dataset.train, specs, folds=3))
     assert len(in_lanes) == 6 and (in_lanes.groupby("trial_no").n_cases.sum() == dataset.train.size).all()
     assert_same_rows(
@@ -93,6 +97,28 @@ def test_cross_validation_gives_like_results_in_lanes_and_across_the_cluster(dat
     )
 
 
+def test_a_restarted_search_of_a_large_table_runs_only_the_missing_fits(dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr(trial_lanes, "MAX_CELLS", 0)
+    shallow, deep = ForestSpec(trees=3, depth=1), ForestSpec(trees=3, depth=3)
+    first = tuning.search_trees(dataset.train, {"forest": [shallow]}, folds=2, trials_folder=str(tmp_path))
+    fitted, fit = [], ForestSpec.fit
+    monkeypatch.setattr(ForestSpec, "fit", lambda spec, examples: fitted.append(spec) or fit(spec, examples))
+    second = tuning.search_trees(dataset.train, {"forest": [shallow, deep]}, folds=2, trials_folder=str(tmp_path))
+    assert fitted == [deep, deep] and second.fold_scores["forest"][0] == first.fold_scores["forest"][0]
+
+    relabelled = Examples.of(dataset.train.rows.selectExpr("row_key", "1 - label AS label", "features"))
+    tuning.search_trees(relabelled, {"forest": [shallow]}, folds=2, trials_folder=str(tmp_path))
+    assert fitted[2:] == [shallow, shallow]
+
+
+def test_isolation_trees_drawn_from_a_pool_get_full_samples(spark, monkeypatch):
+    monkeypatch.setattr(isolation, "POOL_FACTOR", 1)
+    copies = spark.range(20_000).selectExpr("id AS row_key", "0 AS label", "array(1D) AS features")
+    forest = IsolationSpec(trees=20, sample_size=64).fit(Examples.of(copies))
+    # Equal rows cannot be split, so each tree is one leaf that tells how many rows it was given.
+    assert [list(tree.value) for tree in forest.trees] == [[expected_path_length(64)]] * 20
+
+
 def test_logistic_coefficients_are_the_minimiser(spark, data_dir):
     cards = usable(read(data_dir, "card_txn"))
     inputs, labels = model_inputs(cards), cards.fraud_label.to_numpy()
@@ -130,8 +156,10 @@ def test_backpropagation_matches_finite_differences():
     np.testing.assert_allclose(gradient, np.subtract(above, below) / 2e-6, atol=1e-7)
 
 
-def test_averaging_over_shards_learns_a_low_dimensional_structure(spark, monkeypatch):
+@pytest.mark.parametrize("parts_per_sum", [200, 2])
+def test_averaging_over_shards_learns_a_low_dimensional_structure(spark, monkeypatch, parts_per_sum):
     monkeypatch.setattr(autoencoder, "FEWEST_SHARD_ROWS", 500)
+    monkeypatch.setattr(autoencoder, "MAX_PARTS_PER_SUM", parts_per_sum)
     random = np.random.default_rng(9)
     vectors = np.vstack([random.normal(size=(2000, 3)) @ random.normal(size=(3, 12)), random.normal(0, 1.7, (100, 12))])
     table = pd.DataFrame({"row_key": range(2100), "label": np.arange(2100) // 2000, "features": vectors.tolist()})

@@ -90,6 +90,21 @@ def test_hot_accounts_get_the_same_profile_as_any_other(spark, dirty_dir, hot_ac
     assert_same_rows(frame(found), frame(run_sql(sql.statement("account_profile"), dirty_dir)))
 
 
+def test_a_sample_finds_the_account_that_holds_a_third_of_the_ledger(spark, monkeypatch):
+    ledger = spark.range(90_000).selectExpr(
+        "id AS trans_id",
+        "if(id % 3 = 0, -1, id % 700) AS account_id",
+        "if(id % 11 = 0, double('nan'), round(100 * sin(id), 2)) AS amount",
+        "if(id % 5 = 0, 0, tan(id)) AS balance",
+    )
+    ranked, rank = [], accounts.grouped_quantiles
+    monkeypatch.setattr(accounts, "grouped_quantiles", lambda rows, *rest: ranked.append(rows) or rank(rows, *rest))
+    found = frame(accounts.account_profiles(ledger, hot_account_rows=10_000))
+    expected = frame(ledger).groupby("account_id")[["amount", "balance"]].median().add_suffix("_median").reset_index()
+    assert_same_rows(found[expected.columns], expected)
+    assert ranked[0].select("account_id").distinct().collect() == [(-1,)]
+
+
 def assert_within_rank_error(values: pd.Series, n: int, estimate: float, p: float, error: float) -> None:
     values = values[np.isfinite(values)]
     assert n == len(values)

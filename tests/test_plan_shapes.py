@@ -55,11 +55,25 @@ def test_a_lookup_is_broadcast_only_when_small_and_hot_keys_are_split_otherwise(
         forceOptimizeSkewedJoin="false",
     ):
         assert "BroadcastHashJoin" in explained(facts.join(runtime.lookup(per_key), "key", "left"))
-        monkeypatch.setattr(runtime, "MAX_BROADCAST_CELLS", 1000)
+        monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 8000)
         joined = facts.join(runtime.lookup(per_key), "key", "left")
         assert len(joined.toArrow()) == 200_000 and "skew=true" in explained(joined)
 
 
+@pytest.mark.parametrize(
+    "value", ["repeat('x', n)", "sequence(1, n)", "map('key', sequence(1, n))", "array(struct(repeat('x', n) AS `a.b`))"]
+)
+def test_few_rows_are_not_broadcast_if_their_values_are_large(spark, explained, monkeypatch, value):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 8000)
+
+    def is_broadcast(n: int) -> bool:
+        side = spark.range(3).withColumn("n", F.lit(n)).selectExpr("id", f"if(id = 0, NULL, {value}) AS value")
+        return "BroadcastHashJoin" in explained(spark.range(100).join(runtime.lookup(side), "id"))
+
+    with settings(spark):
+        assert is_broadcast(5) and not is_broadcast(5000)
+
+
 def test_one_group_is_ordered_across_tasks_even_if_it_arrives_in_one(spark):
     rows = spark.range(100_000).selectExpr("string(id < 0) AS key", "sin(id) AS value").repartition(4, "key")
     with settings(spark, coalescePartitions_enabled="false"):
