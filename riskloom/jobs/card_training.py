@@ -30,6 +30,7 @@ from riskloom.operators.series import series_name
 from riskloom.runtime import concurrently, materialize, small_frame
 from riskloom.sources.runs import Run, new_run
 from riskloom.sources.schemas import CARD_MEASURES, FRAUD_LABEL
+from riskloom.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ STUDY_INPUTS = (*MODEL_INPUTS, "v14_squared", "amount_zscore")
 
 
 def _model_rows(cards: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    return with_model_inputs(usable_payments(cards), all_scorable=True).select("txn_id", FRAUD_LABEL, *inputs)
+    return with_model_inputs(spread(usable_payments(cards)), all_scorable=True).select("txn_id", FRAUD_LABEL, *inputs)
 
 
 def card_dataset(cards: DataFrame, test_share: float = TEST_SHARE, inputs: Sequence[str] = MODEL_INPUTS) -> Dataset:

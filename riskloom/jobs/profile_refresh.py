@@ -35,11 +35,11 @@ class ProfileStore:
             raise ValueError(f"delivery {delivery_no} is numbered below delivery {max(applied)}, which is applied")
 
         self._bookings.append(delivery.where(F.col(ACCOUNT).isNotNull()), delivery_no)
-        bookings = self._bookings.read()
+        bookings, known = self._bookings.read(), self._profiles.read().select(ACCOUNT, "first_delivery")
         if applied:
-            touched = bookings.where(F.col(BATCH_NO) == delivery_no).select(ACCOUNT).distinct()
-            bookings = materialize(bookings.join(lookup(touched), ACCOUNT, "left_semi"))
-        known = self._profiles.read().select(ACCOUNT, "first_delivery")
+            touched = lookup(bookings.where(F.col(BATCH_NO) == delivery_no).select(ACCOUNT).distinct())
+            bookings = materialize(bookings.join(touched, ACCOUNT, "left_semi"))
+            known = known.join(touched, ACCOUNT, "left_semi")
         stamp = F.lit(delivery_no)
         stamps = {"first_delivery": F.coalesce("first_delivery", stamp), "last_delivery": stamp}
         self._profiles.upsert(account_profiles(bookings).join(known, ACCOUNT, "left").withColumns(stamps), delivery_no)

@@ -53,7 +53,7 @@ def flag_overdrawn_loans(
 
     def write_batch(accounts: DataFrame, batch_no: int) -> None:
         # The join runs in the caller's session, because the stream's own has adaptive execution turned off.
-        borrowers = read_parquet(spark, loans).select("loan_id", ACCOUNT).distinct()
-        table.upsert(borrowers.join(lookup(accounts), ACCOUNT), batch_no)
+        borrowers = read_parquet(spark, loans).select("loan_id", ACCOUNT)
+        table.upsert(borrowers.join(lookup(accounts), ACCOUNT).distinct(), batch_no)
 
     return start(overdrafts(read_stream(spark, source, LEDGER_SCHEMA)), table, write_batch, checkpoint, every)
