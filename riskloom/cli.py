@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -23,8 +24,9 @@ from riskloom.jobs import (
     profile_refresh,
     validation,
 )
+from riskloom.jobs.training import Params
 from riskloom.models import ensemble
-from riskloom.operators import evaluation, rebalancing
+from riskloom.operators import evaluation, rebalancing, scaling
 from riskloom.runtime import build_session
 from riskloom.streaming import accounts, monitoring, scoring
 
@@ -70,7 +72,7 @@ JOBS = {
     "run-query": catalogue.run_query,
 }
 LIST_QUERIES = "list-queries"
-NUMBER_TYPES = {int: int, float: float, float | None: float}
+CONVERTERS = {int: int, float: float, float | None: float, Params | None: json.loads}
 ARGUMENT_HELP = {
     "source": "the input file or folder",
     "output": "the folder that receives the results",
@@ -79,6 +81,8 @@ ARGUMENT_HELP = {
     "kind": f"one of {', '.join(ingest.LAYOUTS)}",
     "method": f"one of {', '.join(rebalancing.METHODS)}; default: %(default)s",
     "metric": f"one of {', '.join(evaluation.METRICS)}; default: %(default)s",
+    "scaling": f"one of {', '.join(scaling.SCALINGS)}; default: %(default)s",
+    "params": 'changed model settings as JSON, such as {"random_forest": {"trees": 200}}',
     "combination": f"one of {', '.join(ensemble.METHODS)}; default: %(default)s",
     "weights": "the saved models to combine, each as MODEL=WEIGHT; default: %(default)s",
     "name": f"a name from {LIST_QUERIES}",
@@ -104,7 +108,7 @@ class _StoreWeights(argparse.Action):
 def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
     """A job's required parameters become positional arguments, and its others options."""
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        settings = {"type": NUMBER_TYPES[parameter.annotation]} if parameter.annotation in NUMBER_TYPES else {}
+        settings = {"type": CONVERTERS[parameter.annotation]} if parameter.annotation in CONVERTERS else {}
         if parameter.default is parameter.empty:
             parser.add_argument(name, help=ARGUMENT_HELP.get(name), **settings)
             continue

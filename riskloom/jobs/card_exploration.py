@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.ingest import load_cards
 from riskloom.operators import correlation, describe, discrimination, quality, timeline
-from riskloom.runtime import concurrently
 from riskloom.sources.runs import new_run
 from riskloom.sources.schemas import CARD_COLUMNS, CARD_MEASURES, FRAUD_LABEL
 

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.card_sampling import report_class_counts
 from riskloom.jobs.ingest import load_cards
-from riskloom.jobs.training import choose, importances, save_model, save_models, write_comparison, write_curves
+from riskloom.jobs.training import (
+    Params,
+    choose,
+    importances,
+    save_model,
+    save_models,
+    with_params,
+    write_comparison,
+    write_curves,
+)
 from riskloom.models import tuning
 from riskloom.models.base import FEATURES, Examples
 from riskloom.models.classifiers import BoostingSpec, ForestSpec, LogisticSpec
@@ -50,9 +59,12 @@ def _model_rows(cards: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataF
     return with_model_inputs(spread(usable_payments(cards)), all_scorable=True).select("txn_id", FRAUD_LABEL, *inputs)
 
 
-def card_dataset(cards: DataFrame, test_share: float = TEST_SHARE, inputs: Sequence[str] = MODEL_INPUTS) -> Dataset:
+def card_dataset(
+    cards: DataFrame, test_share: float = TEST_SHARE, inputs: Sequence[str] = MODEL_INPUTS, scaling: str = "robust"
+) -> Dataset:
     """The usable payments with their model inputs, split and scaled."""
-    return Dataset.prepare(_model_rows(cards, inputs), "txn_id", FRAUD_LABEL, dict(zip(inputs, inputs)), test_share)
+    features = dict(zip(inputs, inputs))
+    return Dataset.prepare(_model_rows(cards, inputs), "txn_id", FRAUD_LABEL, features, test_share, scaling)
 
 
 def _report_summary(run: Run, cards: DataFrame) -> None:
@@ -68,12 +80,16 @@ def train_card_models(
     output: str,
     models: Collection[str] = DEFAULT_MODELS,
     test_share: float = TEST_SHARE,
+    scaling: str = "robust",
+    params: Params | None = None,
 ) -> DataFrame:
     """Train the chosen card-fraud models on one split, save them, and rank them on the holdout."""
-    specs = {name: SPECS[name] for name in choose(SPECS, models)}
+    specs = with_params({name: SPECS[name] for name in choose(SPECS, models)}, params)
     with new_run(spark, output) as run:
         cards = load_cards(run, source)
-        dataset, _ = concurrently(spark, [lambda: card_dataset(cards, test_share), lambda: _report_summary(run, cards)])
+        dataset, _ = concurrently(
+            spark, [lambda: card_dataset(cards, test_share, scaling=scaling), lambda: _report_summary(run, cards)]
+        )
         return write_comparison(run, dataset, dataset.test_scores(save_models(run, dataset, specs)))
 
 

@@ -1,6 +1,7 @@
 """Steps that the card and loan training jobs share."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ from riskloom.operators.importance import ranked_importances
 from riskloom.runtime import concurrently
 from riskloom.sources.runs import Run
 
+# Changed settings by model name, such as {"random_forest": {"trees": 200}}.
+Params = Mapping[str, Mapping[str, object]]
+
 
 def choose(offered: Collection[str], names: Collection[str] | None) -> list[str]:
     """The chosen model names, by default all that are offered; an unknown one is an error."""
@@ -22,6 +26,18 @@ def choose(offered: Collection[str], names: Collection[str] | None) -> list[str]
     return list(names or offered)
 
 
+def with_params(specs: Mapping[str, Spec], params: Params | None) -> dict[str, Spec]:
+    """The specs with the changes that ``params`` asks for; an unknown model or setting is an error."""
+    choose(specs, params)
+    changed = dict(specs)
+    for name, changes in (params or {}).items():
+        offered = list(asdict(specs[name]))
+        if unknown := [setting for setting in changes if setting not in offered]:
+            raise ValueError(f"unknown settings {unknown} for {name}; choose from {offered}")
+        changed[name] = replace(specs[name], **changes)
+    return changed
+
+
 def importances(run: Run, pipeline: ScoringPipeline) -> DataFrame:
     """The ranked feature importances of a classifier's pipeline."""
     return ranked_importances(run.spark, pipeline.details["features"], pipeline.model.importances())

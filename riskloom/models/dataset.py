@@ -26,13 +26,19 @@ class Dataset:
 
     @classmethod
     def prepare(
-        cls, rows: DataFrame, key: str, label: str, features: Mapping[str, str], test_share: float = TEST_SHARE
+        cls,
+        rows: DataFrame,
+        key: str,
+        label: str,
+        features: Mapping[str, str],
+        test_share: float = TEST_SHARE,
+        scaling: str = "robust",
     ) -> Self:
-        """Split by label and fit a robust scaler on the training part. ``features`` maps names to columns."""
+        """Split by label and fit a scaler on the training part. ``features`` maps names to columns."""
         split = stratified_split(materialize(rows), key, label, test_share)
         split = split.withColumns({"row_key": F.col(key), "label": F.col(label)})
         train = split.where("data_split = 'train'")
-        scaler = Scaler.robust(train, list(features.values()))
+        scaler = Scaler.fit(train, list(features.values()), scaling)
         examples = Examples.of(train.select("row_key", "label", scaler.vector().alias(FEATURES)))
         return cls(split, list(features), scaler, examples)
 

@@ -112,7 +112,7 @@ Trial = _ForestTrial | _BoostingTrial
 
 
 def trial_of(spec: TreeSpec) -> Trial:
-    """How a lane grows and scores ``spec``, and its rough ``cost``. Trials of one ``family`` share their first trees."""
+    """How a lane grows and scores ``spec``, at what rough ``cost``. A ``family`` of trials shares its first trees."""
     return _ForestTrial(spec) if isinstance(spec, ForestSpec) else _BoostingTrial(spec)
 
 

@@ -17,6 +17,8 @@ from riskloom.operators.series import melt, per_feature
 from riskloom.sources import files
 from riskloom.sources.schemas import require_columns
 
+SCALINGS = ("robust", "standard")
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -26,6 +28,13 @@ class Scaler:
     centres: list[float | None]
     spreads: list[float]
 
+    @classmethod
+    def fit(cls, rows: DataFrame, columns: Sequence[str], scaling: str) -> Self:
+        """Fit by one of :data:`SCALINGS`."""
+        if scaling not in SCALINGS:
+            raise ValueError(f"unknown scaling {scaling!r}; choose from {list(SCALINGS)}")
+        return cls.robust(rows, columns) if scaling == "robust" else cls.standard(rows, columns)
+
     @classmethod
     def robust(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         """Fit the median and the interquartile range, or 1 where that is 0."""

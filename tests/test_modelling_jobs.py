@@ -14,6 +14,7 @@ import pytest
 from riskloom import cli
 from riskloom.jobs import card_scoring, card_training, loan_training
 from riskloom.jobs.loan_scoring import default_risk, score_loans
+from riskloom.models.store import load_pipelines
 from riskloom.sources.schemas import CARD_FIELD_NAMES
 from riskloom.sources.tables import read_bank
 from tests.support import average_precision, frame, plan, read, report, roc_auc, run_folder, usable
@@ -148,9 +149,20 @@ def test_models_trained_from_csv_on_the_command_line_score_tables_and_requests(s
     assert not replies.isEmpty()
 
 
+def test_settings_and_scaling_are_chosen_on_the_command_line(spark, cards_path, tmp_path):
+    options = ["--models", "random_forest", "--scaling", "standard", "--params", '{"random_forest": {"trees": 3}}']
+    cli.main(["train-cards", cards_path, str(tmp_path), *options])
+    forest = load_pipelines(spark, str(tmp_path))["random_forest"]
+    assert forest.model.fitted.getNumTrees == forest.details["params"]["trees"] == 3
+    train = frame(card_training.card_dataset(spark.read.parquet(cards_path)).rows.where("data_split = 'train'"))
+    np.testing.assert_allclose(forest.scaler.centres, train[forest.scaler.columns].mean())
+
+
 def test_bad_choices_and_missing_input_are_errors(spark, cards_path, tmp_path):
     with pytest.raises(ValueError, match="unknown models"):
         card_training.train_card_models(spark, cards_path, str(tmp_path), ["svm"])
+    with pytest.raises(ValueError, match="unknown settings"):
+        loan_training.train_loan_models(spark, "never read", str(tmp_path), params={"random_forest": {"tres": 3}})
     with pytest.raises(ValueError, match="unknown rebalancing"):
         card_training.train_rebalanced(spark, cards_path, str(tmp_path), "adasyn")
     with pytest.raises(FileNotFoundError):

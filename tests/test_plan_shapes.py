@@ -61,7 +61,8 @@ def test_a_lookup_is_broadcast_only_when_small_and_hot_keys_are_split_otherwise(
 
 
 @pytest.mark.parametrize(
-    "value", ["repeat('x', n)", "sequence(1, n)", "map('key', sequence(1, n))", "array(struct(repeat('x', n) AS `a.b`))"]
+    "value",
+    ["repeat('x', n)", "sequence(1, n)", "map('key', sequence(1, n))", "array(struct(repeat('x', n) AS `a.b`))"],
 )
 def test_few_rows_are_not_broadcast_if_their_values_are_large(spark, explained, monkeypatch, value):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 8000)

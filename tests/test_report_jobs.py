@@ -57,7 +57,7 @@ def test_detector_calibration_writes_its_tables(spark, dirty_dir, tmp_path):
 
 @pytest.mark.parametrize(("combination", "part"), [("weighted_average", "score"), ("voting", "prediction")])
 def test_saved_models_are_blended_by_their_weights(spark, cards_path, tiny_dir, tmp_path, combination, part):
-    options = ["--weights", "boosted_trees=3", "isolation_forest=1", "--combination", combination, "--threshold", "0.25"]
+    options = f"--weights boosted_trees=3 isolation_forest=1 --combination {combination} --threshold 0.25".split()
     cli.main(["blend-cards", cards_path, tiny_dir, str(tmp_path), *options])
     scored = pd.read_parquet(run_folder(spark, tmp_path) / "predictions")
     expected = (3 * scored[f"boosted_trees_{part}"] + scored[f"isolation_forest_{part}"]) / 4
