@@ -19,6 +19,12 @@ def ingest_lines(run: Run, kind: str, lines: DataFrame) -> tuple[DataFrame, Data
         return tuple(run.write_tables(tables))
 
 
+def count_rejected_lines(run: Run) -> dict[str, int]:
+    """How many lines the run has quarantined, for each kind of export that it ingested."""
+    paths = {kind: run.path(f"{kind}_quarantine") for kind in LAYOUTS}
+    return {kind: run.spark.read.parquet(path).count() for kind, path in paths.items() if files.exists(run.spark, path)}
+
+
 def ingest_exports(spark: SparkSession, kind: str, source: str, output: str) -> DataFrame:
     """Load a CSV export, or a folder of them, into a typed table and set the bad lines aside.
 

@@ -1,15 +1,26 @@
-"""Checking source tables before they are used. Failed checks are reported; only ``strict`` makes them an error."""
+"""Checking source tables before they are used. Failed checks are reported; only ``strict`` makes them an error.
+
+Of a CSV export, the checks see the lines that could be loaded. Any rejected line is a failure of its own.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs.ingest import load_bank, load_cards
+from riskloom.jobs.ingest import count_rejected_lines, load_bank, load_cards
 from riskloom.operators import quality
-from riskloom.sources.runs import new_run
+from riskloom.sources.runs import Run, new_run
+
+log = logging.getLogger(__name__)
 
 
-def _raise_if_any(failed: list[str], source: str) -> None:
-    if failed:
-        raise ValueError(f"{source} failed validation: {', '.join(sorted(failed))}")
+def _conclude(run: Run, source: str, failed: list[str], strict: bool) -> None:
+    rejected = [f"rejected lines of {kind} ({n})" for kind, n in count_rejected_lines(run).items() if n]
+    if failures := sorted(failed) + rejected:
+        message = f"{source} failed validation: {', '.join(failures)}"
+        if strict:
+            raise ValueError(message)
+        log.warning(message)
 
 
 def validate_cards(
@@ -26,8 +37,8 @@ def validate_cards(
         if "txn_id" in cards.columns:
             tables["row_faults"] = quality.card_row_faults(cards)
         checks = run.write_tables(tables)[0]
-    if strict:
-        _raise_if_any([row.check_name for row in checks.where("severity = 'error' AND NOT passed").collect()], source)
+    failed = [row.check_name for row in checks.where("severity = 'error' AND NOT passed").collect()]
+    _conclude(run, source, failed, strict)
     return checks
 
 
@@ -41,7 +52,6 @@ def validate_bank(spark: SparkSession, source: str, output: str, strict: bool =
         checks, coverage = run.write_tables(
             {"checks": quality.validate_bank(loans, ledger), "coverage": quality.join_coverage(loans, ledger)}
         )
-    if strict:
-        failed = [f"{row.table_name} {row.check_name}" for row in checks.where("NOT passed").collect()]
-        _raise_if_any(failed if coverage.first().is_valid else [*failed, "account coverage"], source)
+    failed = [f"{row.table_name} {row.check_name}" for row in checks.where("NOT passed").collect()]
+    _conclude(run, source, failed if coverage.first().is_valid else [*failed, "account coverage"], strict)
     return checks

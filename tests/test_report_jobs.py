@@ -6,6 +6,7 @@ import pytest
 
 from riskloom import catalogue, cli
 from riskloom.plans import sql
+from riskloom.sources.schemas import CARD_FIELD_NAMES
 from tests.support import assert_same_rows, frame, invented_cards, report, run_folder, run_sql
 
 
@@ -28,6 +29,16 @@ def test_warnings_do_not_fail_a_strict_card_validation(spark, tmp_path):
     assert checks.check_name[~checks.passed].tolist() == ["missing_values"]
 
 
+def test_a_rejected_line_fails_the_strict_validation_of_an_export(spark, tmp_path):
+    export = invented_cards(3, 1).drop(columns="txn_id").rename(columns=CARD_FIELD_NAMES | {"fraud_label": "Class"})
+    export.to_csv(tmp_path / "sound.csv", index=False)
+    cli.main(["validate-cards", str(tmp_path / "sound.csv"), str(tmp_path / "output"), "--strict"])
+    # One amount is corrupted for the test.
+    export.assign(Amount=["1", "many", "3"]).to_csv(tmp_path / "broken.csv", index=False)
+    with pytest.raises(ValueError, match=r"validation: rejected lines of cards \(1\)"):
+        cli.main(["validate-cards", str(tmp_path / "broken.csv"), str(tmp_path / "output"), "--strict"])
+
+
 def test_bank_validation_is_an_error_only_when_strict(spark, dirty_dir, tmp_path):
     cli.main(["validate-bank", dirty_dir, str(tmp_path)])
     assert_written_like(run_folder(spark, tmp_path), "checks", "bank_validation_report", dirty_dir)
