@@ -30,7 +30,7 @@ def fingerprint(text: Column) -> Column:
     for rarity without making the result depend on the corpus, times one plus the logarithm of its count. A tied bit
     is 0, so a null or empty text has a fingerprint of zeros.
     """
-    return F.lower(F.hex(kernels.per_text(_simhash, text, "binary", kernels.SLICE_BYTES // 2)))
+    return F.lower(F.hex(kernels.per_text(_simhash, text, "binary")))
 
 
 def distance(one: Column, other: Column) -> Column:
@@ -151,10 +151,9 @@ def _lanes(fingerprints: bytes) -> np.ndarray:
 
 
 def _simhash(texts: pa.Array) -> pa.Array:
-    words = kernels.Words.of(texts)
-    singles = kernels.string_hashes(pc.utf8_lower(words.vocabulary))[words.ids]
-    lengths, has_next = np.minimum(words.byte_lengths(), LONGEST_WEIGHED_WORD), words.remaining > 1
-    terms = np.concatenate([singles, kernels.followed_by(singles, 1)[has_next]])
+    words = kernels.Words(pc.utf8_lower(texts))
+    lengths, has_next = np.minimum(words.byte_lengths, LONGEST_WEIGHED_WORD), words.remaining > 1
+    terms = np.concatenate([words.hashes, kernels.followed_by(words.hashes, 1)[has_next]])
     lengths = np.concatenate([lengths, (lengths + np.roll(lengths, -1))[has_next]])
     text_no = np.concatenate([words.text_no, words.text_no[has_next]])
 

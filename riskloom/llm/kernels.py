@@ -1,8 +1,7 @@
 """Arrow and NumPy building blocks for the work that operators do inside a task, on a few megabytes of text at a time."""
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -14,15 +13,28 @@ from pyspark.sql import functions as F
 
 from riskloom.runtime import on_executors
 
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
 # Counted for every text beside its own bytes, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
 # For each byte value, +1 or -1 by each of its bits, lowest first.
 BIT_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") * 2.0 - 1
+# For 0 to 8 bytes, the mask that keeps so many of a little-endian 64-bit word.
+LEADING_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
+
+@cache
+def keep_freed_memory() -> None:
+    """Have this process reuse its working arrays instead of asking the system for fresh pages for each.
+
+    The GNU allocator keeps blocks up to the size of the largest one freed so far, at most 32 MB. This frees such a one.
+    """
+    np.empty(31 * 1024**2, np.uint8)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``max_bytes``, however large the session's Arrow batches are."""
+    keep_freed_memory()
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
@@ -62,22 +74,19 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
-def string_hashes(strings: pa.Array, seed: int = 0) -> np.ndarray:
-    """The XXH64 of each string."""
-    digest = xxhash.xxh64_intdigest
-    return np.array([digest(value, seed) for value in strings.cast(pa.binary()).to_numpy(False)], np.uint64)
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map of 64-bit values in which every bit depends on all."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def followed_by(hashes: np.ndarray, distance: int) -> np.ndarray:
     """Hash each value together with the one ``distance`` places on. The last ``distance`` results mean nothing."""
-    return scramble(hashes * np.uint64(0x9E3779B97F4A7C15) + np.roll(hashes, -distance))
+    return scramble(hashes * GOLDEN_RATIO + np.roll(hashes, -distance))
 
 
 def vote(hashes: np.ndarray, text_no: np.ndarray, n_texts: int, weights: np.ndarray | None = None) -> np.ndarray:
@@ -96,27 +105,21 @@ def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets_of(pc.utf8_length(strings).to_numpy())
 
 
-@dataclass(frozen=True)
 class Words:
-    """The words of several texts end to end, as indices into their vocabulary, so that work per spelling is shared."""
-
-    vocabulary: pa.Array
-    ids: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
-        """Split texts, none of them null, at ASCII white space."""
-        pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        filled = pc.not_equal(pieces.flatten(), "")
-        encoded = pieces.flatten().filter(filled).dictionary_encode()
-        counts = np.bincount(pc.list_parent_indices(pieces).filter(filled).to_numpy(), minlength=len(texts))
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), counts)
-
-    @property
-    def n_texts(self) -> int:
-        """The number of texts, those without words included."""
-        return len(self.counts)
+    """The words of several texts end to end, split at ASCII white space. ``counts`` has the number in each text."""
+
+    def __init__(self, texts: pa.Array):
+        led_by_space = pc.binary_join_element_wise(b"", texts.cast(pa.binary()), b" ")
+        text_starts = offsets_of(pc.binary_length(led_by_space).to_numpy())
+        # The padding ends the last word and lets 16 bytes be read from wherever a word starts.
+        self._bytes = np.full(text_starts[-1] + 16, ord(" "), np.uint8)
+        self._bytes[:-16] = np.frombuffer(led_by_space.buffers()[2] or b"", np.uint8, text_starts[-1])
+        is_space = (self._bytes == ord(" ")) | (self._bytes - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+        self._edges = np.flatnonzero(is_space[1:] != is_space[:-1]).astype(np.int32) + 1
+        self._starts, self._text_starts = self._edges[::2].astype(np.int64), text_starts
+        self.byte_lengths = self._edges[1::2] - self._starts
+        self.counts = np.diff(np.searchsorted(self._starts, text_starts))
+        self.n_texts, self.n_words = len(texts), len(self._starts)
 
     @cached_property
     def text_no(self) -> np.ndarray:
@@ -126,13 +129,56 @@ class Words:
     @cached_property
     def position(self) -> np.ndarray:
         """For each word, how many words of its text come before it."""
-        return np.arange(len(self.ids)) - offsets_of(self.counts)[self.text_no]
+        return np.arange(self.n_words) - np.repeat(offsets_of(self.counts)[:-1], self.counts)
 
     @cached_property
     def remaining(self) -> np.ndarray:
         """For each word, how many words its text has from there on."""
-        return self.counts[self.text_no] - self.position
+        return np.repeat(np.cumsum(self.counts), self.counts) - np.arange(self.n_words)
 
-    def byte_lengths(self) -> np.ndarray:
-        """The length of each word in UTF-8."""
-        return pc.binary_length(self.vocabulary).to_numpy()[self.ids]
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word. Up to 16 bytes, which is nearly always, a word is read as two integers."""
+        from_each_byte = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
+        starts, lengths = self._starts, self.byte_lengths
+        heads = from_each_byte[starts] & LEADING_BYTES.take(lengths, mode="clip")
+        hashes, longer = scramble(heads + lengths.view(np.uint64) * GOLDEN_RATIO), np.flatnonzero(lengths > 8)
+        tails = from_each_byte[starts[longer] + 8] & LEADING_BYTES.take(lengths[longer] - 8, mode="clip")
+        hashes[longer], longest = scramble(hashes[longer] + tails), longer[lengths[longer] > 16]
+        hashes[longest] = list(map(xxhash.xxh64_intdigest, self._spell(longest).to_numpy(False)))
+        return hashes
+
+    @cached_property
+    def ids(self) -> np.ndarray:
+        """Each word's place in the ``vocabulary``, so that work per spelling is done once."""
+        return pa.array(self.hashes).dictionary_encode().indices.to_numpy()
+
+    @cached_property
+    def vocabulary(self) -> pa.Array:
+        """The distinct words."""
+        first_uses = np.flatnonzero(np.diff(np.maximum.accumulate(self.ids), prepend=-1))
+        return self._spell(first_uses).view(pa.string())
+
+    def spaced(self, kept: np.ndarray) -> pa.Array:
+        """Each text as its ``kept`` words with single spaces between them."""
+        at = np.flatnonzero(kept)
+        return pc.binary_join(lists_by_text(self._spell(at), self.text_no[at], self.n_texts), b" ").view(pa.string())
+
+    def cut(self, kept: np.ndarray) -> pa.Array:
+        """Each text less the words that are not ``kept`` and the white space after them."""
+        first_words = offsets_of(self.counts)
+        # A text's stretches are the space put before it, its own leading space, and each word with what follows it.
+        before = np.repeat(first_words[:-1], 2)
+        edges = np.insert(self._starts, before, (self._text_starts[:-1, None] + [0, 1]).ravel())
+        stays = np.insert(kept, before, np.tile([False, True], self.n_texts))
+        sizes = np.diff(edges, append=self._text_starts[-1])
+        offsets = offsets_of(sizes * stays)[first_words + 2 * np.arange(self.n_texts + 1)]
+        return _binaries(offsets, self._bytes[:-16][np.repeat(stays, sizes)]).view(pa.string())
+
+    def _spell(self, words: np.ndarray) -> pa.Array:
+        return _binaries(np.append(self._edges, len(self._bytes)), self._bytes).take(2 * words)
+
+
+def _binaries(offsets: np.ndarray, content: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

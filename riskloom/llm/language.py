@@ -63,7 +63,7 @@ DOCUMENTS_PER_LANGUAGE = 5000
 MAX_LANGUAGES = 200
 MIN_SCORE = 0.5
 # Bounds the bytes of text that are decoded at once, times the number of languages.
-LATTICE_BYTES = 12 * 1024**2
+LATTICE_BYTES = 8 * 1024**2
 RESULT = "struct<lang_pred string, score double, spans array<struct<lang string, first_word bigint, n_words bigint>>>"
 
 
@@ -82,7 +82,7 @@ class LanguageModel:
         return kernels.per_text(partial(self._identify, penalty=switch_penalty), text, RESULT, max_bytes)
 
     def _identify(self, texts: pa.Array, penalty: float) -> pa.Array:
-        words, n_texts = kernels.Words.of(texts), len(texts)
+        words, n_texts = kernels.Words(texts), len(texts)
         spelling = _Spelling(words.vocabulary)
         lettered = np.flatnonzero(spelling.script[words.ids] != NO_LETTER)
         ids, text_no = words.ids[lettered], words.text_no[lettered]
@@ -237,7 +237,7 @@ def _count_features(batches: Iterator[pa.RecordBatch], languages: list[str]) ->
         for label in batch["label"].unique():
             texts, counts = batch["text"].filter(pc.equal(batch["label"], label)), np.zeros(N_SCRIPTS + N_GRAMS)
             for part in kernels.slices(texts):
-                words = kernels.Words.of(texts[part])
+                words = kernels.Words(texts[part])
                 spelling, uses = _Spelling(words.vocabulary), np.bincount(words.ids)
                 word_no, gram = spelling.grams()
                 counts[:N_SCRIPTS] += np.bincount(spelling.script, uses, N_SCRIPTS)

@@ -36,7 +36,7 @@ def shingle_simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     A to Z are lower-cased. A text with too few words is one shingle; one with none, or null, has fingerprint 0.
     """
-    return kernels.per_text(partial(_simhash, width=shingle_words), text, "bigint", kernels.SLICE_BYTES // 2)
+    return kernels.per_text(partial(_simhash, width=shingle_words), text, "bigint", kernels.SLICE_BYTES // 8)
 
 
 def near_duplicate_groups(
@@ -128,10 +128,9 @@ def _link(rows: pa.RecordBatch, pairs: Pairs, max_distance: int) -> Iterator[pa.
 
 
 def _simhash(texts: pa.Array, width: int) -> pa.Array:
-    words = kernels.Words.of(pc.ascii_lower(texts))
-    in_order = pa.ListArray.from_arrays([0, len(words.ids)], words.vocabulary.take(words.ids))
-    spaced = pc.binary_join(in_order, " ")[0].as_buffer().to_pybytes()
-    word_start = kernels.offsets_of(words.byte_lengths() + 1)
+    words = kernels.Words(pc.ascii_lower(texts))
+    spaced = b" ".join(filter(None, words.spaced(np.ones(words.n_words, bool)).view(pa.binary()).to_numpy(False)))
+    word_start = kernels.offsets_of(words.byte_lengths + 1)
     first = np.flatnonzero((words.remaining >= width) | (words.position == 0))
     starts, stops = word_start[first], word_start[first + np.minimum(words.remaining[first], width)] - 1
     digest = xxhash.xxh64_intdigest

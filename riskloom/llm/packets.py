@@ -7,12 +7,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from riskloom.llm.kernels import starts_of_runs
 from riskloom.runtime import on_executors
 
-PACKETS = "block bigint, n_records bigint, packet binary"
+PACKETS = "block bigint, packet binary"
 # A record goes to the block that is named by the bits of its first field from this one up.
 BLOCK_SHIFT = 32
 MAX_FAN_OUT = 1024
@@ -37,15 +38,16 @@ class Exchange:
 
     def send(self, source: int, records: np.ndarray, hop: int = 0) -> pa.Table:
         """The packets that block ``source`` writes."""
-        records, span = records[:, np.argsort(records[0], kind="stable")], self._spans[hop]
+        span = self._spans[hop]
         address = (records[0] >> BLOCK_SHIFT) // span * span + source % span
+        order = np.argsort(address, kind="stable")
+        records, address = records.take(order, axis=1), address[order]
         edges = np.append(np.flatnonzero(starts_of_runs(address)), len(address))
         # Bytes of equal significance are stored together: the upper ones hardly vary and compress to nothing.
-        planes = np.ascontiguousarray(records.T).view(np.uint8).T
-        packets = [pa.compress(planes[:, a:b].tobytes(), "zstd", asbytes=True) for a, b in pairwise(edges)]
-        return pa.table(
-            {"block": address[edges[:-1]], "n_records": np.diff(edges), "packet": pa.array(packets, pa.binary())}
-        )
+        planes = np.ascontiguousarray(records[..., None].view(np.uint8).swapaxes(1, 2))
+        compressor = zstandard.ZstdCompressor(level=1)
+        packets = [compressor.compress(planes[..., start:stop].tobytes()) for start, stop in pairwise(edges)]
+        return pa.table({"block": address[edges[:-1]], "packet": pa.array(packets, pa.binary())})
 
     def deliver(self, packets: DataFrame, n_fields: int) -> DataFrame:
         """Pass sent packets on until ``block`` is the target of all their records."""
@@ -59,10 +61,7 @@ class Exchange:
 
 def unpack(packets: pa.Table, n_fields: int) -> np.ndarray:
     """The records of some packets, as one row per field."""
-    width = 8 * n_fields
-    parts = [
-        np.frombuffer(pa.decompress(packet, width * count, "zstd"), np.uint8).reshape(width, count)
-        for count, packet in zip(packets["n_records"].to_pylist(), packets["packet"].to_pylist())
-    ]
-    planes = np.concatenate([np.empty((width, 0), np.uint8), *parts], axis=1)
-    return np.frombuffer(planes.T.tobytes(), np.int64).reshape(-1, n_fields).T
+    contents = map(zstandard.ZstdDecompressor().decompress, packets["packet"].to_numpy())
+    parts = [np.frombuffer(content, np.uint8).reshape(n_fields, 8, -1) for content in contents]
+    planes = np.concatenate([np.empty((n_fields, 8, 0), np.uint8), *parts], axis=2)
+    return np.stack(list(planes.swapaxes(0, 1)), axis=2).view(np.int64)[..., 0]

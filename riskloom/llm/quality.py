@@ -115,9 +115,9 @@ def sparse_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     A value is the root of the feature's share in its text, so that texts of every length have unit norm beside the
     constant feature of the intercept.
     """
-    words = kernels.Words.of(texts)
+    words = kernels.Words(texts)
     first_cell, has_next = words.text_no << FEATURE_BITS, words.remaining > 1
-    spellings = kernels.string_hashes(pc.utf8_lower(words.vocabulary))[words.ids]
+    spellings = kernels.Words(pc.utf8_lower(words.vocabulary)).hashes[words.ids]
     cells = [(np.arange(words.n_texts) << FEATURE_BITS) + BIAS]
     for reading in (spellings, _shapes(words, spellings)):
         cells += [first_cell + _feature(reading), (first_cell + _feature(kernels.followed_by(reading, 1)))[has_next]]

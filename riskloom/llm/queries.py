@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import decontamination, language, licenses, lines, near_duplicates, quality, substrings, toxicity
-from riskloom.llm.columns import is_held_out, split_words, text_or_empty
+from riskloom.llm.columns import is_held_out, text_or_empty
 from riskloom.llm.packing import pack
 from riskloom.llm.tokens import token_pieces
 from riskloom.sources.tables import read_table, spread
@@ -20,9 +20,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in a repeated 20-word window, and a digest of the words that stay."""
-    result = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
-    kept = F.array_join(split_words(F.col("text")), " ")
-    return result.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    result = substrings.remove_repeats(read_table(spark, data_dir, "documents"), keep_spacing=False)
+    return result.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,11 @@ a third of the corpus shares costs its counter two records per block.
 """
 
 import math
-import re
 from collections.abc import Callable
-from functools import cached_property
-from itertools import compress, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,22 +26,28 @@ from riskloom.runtime import on_executors, parallelism
 WINDOW_WORDS = 20
 # Nearly every shorter window is repeated somewhere, so counting those would rule nothing out.
 SHORTEST_LEVEL = 4
-BLOCK_BYTES = 4 * 1024**2
+BLOCK_BYTES = 3 * 1024**2
 RESULT = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint, "
     "removed array<struct<first_word: bigint, n_words: bigint>>"
 )
-WORD_AND_SPACE = re.compile(rb"\s*\S+\s*")
+# Of the keys that a block hears back, it marks this many bits in a table. A false mark only adds a candidate.
+MARKED_BITS = 22
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES, max_fan_out: int = MAX_FAN_OUT
+    docs: DataFrame,
+    window: int = WINDOW_WORDS,
+    keep_spacing: bool = True,
+    block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Cut out every word that lies in ``window`` consecutive words which also start earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one. Words are what ASCII white space
     separates and are compared as they are, the last level by a hash of over 96 bits. Every row gives one: ``doc_id``,
-    the remaining ``text`` with its own spacing, ``n_words``, ``n_removed`` and the ``removed`` spans of words.
+    the remaining ``text`` with its own spacing or else single spaces, ``n_words``, ``n_removed`` and the ``removed``
+    spans of words.
 
     A null text is empty, and texts of any length are read whole. Rows with one id are taken in the order of their
     texts, so a repeated row is a later copy. A row without an id takes no part and keeps its text. Other columns are
@@ -60,7 +63,7 @@ def remove_repeats(
 
     def on_blocks(work: Callable[[_Block], pa.Table], replies: DataFrame | None, schema: str) -> DataFrame:
         def run(key, rows, packets):
-            heard = None if packets is None else unpack(packets, 2)[1]
+            heard = None if packets is None else unpack(packets, 1)[0] - (key[0].as_py() << BLOCK_SHIFT)
             return work(_Block(key[0].as_py(), rows, heard, exchange))
 
         blocks, run = texts.toDF(*texts.columns).groupBy("block"), on_executors(run)
@@ -70,9 +73,9 @@ def remove_repeats(
 
     def answer(questions: DataFrame, n_fields: int, judge: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         def run(key, packets):
-            return exchange.send(key[0].as_py(), judge(unpack(packets, n_fields)))
+            return exchange.send(key[0].as_py(), judge(unpack(packets, n_fields))[None])
 
-        return exchange.deliver(exchange.deliver(questions, n_fields).groupBy("block").applyInArrow(run, PACKETS), 2)
+        return exchange.deliver(exchange.deliver(questions, n_fields).groupBy("block").applyInArrow(run, PACKETS), 1)
 
     replies = None
     for half, length in pairwise([None, *level_lengths(window)]):
@@ -80,7 +83,7 @@ def remove_repeats(
             replies = answer(on_blocks(lambda block: block.sightings(half, length), replies, PACKETS), 2, _repeated)
         else:
             replies = answer(on_blocks(lambda block: block.claims(half, length), replies, PACKETS), 5, _later)
-    return on_blocks(lambda block: block.without_repeats(window), replies, RESULT)
+    return on_blocks(lambda block: block.without_repeats(window, keep_spacing), replies, RESULT)
 
 
 def level_lengths(window: int) -> list[int]:
@@ -91,91 +94,97 @@ def level_lengths(window: int) -> list[int]:
 
 def _repeated(sightings: np.ndarray) -> np.ndarray:
     """Tell each block which of its keys were sighted more than once."""
-    key, source = sightings[:, np.argsort(sightings[0])]
+    key, source = np.divmod(np.sort((sightings[0] << BLOCK_SHIFT) + sightings[1]), 1 << BLOCK_SHIFT)
     is_first = kernels.starts_of_runs(key)
     repeated = ~(is_first & np.roll(is_first, -1))
-    return np.stack([source[repeated] << BLOCK_SHIFT, key[repeated]])
+    return (source[repeated] << BLOCK_SHIFT) + key[repeated] % (1 << MARKED_BITS)
 
 
 def _later(claims: np.ndarray) -> np.ndarray:
     """Tell each block where its windows start that a smaller id holds too, or that it has already given up."""
-    key, check, doc_id, place, given_up = claims[:, np.lexsort(claims[2::-1])]
-    lost = place[~kernels.starts_of_runs(key, check) | (given_up == 1)]
-    return np.stack([lost >> BLOCK_SHIFT << BLOCK_SHIFT, lost % (1 << BLOCK_SHIFT)])
+    key, check, doc_id, place, given_up = claims
+    return place[_is_beaten(key, check, doc_id) | (given_up == 1)]
+
+
+def _is_beaten(key: np.ndarray, check: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Which windows have an equal one of lower rank."""
+    order = np.argsort(key + check)
+    firsts, lowest = np.flatnonzero(kernels.starts_of_runs(key[order], check[order])), np.empty_like(rank)
+    lowest[order] = np.repeat(np.minimum.reduceat(rank[order], firsts), np.diff(firsts, append=len(order)))
+    return rank > lowest
 
 
 class _Block:
     """The documents of one block in a fixed order, with what the block has heard from the level before."""
 
     def __init__(self, number: int, rows: pa.Table, heard: np.ndarray | None, exchange: Exchange):
+        kernels.keep_freed_memory()
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number, self.heard, self.exchange = number, heard, exchange
-        self.ids, self.texts = rows["doc_id"].combine_chunks(), rows["text"].combine_chunks()
-
-    @cached_property
-    def words(self) -> kernels.Words:
-        return kernels.Words.of(self.texts)
-
-    @cached_property
-    def _word_hashes(self) -> np.ndarray:
-        return kernels.string_hashes(self.words.vocabulary)[self.words.ids]
+        self.ids, self.words = rows["doc_id"].combine_chunks(), kernels.Words(rows["text"].combine_chunks())
 
     def sightings(self, half: int | None, length: int) -> pa.Table:
         """The keys of the candidates, each at most twice, for the blocks that count them."""
-        keys = np.sort(self._keys(length)[self._candidates(half, length)])
+        keys = np.sort(self._candidates(half, length)[1])
         keys = np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
         return self.exchange.send(self.number, np.stack([keys, np.full_like(keys, self.number)]))
 
     def claims(self, half: int | None, length: int) -> pa.Table:
         """A claim to be the first for each candidate. Later copies within the block are given up without travelling."""
-        starts = self._candidates(half, length)
-        key = self._keys(length)[starts]
-        check = _window_hashes(kernels.scramble(self._word_hashes), length)[starts].view(np.int64)
-        doc_id = self.ids.fill_null(0).to_numpy()[self.words.text_no[starts]]
-        claims = np.stack([key, check, doc_id, (self.number << BLOCK_SHIFT) + starts])[:, np.lexsort([check, key])]
-        given_up = ~kernels.starts_of_runs(claims[0], claims[1])
-        claims[:3, given_up] = [[self.number << BLOCK_SHIFT], [0], [0]]
-        return self.exchange.send(self.number, np.vstack([claims, given_up]))
-
-    def without_repeats(self, length: int) -> pa.Table:
+        starts, key = self._candidates(half, length)
+        check = _window_hashes(kernels.scramble(self.words.hashes), length)[starts].view(np.int64)
+        doc_id, here = self.ids.fill_null(0).to_numpy()[self.words.text_no[starts]], self.number << BLOCK_SHIFT
+        given_up = _is_beaten(key, check, starts)
+        claimed = np.where(given_up, [[here], [0], [0]], [key, check, doc_id])
+        return self.exchange.send(self.number, np.vstack([claimed, here + starts, given_up]))
+
+    def without_repeats(self, length: int, keep_spacing: bool) -> pa.Table:
         """The documents less the windows that lost their claim."""
-        words, n_words = self.words, len(self.words.ids)
-        opened, closed = (np.bincount(at, minlength=n_words + 1) for at in (self.heard, self.heard + length))
-        removed = np.cumsum(opened - closed)[:n_words] > 0
-        n_removed = np.bincount(words.text_no[removed], minlength=words.n_texts)
-
-        texts, first_word = self.texts.cast(pa.binary()).to_pylist(), kernels.offsets_of(words.counts)
-        for at in np.flatnonzero(n_removed):
-            stays = ~removed[first_word[at] : first_word[at + 1]]
-            texts[at] = b"".join(compress(WORD_AND_SPACE.findall(texts[at]), stays.tolist()))
-
+        words, covered_to = self.words, np.zeros(self.words.n_words, np.int64)
+        covered_to[self.heard] = self.heard + length
+        removed = np.maximum.accumulate(covered_to) > np.arange(words.n_words)
         runs = np.flatnonzero(kernels.starts_of_runs(removed, words.text_no))
-        starts, lengths = runs[removed[runs]], np.diff(runs, append=n_words)[removed[runs]]
+        starts, lengths = runs[removed[runs]], np.diff(runs, append=words.n_words)[removed[runs]]
         spans = kernels.structs(first_word=words.position[starts], n_words=lengths)
         return pa.table(
             {
                 "doc_id": self.ids,
-                "text": pa.array(texts, pa.binary()).view(pa.string()),
+                "text": words.cut(~removed) if keep_spacing else words.spaced(~removed),
                 "n_words": words.counts,
-                "n_removed": n_removed,
+                "n_removed": np.bincount(words.text_no[removed], minlength=words.n_texts),
                 "removed": kernels.lists_by_text(spans, words.text_no[starts], words.n_texts),
             }
         )
 
-    def _keys(self, length: int) -> np.ndarray:
-        """For each window, the block that counts it and 32 more bits. A rare collision only adds a candidate."""
-        hashes = _window_hashes(self._word_hashes, length)
-        return (hashes % np.uint64(self.exchange.n_blocks << BLOCK_SHIFT)).view(np.int64)
+    def _candidates(self, half: int | None, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the windows start whose two halves are both repeated, at the first level all; and their keys.
 
-    def _candidates(self, half: int | None, length: int) -> np.ndarray:
-        """Where the windows start whose two halves are both repeated; at the first level, all windows."""
-        is_candidate = (self.words.remaining >= length) & self.ids.is_valid().to_numpy(False)[self.words.text_no]
-        if half is not None:
-            repeated = pc.is_in(pa.array(self._keys(half)), pa.array(self.heard)).to_numpy(False)
-            is_candidate &= repeated & np.roll(repeated, half - length)
-        return np.flatnonzero(is_candidate)
+        A key names the block that counts the window, and has 32 more bits. A rare collision only adds a candidate.
+        """
+        fits = (self.words.remaining >= length) & np.repeat(self.ids.is_valid().to_numpy(False), self.words.counts)
+        if half is None:
+            starts = np.flatnonzero(fits)
+            hashes = _window_hashes(self.words.hashes, length)[starts]
+        else:
+            marks, halves = np.zeros(1 << MARKED_BITS, bool), _window_hashes(self.words.hashes, half)
+            marks[self.heard] = True
+            repeated = marks[halves.view(np.int64) & (len(marks) - 1)]
+            starts = np.flatnonzero(fits & repeated & np.roll(repeated, half - length))
+            hashes = _joined(halves[starts], halves[starts + length - half], length)
+        counter = (hashes >> BLOCK_SHIFT) * np.uint64(self.exchange.n_blocks) >> BLOCK_SHIFT
+        return starts, ((counter << BLOCK_SHIFT) + hashes.astype(np.uint32)).view(np.int64)
 
 
 def _window_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
-    half = math.ceil(length / 2)
-    return word_hashes if length == 1 else kernels.followed_by(_window_hashes(word_hashes, half), length - half)
+    if length == 1:
+        return word_hashes
+    halves = _window_hashes(word_hashes, math.ceil(length / 2))
+    return _joined(halves, np.roll(halves, -(length // 2)), length)
+
+
+def _joined(first: np.ndarray, second: np.ndarray, length: int) -> np.ndarray:
+    """The hash of a window from those of its halves, which are random enough already to need little mixing."""
+    mixed = first * (kernels.GOLDEN_RATIO + np.uint64(2 * length))
+    mixed ^= mixed >> 29
+    mixed += second
+    return mixed

@@ -208,7 +208,7 @@ def _nearest_terms(words: pa.Array, terms: tuple[Term, ...]) -> pa.Array:
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
-    words = kernels.Words.of(texts)
+    words = kernels.Words(texts)
     bare = _bare(words.vocabulary).dictionary_encode()
     n_bare = max(1, len(bare.dictionary))
     text_no, word = np.divmod(np.unique(words.text_no * n_bare + bare.indices.to_numpy()[words.ids]), n_bare)
@@ -217,7 +217,7 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
 
 
 def _scan(texts: pa.Array, terms: tuple[Term, ...]) -> pa.Array:
-    words = kernels.Words.of(texts)
+    words = kernels.Words(texts)
     bare = _bare(words.vocabulary)
     term, edits = matcher(terms).match(bare)
     weights = np.where(term == NO_TERM, 0, np.array([*(known.weight for known in terms), 0.0])[term])
