@@ -8,6 +8,9 @@ DISTANCES_PER_STEP = 250_000
 # Distances taken from dot products are off by at most this much, relative to the squared lengths involved.
 DOT_PRODUCT_ERROR = 1e-12
 LLOYD_STEPS = 8
+POINTS_PER_PIVOT = 96
+POINTS_PER_SHELL = 32
+SAMPLED_PER_PIVOT = 32
 
 
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
@@ -55,21 +58,64 @@ def centres_within(centres: np.ndarray, vectors: np.ndarray, radii: np.ndarray)
     return tuple(map(np.concatenate, zip(*reached)))
 
 
-def nearest_points(
-    points: np.ndarray, point_ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids and distances of each vector's ``k`` nearest points within its bound, ties by id, and their number.
-
-    A matrix product shortlists the points, with room for its rounding; the shortlist is then measured exactly.
-    """
-    found = []
+def _shortlist(vectors: np.ndarray, points: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each vector and point that may be among its ``k`` nearest, with room for rounding."""
+    found = [(np.empty(0, int), np.empty(0, int))]
     for step, squared, error in _squared_distances(vectors, points):
         limit = bounds[step, None] ** 2
         if len(points) > k and np.count_nonzero(squared <= limit) > 2 * k * len(squared):
             limit = np.minimum(limit, np.partition(squared, k - 1, axis=1)[:, k - 1 : k])
         vector, point = np.divmod(np.flatnonzero(squared <= limit + error), len(points))
-        distances = np.sqrt(((vectors[step][vector] - points[point]) ** 2).sum(axis=1))
-        order = np.lexsort((point_ids[point], distances, vector))
-        best = order[np.arange(len(order)) - vector.searchsorted(vector) < k]
-        found.append((point_ids[point[best]], distances[best], np.bincount(vector[best], minlength=len(squared))))
+        found.append((step.start + vector, point))
     return tuple(map(np.concatenate, zip(*found)))
+
+
+def _first_bounds(
+    points: np.ndarray, pivots: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bound the unbounded vectors by the points around their nearest pivot. Also return how many each has met."""
+    bounds, n_around, unbounded = bounds.copy(), POINTS_PER_PIVOT + 2 * k, np.flatnonzero(np.isinf(bounds))
+    compared = np.zeros(len(vectors), np.int64)
+    if len(unbounded) and len(points) > n_around:
+        home, compared[unbounded] = nearest_centre(pivots, vectors[unbounded]), n_around
+        for pivot in np.unique(home):
+            around = np.argpartition(_squared_lengths(points - pivots[pivot]), n_around)[:n_around]
+            own = unbounded[home == pivot]
+            for step, squared, error in _squared_distances(vectors[own], points[around]):
+                bounds[own[step]] = np.sqrt(np.partition(squared + error, k - 1, axis=1)[:, k - 1])
+    return bounds, compared
+
+
+def nearest_points(
+    points: np.ndarray, point_ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ids and distances of each vector's ``k`` nearest points within its bound, ties by id; their number; and the
+    number of points and pivots that the vector was compared with.
+
+    The points are gathered around pivots, and each pivot's points into shells by their distance from it. A vector
+    meets a shell only if neither the pivot's border nor the triangle inequality puts all of it beyond the bound.
+    """
+    n_pivots = -(-len(points) // POINTS_PER_PIVOT)
+    pivots = rough_centres(np.random.default_rng(0).permutation(points)[: SAMPLED_PER_PIVOT * n_pivots], n_pivots)
+    pivot_of = nearest_centre(pivots, points)
+    radius = np.sqrt(_squared_lengths(points - pivots[pivot_of]))
+    bounds, compared = _first_bounds(points, pivots, vectors, bounds, k)
+    visitor, visited = centres_within(pivots, vectors, bounds)
+
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for pivot in np.unique(pivot_of):
+        members, visitors = np.flatnonzero(pivot_of == pivot), visitor[visited == pivot]
+        away = np.sqrt(_squared_lengths(vectors[visitors] - pivots[pivot]))
+        reach = bounds[visitors] + DOT_PRODUCT_ERROR * (away + bounds[visitors])
+        for shell in np.array_split(members[np.argsort(radius[members])], -(-len(members) // POINTS_PER_SHELL)):
+            near = visitors[(away + reach >= radius[shell[0]]) & (away - reach <= radius[shell[-1]])]
+            compared[near] += len(shell)
+            vector, point = _shortlist(vectors[near], points[shell], bounds[near], k)
+            vector, point = near[vector], shell[point]
+            found.append((vector, point, np.sqrt(((vectors[vector] - points[point]) ** 2).sum(axis=1))))
+
+    vector, point, distances = map(np.concatenate, zip(*found))
+    order = np.lexsort((point_ids[point], distances, vector))
+    best = order[np.arange(len(order)) - vector[order].searchsorted(vector[order]) < k]
+    counts = np.bincount(vector[best], minlength=len(vectors))
+    return point_ids[point[best]], distances[best], counts, compared + len(pivots)

@@ -2,13 +2,15 @@
 
 Space is cut into Voronoi cells around k-means centres (Lu et al. 2012), and a crowded cell is cut again in the same
 way, so cells stay small however many points there are. A query first searches its own cell, which bounds the distance
-to its k-th neighbour. It then visits only the cells whose border lies within that bound. No candidate is dropped on
-the way, so the result is exact, unless the caller shortens the ``reach``.
+to its k-th neighbour. It then visits only the cells whose border lies within that bound, and inside a cell only the
+points that the triangle inequality leaves in question. No candidate is dropped on the way, so the result is exact,
+unless the caller shortens the ``reach``.
 
 Points have a unique bigint ``id`` and a ``vector``. A task holds one block of a cell and one lane of its visitors,
 both of bounded size, so a popular cell or a huge group of copies becomes more tasks, not larger ones.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -38,7 +40,7 @@ NEAR_EXACT = 0.3
 
 VISIT_COLUMNS = {"id": "bigint", "vector": "array<double>", "bound": "double", "home": "bigint", "cell": "bigint"}
 VISIT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in VISIT_COLUMNS.items())
-FOUND_SCHEMA = "id bigint, neighbour_id array<bigint>, distance array<double>"
+FOUND_SCHEMA = "id bigint, neighbour_id array<bigint>, distance array<double>, compared bigint"
 
 
 class _Cells(NamedTuple):
@@ -126,12 +128,13 @@ def _descend(visits: DataFrame, centres: _Cells, reach: float | None) -> DataFra
 
 
 def _search_block(k: int, visits: pa.Table, block: pa.Table) -> pa.Table:
-    ids, lengths, counts = np.empty(0, np.int64), np.empty(0), np.zeros(len(visits), np.int64)
+    ids, lengths, (counts, compared) = np.empty(0, np.int64), np.empty(0), np.zeros((2, len(visits)), np.int64)
     if len(visits) and len(block):
         points = to_matrix(block["vector"]), block["id"].to_numpy()
         queries = to_matrix(visits["vector"]), visits["bound"].to_numpy()
-        ids, lengths, counts = distances.nearest_points(*points, *queries, k)
-    return pa.table({"id": visits["id"], "neighbour_id": to_lists(ids, counts), "distance": to_lists(lengths, counts)})
+        ids, lengths, counts, compared = distances.nearest_points(*points, *queries, k)
+    nearest = {"neighbour_id": to_lists(ids, counts), "distance": to_lists(lengths, counts)}
+    return pa.table({"id": visits["id"], **nearest, "compared": compared})
 
 
 @dataclass(frozen=True)
@@ -153,13 +156,15 @@ class NeighbourIndex:
     ) -> Self:
         """Index ``points``. Of equal vectors only the ``k + 1`` smallest ids are kept: no other can be a neighbour.
 
-        Centres come from bounded samples. They decide how much is compared, never what an exact search finds.
+        A small table gets smaller cells, so that it is searched in the same way as a large one. Centres come from
+        bounded samples. They decide how much is compared, never what an exact search finds.
         """
         copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
         cells = _Cells.of(_as_visits(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)))
-        top, further = None, []
+        n_points = cells.sizes.agg(F.sum("count")).first()[0] or 1
+        top, further, points_per_cell = None, [], min(points_per_cell, math.ceil(10 * math.sqrt(n_points)))
         for cut_no in range(MAX_CUTS):
-            crowded = cells.sizes.where(F.col("count") > max(block_points, points_per_cell))
+            crowded = cells.sizes.where(F.col("count") > max(block_points if cut_no else 0, points_per_cell))
             if crowded.isEmpty():
                 break
             centres = _centres_of_parts(cells.rows, crowded, points_per_cell, SEED + cut_no)
@@ -176,17 +181,7 @@ class NeighbourIndex:
 
         Ties go to the smaller id. With ``exclude_self``, a point with the query's own id is not its neighbour.
         """
-        wanted = self.k + exclude_self
-        at_home = self._route(_as_visits(queries), None)
-        found = self._search_cells(at_home, wanted)
-        if self.top_centres is not None:
-            found = materialize(found)
-            bounds = found.groupBy("id").agg(F.min(F.get("distance", wanted - 1)).alias("kth_distance"))
-            bounded = at_home.join(bounds, "id", "left").selectExpr(
-                "id", "vector", "coalesce(kth_distance, bound) AS bound", "cell AS home", "0L AS cell"
-            )
-            found = found.union(self._search_cells(self._route(bounded, reach), wanted))
-
+        found = self._candidates(queries, reach, self.k + exclude_self)
         pairs = found.repartition("id").select("id", F.inline(F.arrays_zip("neighbour_id", "distance")))
         if exclude_self:
             pairs = pairs.where("neighbour_id != id")
@@ -194,6 +189,22 @@ class NeighbourIndex:
         ranked = pairs.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")
         return ranked.where(F.col("neighbour_rank") <= self.k)
 
+    def comparisons(self, queries: DataFrame, reach: float = EXACT) -> int:
+        """How many distances :meth:`search` takes inside the cells, to judge how well a table can be pruned."""
+        return self._candidates(queries, reach, self.k + 1).agg(F.sum("compared")).first()[0] or 0
+
+    def _candidates(self, queries: DataFrame, reach: float, wanted: int) -> DataFrame:
+        at_home = self._route(_as_visits(queries), None)
+        found = self._search_cells(at_home, wanted)
+        if self.top_centres is None:
+            return found
+        found = materialize(found)
+        bounds = found.groupBy("id").agg(F.min(F.get("distance", wanted - 1)).alias("kth_distance"))
+        bounded = at_home.join(bounds, "id", "left").selectExpr(
+            "id", "vector", "coalesce(kth_distance, bound) AS bound", "cell AS home", "0L AS cell"
+        )
+        return found.union(self._search_cells(self._route(bounded, reach), wanted))
+
     def _route(self, visits: DataFrame, reach: float | None) -> DataFrame:
         """Take visits down through all cuts, leaving out the ``home`` cell that they have searched already."""
         if self.top_centres is None:

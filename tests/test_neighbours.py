@@ -5,6 +5,8 @@ import pytest
 
 from riskloom.jobs.card_scoring import score_cards
 from riskloom.jobs.card_training import score_local_outliers
+from riskloom.models.base import Examples
+from riskloom.models.lof import LocalOutlierSpec
 from riskloom.operators import neighbours, rebalancing
 from riskloom.operators.neighbours import NeighbourIndex
 from riskloom.sources.schemas import CARD_MEASURES, COMPONENTS
@@ -44,6 +46,14 @@ def test_fraud_neighbours_are_the_true_nearest(spark, data_dir):
     )
 
 
+def test_an_exact_search_of_clustered_points_compares_few_pairs(spark):
+    random = np.random.default_rng(6)
+    vectors = random.normal(0, 3, (40, 28))[random.integers(40, size=8000)] + random.normal(size=(8000, 28))
+    table = points(spark, np.arange(8000), vectors)
+    index = NeighbourIndex.build(table, 5)
+    assert len(index.top_centres) > 5 and index.comparisons(table) < 0.1 * 8000**2
+
+
 def test_a_shortened_reach_still_finds_nine_in_ten(spark, data_dir):
     cards = read(data_dir, "card_txn").set_index("txn_id")[list(COMPONENTS)]
     cards = cards[np.isfinite(cards).all(axis=1)]
@@ -114,9 +124,16 @@ def test_local_outlier_factors(spark, data_dir):
     density = 1 / (reach.groupby(edges.id).mean() + 1e-10)
     factor = edges.neighbour_id.map(density).groupby(edges.id).mean() / density
 
+    rows = zip(cards.txn_id.tolist(), cards.fraud_label.astype(int).tolist(), scaled.tolist())
+    examples = Examples.of(spark.createDataFrame(rows, "row_key bigint, label int, features array<double>"))
+    exact = frame(LocalOutlierSpec(reach=neighbours.EXACT).fit_transform(examples)[1]).sort_values("row_key")
+    np.testing.assert_allclose(exact.raw_score, factor)
+    np.testing.assert_allclose(exact.cutoff, np.quantile(factor[is_normal], 0.999))
+
     found = frame(plan("card_lof_scores")(spark, data_dir)).sort_values("txn_id")
-    np.testing.assert_allclose(found.lof, factor)
-    np.testing.assert_allclose(found.cutoff, np.quantile(factor[is_normal], 0.999))
+    is_close = np.isclose(found.lof, factor, rtol=0.05)
+    assert is_close[is_normal].mean() >= 0.95 and is_close[~is_normal].mean() >= 0.75
+    np.testing.assert_allclose(found.cutoff, np.quantile(found.lof[is_normal], 0.999))
     assert (found.prediction == (found.lof > found.cutoff)).all()
 
 
