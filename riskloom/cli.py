@@ -4,13 +4,14 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom import catalogue
 from riskloom.jobs import (
+    card_detection,
     card_exploration,
     card_sampling,
     card_scoring,
@@ -28,6 +29,7 @@ from riskloom.jobs.training import Params
 from riskloom.models import ensemble
 from riskloom.operators import evaluation, rebalancing, scaling
 from riskloom.runtime import build_session
+from riskloom.sources.delimited import ReaderOptions
 from riskloom.streaming import accounts, monitoring, scoring
 
 JOBS = {
@@ -48,8 +50,11 @@ JOBS = {
     "search-card-grids": card_training.search_card_grids,
     "search-card-autoencoder": card_training.search_card_autoencoder,
     "study-cards": card_training.study_card_models,
+    "detect-cards": card_detection.detect_unlabelled,
+    "study-card-detectors": card_detection.study_detectors,
     "explain-cards": card_training.explain_card_model,
     "score-cards": card_scoring.score_cards,
+    "backtest-cards": card_scoring.backtest_cards,
     "blend-cards": card_scoring.blend_cards,
     "decode-requests": card_scoring.decode_requests,
     "answer-requests": card_scoring.summarise_batch_requests,
@@ -72,7 +77,7 @@ JOBS = {
     "run-query": catalogue.run_query,
 }
 LIST_QUERIES = "list-queries"
-CONVERTERS = {int: int, float: float, float | None: float, Params | None: json.loads}
+CONVERTERS = {int: int, float: float, float | None: float, Params | None: json.loads, ReaderOptions | None: json.loads}
 ARGUMENT_HELP = {
     "source": "the input file or folder",
     "output": "the folder that receives the results",
@@ -90,7 +95,7 @@ ARGUMENT_HELP = {
     "delivery_no": "the delivery's number; later deliveries have higher ones",
     "loans": "the Parquet table of loans",
     "every": "poll at this interval, such as '30 seconds', instead of stopping when the input is worked off",
-    "forget_after": "forget request ids, and ignore requests, older than this, such as '7 days'",
+    "csv_options": 'how to read CSV input, as JSON, such as {"sep": ";", "encoding": "ISO-8859-1"}',
 }
 
 
@@ -117,38 +122,46 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
         text = ARGUMENT_HELP.get(name, "default: %(default)s")
         if name == "models":
             settings["nargs"], text = "+", f"default: {' '.join(parameter.default or ['all that are saved'])}"
+        if name == "components":
+            settings["nargs"], text = "+", f"those of pca_magnitude; default: {' '.join(parameter.default)}"
         if name == "weights":
             settings |= {"nargs": "+", "action": _StoreWeights}
         parser.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=text, **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The command line, with a subcommand per job."""
-    parser = argparse.ArgumentParser(prog="riskloom", description="Card-fraud and loan-default analytics on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
-    commands.add_parser(LIST_QUERIES, help="List the ready-made queries that run-query takes.")
-    return parser
+def job_parser(prog: str, description: str, jobs: Mapping[str, Callable]) -> tuple[argparse.ArgumentParser, Callable]:
+    """A command line with a subcommand per job, and the function that adds further subcommands."""
+    parser = argparse.ArgumentParser(prog=prog, description=description)
+    add_command = parser.add_subparsers(dest="job", required=True, metavar="JOB").add_parser
+    for name, job in jobs.items():
+        text = inspect.getdoc(job)
+        _add_arguments(add_command(name, help=text.splitlines()[0], description=text), job)
+    return parser, add_command
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the chosen job and show the first rows of its result, or follow its stream."""
-    arguments = vars(build_parser().parse_args(argv))
-    job = arguments.pop("job")
-    if job == LIST_QUERIES:
-        for name, query in catalogue.all_queries().items():
-            print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
-        return
+def run_job(job: Callable, arguments: Mapping[str, object]) -> None:
+    """Run a job and show the first rows of its result, or follow its stream."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    result: DataFrame | StreamingQuery = JOBS[job](build_session(), **arguments)
+    result: DataFrame | StreamingQuery = job(build_session(), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     else:
         result.show(truncate=False)
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the chosen job, or list the ready-made queries."""
+    parser, add_command = job_parser("riskloom", "Card-fraud and loan-default analytics on Spark.", JOBS)
+    add_command(LIST_QUERIES, help="List the ready-made queries that run-query takes.")
+    arguments = vars(parser.parse_args(argv))
+    job = arguments.pop("job")
+    if job == LIST_QUERIES:
+        for name, query in catalogue.all_queries().items():
+            print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+    else:
+        run_job(JOBS[job], arguments)
+
+
 if __name__ == "__main__":
     main()

@@ -1,5 +1,6 @@
 """Scoring card payments, from a table or from JSON requests, with saved models. Nothing is fitted here."""
 
+import logging
 from collections.abc import Collection, Mapping
 from functools import reduce
 
@@ -11,14 +12,17 @@ from riskloom.jobs.ingest import load_cards
 from riskloom.models.ensemble import Ensemble
 from riskloom.models.pipeline import Scorer, score_with_each
 from riskloom.models.store import load_pipelines
-from riskloom.operators.card_features import is_scorable, unscorable_reason, with_model_inputs
+from riskloom.operators.card_features import is_scorable, unscorable_reason, usable_payments, with_model_inputs
 from riskloom.operators.ensembles import HYBRID_WEIGHTS
-from riskloom.operators.evaluation import DEFAULT_THRESHOLD
-from riskloom.runtime import cached
+from riskloom.operators.evaluation import DEFAULT_THRESHOLD, backtest
+from riskloom.runtime import cached, materialize
 from riskloom.sources import requests
+from riskloom.sources.delimited import ReaderOptions
 from riskloom.sources.runs import new_run
-from riskloom.sources.schemas import CARD_MEASURES, require_columns
-from riskloom.sources.tables import read_parquet, spread
+from riskloom.sources.schemas import CARD_MEASURES, FRAUD_LABEL, require_columns
+from riskloom.sources.tables import is_parquet, read_parquet, spread
+
+log = logging.getLogger(__name__)
 
 DEFAULT_MODEL = "boosted_trees"
 REPLY_SCHEMA = (
@@ -64,11 +68,12 @@ def score_cards(
     output: str,
     models: Collection[str] | None = None,
     threshold: float = DEFAULT_THRESHOLD,
+    csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
     """Score a table or CSV export of payments with the chosen saved models, and quarantine the unscorable rows."""
     pipelines = load_pipelines(spark, store, models)
     with new_run(spark, output) as run:
-        cards = load_cards(run, source)
+        cards = load_cards(run, source, csv_options)
         scores = score_with_each(_scorable_payments(cards), pipelines, "txn_id")
         tables = {
             "predictions": scores.select("txn_id", "model_name", *_verdict("score", threshold)),
@@ -77,6 +82,33 @@ def score_cards(
         return run.write_tables(tables)[0]
 
 
+def backtest_cards(
+    spark: SparkSession,
+    source: str,
+    store: str,
+    output: str,
+    models: Collection[str] | None = None,
+    csv_options: ReaderOptions | None = None,
+) -> DataFrame:
+    """Test saved models against labelled payments: their ranking, and their mistakes and costs at three thresholds."""
+    pipelines = load_pipelines(spark, store, models)
+    with new_run(spark, output) as run:
+        cards = load_cards(run, source, csv_options)
+        usable = usable_payments(cards)
+        n_rows, n_labelled = cards.agg(F.count("*"), F.count(FRAUD_LABEL)).first()
+        # An export without a class field is loaded with empty labels.
+        if n_rows and not n_labelled and not is_parquet(spark, source):
+            raise ValueError(f"missing input columns: {FRAUD_LABEL}")
+        n_unusable = n_rows - usable.count()
+        run.write_json("data_summary", {"n_rows": n_rows, "n_unusable": n_unusable})
+        log.info("%d payments, %d unusable", n_rows, n_unusable)
+
+        scores = score_with_each(_scorable_payments(usable), pipelines, FRAUD_LABEL, "amount")
+        report = materialize(backtest(materialize(scores.withColumnRenamed(FRAUD_LABEL, "true_label"))))
+        run.write_report("backtest", report, "model_rank", "threshold_pct")
+    return report
+
+
 def blend_cards(
     spark: SparkSession,
     source: str,
@@ -151,6 +183,7 @@ def refusals(triaged: DataFrame) -> DataFrame:
 
 def answer_batch_requests(spark: SparkSession, source: str, store: str, output: str) -> tuple[DataFrame, DataFrame]:
     """Score the batch requests of a request log; write and return the replies and the refused requests."""
+    requests.allow_repeated_keys(spark)
     pipelines = load_pipelines(spark, store)
     batches = requests.distinct_requests(read_parquet(spark, source).where("endpoint = 'batch'"))
     with new_run(spark, output) as run, cached(triage(batches, pipelines)) as triaged:
@@ -168,6 +201,7 @@ def summarise_batch_requests(spark: SparkSession, source: str, store: str, outpu
 
 def decode_requests(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the valid records of a request log as typed payments, and the requests with faults as a quarantine."""
+    requests.allow_repeated_keys(spark)
     decoded = requests.decode(requests.distinct_requests(read_parquet(spark, source)))
     payload_if_faulty = F.when(~F.col("is_valid"), F.col("payload"))
     with new_run(spark, output) as run, cached(decoded.withColumn("payload", payload_if_faulty)) as decoded:

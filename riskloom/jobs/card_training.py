@@ -1,12 +1,13 @@
 """Training, tuning and comparing card-fraud models. ``source`` is a Parquet table or CSV exports of payments."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.numeric import derive
 from riskloom.jobs.card_sampling import report_class_counts
 from riskloom.jobs.ingest import load_cards
 from riskloom.jobs.training import (
@@ -30,13 +31,14 @@ from riskloom.models.kmeans import KMeansSpec
 from riskloom.models.lof import LocalOutlierSpec
 from riskloom.models.pipeline import ScoringPipeline
 from riskloom.operators import ensembles, evaluation, rebalancing
-from riskloom.operators.card_features import MODEL_INPUTS, usable_payments, with_extended_features, with_model_inputs
+from riskloom.operators.card_features import MODEL_INPUTS, fit_extended_features, usable_payments, with_model_inputs
 from riskloom.operators.evaluation import MODEL
 from riskloom.operators.quality import card_summary
-from riskloom.operators.sampling import TEST_SHARE
+from riskloom.operators.sampling import SEED, TEST_SHARE
 from riskloom.operators.scaling import Scaler
 from riskloom.operators.series import series_name
 from riskloom.runtime import concurrently, materialize, small_frame
+from riskloom.sources.delimited import ReaderOptions
 from riskloom.sources.runs import Run, new_run
 from riskloom.sources.schemas import CARD_MEASURES, FRAUD_LABEL
 from riskloom.sources.tables import spread
@@ -49,22 +51,30 @@ SPECS = {
     "boosted_trees": BoostingSpec(),
     "isolation_forest": IsolationSpec(),
     "kmeans": KMeansSpec(),
+    "lof": LocalOutlierSpec(),
 }
 CLASSIFIERS = ("logistic_regression", "random_forest", "boosted_trees")
 DEFAULT_MODELS = ("boosted_trees", "random_forest", "isolation_forest", "kmeans")
-STUDY_INPUTS = (*MODEL_INPUTS, "v14_squared", "amount_zscore")
+STUDY_INPUTS = ("v14_squared", "amount_zscore")
 
 
-def _model_rows(cards: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    return with_model_inputs(spread(usable_payments(cards)), all_scorable=True).select("txn_id", FRAUD_LABEL, *inputs)
+def _model_rows(cards: DataFrame) -> DataFrame:
+    payments = with_model_inputs(spread(usable_payments(cards)), all_scorable=True)
+    return payments.select("txn_id", FRAUD_LABEL, *MODEL_INPUTS)
 
 
 def card_dataset(
-    cards: DataFrame, test_share: float = TEST_SHARE, inputs: Sequence[str] = MODEL_INPUTS, scaling: str = "robust"
+    cards: DataFrame,
+    test_share: float = TEST_SHARE,
+    formulas: Mapping[str, str] | None = None,
+    scaling: str = "robust",
+    seed: int = SEED,
+    normal_only: bool = False,
 ) -> Dataset:
-    """The usable payments with their model inputs, split and scaled."""
-    features = dict(zip(inputs, inputs))
-    return Dataset.prepare(_model_rows(cards, inputs), "txn_id", FRAUD_LABEL, features, test_share, scaling)
+    """The usable payments with their model inputs, split and scaled. ``formulas`` add inputs or redefine some."""
+    rows = derive(_model_rows(cards), formulas or {})
+    features = {name: name for name in (*MODEL_INPUTS, *(formulas or ()))}
+    return Dataset.prepare(rows, "txn_id", FRAUD_LABEL, features, test_share, scaling, seed, formulas, normal_only)
 
 
 def _report_summary(run: Run, cards: DataFrame) -> None:
@@ -82,31 +92,36 @@ def train_card_models(
     test_share: float = TEST_SHARE,
     scaling: str = "robust",
     params: Params | None = None,
+    seed: int = SEED,
+    csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
     """Train the chosen card-fraud models on one split, save them, and rank them on the holdout."""
     specs = with_params({name: SPECS[name] for name in choose(SPECS, models)}, params)
     with new_run(spark, output) as run:
-        cards = load_cards(run, source)
+        cards = load_cards(run, source, csv_options)
         dataset, _ = concurrently(
-            spark, [lambda: card_dataset(cards, test_share, scaling=scaling), lambda: _report_summary(run, cards)]
+            spark,
+            [lambda: card_dataset(cards, test_share, scaling=scaling, seed=seed), lambda: _report_summary(run, cards)],
         )
         return write_comparison(run, dataset, dataset.test_scores(save_models(run, dataset, specs)))
 
 
-def train_and_score(spark: SparkSession, source: str, output: str, model: str) -> DataFrame:
+def train_and_score(spark: SparkSession, source: str, output: str, model: str, seed: int = SEED) -> DataFrame:
     """Train and save one model, and score all usable payments with it, each marked with its ``data_split``."""
     (name,) = choose(SPECS, [model])
     with new_run(spark, output) as run:
-        dataset = card_dataset(load_cards(run, source))
+        dataset = card_dataset(load_cards(run, source), seed=seed)
         scores = save_model(run, dataset, name, SPECS[name]).score(dataset.rows)
         return run.write_table("scores", scores.drop("row_key", "label", *MODEL_INPUTS))
 
 
-def explain_card_model(spark: SparkSession, source: str, output: str, model: str = "random_forest") -> DataFrame:
+def explain_card_model(
+    spark: SparkSession, source: str, output: str, model: str = "random_forest", seed: int = SEED
+) -> DataFrame:
     """Train and save one card classifier, and rank the model inputs by their importance to it."""
     (name,) = choose(CLASSIFIERS, [model])
     with new_run(spark, output) as run:
-        return importances(run, save_model(run, card_dataset(load_cards(run, source)), name, SPECS[name]))
+        return importances(run, save_model(run, card_dataset(load_cards(run, source), seed=seed), name, SPECS[name]))
 
 
 def fit_logistic(spark: SparkSession, source: str, output: str, max_iterations: int = 1000) -> DataFrame:
@@ -145,20 +160,25 @@ def score_local_outliers(spark: SparkSession, source: str, output: str, neighbou
 def _rebalanced(run: Run, dataset: Dataset, method: str) -> tuple[Dataset, int]:
     """The dataset with its training rows rebalanced over the scaled inputs, and how many rows are synthetic."""
     train = dataset.scaler.transform(dataset.rows.where("data_split = 'train'"))
-    rows = rebalancing.rebalance(train, "row_key", "label", MODEL_INPUTS, method)
+    rows = rebalancing.rebalance(train, "row_key", "label", MODEL_INPUTS, method, seed=dataset.train.seed)
     rows = materialize(rows.select("row_key", "label", "is_synthetic", F.array(*MODEL_INPUTS).alias(FEATURES)))
-    before, after = dataset.train, Examples.of(rows)
+    before, after = dataset.train, Examples.of(rows, dataset.train.seed)
     report_class_counts(run, (before.negatives, before.positives), (after.negatives, after.positives))
     return replace(dataset, train=after), rows.where("is_synthetic").count()
 
 
 def train_rebalanced(
-    spark: SparkSession, source: str, output: str, method: str = "smote", test_share: float = TEST_SHARE
+    spark: SparkSession,
+    source: str,
+    output: str,
+    method: str = "smote",
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Rebalance the training payments, fit three classifiers and a hybrid with a detector, and rank them by F1."""
     rebalancing.check_method(method)
     with new_run(spark, output) as run:
-        dataset = card_dataset(load_cards(run, source), test_share)
+        dataset = card_dataset(load_cards(run, source), test_share, seed=seed)
         (balanced, n_synthetic), detector = concurrently(
             spark,
             [
@@ -188,16 +208,21 @@ def _search_autoencoder(run: Run, dataset: Dataset, trials: int) -> tuple[DataFr
     return run.write_table("autoencoder_trials", search.history), pipeline
 
 
-def search_card_autoencoder(spark: SparkSession, source: str, output: str, trials: int = 20) -> DataFrame:
+def search_card_autoencoder(
+    spark: SparkSession, source: str, output: str, trials: int = 20, seed: int = SEED
+) -> DataFrame:
     """Search for the autoencoder that best reconstructs normal payments, save it, and list the trials."""
     with new_run(spark, output) as run:
-        return _search_autoencoder(run, card_dataset(load_cards(run, source)), trials)[0]
+        return _search_autoencoder(run, card_dataset(load_cards(run, source), seed=seed), trials)[0]
 
 
-def study_card_models(spark: SparkSession, source: str, output: str, trials: int = 20) -> DataFrame:
+def study_card_models(spark: SparkSession, source: str, output: str, trials: int = 20, seed: int = SEED) -> DataFrame:
     """Compare four standard models and a tuned autoencoder on an extended feature set, and name the best."""
     with new_run(spark, output) as run:
-        dataset = card_dataset(with_extended_features(load_cards(run, source)), inputs=STUDY_INPUTS)
+        cards = load_cards(run, source)
+        extended = fit_extended_features(cards)
+        # Amounts that never vary have no z-score.
+        dataset = card_dataset(cards, formulas={n: f"coalesce({extended[n]}, 0)" for n in STUDY_INPUTS}, seed=seed)
         pipelines, (_, autoencoder) = concurrently(
             spark,
             [
@@ -214,13 +239,18 @@ def study_card_models(spark: SparkSession, source: str, output: str, trials: int
 
 
 def cross_validate_cards(
-    spark: SparkSession, source: str, output: str, models: Collection[str] = CLASSIFIERS, folds: int = 5
+    spark: SparkSession,
+    source: str,
+    output: str,
+    models: Collection[str] = CLASSIFIERS,
+    folds: int = 5,
+    seed: int = SEED,
 ) -> DataFrame:
     """Cross-validate the card classifiers on shared folds, with each one's mean ROC-AUC and its deviation."""
     names = choose(CLASSIFIERS, models)
     with new_run(spark, output) as run:
         rows = _model_rows(load_cards(run, source)).select("txn_id", FRAUD_LABEL, F.array(*MODEL_INPUTS))
-        examples = Examples.of(rows.toDF("row_key", "label", FEATURES))
+        examples = Examples.of(rows.toDF("row_key", "label", FEATURES), seed)
         of_model = Window.partitionBy("trial_no")
         report = cross_validate(examples, [SPECS[name] for name in names], folds, run.trials_folder).select(
             series_name(names, "trial_no").alias(MODEL),
@@ -244,11 +274,12 @@ def search_card_grids(
     models: Collection[str] = tuple(tuning.GRIDS),
     folds: int = 3,
     metric: str = "average_precision",
+    seed: int = SEED,
 ) -> DataFrame:
     """Cross-validate the full parameter grids of the tree models, then refit and save the best of each."""
     grids = {name: sorted(tuning.GRIDS[name], key=tuning.as_grid_label) for name in choose(tuning.GRIDS, models)}
     with new_run(spark, output) as run:
-        dataset = card_dataset(load_cards(run, source))
+        dataset = card_dataset(load_cards(run, source), seed=seed)
         search = tuning.search_trees(dataset.train, grids, folds, metric, run.trials_folder)
         save_models(run, dataset, search.winners)
         n_train = F.lit(dataset.train.size).cast("bigint").alias("n_train")

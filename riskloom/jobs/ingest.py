@@ -1,10 +1,12 @@
 """Loading CSV exports into typed tables, and reading a job's inputs from either form."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.runtime import cached, concurrently
 from riskloom.sources import delimited, files
-from riskloom.sources.delimited import CARD_LAYOUT, LEDGER_LAYOUT, LOAN_LAYOUT, Layout
+from riskloom.sources.delimited import CARD_LAYOUT, LEDGER_LAYOUT, LOAN_LAYOUT, Layout, ReaderOptions
 from riskloom.sources.runs import Run, new_run
 from riskloom.sources.tables import is_parquet, read_bank, read_parquet, table_path
 
@@ -12,34 +14,47 @@ LAYOUTS = {"cards": CARD_LAYOUT, "loans": LOAN_LAYOUT, "ledger": LEDGER_LAYOUT}
 BANK_FILE_PATTERNS = {"loans": "loan*.csv*", "ledger": "trans*.csv*"}
 
 
-def ingest_lines(run: Run, kind: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_lines(run: Run, kind: str, lines: DataFrame, layout: Layout | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse the lines of one of :data:`LAYOUTS`, write the table ``kind`` and its quarantine, and return both."""
-    with cached(delimited.parse_lines(lines, LAYOUTS[kind])) as parsed:
+    with cached(delimited.parse_lines(lines, layout or LAYOUTS[kind])) as parsed:
         tables = {kind: delimited.accepted_rows(parsed), f"{kind}_quarantine": delimited.rejected_lines(parsed)}
         return tuple(run.write_tables(tables))
 
 
+def _ingest_files(
+    run: Run, kind: str, paths: list[str], layout: Layout, options: ReaderOptions | None
+) -> tuple[DataFrame, DataFrame]:
+    layout = layout.with_options(options)
+    return ingest_lines(run, kind, delimited.read_lines(run.spark, paths, layout, options), layout)
+
+
 def count_rejected_lines(run: Run) -> dict[str, int]:
     """How many lines the run has quarantined, for each kind of export that it ingested."""
     paths = {kind: run.path(f"{kind}_quarantine") for kind in LAYOUTS}
     return {kind: run.spark.read.parquet(path).count() for kind, path in paths.items() if files.exists(run.spark, path)}
 
 
-def ingest_exports(spark: SparkSession, kind: str, source: str, output: str) -> DataFrame:
+def ingest_exports(
+    spark: SparkSession, kind: str, source: str, output: str, csv_options: ReaderOptions | None = None
+) -> DataFrame:
     """Load a CSV export, or a folder of them, into a typed table and set the bad lines aside.
 
     Returns the number of rejected lines per reason.
     """
     with new_run(spark, output) as run:
-        _, rejected = ingest_lines(run, kind, delimited.read_lines(spark, [source], LAYOUTS[kind]))
+        _, rejected = _ingest_files(run, kind, [source], LAYOUTS[kind], csv_options)
     return rejected.groupBy("reject_reason").count()
 
 
-def load_cards(run: Run, source: str) -> DataFrame:
-    """Card payments from a Parquet table, or from CSV exports, which are ingested into the run and numbered by line."""
+def load_cards(run: Run, source: str, csv_options: ReaderOptions | None = None, labelled: bool = True) -> DataFrame:
+    """Card payments from a Parquet table, or from CSV exports, which are ingested into the run and numbered by line.
+
+    Unless ``labelled``, an export's class field is not read, so it cannot get a line rejected.
+    """
     if is_parquet(run.spark, files.require(run.spark, source)):
         return read_parquet(run.spark, source)
-    accepted, _ = ingest_lines(run, "cards", delimited.read_lines(run.spark, [source], CARD_LAYOUT))
+    layout = CARD_LAYOUT if labelled else delimited.UNLABELLED_CARD_LAYOUT
+    accepted, _ = _ingest_files(run, "cards", [source], layout, csv_options)
     return accepted.withColumnRenamed("line_id", "txn_id")
 
 
@@ -51,17 +66,19 @@ def ingest_bank_lines(run: Run, loan_lines: DataFrame, ledger_lines: DataFrame)
     return loans, ledger.drop("line_id")
 
 
-def load_bank(run: Run, source: str) -> tuple[DataFrame, DataFrame]:
+def load_bank(run: Run, source: str, csv_options: ReaderOptions | None = None) -> tuple[DataFrame, DataFrame]:
     """Loans and ledger from a folder with the two Parquet tables, or with ``loan*.csv`` and ``trans*.csv`` exports."""
     spark = run.spark
     if files.exists(spark, table_path(source, "loans")):
         return read_bank(spark, source)
-    lines = [_bank_lines(spark, source, pattern, LAYOUTS[kind]) for kind, pattern in BANK_FILE_PATTERNS.items()]
-    return ingest_bank_lines(run, *lines)
+    exports = {kind: _exports(spark, source, pattern) for kind, pattern in BANK_FILE_PATTERNS.items()}
+    loads = [partial(_ingest_files, run, kind, paths, LAYOUTS[kind], csv_options) for kind, paths in exports.items()]
+    (loans, _), (ledger, _) = concurrently(spark, loads)
+    return loans, ledger.drop("line_id")
 
 
-def _bank_lines(spark: SparkSession, folder: str, pattern: str, layout: Layout) -> DataFrame:
+def _exports(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     paths = files.find(spark, folder, pattern)
     if not paths:
         raise FileNotFoundError(f"no {pattern} in {folder}")
-    return delimited.read_lines(spark, paths, layout)
+    return paths

@@ -9,7 +9,7 @@ from riskloom.operators import describe, quality
 from riskloom.operators.accounts import ACCOUNT, account_moments
 from riskloom.operators.discrimination import default_mean_gap
 from riskloom.operators.loan_features import LOAN_TERMS, feature_spread, is_default
-from riskloom.runtime import concurrently, lookup, prefilter
+from riskloom.runtime import concurrently, lookup, partner_keys, prefilter
 from riskloom.sources.runs import Run, new_run
 from riskloom.sources.schemas import DEFAULT_LABEL, LOAN_STATUSES
 
@@ -31,7 +31,7 @@ def status_box_stats(loans: DataFrame) -> DataFrame:
 def behaviour_gap(loans: DataFrame, ledger: DataFrame) -> DataFrame:
     """The average account behaviour of good and of defaulted loans; loans without bookings are skipped."""
     labels = loans.select(ACCOUNT, is_default().alias(DEFAULT_LABEL))
-    behaviour = account_moments(prefilter(ledger, loans, ACCOUNT)).select(ACCOUNT, *COMPARED_BEHAVIOUR)
+    behaviour = account_moments(prefilter(ledger, partner_keys(loans, ACCOUNT))).select(ACCOUNT, *COMPARED_BEHAVIOUR)
     return default_mean_gap(labels.join(lookup(behaviour), ACCOUNT), COMPARED_BEHAVIOUR, DEFAULT_LABEL)
 
 

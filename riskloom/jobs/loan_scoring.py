@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.bands import LOAN_RISK_LEVELS, band
 from riskloom.functions.numeric import flag
 from riskloom.jobs.ingest import load_bank
-from riskloom.jobs.loan_preparation import FEATURE_STATE
+from riskloom.jobs.loan_preparation import FEATURE_STATE, rounded_for_models
 from riskloom.models.store import load_pipelines
 from riskloom.operators.loan_features import LoanFeatureState
 from riskloom.runtime import concurrently
@@ -24,9 +24,10 @@ def default_risk(loans: DataFrame, ledger: DataFrame, store: str, model: str = "
     pipelines, table = concurrently(
         spark, [lambda: load_pipelines(spark, training_run.folder, [model]), lambda: state.transform(loans, ledger)]
     )
-    scored = pipelines[model].score(state.candidates(table)[0])
+    wide, columns = state.candidates(table.withColumn("_given", F.struct(*loans.columns)))
+    scored = pipelines[model].score(rounded_for_models(wide, columns.values()))
     risk_level = band("probability", LOAN_RISK_LEVELS).alias("risk_level")
-    return scored.select(*loans.columns, "probability", "prediction", risk_level)
+    return scored.select("_given.*", "probability", "prediction", risk_level)
 
 
 def score_loans(

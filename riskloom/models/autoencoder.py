@@ -7,7 +7,7 @@ while it trains on, so early stopping sees every epoch at no extra scan. Any num
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.vectors import map_vectors, to_lists, to_matrix
 from riskloom.models import network
-from riskloom.models.base import FEATURES, MOST_ROWS_PER_TASK, Detector, Examples
+from riskloom.models.base import FEATURES, Detector, Examples, partition_count
 from riskloom.operators.detector_scores import DEFAULT_CUTOFF_QUANTILE
-from riskloom.operators.sampling import SEED, draw, hold_out
-from riskloom.runtime import materialize, on_executors, parallelism, partition_count
+from riskloom.operators.sampling import draw, hold_out
+from riskloom.runtime import materialize, on_executors, parallelism
 
 HELD_OUT_SHARE = 0.1
-FEWEST_SHARD_ROWS = 20_000
 MAX_EPOCHS_PER_PASS = 10
 MAX_PARTS_PER_SUM = 200
 PART_SCHEMA = "number bigint, shard bigint, part array<double>"
@@ -66,8 +65,8 @@ class AutoencoderSpec:
     def fit(self, examples: Examples) -> Autoencoder:
         """Train on the normal rows, a tenth of them held out, and calibrate on all of them."""
         normal = examples.normal()
-        rows = hold_out(normal.rows, "row_key", "label", HELD_OUT_SHARE)
-        return dict(train_together(Examples.of(rows), {0: self}))[0].calibrated(normal.rows, self.quantile)
+        rows = hold_out(normal.rows, "row_key", "label", HELD_OUT_SHARE, examples.seed)
+        return dict(train_together(replace(normal, rows=rows), {0: self}))[0].calibrated(normal.rows, self.quantile)
 
 
 @dataclass
@@ -118,7 +117,7 @@ class _Progress:
 
 
 def _run_pass(
-    active: Mapping[int, _Progress], lanes: int, batches: Iterator[pa.RecordBatch]
+    active: Mapping[int, _Progress], lanes: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Advance this lane's share of the networks on this partition's shard."""
     if not (batches := list(batches)):
@@ -127,7 +126,7 @@ def _run_pass(
     vectors, held_out = to_matrix(rows[FEATURES]), rows["held_out"].to_numpy()
     shard, lane = divmod(rows["slot"][0].as_py(), lanes)
     for number in list(active)[lane::lanes]:
-        part = active[number].run_on_shard(vectors[~held_out], vectors[held_out], [SEED, number, shard])
+        part = active[number].run_on_shard(vectors[~held_out], vectors[held_out], [seed, number, shard])
         yield pa.record_batch({"number": [number], "shard": [shard], "part": to_lists(part, [len(part)])})
 
 
@@ -144,12 +143,13 @@ def train_together(examples: Examples, specs: Mapping[int, AutoencoderSpec]) ->
     """Train the numbered networks on rows marked ``held_out`` or not, and yield each, uncalibrated, as it finishes.
 
     With fewer shards than cores, each shard is copied into lanes that divide the networks among them.
+    That changes where a network is trained, not how.
     """
     if not specs:
         return
-    shards = partition_count(examples.spark, examples.size, FEWEST_SHARD_ROWS, MOST_ROWS_PER_TASK)
+    shards = partition_count(examples.size)
     lanes = max(1, min(len(specs), parallelism(examples.spark) // shards))
-    first_slot = F.pmod(draw("shard", SEED, "row_key"), shards).cast("int") * lanes
+    first_slot = F.pmod(draw("shard", examples.seed, "row_key"), shards).cast("int") * lanes
     slot = F.explode(F.sequence(first_slot, first_slot + (lanes - 1))).alias("slot")
     slotted = examples.rows.select(slot, "row_key", "held_out", FEATURES).repartitionById(shards * lanes, "slot")
     slotted = materialize(slotted.sortWithinPartitions("row_key").drop("row_key"))
@@ -157,10 +157,10 @@ def train_together(examples: Examples, specs: Mapping[int, AutoencoderSpec]) ->
     active = {}
     for number, spec in specs.items():
         sizes = (examples.width, *spec.widths, examples.width)
-        weights = network.initial_weights(sizes, np.random.default_rng([SEED, number]))
+        weights = network.initial_weights(sizes, np.random.default_rng([examples.seed, number]))
         active[number] = _Progress(spec, sizes, np.stack([weights, 0 * weights, 0 * weights]))
     while active:
-        parts = slotted.mapInArrow(partial(on_executors(_run_pass), active, lanes), PART_SCHEMA)
+        parts = slotted.mapInArrow(partial(on_executors(_run_pass), active, lanes, examples.seed), PART_SCHEMA)
         totals = _sum_over_shards(parts, shards).toArrow()
         for number, summed in zip(totals["number"].to_pylist(), totals["part"]):
             progress = active[number]

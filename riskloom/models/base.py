@@ -1,42 +1,59 @@
 """What all models share: their input, their output columns and their saved form."""
 
+import math
+import threading
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, field, fields, replace
+from functools import cached_property
 from typing import Protocol, Self
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import flag, rescale
 from riskloom.operators.evaluation import DEFAULT_THRESHOLD
 from riskloom.operators.quantiles import column_quantiles
-from riskloom.runtime import MAX_CONCURRENT_JOBS, cached, parallelism, partition_count
+from riskloom.operators.sampling import SEED
+from riskloom.runtime import MAX_CONCURRENT_JOBS, cached, materialize, parallelism
 from riskloom.sources import files
 
 FEATURES = "features"
-FEWEST_ROWS_PER_TASK = 10_000
+VECTOR = "_vector"
 MOST_ROWS_PER_TASK = 500_000
 
 
+def partition_count(n_rows: int) -> int:
+    """Into how many parts training rows are dealt.
+
+    Random draws are made per part, so this must not depend on the cluster. It grows with the root of the rows, which
+    weighs a task's work against its overhead, until the parts are full.
+    """
+    return max(2, math.ceil(math.sqrt(n_rows / 1000)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+
+
 @dataclass(frozen=True)
 class Examples:
     """Training rows with ``row_key``, a ``label`` of 0 or 1 and a ``features`` array, and their dimensions.
 
-    If the rows have a ``weight``, the classifiers multiply their class weights by it.
+    If the rows have a ``weight``, the classifiers multiply their class weights by it. Every random choice of a
+    fit follows from ``seed``.
     """
 
     rows: DataFrame
     negatives: int
     positives: int
     width: int
+    seed: int = SEED
+    _layout_lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Self:
+    def of(cls, rows: DataFrame, seed: int = SEED) -> Self:
         """Measure ``rows``, of which there must be at least one."""
         counted = rows.selectExpr("count_if(label = 0)", "count_if(label = 1)", f"max(size({FEATURES}))").first()
         if not counted[2]:
             raise ValueError("there are no usable rows or no features to train on")
-        return cls(rows, *counted)
+        return cls(rows, *counted, seed)
 
     @property
     def size(self) -> int:
@@ -64,12 +81,17 @@ class Examples:
             raise ValueError("there are no normal rows to train on")
         return replace(self, rows=self.rows.where("label = 0"), positives=0)
 
-    def partitioned(self, fewest_rows: int = FEWEST_ROWS_PER_TASK) -> DataFrame:
-        """The rows in a layout set by their keys alone. MLlib seeds by partition, so this makes its fits repeatable."""
-        partitions = partition_count(self.spark, self.size, fewest_rows, MOST_ROWS_PER_TASK)
+    def laid_out(self) -> DataFrame:
+        """``label``, ``weight`` and an MLlib vector, in a layout set by the keys alone and stored once for all fits."""
+        with self._layout_lock:
+            return self._layout
+
+    @cached_property
+    def _layout(self) -> DataFrame:
         weight = "weight" if self.is_weighted else F.lit(1).alias("weight")
         rows = self.rows.select("row_key", "label", FEATURES, weight)
-        return rows.repartition(partitions, "row_key").sortWithinPartitions("row_key")
+        ordered = rows.repartition(partition_count(self.size), "row_key").sortWithinPartitions("row_key")
+        return materialize(ordered.select("label", "weight", array_to_vector(F.col(FEATURES)).alias(VECTOR)))
 
 
 class Model(ABC):
@@ -103,6 +125,10 @@ class Classifier(Model):
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1."""
 
+    @abstractmethod
+    def importances(self) -> list[float]:
+        """How much each feature matters, in feature order."""
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return self.with_probability(rows).withColumn("prediction", flag(F.col("probability") >= DEFAULT_THRESHOLD))
 

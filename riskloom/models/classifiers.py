@@ -1,38 +1,29 @@
-"""Logistic regression, random forests and gradient-boosted trees from MLlib, weighted for rare positives."""
+"""Logistic regression, random forests and gradient-boosted trees, all trained by MLlib, weighted for rare positives."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.vectors import map_vectors
-from riskloom.models.base import FEATURES, FEWEST_ROWS_PER_TASK, Classifier, Examples
+from riskloom.models.base import FEATURES, VECTOR, Classifier, Examples
+from riskloom.models.mllib_trees import GrownTree
 from riskloom.models.trees import Tree, sum_of_leaves
-from riskloom.operators.sampling import SEED
-from riskloom.runtime import materialize
 
 MLLIB_COLUMNS = {
-    "featuresCol": "_vector",
+    "featuresCol": VECTOR,
     "weightCol": "_weight",
     "probabilityCol": "_probabilities",
     "rawPredictionCol": "",
     "predictionCol": "",
 }
-# A forest takes each row through all its trees in a pass, so far fewer rows keep a task busy.
-FEWEST_FOREST_ROWS_PER_TASK = 500
 # Without this, a forest that was shown label 0 alone would give no probability for label 1.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -42,32 +33,37 @@ def balanced_weights(negatives: int, positives: int) -> tuple[float, float]:
     return tuple((negatives + positives) / (2 * max(count, 1)) for count in (negatives, positives))
 
 
+def train(estimator: Estimator, examples: Examples, class_weights: Sequence[float]) -> Transformer:
+    """Fit an MLlib classifier across the cluster. Its weights are a projection of the layout that all models share."""
+    is_forest = isinstance(estimator, RandomForestClassifier)
+    rows = examples.laid_out().select(
+        F.col("label").cast("double").alias("label", metadata=BINARY_LABEL if is_forest else None),
+        (F.get(F.lit([float(weight) for weight in class_weights]), "label") * F.col("weight")).alias("_weight"),
+        VECTOR,
+    )
+    for name, column in MLLIB_COLUMNS.items():
+        estimator.set(estimator.getParam(name), column)
+    return estimator.fit(rows)
+
+
+def _shares(amounts: np.ndarray) -> np.ndarray:
+    """Amounts as shares of their sum along the last axis; 0 where that is 0."""
+    totals = amounts.sum(axis=-1, keepdims=True)
+    return amounts / np.where(totals == 0, 1, totals)
+
+
 @dataclass(frozen=True)
 class MllibClassifier(Classifier):
     """A fitted MLlib classifier, scored in the JVM and saved in MLlib's own format."""
 
     fitted: Transformer
 
-    @classmethod
-    def train(cls, estimator: Estimator, examples: Examples, class_weights: Sequence[float]) -> Self:
-        """Fit ``estimator`` across the cluster."""
-        is_forest = isinstance(estimator, RandomForestClassifier)
-        rows = examples.partitioned(FEWEST_FOREST_ROWS_PER_TASK if is_forest else FEWEST_ROWS_PER_TASK).select(
-            F.col("label").cast("double").alias("label", metadata=BINARY_LABEL if is_forest else None),
-            (F.get(F.lit([float(weight) for weight in class_weights]), "label") * F.col("weight")).alias("_weight"),
-            array_to_vector(F.col(FEATURES)).alias("_vector"),
-        )
-        for name, column in MLLIB_COLUMNS.items():
-            estimator.set(estimator.getParam(name), column)
-        return cls(estimator.fit(materialize(rows)))
-
     def with_probability(self, rows: DataFrame) -> DataFrame:
-        scored = self.fitted.transform(rows.withColumn("_vector", array_to_vector(F.col(FEATURES))))
+        scored = self.fitted.transform(rows.withColumn(VECTOR, array_to_vector(F.col(FEATURES))))
         probability = vector_to_array(F.col("_probabilities"))[1]
-        return scored.withColumn("probability", probability).drop("_vector", "_probabilities")
+        return scored.withColumn("probability", probability).drop(VECTOR, "_probabilities")
 
     def importances(self) -> list[float]:
-        """How much each feature matters, in feature order."""
         if isinstance(self.fitted, LogisticRegressionModel):
             return np.abs(self.fitted.coefficients.toArray()).tolist()
         return self.fitted.featureImportances.toArray().tolist()
@@ -80,16 +76,35 @@ class MllibClassifier(Classifier):
         return cls(PipelineModel.read().session(spark).load(f"{folder}/mllib").stages[0])
 
 
+@dataclass(frozen=True)
+class Forest(Classifier):
+    """Trees whose outputs average to the probability of label 1, and each feature's share of their ``gains``."""
+
+    trees: Sequence[Tree]
+    gains: Sequence[float]
+
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        total = map_vectors(partial(sum_of_leaves, self.trees), FEATURES, "double")
+        return rows.withColumn("probability", total / len(self.trees))
+
+    def importances(self) -> list[float]:
+        return list(self.gains)
+
+
 @dataclass(frozen=True)
 class BoostedTrees(Classifier):
-    """Trees that were trained elsewhere and exported. Their outputs add up to the log-odds of label 1."""
+    """Trees whose outputs add up to the log-odds of label 1. Those exported from elsewhere have no ``gains``."""
 
     trees: Sequence[Tree]
+    gains: Sequence[float] = ()
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         log_odds = map_vectors(partial(sum_of_leaves, self.trees), FEATURES, "double")
         return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
+    def importances(self) -> list[float]:
+        return list(self.gains)
+
 
 @dataclass(frozen=True)
 class LogisticSpec:
@@ -106,15 +121,16 @@ class LogisticSpec:
             maxIter=self.max_iterations,
             tol=1e-12,
         )
-        return MllibClassifier.train(estimator, examples, balanced_weights(examples.negatives, examples.positives))
+        return MllibClassifier(train(estimator, examples, balanced_weights(examples.negatives, examples.positives)))
 
 
 @dataclass(frozen=True)
 class ForestSpec:
-    """A random forest.
+    """A random forest. ``features`` tried at a split are sqrt, log2 or all.
 
-    ``features`` tried at a split are sqrt, log2 or all; ``weights`` are balanced, balanced_per_tree or none. MLlib has
-    no minimum split size, so ``min_split`` is met by asking for half as many rows in each leaf.
+    ``weights`` are balanced, balanced_per_tree or none. Balanced per tree, splits are chosen under the balanced
+    weights, and each tree's leaves are then weighed by the classes of its own sample. ``min_split`` and ``min_leaf``
+    count a row as often as the tree drew it.
     """
 
     trees: int = 100
@@ -125,25 +141,42 @@ class ForestSpec:
     weights: str = "balanced"
 
     @property
-    def leaf_size(self) -> int:
-        """The fewest rows in a leaf."""
-        return max(self.min_leaf, math.ceil(self.min_split / 2))
+    def size(self) -> int:
+        """The number of trees."""
+        return self.trees
+
+    @property
+    def growth(self) -> Self:
+        """The settings that growing a tree depends on. Specs that agree in them can share their trees."""
+        return replace(self, trees=0, min_split=2)
 
     def class_weights(self, negatives: int, positives: int) -> tuple[float, float]:
         """The weights of a row labelled 0 and of one labelled 1."""
         balanced = balanced_weights(negatives, positives)
         return {"balanced": balanced, "balanced_per_tree": balanced, "none": (1.0, 1.0)}[self.weights]
 
-    def fit(self, examples: Examples) -> MllibClassifier:
-        """Train with MLlib. It takes one weight per row, so per-tree balancing uses the weights' expected values."""
-        estimator = RandomForestClassifier(
+    def estimator(self, seed: int) -> RandomForestClassifier:
+        """The MLlib learner."""
+        return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
-            minInstancesPerNode=self.leaf_size,
+            minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy=self.features,
-            seed=SEED,
+            seed=seed,
         )
-        return MllibClassifier.train(estimator, examples, self.class_weights(examples.negatives, examples.positives))
+
+    def assemble(self, grown: Sequence[GrownTree], width: int) -> Forest:
+        """The model of the first trees. MLlib has no minimum split size, so smaller nodes are made leaves here."""
+        trees, gains = [], np.zeros(width)
+        for tree in grown[: self.trees]:
+            per_class = np.where(tree.stats[0] > 0, tree.stats[0], 1) if self.weights == "balanced_per_tree" else 1
+            trees.append(tree.flattened(_shares(tree.stats.clip(min=0) / per_class)[:, 1], self.min_split))
+            gains += _shares(tree.gains(tree.stats.sum(axis=1), width, self.min_split))
+        return Forest(trees, _shares(gains).tolist())
+
+    def fit(self, examples: Examples) -> Forest:
+        """Train with MLlib."""
+        return self.assemble(grow(self, examples), examples.width)
 
 
 @dataclass(frozen=True)
@@ -158,22 +191,47 @@ class BoostingSpec:
     positive_weight: float | None = None
     min_leaf: int = 20
 
+    @property
+    def size(self) -> int:
+        """The number of trees."""
+        return self.rounds
+
+    @property
+    def growth(self) -> Self:
+        """The settings that growing a tree depends on. Specs that agree in them can share their trees."""
+        return replace(self, rounds=0)
+
     def class_weights(self, negatives: int, positives: int) -> tuple[float, float]:
         """The weights of a row labelled 0 and of one labelled 1."""
         return 1.0, self.positive_weight or max(negatives, 1) / max(positives, 1)
 
-    def fit(self, examples: Examples) -> Classifier:
-        """Train with MLlib, which samples the columns anew at every split."""
-        estimator = GBTClassifier(
+    def estimator(self, seed: int) -> GBTClassifier:
+        """The MLlib learner, which samples the columns anew at every split."""
+        return GBTClassifier(
             maxIter=self.rounds,
             maxDepth=self.depth,
             stepSize=self.rate,
             subsamplingRate=self.row_sample,
             featureSubsetStrategy=str(float(self.column_sample)),
             minInstancesPerNode=self.min_leaf,
-            seed=SEED,
+            seed=seed,
         )
-        return MllibClassifier.train(estimator, examples, self.class_weights(examples.negatives, examples.positives))
+
+    def assemble(self, grown: Sequence[GrownTree], width: int) -> BoostedTrees:
+        """The model of the first rounds. MLlib takes its first tree in full, and its margin is half the log-odds."""
+        own = grown[: self.rounds]
+        trees = [tree.flattened(2 * (self.rate if number else 1) * tree.prediction) for number, tree in enumerate(own)]
+        return BoostedTrees(trees, _shares(sum(tree.gains(tree.stats[:, 0], width) for tree in own)).tolist())
+
+    def fit(self, examples: Examples) -> BoostedTrees:
+        """Train with MLlib."""
+        return self.assemble(grow(self, examples), examples.width)
 
 
 TreeSpec = ForestSpec | BoostingSpec
+
+
+def grow(spec: TreeSpec, examples: Examples) -> list[GrownTree]:
+    """Have MLlib grow the trees of ``spec``."""
+    weights = spec.class_weights(examples.negatives, examples.positives)
+    return GrownTree.all_of(examples.spark, train(spec.estimator(examples.seed), examples, weights))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.models.base import FEATURES, Detector, Examples, Model, Spec
 from riskloom.models.pipeline import Scorer, ScoringPipeline, score_with_each
 from riskloom.operators import evaluation
-from riskloom.operators.sampling import TEST_SHARE, stratified_split
+from riskloom.operators.sampling import SEED, TEST_SHARE, stratified_split
 from riskloom.operators.scaling import Scaler
 from riskloom.runtime import materialize
 
@@ -23,6 +23,7 @@ class Dataset:
     feature_names: list[str]
     scaler: Scaler
     train: Examples
+    formulas: Mapping[str, str]
 
     @classmethod
     def prepare(
@@ -33,27 +34,33 @@ class Dataset:
         features: Mapping[str, str],
         test_share: float = TEST_SHARE,
         scaling: str = "robust",
+        seed: int = SEED,
+        formulas: Mapping[str, str] | None = None,
+        normal_only: bool = False,
     ) -> Self:
-        """Split by label and fit a scaler on the training part. ``features`` maps names to columns."""
-        split = stratified_split(materialize(rows), key, label, test_share)
+        """Split by label and fit a scaler on the training part, or on its rows labelled 0 if ``normal_only``.
+
+        ``features`` maps names to columns. ``formulas`` are those of the columns that a saved model must derive itself.
+        """
+        split = stratified_split(materialize(rows), key, label, test_share, seed=seed)
         split = split.withColumns({"row_key": F.col(key), "label": F.col(label)})
-        train = split.where("data_split = 'train'")
+        train = split.where("data_split = 'train' AND label = 0" if normal_only else "data_split = 'train'")
         scaler = Scaler.fit(train, list(features.values()), scaling)
-        examples = Examples.of(train.select("row_key", "label", scaler.vector().alias(FEATURES)))
-        return cls(split, list(features), scaler, examples)
+        examples = Examples.of(train.select("row_key", "label", scaler.vector().alias(FEATURES)), seed)
+        return cls(split, list(features), scaler, examples, formulas or {})
 
     def pipeline(self, spec: Spec, model: Model | None = None) -> ScoringPipeline:
         """Pair the scaler with a model made from ``spec``, which is trained now unless it is given."""
         model = model or spec.fit(self.train)
         cutoff = model.cutoff if isinstance(model, Detector) else evaluation.DEFAULT_THRESHOLD
         details = {"features": self.feature_names, "params": asdict(spec), "cutoff": cutoff}
-        return ScoringPipeline(self.scaler, model, details)
+        return ScoringPipeline(self.scaler, model, details, self.formulas)
 
-    def test_scores(self, pipelines: Mapping[str, Scorer]) -> DataFrame:
+    def test_scores(self, pipelines: Mapping[str, Scorer], score: str = "probability") -> DataFrame:
         """Every pipeline's verdict on every test row, in the form that the evaluation operators read."""
         test = self.rows.where("data_split = 'test'")
         kept = [name for name in ("row_key", "label", "amount") if name in test.columns]
-        scores = score_with_each(test, pipelines, *kept)
+        scores = score_with_each(test, pipelines, *kept, outputs=[f"{score} AS score", "prediction"])
         return materialize(scores.withColumnsRenamed({"row_key": "case_id", "label": "true_label"}))
 
     def comparison(self, scores: DataFrame, rank_by: str = "average_precision") -> DataFrame:

@@ -14,12 +14,9 @@ from riskloom.functions.vectors import map_vectors, to_matrix
 from riskloom.models.base import FEATURES, Detector, Examples
 from riskloom.models.trees import LEAF, TREE_SCHEMA, Tree, sum_of_leaves
 from riskloom.operators.detector_scores import CUTOFF_QUANTILES
-from riskloom.operators.sampling import SEED, uniform
+from riskloom.operators.sampling import uniform
 from riskloom.runtime import on_executors, parallelism
 
-# The trees draw from a random pool this many times the size of all their samples together.
-POOL_FACTOR = 10
-
 
 def expected_path_length(n_rows: int) -> float:
     """The mean number of random splits that isolate one of ``n_rows``."""
@@ -50,28 +47,25 @@ class IsolationSpec:
 
     def fit(self, examples: Examples) -> IsolationForest:
         """Draw all samples in one scan, grow the trees in parallel, and calibrate on every normal row."""
-        normal = examples.normal()
-        # Drawing in two stages is just as uniform, and costs a large table one hash per row instead of one per tree.
-        pool_size = min(normal.size, POOL_FACTOR * self.trees * self.sample_size)
+        normal, seed = examples.normal(), examples.seed
         # A tree takes its lowest draws. Ten standard deviations of headroom let all others go before the shuffle.
         headroom = self.sample_size + 10 * math.sqrt(self.sample_size) + 50
         grown = (
-            normal.rows.where(uniform("isolation pool", SEED, "row_key") < pool_size / normal.size)
-            .withColumn("tree_no", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
-            .select("tree_no", uniform("isolation", SEED, "row_key", "tree_no").alias("draw"), FEATURES)
-            .where(F.col("draw") < headroom / pool_size)
+            normal.rows.withColumn("tree_no", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
+            .select("tree_no", uniform("isolation", seed, "row_key", "tree_no").alias("draw"), FEATURES)
+            .where(F.col("draw") < headroom / normal.size)
             .repartition(min(self.trees, parallelism(examples.spark)), "tree_no")
             .groupBy("tree_no")
-            .applyInArrow(on_executors(lambda rows: self._grow(rows)), f"tree_no bigint, {TREE_SCHEMA}")
+            .applyInArrow(on_executors(lambda rows: self._grow(rows, seed)), f"tree_no bigint, {TREE_SCHEMA}")
             .collect()
         )
         trees = [Tree(tree.feature, tree.value, tree.left) for tree in sorted(grown)]
         forest = IsolationForest(trees, expected_path_length(min(self.sample_size, normal.size)) or 1.0)
         return forest.calibrated(normal.rows, self.quantile)
 
-    def _grow(self, rows: pa.Table) -> pa.Table:
+    def _grow(self, rows: pa.Table, seed: int) -> pa.Table:
         tree_no = rows["tree_no"][0].as_py()
-        random = np.random.default_rng([SEED, tree_no])
+        random = np.random.default_rng([seed, tree_no])
         sample = to_matrix(rows.sort_by("draw").slice(0, self.sample_size)[FEATURES])
         max_depth = math.ceil(math.log2(max(len(sample), 2)))
         pending, nodes = [(sample, 0)], []

@@ -7,16 +7,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.distances import nearest_centre
 from riskloom.functions.vectors import map_vectors
-from riskloom.models.base import FEATURES, Detector, Examples
+from riskloom.models.base import FEATURES, VECTOR, Detector, Examples
 from riskloom.operators.detector_scores import CUTOFF_QUANTILES
-from riskloom.operators.sampling import SEED
-from riskloom.runtime import concurrently, materialize
+from riskloom.runtime import concurrently
 
 
 def _assign(centres: np.ndarray, vectors: np.ndarray) -> pa.StructArray:
@@ -48,11 +45,9 @@ class KMeansSpec:
 
     def fit(self, examples: Examples) -> KMeansDetector:
         """Run the starts side by side with MLlib; each ends once no centre moves further than ``tolerance``."""
-        vectors = materialize(examples.partitioned().select(array_to_vector(F.col(FEATURES)).alias(FEATURES)))
-        starts = [
-            partial(KMeans(k=self.clusters, maxIter=self.max_iterations, tol=self.tolerance, seed=seed).fit, vectors)
-            for seed in range(SEED, SEED + self.starts)
-        ]
+        settings = {"featuresCol": VECTOR, "k": self.clusters, "maxIter": self.max_iterations, "tol": self.tolerance}
+        seeds = range(examples.seed, examples.seed + self.starts)
+        starts = [partial(KMeans(**settings, seed=seed).fit, examples.laid_out()) for seed in seeds]
         models = concurrently(examples.spark, starts, examples.concurrent_fits)
         tightest = min(models, key=lambda model: model.summary.trainingCost)
         return KMeansDetector(np.array(tightest.clusterCenters()).tolist()).calibrated(examples.rows, self.quantile)

@@ -1,7 +1,8 @@
 """A scaler and a model as one unit that is saved, loaded and scored together."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from string import Formatter
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import quoted
 from riskloom.models.autoencoder import Autoencoder
 from riskloom.models.base import FEATURES, Model
-from riskloom.models.classifiers import BoostedTrees, MllibClassifier
+from riskloom.models.classifiers import BoostedTrees, Forest, MllibClassifier
 from riskloom.models.isolation import IsolationForest
 from riskloom.models.kmeans import KMeansDetector
 from riskloom.models.lof import LocalOutlierFactor
@@ -19,10 +20,9 @@ from riskloom.sources import files
 from riskloom.sources.schemas import require_columns
 
 PIPELINE_MANIFEST = "pipeline.json"
-MODEL_KINDS = {
-    kind.__name__: kind
-    for kind in (MllibClassifier, BoostedTrees, IsolationForest, KMeansDetector, LocalOutlierFactor, Autoencoder)
-}
+CLASSIFIERS = (MllibClassifier, Forest, BoostedTrees)
+DETECTORS = (IsolationForest, KMeansDetector, LocalOutlierFactor, Autoencoder)
+MODEL_KINDS = {kind.__name__: kind for kind in (*CLASSIFIERS, *DETECTORS)}
 
 
 class Scorer(Protocol):
@@ -34,22 +34,29 @@ class Scorer(Protocol):
 
 @dataclass(frozen=True)
 class ScoringPipeline:
-    """Scales the scaler's columns, in its order, and feeds them to the model. ``details`` record how it was made."""
+    """Scales the scaler's columns, in its order, and feeds them to the model. ``details`` record how it was made.
+
+    ``formulas`` define the inputs that are this model's own, with whatever was fitted for them, from columns named in
+    braces. They are saved with it, so it scores the same rows as any other model.
+    """
 
     scaler: Scaler
     model: Model
     details: Mapping[str, object] = field(default_factory=dict)
+    formulas: Mapping[str, str] = field(default_factory=dict)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the model's output columns; a missing input column is an error."""
-        require_columns(rows, self.scaler.columns)
-        return self.model.transform(rows.withColumn(FEATURES, self.scaler.vector())).drop(FEATURES)
+        used = [name for formula in self.formulas.values() for _, name, _, _ in Formatter().parse(formula) if name]
+        require_columns(rows, [name for name in dict.fromkeys(self.scaler.columns + used) if name not in self.formulas])
+        own = {name: formula.format_map({c: quoted(c) for c in used}) for name, formula in self.formulas.items()}
+        return self.model.transform(rows.withColumn(FEATURES, self.scaler.vector(own))).drop(FEATURES)
 
     def save(self, spark: SparkSession, folder: str) -> Self:
         """Write everything into a new ``folder`` and return the pipeline as read back from it."""
         self.scaler.save(spark, folder)
         self.model.save(spark, folder)
-        manifest = {"kind": type(self.model).__name__, "details": self.details}
+        manifest = {"kind": type(self.model).__name__, "details": self.details, "formulas": self.formulas}
         files.write_json(spark, f"{folder}/{PIPELINE_MANIFEST}", manifest)
         return self.load(spark, folder)
 
@@ -59,15 +66,20 @@ class ScoringPipeline:
         try:
             manifest = files.read_json(spark, f"{folder}/{PIPELINE_MANIFEST}")
             model = MODEL_KINDS[manifest["kind"]].load(spark, folder)
-            return cls(Scaler.load(spark, folder), model, manifest["details"])
+            return cls(Scaler.load(spark, folder), model, manifest["details"], manifest.get("formulas", {}))
         except (KeyError, TypeError, ValueError) as error:
             raise ValueError(f"damaged model in {folder}: {error!r}") from error
 
 
-def score_with_each(rows: DataFrame, pipelines: Mapping[str, Scorer], *keep: str) -> DataFrame:
-    """One row per input row and pipeline, in one scan: ``keep``, ``model_name``, ``score`` and ``prediction``."""
+def score_with_each(
+    rows: DataFrame,
+    pipelines: Mapping[str, Scorer],
+    *keep: str,
+    outputs: Sequence[str] = ("probability AS score", "prediction"),
+) -> DataFrame:
+    """One row per input row and pipeline, in one scan: ``keep``, ``model_name`` and the pipeline's ``outputs``."""
     verdicts = [f"_verdict_{number}" for number in range(len(pipelines))]
     for column, (name, pipeline) in zip(verdicts, pipelines.items()):
-        verdict = F.struct(F.lit(name).alias("model_name"), F.col("probability").alias("score"), "prediction")
+        verdict = F.struct(F.lit(name).alias("model_name"), *map(F.expr, outputs))
         rows = pipeline.score(rows).select(*map(quoted, rows.columns), verdict.alias(column))
     return rows.select(*keep, F.inline(F.array(*verdicts)))

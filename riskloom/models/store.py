@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.models.classifiers import BoostedTrees
 from riskloom.models.ensemble import ENSEMBLE_MANIFEST, Ensemble
@@ -18,7 +19,6 @@ from riskloom.sources.runs import latest_run
 from riskloom.sources.tables import read_parquet, table_path
 
 LOADERS = {PIPELINE_MANIFEST: ScoringPipeline.load, ENSEMBLE_MANIFEST: Ensemble.load}
-MAX_MODEL_TABLE_BYTES = 64 * 1024 * 1024
 # The expected path length that exported isolation forests assume, that of 256-row samples.
 EXPORTED_PATH_LENGTH = 10.244771
 
@@ -46,20 +46,16 @@ def _choose(names: Collection[str] | None, saved: Sequence[str]) -> list[str]:
     return sorted(names or saved)
 
 
-def _read_small_table(spark: SparkSession, path: str) -> list[dict]:
-    if files.size_in_bytes(spark, files.require(spark, path)) > MAX_MODEL_TABLE_BYTES:
-        raise ValueError(f"{path} is too large to be a table of models")
-    return read_parquet(spark, path).toArrow().to_pylist()
-
-
 def _load_exported(spark: SparkSession, store: str, names: Collection[str] | None) -> dict[str, ScoringPipeline]:
     """Read ``saved_models``, with each model's scaler and score range, and ``saved_trees``, with a row per tree."""
-    reads = [partial(_read_small_table, spark, table_path(store, name)) for name in ("saved_models", "saved_trees")]
-    models, trees = concurrently(spark, reads)
+    tables = [read_parquet(spark, table_path(store, name)) for name in ("saved_models", "saved_trees")]
+    names = _choose(names, tables[0].select("model_name").toArrow()["model_name"].to_pylist())
+    reads = [table.where(F.col("model_name").isin(names)).toArrow for table in tables]
+    models, trees = (chosen.to_pylist() for chosen in concurrently(spark, reads))
     by_name = {model["model_name"]: model for model in models}
     trees.sort(key=lambda tree: tree["tree_no"])
     pipelines = {}
-    for name in _choose(names, list(by_name)):
+    for name in names:
         try:
             pipelines[name] = _exported_pipeline(by_name[name], [t["nodes"] for t in trees if t["model_name"] == name])
         except (KeyError, TypeError, ValueError) as error:

@@ -4,6 +4,8 @@ Repeated bookings count, NaN and infinities are ignored, and bookings without an
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +14,12 @@ from riskloom.functions.numeric import derive, with_finite
 from riskloom.functions.text import clean_text
 from riskloom.operators.quantiles import column_quantiles, grouped_quantiles
 from riskloom.operators.series import melt
-from riskloom.runtime import broadcast_if_small, concurrently, materialize
+from riskloom.runtime import broadcast_if_small, concurrently, materialize, prefilter
 from riskloom.sources.schemas import require_columns
 
 ACCOUNT = "account_id"
 MEASURES = ("amount", "balance")
 CATEGORY_PREFIXES = {"trans_type": "pct_type_", "operation": "pct_op_"}
-MAX_CATEGORIES = 10_000
 HOT_ACCOUNT_ROWS = 100_000
 # With this many, the chance of overlooking an account of twice the hot size is below 1e-26.
 SAMPLED_PER_HOT_ACCOUNT = 200
@@ -80,14 +81,18 @@ def account_profiles(ledger: DataFrame, hot_account_rows: int = HOT_ACCOUNT_ROWS
     accounts are ranked across tasks.
     """
     bookings = _bookings(ledger)
-    measures = [name for name in MEASURES if name in ledger.columns]
-    hot = _hot_accounts(bookings, hot_account_rows)
+    return _profiles(bookings, _hot_accounts(bookings, hot_account_rows))
+
+
+def _profiles(bookings: DataFrame, hot: DataFrame) -> DataFrame:
+    measures = [name for name in MEASURES if name in bookings.columns]
     if not measures or hot.isEmpty():
         profiles = _ordinary_profiles(bookings, measures)
     else:
         hot = broadcast_if_small(hot)
         ordinary = _ordinary_profiles(bookings.join(hot, ACCOUNT, "left_anti"), measures)
-        profiles = ordinary.unionByName(_hot_profiles(bookings.join(hot, ACCOUNT, "left_semi"), measures))
+        narrow = bookings.select(ACCOUNT, *[name for name in MOMENTS if name in bookings.columns])
+        profiles = ordinary.unionByName(_hot_profiles(materialize(narrow.join(hot, ACCOUNT, "left_semi")), measures))
     return profiles.select(ACCOUNT, *[name for name in PROFILE_COLUMNS if name in profiles.columns])
 
 
@@ -130,80 +135,112 @@ def _category_features(ledger: DataFrame) -> dict[str, Column]:
     return {column: F.concat(F.lit(prefix), clean_text(column)) for column, prefix in present.items()}
 
 
-def _distinct_categories(ledger: DataFrame) -> DataFrame:
-    features = _category_features(ledger)
-    spellings = _bookings(ledger).select(*features).distinct()
-    return spellings.select(F.explode(F.array(*features.values())).alias("feature")).distinct()
+def _feature(rows: DataFrame) -> Column:
+    return F.explode(F.array(*_category_features(rows).values()).cast("array<string>")).alias("feature")
 
 
-def fit_categories(ledger: DataFrame) -> list[str]:
-    """The share features that the ledger gives rise to, one per cleaned transaction type and operation, sorted."""
-    found = _distinct_categories(ledger).limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"over {MAX_CATEGORIES} transaction types and operations: too many for a feature each")
-    return sorted(row.feature for row in found)
+def _distinct_categories(bookings: DataFrame) -> DataFrame:
+    return bookings.select(*_category_features(bookings)).distinct().select(_feature(bookings)).distinct()
 
 
-def source_columns(categories: Sequence[str]) -> list[str]:
-    """The ledger columns that fitted categories came from."""
-    return [column for column, prefix in CATEGORY_PREFIXES.items() if any(c.startswith(prefix) for c in categories)]
+def count_categories(categories: DataFrame) -> dict[str, int]:
+    """How many of the fitted categories came from each ledger column."""
+    counts = [F.count_if(F.col("feature").startswith(prefix)).alias(name) for name, prefix in CATEGORY_PREFIXES.items()]
+    return categories.agg(*counts).first().asDict()
 
 
-def _category_mix(ledger: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Per account: ``category_shares``, a map of the listed categories it uses, and the entropy of all its types."""
-    features = _category_features(ledger)
-    is_type = f"startswith(feature, '{CATEGORY_PREFIXES['trans_type']}')"
-    listed = F.when(F.col("feature").isin(list(categories)), F.struct("feature", "share"))
-    return (
-        _bookings(ledger)
-        .groupBy(ACCOUNT, *features)
-        .count()
-        .repartition(ACCOUNT)
-        .select(ACCOUNT, "count", F.explode(F.array(*features.values())).alias("feature"))
-        .groupBy(ACCOUNT, "feature")
-        .agg(F.sum("count").alias("n"))
-        .withColumn("share", F.expr(f"{len(features)} * n / sum(n) OVER (PARTITION BY {ACCOUNT})"))
-        .groupBy(ACCOUNT)
-        .agg(
-            F.map_from_entries(F.collect_list(listed)).alias("category_shares"),
-            # Summed as whole multiples of 1e-16, so that equal shares give equal bits in whatever order they come.
-            F.expr(f"sum(if({is_type}, bigint(-1e16 * share * ln(share + 1e-10)), NULL)) / 1e16").alias("entropy"),
+@dataclass(frozen=True)
+class LedgerUsage:
+    """One stored count of the bookings by account, type and operation.
+
+    It gives the categories, every account's shares of them and the hot accounts, without another look at the ledger.
+    """
+
+    bookings: DataFrame
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, ledger: DataFrame, wanted: DataFrame | None = None) -> Self:
+        """Count a ledger. Accounts outside the broadcast ``wanted`` are lumped together, for their categories."""
+        counted = bookings = _bookings(ledger)
+        if wanted is not None:
+            marked = bookings.join(wanted.withColumn("_wanted", F.lit(True)), ACCOUNT, "left")
+            counted = marked.withColumn(ACCOUNT, F.when(F.col("_wanted"), F.col(ACCOUNT)))
+        counts = counted.groupBy(ACCOUNT, *_category_features(ledger)).count()
+        return cls(prefilter(bookings, wanted), materialize(counts))
+
+    def categories(self) -> DataFrame:
+        """The share features that the whole ledger gives rise to: a ``feature`` per cleaned type and operation."""
+        return materialize(_distinct_categories(self.counts))
+
+    def mix(self) -> DataFrame:
+        """Per account: ``category_shares``, a map of the categories that it uses, and the ``entropy`` of its types."""
+        is_type = f"startswith(feature, '{CATEGORY_PREFIXES['trans_type']}')"
+        n_columns = len(_category_features(self.counts))
+        return (
+            self.counts.dropna(subset=ACCOUNT)
+            .repartition(ACCOUNT)
+            .select(ACCOUNT, "count", _feature(self.counts))
+            .groupBy(ACCOUNT, "feature")
+            .agg(F.sum("count").alias("n"))
+            .withColumn("share", F.expr(f"{n_columns} * n / sum(n) OVER (PARTITION BY {ACCOUNT})"))
+            .groupBy(ACCOUNT)
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("feature", "share"))).alias("category_shares"),
+                # Summed as whole multiples of 1e-16, so that equal shares give equal bits in whatever order they come.
+                F.expr(f"sum(if({is_type}, bigint(-1e16 * share * ln(share + 1e-10)), NULL)) / 1e16").alias("entropy"),
+            )
         )
-    )
 
+    def features(self, categories: DataFrame) -> DataFrame:
+        """The profiles with their behaviour features and ``category_shares``.
+
+        The shares are a map, not columns, because categories may be many and may differ in case alone. Type
+        diversity is null if the fitted ``categories`` hold a single type.
+        """
+        sizes = self.counts.dropna(subset=ACCOUNT).groupBy(ACCOUNT).agg(F.sum("count").alias("n"))
+        hot, n_categories = concurrently(
+            self.counts.sparkSession,
+            [
+                lambda: materialize(sizes.where(F.col("n") > HOT_ACCOUNT_ROWS).select(ACCOUNT)),
+                lambda: count_categories(categories),
+            ],
+        )
+        accounts = _profiles(self.bookings, hot)
+        if _category_features(self.counts):
+            accounts = accounts.join(self.mix(), ACCOUNT)
+        if "trans_type" in self.counts.columns:
+            types_vary = F.lit(n_categories["trans_type"] > 1)
+            accounts = accounts.withColumn("type_entropy", F.when(types_vary, F.col("entropy")))
+        return derive(accounts, BEHAVIOUR_FEATURES).drop("entropy", "type_entropy")
 
-def category_shares(ledger: DataFrame) -> DataFrame:
-    """One row per account and ``feature`` of :func:`fit_categories`, with its ``share``, 0 if unused."""
-    categories = fit_categories(ledger)
-    feature = F.explode(F.lit(categories).cast("array<string>")).alias("feature")
-    share = F.coalesce(F.try_element_at("category_shares", "feature"), F.lit(0.0))
-    return _category_mix(ledger, categories).select("*", feature).select(ACCOUNT, "feature", share.alias("share"))
 
+def category_shares(ledger: DataFrame) -> DataFrame:
+    """One row per account and ``feature`` that the ledger gives rise to, with its ``share``, 0 if unused."""
+    usage = LedgerUsage.of(ledger)
+    categories = usage.categories()
+    # Every category has one slot and every account visits all slots, so the pairing is an ordinary, splittable join.
+    n_slots = max(categories.count(), 1)
+    slotted = broadcast_if_small(categories.withColumn("slot", F.pmod(F.xxhash64("feature"), F.lit(n_slots))))
+    visits = usage.counts.dropna(subset=ACCOUNT).select(ACCOUNT).distinct()
+    visits = visits.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(n_slots - 1))))
+    used = usage.mix().select(ACCOUNT, F.explode("category_shares").alias("feature", "share"))
+    shares = visits.join(slotted, "slot").join(used, [ACCOUNT, "feature"], "left")
+    return shares.select(ACCOUNT, "feature", F.coalesce("share", F.lit(0.0)).alias("share"))
 
-def account_features(ledger: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
-    """The profiles with their behaviour features and, given fitted ``categories``, their ``category_shares``.
 
-    The shares are a map, not columns, because categories may differ in case alone. Type diversity is null if all
-    accounts together have a single type.
-    """
-    accounts = account_profiles(ledger)
-    if _category_features(ledger):
-        mix = _category_mix(ledger, categories or [])
-        accounts = accounts.join(mix.drop("category_shares") if categories is None else mix, ACCOUNT)
-    if "trans_type" in ledger.columns:
-        if categories is None:
-            n_types = _distinct_categories(ledger.select(ACCOUNT, "trans_type")).agg(F.count("*")).scalar()
-        else:
-            n_types = F.lit(sum(name.startswith(CATEGORY_PREFIXES["trans_type"]) for name in categories))
-        accounts = accounts.withColumn("type_entropy", F.when(n_types > 1, F.col("entropy")))
-    return derive(accounts, BEHAVIOUR_FEATURES).drop("entropy", "type_entropy")
+def account_features(ledger: DataFrame) -> DataFrame:
+    """The profiles of all accounts with their behaviour features."""
+    usage = LedgerUsage.of(ledger)
+    return usage.features(usage.categories()).drop("category_shares")
 
 
 def profile_summary(ledger: DataFrame) -> DataFrame:
     """One row: the number of accounts, the profile's width, and the mean and median bookings per account."""
     sizes = materialize(_bookings(ledger).groupBy(ACCOUNT).count())
+    categories = _distinct_categories(_bookings(ledger))
     quantiles, n_categories = concurrently(
-        ledger.sparkSession, [lambda: column_quantiles(sizes, ["count"], [0.5]), _distinct_categories(ledger).count]
+        ledger.sparkSession, [lambda: column_quantiles(sizes, ["count"], [0.5]), categories.count]
     )
     return sizes.agg(
         F.count("*").alias("n_accounts"),

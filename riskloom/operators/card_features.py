@@ -1,5 +1,8 @@
 """Features of card payments. The model inputs depend on the row alone, so training and scoring cannot drift apart."""
 
+from collections.abc import Sequence
+from string import Template
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,10 @@ KEY_COMPONENTS = ("v14", "v12", "v10", "v17", "v16", "v3", "v7", "v11")
 HIGH_AMOUNT_QUANTILE = 0.95
 
 
-def _magnitude(components: tuple[str, ...]) -> str:
+def magnitude_of(components: Sequence[str]) -> str:
+    """The formula for the Euclidean length of some of ``v1`` to ``v28``; a missing value adds nothing."""
+    if not components or not set(components) <= set(COMPONENTS):
+        raise ValueError(f"choose one or more components from v1 to v28, not {list(components)}")
     return "sqrt(" + " + ".join(f"coalesce({{{name}}} * {{{name}}}, 0)" for name in components) + ")"
 
 
@@ -21,7 +27,7 @@ DERIVED_INPUTS = {
     "hour_sin": "coalesce(sin(2 * pi() * pmod({time_s} / 3600, 24) / 24), 0)",
     "hour_cos": "coalesce(cos(2 * pi() * pmod({time_s} / 3600, 24) / 24), 0)",
     "amount_log": "log1p({amount})",
-    "pca_magnitude": _magnitude(KEY_COMPONENTS),
+    "pca_magnitude": magnitude_of(KEY_COMPONENTS),
     "v14_v12": "{v14} * {v12}",
 }
 MODEL_INPUTS = (*CARD_MEASURES, *DERIVED_INPUTS)
@@ -32,12 +38,12 @@ EXTENDED_FEATURES = {
     "is_night": "if({hour_of_day} >= 22 OR {hour_of_day} <= 6, 1, 0)",
     "amount_category": """CASE WHEN {amount} > 500 THEN 4 WHEN {amount} > 100 THEN 3 WHEN {amount} > 50 THEN 2
                                WHEN {amount} > 10 THEN 1 WHEN {amount} >= 0 THEN 0 END""",
-    "is_high_amount": "if({amount} > {_high_amount}, 1, 0)",
-    "amount_zscore": "try_divide({amount} - {_amount_mean}, {_amount_std})",
+    "is_high_amount": "if({amount} > $high_amount, 1, 0)",
+    "amount_zscore": "try_divide({amount} - $amount_mean, $amount_std)",
     "v1_v2": "{v1} * {v2}",
     "v3_v4": "{v3} * {v4}",
     "v14_squared": "{v14} * {v14}",
-    "magnitude_first_ten": _magnitude(COMPONENTS[:10]),
+    "magnitude_first_ten": magnitude_of(COMPONENTS[:10]),
 }
 
 
@@ -72,11 +78,15 @@ def with_model_inputs(cards: DataFrame, all_scorable: bool = False) -> DataFrame
     return derive(with_finite(cards, ["time_s"] if all_scorable else CARD_COLUMNS), DERIVED_INPUTS)
 
 
-def with_extended_features(cards: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
-    """Add :data:`EXTENDED_FEATURES`, judging amounts against those of ``fit_on``, by default the same table."""
-    amounts = (cards if fit_on is None else fit_on).select(finite("amount").alias("amount"))
+def fit_extended_features(cards: DataFrame) -> dict[str, str]:
+    """The formulas of :data:`EXTENDED_FEATURES`, with the statistics of these payments' amounts filled in."""
+    amounts = cards.select(finite("amount").alias("amount"))
     mean, std = amounts.agg(F.avg("amount"), F.stddev_samp("amount")).first()
     (high,) = column_quantiles(amounts, ["amount"], [HIGH_AMOUNT_QUANTILE])["amount"]
-    fitted = {"_amount_mean": mean, "_amount_std": std, "_high_amount": high}
-    cards = cards.withColumns({name: F.expr(double_sql(value)) for name, value in fitted.items()})
-    return derive(with_finite(cards, CARD_COLUMNS), EXTENDED_FEATURES).drop(*fitted)
+    fitted = {"amount_mean": double_sql(mean), "amount_std": double_sql(std), "high_amount": double_sql(high)}
+    return {name: Template(formula).substitute(fitted) for name, formula in EXTENDED_FEATURES.items()}
+
+
+def with_extended_features(cards: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
+    """Add :data:`EXTENDED_FEATURES`, judging amounts against those of ``fit_on``, by default the same table."""
+    return derive(with_finite(cards, CARD_COLUMNS), fit_extended_features(cards if fit_on is None else fit_on))

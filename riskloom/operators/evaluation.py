@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.bands import CARD_RISK_LEVELS, band
-from riskloom.functions.numeric import doubles, finite, is_finite, percent, ratio_or_zero
+from riskloom.functions.numeric import doubles, finite, flag, is_finite, percent, ratio_or_zero
 from riskloom.operators.ordering import cumulative_counts
 from riskloom.runtime import lookup, materialize
 
@@ -24,6 +24,8 @@ DECISION_METRICS = {
 }
 METRICS = (*DECISION_METRICS, "roc_auc", "average_precision")
 THRESHOLD_PERCENTS = tuple(range(10, 91, 5))
+# For high recall, for balance and for high precision.
+RECOMMENDED_PERCENTS = (30, 50, 70)
 DEFAULT_THRESHOLD = 0.5
 FALSE_ALERT_COST = 10.0
 MISSED_CASE_COST = 100.0
@@ -180,6 +182,27 @@ def model_comparison(scored: DataFrame) -> DataFrame:
     return model_metrics(scored).select(MODEL, "n_cases", "accuracy", *METRICS, *ranks)
 
 
+def backtest(scored: DataFrame, percents: Sequence[int] = RECOMMENDED_PERCENTS) -> DataFrame:
+    """Per model and threshold, the decisions and their costs, beside the model's ranking by its six-place scores."""
+    ranking = model_metrics(scored.withColumn("score", F.round("score", 6)))
+    ranking = ranking.select(MODEL, "roc_auc", "average_precision", model_rank().alias("model_rank"))
+    missed = F.coalesce(F.sum(F.when(_in_cell("fn"), finite("amount"))), F.lit(0.0))
+    counts = (
+        scored.withColumn("threshold_pct", F.explode(F.lit(list(percents))))
+        .withColumn("prediction", flag(F.col("score") >= F.col("threshold_pct") / 100))
+        .groupBy(MODEL, "threshold_pct")
+        .agg(F.count("*").alias("n_cases"), *_cell_counts(), missed.alias("missed_amount"))
+    )
+    alerts_cost = FALSE_ALERT_COST * F.col("fp")
+    return (
+        with_decision_metrics(counts)
+        .join(ranking, MODEL)
+        .select(MODEL, "threshold_pct", "n_cases", *CELLS, *METRICS, "model_rank", "missed_amount")
+        .withColumn("amount_cost", alerts_cost + F.col("missed_amount"))
+        .withColumn("flat_cost", alerts_cost + MISSED_CASE_COST * F.col("fn"))
+    )
+
+
 def best_models(metrics: DataFrame) -> DataFrame:
     """For each metric of :func:`model_metrics` that any model has, the best model; ties go to the first name."""
     values = metrics.unpivot(MODEL, ["accuracy", *METRICS], "metric", "value").where("value IS NOT NULL")

@@ -4,7 +4,7 @@ Account features cover the whole ledger that is passed in, with no cutoff at the
 account behaves, so they can reflect a default that has already happened.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import derive, flag, is_finite, with_finite
 from riskloom.functions.text import clean_text
 from riskloom.operators import accounts
-from riskloom.operators.accounts import ACCOUNT
+from riskloom.operators.accounts import ACCOUNT, LedgerUsage
 from riskloom.operators.ordering import cumulative_counts
 from riskloom.operators.quantiles import column_quantiles
 from riskloom.operators.series import melt, per_feature
-from riskloom.runtime import concurrently, lookup, materialize, prefilter
+from riskloom.runtime import concurrently, lookup, materialize, partner_keys, prefilter
 from riskloom.sources import files
 from riskloom.sources.schemas import DEFAULT_LABEL, DEFAULT_STATUS, require_columns
 
@@ -111,23 +111,25 @@ def _with_flags(joined: DataFrame, cutoffs: Mapping[str, float | None]) -> DataF
 
 def risk_flags(loans: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add the loan-to-account ratios and risk flags, from one pre-aggregated pass over the ledger."""
-    behaviour = derive(accounts.account_moments(prefilter(ledger, loans, ACCOUNT)), accounts.BEHAVIOUR_FEATURES)
+    bookings = prefilter(ledger, partner_keys(loans, ACCOUNT))
+    behaviour = derive(accounts.account_moments(bookings), accounts.BEHAVIOUR_FEATURES)
     joined = _with_terms(loans, None).join(lookup(behaviour), ACCOUNT, "left")
     joined = materialize(derive(joined, INTERACTION_FEATURES))
     return _with_flags(joined, _fit_cutoffs(joined))
 
 
 def _join_features(
-    loans: DataFrame, ledger: DataFrame, categories: Sequence[str], amounts: DataFrame | None
-) -> DataFrame:
-    behaviour, ranks = concurrently(
-        loans.sparkSession,
-        [
-            lambda: lookup(accounts.account_features(ledger, categories)),
-            lambda: _amount_ranks(amounts),
-        ],
-    )
-    return derive(_with_terms(loans, ranks).join(behaviour, ACCOUNT, "left"), INTERACTION_FEATURES)
+    loans: DataFrame, ledger: DataFrame, amounts: DataFrame | None, categories: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The loans with all features but the flags, and the categories, which are fitted now unless they are given."""
+
+    def describe_accounts() -> tuple[DataFrame, DataFrame]:
+        usage = LedgerUsage.of(ledger, partner_keys(loans, ACCOUNT))
+        fitted = usage.categories() if categories is None else categories
+        return lookup(usage.features(fitted)), fitted
+
+    (behaviour, fitted), ranks = concurrently(loans.sparkSession, [describe_accounts, lambda: _amount_ranks(amounts)])
+    return derive(_with_terms(loans, ranks).join(behaviour, ACCOUNT, "left"), INTERACTION_FEATURES), fitted
 
 
 def _in_order(table: DataFrame) -> DataFrame:
@@ -139,39 +141,43 @@ def _in_order(table: DataFrame) -> DataFrame:
 class LoanFeatureState:
     """What the feature table learns from its input, kept so that new loans get comparable features."""
 
-    categories: list[str]
+    categories: DataFrame
     cutoffs: dict[str, float | None]
     amounts: DataFrame | None
 
     def transform(self, loans: DataFrame, ledger: DataFrame) -> DataFrame:
         """The feature table of other loans. No loan's features depend on the loans beside it."""
         require_columns(loans, [ACCOUNT])
-        require_columns(ledger, [ACCOUNT, *accounts.source_columns(self.categories)])
+        sources = [name for name, count in accounts.count_categories(self.categories).items() if count]
+        require_columns(ledger, [ACCOUNT, *sources])
         amounts = _amounts(loans) if self.amounts is not None else None
         if amounts is not None:
             amounts = self.amounts.unionByName(amounts.withColumn("n", F.lit(0)))
-        joined = _join_features(loans, prefilter(ledger, loans, ACCOUNT), self.categories, amounts)
+        joined, _ = _join_features(loans, ledger, amounts, self.categories)
         return _in_order(_with_flags(joined, self.cutoffs))
 
     def candidates(self, table: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         """The table with a column per category share, and the column that holds each numeric feature."""
-        shares = {name: f"share_{number}" for number, name in enumerate(self.categories)}
+        names = sorted(self.categories.toArrow()["feature"].to_pylist())
+        shares = {name: f"share_{number}" for number, name in enumerate(names)}
         wide = table.withColumns(
             {shares[name]: F.coalesce(F.try_element_at("category_shares", F.lit(name)), F.lit(0.0)) for name in shares}
         )
         return wide.drop("category_shares"), {name: name for name in NUMERIC_FEATURES if name in table.columns} | shares
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the state into ``folder``; the amounts go there as a table of counts."""
+        """Write the state into ``folder``; the categories and the counts of the amounts go there as tables."""
+        self.categories.write.parquet(f"{folder}/categories")
         if self.amounts is not None:
             self.amounts.groupBy("amount").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/amounts")
-        files.write_json(spark, f"{folder}/state.json", {"categories": self.categories, "cutoffs": self.cutoffs})
+        files.write_json(spark, f"{folder}/state.json", {"cutoffs": self.cutoffs})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what :meth:`save` wrote."""
         amounts = spark.read.parquet(f"{folder}/amounts") if files.exists(spark, f"{folder}/amounts") else None
-        return cls(**files.read_json(spark, f"{folder}/state.json"), amounts=amounts)
+        cutoffs = files.read_json(spark, f"{folder}/state.json")["cutoffs"]
+        return cls(spark.read.parquet(f"{folder}/categories"), cutoffs, amounts)
 
 
 def fit_loan_features(loans: DataFrame, ledger: DataFrame) -> tuple[DataFrame, LoanFeatureState]:
@@ -182,11 +188,9 @@ def fit_loan_features(loans: DataFrame, ledger: DataFrame) -> tuple[DataFrame, L
     """
     for table in (loans, ledger):
         require_columns(table, [ACCOUNT])
-    categories, bookings = concurrently(
-        loans.sparkSession, [lambda: accounts.fit_categories(ledger), lambda: prefilter(ledger, loans, ACCOUNT)]
-    )
     amounts = _amounts(loans)
-    joined = materialize(_join_features(loans, bookings, categories, amounts))
+    joined, categories = _join_features(loans, ledger, amounts)
+    joined = materialize(joined)
     state = LoanFeatureState(categories, _fit_cutoffs(joined), amounts)
     return _in_order(_with_flags(joined, state.cutoffs)), state
 

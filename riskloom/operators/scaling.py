@@ -4,7 +4,7 @@ MLlib's scalers do not serve here: its robust scaler uses approximate, uninterpo
 whose interquartile range is 0, as that of every rare flag is, and its standard scaler uses the sample deviation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -54,11 +54,11 @@ class Scaler:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Scale the fitted columns in place; NaN and infinities become null."""
         require_columns(rows, self.columns)
-        return with_finite(rows, self.columns).withColumns(dict(zip(self.columns, map(F.expr, self._formulas()))))
+        return with_finite(rows, self.columns).withColumns(dict(zip(self.columns, map(F.expr, self._formulas({})))))
 
-    def vector(self) -> Column:
-        """The scaled columns as one array, in fitted order."""
-        return F.expr(f"array({', '.join(self._formulas())})")
+    def vector(self, sources: Mapping[str, str] | None = None) -> Column:
+        """The scaled columns as one array, in fitted order. ``sources`` gives SQL to use in place of some of them."""
+        return F.expr(f"array({', '.join(self._formulas(sources or {}))})")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the columns, centres and spreads into ``folder``."""
@@ -69,6 +69,7 @@ class Scaler:
         """Read what :meth:`save` wrote."""
         return cls(**files.read_json(spark, f"{folder}/scaler.json"))
 
-    def _formulas(self) -> list[str]:
-        fitted = zip(self.columns, self.centres, self.spreads, strict=True)
-        return [f"({quoted(name)} - {double_sql(centre)}) / {double_sql(spread)}" for name, centre, spread in fitted]
+    def _formulas(self, sources: Mapping[str, str]) -> list[str]:
+        values = [f"({sources[name]})" if name in sources else quoted(name) for name in self.columns]
+        fitted = zip(values, self.centres, self.spreads, strict=True)
+        return [f"({value} - {double_sql(centre)}) / {double_sql(spread)}" for value, centre, spread in fitted]

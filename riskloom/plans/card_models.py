@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import card_training
+from riskloom.jobs import card_detection, card_training
 from riskloom.runtime import scratch_folder
 from riskloom.sources.tables import table_path
 
@@ -62,6 +62,16 @@ def card_lof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_training.score_local_outliers(spark, *_paths(spark, data_dir))
 
 
+def card_unlabelled_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scorable payment under an isolation forest and k-means that were trained without looking at a label."""
+    return card_detection.detect_unlabelled(spark, *_paths(spark, data_dir))
+
+
+def card_detector_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three anomaly detectors, fitted on normal payments and ranked on one holdout."""
+    return card_detection.study_detectors(spark, *_paths(spark, data_dir))
+
+
 def card_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's metrics on five shared folds."""
     return card_training.cross_validate_cards(spark, *_paths(spark, data_dir))

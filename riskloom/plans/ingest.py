@@ -63,6 +63,7 @@ def bank_files_to_loan_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault in the scoring requests, by request, record and field."""
+    requests.allow_repeated_keys(spark)
     return requests.faults(requests.decode(requests.distinct_requests(read_table(spark, data_dir, "score_requests"))))
 
 

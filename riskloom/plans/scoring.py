@@ -17,6 +17,12 @@ def card_table_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_scoring.score_cards(spark, table_path(data_dir, "card_txn"), data_dir, scratch_folder(spark, "scoring"))
 
 
+def card_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved models against the labelled payments: ranking quality, mistakes and costs at three thresholds."""
+    source, output = table_path(data_dir, "card_txn"), scratch_folder(spark, "backtest")
+    return card_scoring.backtest_cards(spark, source, data_dir, output)
+
+
 def card_hybrid_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scorable payment under a blend of the saved classifier and the saved detector, showing each one's part."""
     hybrid = Ensemble(load_pipelines(spark, data_dir, HYBRID_WEIGHTS), HYBRID_WEIGHTS)

@@ -1,7 +1,6 @@
 """Session set-up and the execution helpers that the operators share."""
 
 import io
-import math
 import tempfile
 import threading
 import uuid
@@ -32,6 +31,7 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -121,10 +121,15 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
-def prefilter(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
-    """Ahead of a join, drop the rows whose ``key`` has no partner, if there are few enough keys to do so unshuffled."""
+def partner_keys(partners: DataFrame, key: str) -> DataFrame | None:
+    """The distinct keys of a join's other side, marked for broadcast; ``None`` if there are too many for that."""
     keys = materialize(partners.select(key).distinct())
-    return rows.join(F.broadcast(keys), key, "left_semi") if _fits_broadcast(keys) else rows
+    return F.broadcast(keys) if _fits_broadcast(keys) else None
+
+
+def prefilter(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Ahead of a join, drop the rows that are not among :func:`partner_keys`, which takes no shuffle."""
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
 
 
 def _fits_broadcast(stored: DataFrame) -> bool:
@@ -141,11 +146,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partition_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
-    """Use every core, unless that leaves a partition under ``fewest_rows``; never exceed ``most_rows`` each."""
-    return max(1, math.ceil(n_rows / most_rows), min(parallelism(spark), math.ceil(n_rows / fewest_rows)))
-
-
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], object]], limit: int = MAX_CONCURRENT_JOBS
 ) -> list:

@@ -86,9 +86,14 @@ class UpsertTable:
         return self._newest(versions) if len(live) > 1 else versions.drop(BATCH_NO)
 
     def _live_folders(self) -> list[str]:
-        folders = list(self._batches.committed().values())
-        start = max((position for position, folder in enumerate(folders) if folder.endswith(SNAPSHOT)), default=0)
-        return folders[start:]
+        """The batches from the last snapshot on. They are opened newest first, so older ones are never looked into."""
+        names, live = files.names_in(self._batches.spark, self._batches.folder), []
+        numbers = [int(name.partition("=")[2]) for name in names if name.startswith(BATCH_NO)]
+        for number in sorted(numbers, reverse=True):
+            live[:0] = self._batches.committed(number).values()
+            if live and live[0].endswith(SNAPSHOT):
+                break
+        return live
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(BATCH_NO)))

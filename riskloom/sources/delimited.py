@@ -4,8 +4,10 @@ Spark's CSV reader cannot say why it refused a line or where the line stood, and
 So exports are read as text and cut up with built-in string functions against a declared layout.
 """
 
+import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from riskloom.sources import files
 from riskloom.sources.schemas import CARD_FIELD_NAMES, CARD_MEASURES, FRAUD_LABEL
 
 LINE_COLUMNS = ("line_id", "file_id", "line_no")
+# ``sep`` and ``encoding``, and any option of Spark's text reader, such as ``lineSep`` or ``recursiveFileLookup``.
+ReaderOptions = Mapping[str, str]
 NUMBER_PATTERNS = {
     "int": r"^[+-]?\d+\z",
     "bigint": r"^[+-]?\d+\z",
@@ -58,6 +62,13 @@ class Layout:
         """The kinds of field that occur."""
         return sorted({declared.kind for declared in self.fields})
 
+    def with_options(self, options: ReaderOptions | None) -> Self:
+        """This layout with the separator that the options name, if any."""
+        separator = (options or {}).get("sep", self.separator)
+        if len(separator.encode()) != 1 or separator in '" ':
+            raise ValueError(f"the separator must be one ASCII character, neither quote nor space: {separator!r}")
+        return replace(self, separator=separator)
+
 
 CARD_LAYOUT = Layout(
     separator=",",
@@ -69,6 +80,7 @@ CARD_LAYOUT = Layout(
     rules={"negative_amount": "amount < 0", "bad_label": f"{FRAUD_LABEL} != 0 AND {FRAUD_LABEL} != 1"},
     casts={FRAUD_LABEL: "int"},
 )
+UNLABELLED_CARD_LAYOUT = Layout(",", CARD_LAYOUT.fields[:-1], CARD_MEASURES, {"negative_amount": "amount < 0"})
 LOAN_LAYOUT = Layout(
     separator=";",
     fields=(
@@ -100,21 +112,36 @@ LEDGER_LAYOUT = Layout(
 
 def _split_fields(separator: str) -> Column:
     """The fields of ``raw_line``, still quoted. The match stops where the quoting breaks."""
-    pattern = rf'\G( *+"(?:[^"]++|"")*+" *+|[^"{separator}]*+){separator}'
+    pattern = rf'\G( *+"(?:[^"]++|"")*+" *+|[^"{re.escape(separator)}]*+){re.escape(separator)}'
     return F.regexp_extract_all(F.concat("raw_line", F.lit(separator)), F.lit(pattern))
 
 
-def read_lines(spark: SparkSession, paths: list[str], layout: Layout) -> DataFrame:
+def _read_text(spark: SparkSession, paths: list[str], options: ReaderOptions) -> tuple[DataFrame, Column]:
+    """The lines of files, and their decoded text. Spark's text reader splits by the encoding but hands on raw bytes."""
+    encoding = options.get("encoding", "UTF-8").upper()
+    if encoding in ("UTF-16", "UTF-32"):
+        raise ValueError(f"name the byte order of {encoding}, as in UTF-16LE")
+    reader = spark.read.options(**({"lineSep": "\n"} if encoding.startswith("UTF-16") else {}) | dict(options))
+    lines = reader.format("text").load([files.escape_glob(files.require(spark, path)) for path in paths])
+    if encoding == "UTF-8":
+        return lines, F.col("value")
+    return lines, F.regexp_replace(F.decode(F.col("value").cast("binary"), encoding), r"^\uFEFF|\r\z", "")
+
+
+def read_lines(
+    spark: SparkSession, paths: list[str], layout: Layout, options: ReaderOptions | None = None
+) -> DataFrame:
     """Read export files as numbered lines for :func:`parse_lines`, matching each file's header to the layout.
 
     Columns may come in any order. A missing file, or a header that lacks a required column, is an error.
     """
+    text, decoded = _read_text(spark, paths, options or {})
     lines = materialize(
-        spark.read.text([files.escape_glob(files.require(spark, path)) for path in paths]).select(
+        text.select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("raw_line"),
+            decoded.alias("raw_line"),
         )
     )
     # Lines have consecutive serials within a file split, so one summary row per split is enough to number them all.

@@ -3,7 +3,7 @@
 A request stays one row with an array of records, so refusing a whole request for one bad record needs no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.sources.schemas import CARD_COLUMNS, CARD_FIELD_NAMES
@@ -14,6 +14,11 @@ AMOUNT_FIELD = "Amount"
 RECORD_SCHEMA = f"struct<{', '.join(f'`{name}` variant' for name in CARD_FIELD_NAMES.values())}>"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let a JSON object repeat a key. Spark offers that only as a session setting, so request jobs begin with it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Drop the copies of requests that were delivered more than once."""
     return requests.dropDuplicates(["request_id"])
@@ -57,9 +62,9 @@ def _checked_records() -> Column:
 def decode(requests: DataFrame) -> DataFrame:
     """Add ``records``, null for a malformed payload, and ``is_valid``, true if no record has a fault.
 
-    Of a repeated JSON key the last one counts. Spark offers that only as a session setting, which this turns on.
+    Of a repeated JSON key the last one counts. That takes :func:`allow_repeated_keys`; without it, such a payload
+    is malformed.
     """
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     well_formed = F.expr("size(json_records) > 0 AND forall(json_records, record -> record IS NOT NULL)")
     return (
         _json_records(requests)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskloom.operators.accounts import ACCOUNT, account_moments, overdrafts
 from riskloom.runtime import lookup
@@ -16,10 +17,10 @@ PROFILE_SCHEMA = (
     "amount_min double, amount_max double, balance_mean double, balance_std double, balance_min double, "
     "balance_max double"
 )
-OVERDRAWN_SCHEMA = (
-    "loan_id bigint, account_id bigint, n_overdrafts bigint, negative_balance_depth double, "
-    "first_overdraft date, last_overdraft date"
+OVERDRAFT_SCHEMA = (
+    "account_id bigint, n_overdrafts bigint, negative_balance_depth double, first_overdraft date, last_overdraft date"
 )
+OVERDRAWN_SCHEMA = f"loan_id bigint, {OVERDRAFT_SCHEMA}"
 
 
 def profile_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -45,15 +46,17 @@ def flag_overdrawn_loans(
 ) -> StreamingQuery:
     """Flag the loans of each account that goes overdrawn.
 
-    The table at ``loans`` is read anew for every batch, so a loan added later is flagged at its account's next
-    overdraft, with the earlier ones counted.
+    The table at ``loans`` is read anew for every batch and held against all overdrawn accounts, so a loan added
+    later is flagged by the next batch, whether or not its account has a booking in it.
     """
     files.require(spark, loans)
     table = overdrawn_table(spark, output)
+    overdrawn = UpsertTable(spark, f"{output}/overdrawn_accounts", OVERDRAFT_SCHEMA, [ACCOUNT])
 
     def write_batch(accounts: DataFrame, batch_no: int) -> None:
-        # The join runs in the caller's session, because the stream's own has adaptive execution turned off.
+        overdrawn.upsert(accounts, batch_no)
         borrowers = read_parquet(spark, loans).select("loan_id", ACCOUNT)
-        table.upsert(borrowers.join(lookup(accounts), ACCOUNT).distinct(), batch_no)
+        flagged = borrowers.join(lookup(overdrawn.read()), ACCOUNT).to(StructType.fromDDL(OVERDRAWN_SCHEMA))
+        table.upsert(flagged.subtract(table.read()), batch_no)
 
     return start(overdrafts(read_stream(spark, source, LEDGER_SCHEMA)), table, write_batch, checkpoint, every)

@@ -18,11 +18,13 @@ def start(
     write_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     every: str | None,
+    rows_made: str = "1",
 ) -> StreamingQuery:
     """Hand each micro-batch's new and changed rows to ``write_batch``, to be put into ``table`` under its number.
 
     The stream polls at the interval ``every``, such as ``"30 seconds"``. Without one it works off what has arrived
     and stops. A table that is ahead of the ``checkpoint`` is refused, because it would ignore the coming batches.
+    ``rows_made`` is SQL for how many rows ``write_batch`` makes of one; a batch's tasks and files are sized by that.
     """
     written = table.batch_numbers()
     if written and not files.exists(stream.sparkSession, f"{checkpoint}/offsets/{written[-1]}"):
@@ -31,7 +33,7 @@ def start(
     def on_batch(rows: DataFrame, batch_no: int) -> None:
         with cached(rows):
             # Stream state is committed only when the whole batch is computed, even if it was written before a restart.
-            n_rows = rows.count()
+            n_rows = rows.selectExpr(f"coalesce(sum({rows_made}), 0)").first()[0]
             write_batch(rows.coalesce(1 + n_rows // FEWEST_ROWS_PER_FILE), batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -1,7 +1,6 @@
 """Scoring requests as they arrive.
 
-A request may be delivered again and may arrive any time late, so by default every request id stays in the stream's
-state. ``forget_after``, such as ``"7 days"``, bounds that state at the price of ignoring requests later than that.
+A request may be delivered again and may arrive any time late, so every request id stays in the stream's state.
 """
 
 from collections.abc import Iterator
@@ -16,10 +15,12 @@ from riskloom.jobs.card_scoring import REFUSAL_SCHEMA, REPLY_SCHEMA, refusals, r
 from riskloom.models.store import load_pipelines
 from riskloom.runtime import on_executors
 from riskloom.sources.batches import AppendTable, UpsertTable
+from riskloom.sources.requests import allow_repeated_keys
 from riskloom.sources.schemas import REQUEST_SCHEMA
 from riskloom.sources.tables import read_stream
 from riskloom.streaming.runner import start
 
+N_RECORDS = "coalesce(array_size(records), 1)"
 HOUR_MICROS = 3_600_000_000
 ALERT_KEYS = ("hour_start", "model_used")
 ALERT_TOTALS = {
@@ -56,22 +57,14 @@ def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
 
 
-def _new_requests(spark: SparkSession, source: str, forget_after: str | None) -> DataFrame:
+def _new_requests(spark: SparkSession, source: str) -> DataFrame:
+    allow_repeated_keys(spark)
     arrivals = read_stream(spark, source, REQUEST_SCHEMA)
-    requests = arrivals.mapInArrow(on_executors(_without_nearby_copies), REQUEST_SCHEMA)
-    if forget_after:
-        return requests.withWatermark("received_at", forget_after).dropDuplicatesWithinWatermark(["request_id"])
-    return requests.dropDuplicates(["request_id"])
+    return arrivals.mapInArrow(on_executors(_without_nearby_copies), REQUEST_SCHEMA).dropDuplicates(["request_id"])
 
 
 def score_requests(
-    spark: SparkSession,
-    source: str,
-    store: str,
-    output: str,
-    checkpoint: str,
-    every: str | None = None,
-    forget_after: str | None = None,
+    spark: SparkSession, source: str, store: str, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Answer each payment of each request exactly once, and quarantine the refused requests."""
     pipelines, table = load_pipelines(spark, store), reply_table(spark, output)
@@ -80,17 +73,11 @@ def score_requests(
         table.append(replies(triaged, pipelines), batch_no)
         refusal_table(spark, output).append(refusals(triaged), batch_no)
 
-    return start(triage(_new_requests(spark, source, forget_after), pipelines), table, write_batch, checkpoint, every)
+    return start(triage(_new_requests(spark, source), pipelines), table, write_batch, checkpoint, every, N_RECORDS)
 
 
 def track_hourly_alerts(
-    spark: SparkSession,
-    source: str,
-    store: str,
-    output: str,
-    checkpoint: str,
-    every: str | None = None,
-    forget_after: str | None = None,
+    spark: SparkSession, source: str, store: str, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the totals of scored payments and alerts per UTC hour and model; a late request counts in its own hour."""
     pipelines, table = load_pipelines(spark, store), alert_table(spark, output)
@@ -110,4 +97,4 @@ def track_hourly_alerts(
         )
         table.upsert(totals.where("changed"), batch_no)
 
-    return start(triage(_new_requests(spark, source, forget_after), pipelines), table, write_batch, checkpoint, every)
+    return start(triage(_new_requests(spark, source), pipelines), table, write_batch, checkpoint, every, N_RECORDS)

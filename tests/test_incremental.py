@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.jobs import profile_refresh
 from riskloom.jobs.profile_refresh import ProfileStore
 from riskloom.operators.accounts import account_profiles
+from riskloom.runtime import materialize
 from riskloom.sources.batches import AppendTable, UpsertTable
 from riskloom.sources.runs import latest_run, new_run
 from riskloom.sources.tables import read_table
@@ -116,10 +118,22 @@ def test_a_stream_survives_restarts_and_a_crash(spark, dirty_dir, tmp_path: Path
         assert handled == len(rows["request_id"].unique())
 
 
-def test_bounded_stream_state_gives_the_same_replies_within_its_horizon(spark, tiny_dir, tmp_path):
-    source, output = f"{tiny_dir}/score_requests.parquet", str(tmp_path)
-    scoring.score_requests(spark, source, tiny_dir, output, f"{output}/state", forget_after="7 days").awaitTermination()
-    assert scoring.reply_table(spark, output).read().count() == plan("stream_request_scoring")(spark, tiny_dir).count()
+def test_a_loan_added_later_is_flagged_without_another_overdraft(spark, tmp_path):
+    inbox, loans, output = (str(tmp_path / name) for name in ("inbox", "loans", "out"))
+    for loan_id, booked_account in ((1, 7), (2, 8)):
+        spark.sql(f"SELECT {loan_id}L AS loan_id, 7L AS account_id").write.parquet(loans, mode="append")
+        spark.sql(f"SELECT {booked_account}L AS account_id, -5D AS balance").write.parquet(inbox, mode="append")
+        accounts.flag_overdrawn_loans(spark, inbox, loans, output, f"{output}/state").awaitTermination()
+    flagged = accounts.overdrawn_table(spark, output).read().select("loan_id", "n_overdrafts")
+    assert sorted(flagged.collect()) == [(1, 1), (2, 1)]
+
+
+def test_a_refresh_pushes_its_accounts_into_the_scan_of_the_history(spark, tiny_dir, tmp_path, monkeypatch, capsys):
+    ledger, store = read_table(spark, tiny_dir, "ledger"), ProfileStore(spark, str(tmp_path))
+    store.apply(ledger, 1)
+    monkeypatch.setattr(profile_refresh, "materialize", lambda rows: rows.explain("formatted") or materialize(rows))
+    store.apply(ledger.where("account_id = 7001"), 2)
+    assert "EqualTo(account_id,7001)" in capsys.readouterr().out
 
 
 def test_a_stream_does_not_start_without_its_models(spark, tiny_dir, tmp_path):

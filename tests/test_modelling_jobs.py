@@ -12,8 +12,9 @@ import pandas as pd
 import pytest
 
 from riskloom import cli
-from riskloom.jobs import card_scoring, card_training, loan_training
+from riskloom.jobs import card_detection, card_scoring, card_training, loan_training
 from riskloom.jobs.loan_scoring import default_risk, score_loans
+from riskloom.models import tuning
 from riskloom.models.store import load_pipelines
 from riskloom.sources.schemas import CARD_FIELD_NAMES
 from riskloom.sources.tables import read_bank
@@ -24,6 +25,8 @@ from tests.support import average_precision, frame, plan, read, report, roc_auc,
 def started_jobs(spark, data_dir, dirty_dir, cards_path, tmp_path_factory) -> Iterator[dict[str, Future]]:
     """The result and output folder of the slow jobs, run side by side: boosting a small table leaves the cores idle."""
     jobs = {
+        "grid": partial(card_training.search_card_grids, spark, f"{data_dir}/card_txn.parquet"),
+        "card_study": partial(card_training.study_card_models, spark, cards_path, trials=1),
         "training": partial(loan_training.train_loan_models, spark, data_dir),
         "tuning": partial(loan_training.tune_loan_models, spark, data_dir, trials=3),
         "study": partial(loan_training.study_loan_tuning, spark, dirty_dir, trials=2, autoencoder_trials=3),
@@ -117,12 +120,97 @@ def test_card_cross_validation(result, name):
     assert (folds.mean_roc_auc > 0.8).all()
 
 
-def test_card_grid_search_marks_the_first_best_setting(spark, tiny_dir):
-    grid = frame(plan("card_grid_search")(spark, tiny_dir)).sort_values(["cv_score", "params"], ascending=[False, True])
-    assert grid.model_name.value_counts().to_dict() == {"boosted_trees": 27, "random_forest": 18}
-    assert {"trees=50,depth=5,split=2", "trees=50,depth=3,rate=0.01"} < set(grid.params)
-    np.testing.assert_allclose(grid.cv_score, np.stack(grid.fold_scores).mean(axis=1))
-    assert (grid.is_best == ~grid.model_name.duplicated()).all()
+@pytest.mark.parametrize("name", ["card_autoencoder_search"])
+def test_card_autoencoder_search(result, data_dir, name):
+    trials, n_usable = result.sort_values("trial_no", ignore_index=True), len(usable(read(data_dir, "card_txn")))
+    assert trials.trial_no.tolist() == list(range(20)) and (trials.n_train == n_usable - math.ceil(n_usable / 5)).all()
+    widths = np.stack(trials.widths)
+    assert (widths >= [16, 8, 4, 8, 16]).all() and (widths <= [64, 32, 16, 32, 64]).all()
+    assert not (widths % [8, 8, 4, 8, 8]).any() and set(trials.dropout) == {0.1, 0.2, 0.3, 0.4}
+    assert trials.l2.between(1e-5, 1e-3).all() and trials.learning_rate.between(1e-4, 1e-2).all()
+    assert trials.baseline_loss.nunique() == 1 and 0 < trials.loss.min() < 0.9 * trials.baseline_loss[0]
+    assert_tracks_the_best(trials.assign(loss=-trials.loss, best_so_far=-trials.best_so_far), "loss")
+
+
+@pytest.mark.parametrize("name", ["loan_autoencoder_search"])
+def test_loan_autoencoder_search(result, data_dir, name):
+    n_loans = len(read(data_dir, "loans"))
+    assert len(result) == 30 and (result.n_validation == math.ceil((n_loans - math.ceil(n_loans / 5)) / 10)).all()
+    assert set(result.n_layers) == {1, 2, 3} and set(result.bottleneck) == {4, 8, 12, 16}
+    assert set(result.batch_size) == {16, 32, 64, 128} and result.dropout.between(0, 0.5).all()
+    assert result.l2.between(1e-6, 1e-2).all() and result.learning_rate.between(1e-4, 1e-2).all()
+    assert result.score.between(0, 1).all() and result.score.nunique() > 5
+    assert_tracks_the_best(result, "score")
+
+
+def test_the_baseline_loss_is_that_of_the_training_means(spark):
+    rows = [(False, [0.0, 1.0]), (False, [2.0, 1.0]), (True, [4.0, 1.0]), (True, [1.0, 2.0])]
+    table = spark.createDataFrame(rows, "held_out boolean, features array<double>")
+    assert tuning.loss_of_answering_the_mean(table) == pytest.approx((9 + 0 + 0 + 1) / 4)
+
+
+@pytest.mark.parametrize("name", ["loan_scoring_job"])
+def test_scored_loans_rank_held_out_defaults(result, name):
+    test = result[result.data_split == "test"]
+    assert test.is_default.sum() >= 10 and roc_auc(test.is_default, test.probability) > 0.7
+
+
+@pytest.mark.parametrize("name", ["card_unlabelled_detection_job"])
+def test_detectors_find_fraud_without_labels(result, data_dir, name):
+    assert set(result.detector) == {"isolation_forest", "kmeans"}
+    for detector, quantile in (("isolation_forest", 0.998), ("kmeans", 0.99)):
+        own = result[result.detector == detector]
+        assert sorted(own.txn_id) == usable(read(data_dir, "card_txn").assign(fraud_label=0)).txn_id.tolist()
+        np.testing.assert_allclose(own.cutoff, own.raw_score.quantile(quantile))
+        scaled = (own.raw_score - own.raw_score.min()) / (np.ptp(own.raw_score) + 1e-8)
+        np.testing.assert_allclose(own.probability, scaled, atol=1e-12)
+        assert (own.prediction == (own.raw_score > own.cutoff)).all()
+        labelled = own.merge(usable(read(data_dir, "card_txn")))
+        assert roc_auc(labelled.fraud_label, labelled.raw_score) > 0.8
+
+
+@pytest.mark.parametrize("name", ["card_detector_study"])
+def test_detector_study(result, data_dir, name):
+    cards = usable(read(data_dir, "card_txn"))
+    assert_consistent(result, len(cards))
+    assert set(result.model_name) == {"lof", "isolation_forest", "kmeans"} and (result.roc_auc > 0.75).all()
+    assert (result.n_train + result.n_test == len(cards)).all()
+    assert (result.n_fitted + result.fp + result.tn == (cards.fraud_label == 0).sum()).all()
+
+
+@pytest.mark.parametrize(("separator", "encoding"), [("|", "ISO-8859-1"), ("\t", "UTF-16LE")])
+def test_a_detector_from_an_unlabelled_export_scores_raw_payments(spark, cards_path, tmp_path, separator, encoding):
+    export, store = tmp_path / "cards.csv", str(tmp_path / "store")
+    cards = pd.read_parquet(cards_path).drop(columns=["txn_id", "fraud_label"]).assign(remarqué="é")
+    cards.rename(columns=CARD_FIELD_NAMES).to_csv(export, index=False, sep=separator, encoding=encoding)
+    settings = {"components": ["v10", "v2"], "csv_options": {"sep": separator, "encoding": encoding}}
+    trained = frame(card_detection.detect_unlabelled(spark, str(export), store, ["isolation_forest"], **settings))
+    rescored = frame(card_scoring.score_cards(spark, cards_path, store, str(tmp_path / "out")))
+    assert len(trained) == 998
+    np.testing.assert_allclose(*(each.sort_values("txn_id").probability for each in (trained, rescored)), atol=1e-6)
+
+
+def test_the_outlier_factor_is_ranked_beside_other_models(spark, cards_path, tmp_path):
+    cli.main(["train-cards", cards_path, str(tmp_path), "--models", "lof", "isolation_forest", "--seed", "7"])
+    comparison = report(run_folder(spark, tmp_path), "model_comparison").set_index("model_name")
+    assert len(comparison) == 2 and comparison.roc_auc["lof"] > 0.9
+
+
+def test_a_backtest_needs_labels(spark, cards_path, tiny_dir, tmp_path):
+    unlabelled = pd.read_parquet(cards_path).drop(columns="fraud_label")
+    unlabelled.to_parquet(tmp_path / "cards.parquet")
+    unlabelled.rename(columns=CARD_FIELD_NAMES).to_csv(tmp_path / "cards.csv")
+    for name in ("cards.parquet", "cards.csv"):
+        with pytest.raises(ValueError, match="fraud_label"):
+            card_scoring.backtest_cards(spark, str(tmp_path / name), tiny_dir, str(tmp_path / "out"))
+
+
+def test_the_models_of_a_study_score_raw_payments(spark, cards_path, tmp_path, started_jobs):
+    comparison, store = started_jobs["card_study"].result()
+    scored = frame(card_scoring.score_cards(spark, cards_path, str(store), str(tmp_path)))
+    test = frame(card_training.card_dataset(spark.read.parquet(cards_path)).rows.where("data_split = 'test'"))
+    found = {name: roc_auc(own.label, own.probability) for name, own in scored.merge(test).groupby("model_name")}
+    assert found == pytest.approx(dict(zip(comparison.model_name, comparison.roc_auc)), abs=1e-3)
 
 
 def test_models_trained_from_csv_on_the_command_line_score_tables_and_requests(spark, cards_path, tiny_dir, tmp_path):
@@ -220,7 +308,9 @@ def test_loan_tuning(spark, started_jobs):
         assert_tracks_the_best(trials, "cv_score")
         assert trials.params.nunique() == 3 and trials.cv_score.max() > 0.3
         written = report(run_folder(spark, store), f"{name}_trials")
-        assert written.params.map(json.loads).map(len).eq(6).all() and (written.state == "COMPLETE").all()
+        saved = json.loads((run_folder(spark, store) / f"models/{name}/pipeline.json").read_text())["details"]["params"]
+        assert written.params[written.is_best].map(json.loads).tolist() == [saved] and "min_leaf" in saved
+        assert (written.state == "COMPLETE").all()
 
 
 def test_loan_study_bundles_a_forest_that_scores(spark, dirty_dir, tmp_path, started_jobs):
@@ -235,3 +325,11 @@ def test_loan_study_bundles_a_forest_that_scores(spark, dirty_dir, tmp_path, sta
     assert set(details) == {"features", "params", "cutoff", "metrics"}
     scored = frame(score_loans(spark, dirty_dir, str(store), str(tmp_path), "deployment", threshold=0.1))
     assert len(scored) == n_loans and (scored.prediction == (scored.probability >= 0.1)).all()
+
+
+def test_card_grid_search_marks_the_first_best_setting(started_jobs):
+    grid = started_jobs["grid"].result()[0].sort_values(["cv_score", "params"], ascending=[False, True])
+    assert grid.model_name.value_counts().to_dict() == {"boosted_trees": 27, "random_forest": 18}
+    assert {"trees=50,depth=5,split=2", "trees=50,depth=3,rate=0.01"} < set(grid.params)
+    np.testing.assert_allclose(grid.cv_score, np.stack(grid.fold_scores).mean(axis=1))
+    assert (grid.is_best == ~grid.model_name.duplicated()).all() and (grid.cv_score[grid.is_best] >= 0.45).all()

@@ -1,4 +1,4 @@
-"""The learners themselves: they find a planted signal, repeat, agree across code paths and survive saving."""
+"""The learners: they find a planted signal, repeat on any cluster, keep their settings and survive saving."""
 
 from dataclasses import replace
 
@@ -7,17 +7,18 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
 from riskloom.jobs.card_training import card_dataset
-from riskloom.models import autoencoder, classifiers, isolation, network, trial_lanes, tuning
+from riskloom.models import autoencoder, base, classifiers, cross_validation, network, tuning
 from riskloom.models.autoencoder import AutoencoderSpec, mirrored_widths
 from riskloom.models.base import Classifier, Examples
 from riskloom.models.classifiers import BoostingSpec, ForestSpec, LogisticSpec, MllibClassifier
-from riskloom.models.cross_validation import cross_validate
 from riskloom.models.isolation import IsolationSpec, expected_path_length
 from riskloom.models.kmeans import KMeansSpec
-from riskloom.models.small_fits import BinnedTable
+from riskloom.models.mllib_trees import GrownTree
 from riskloom.models.store import EXPORTED_PATH_LENGTH, load_pipelines
+from riskloom.models.trees import LEAF
 from riskloom.operators.sampling import hold_out
 from tests.support import assert_same_rows, frame, model_inputs, plan, read, roc_auc, usable
 
@@ -69,51 +70,79 @@ def test_row_weights_decide_between_contradicting_rows(spark, spec):
     assert spec.fit(Examples.of(rows)).transform(rows).where("prediction != features[0]").isEmpty()
 
 
-def test_boosting_within_a_task_is_the_same_method_as_across_the_cluster(spark, monkeypatch):
-    random = np.random.default_rng(6)
-    vectors = random.integers(0, 12, (600, 5)).astype(float)
-    labels = (vectors[:, 0] * vectors[:, 1] / 20 - vectors[:, 2] / 3 + random.normal(size=600) > 1).astype(int)
-    rows = spark.createDataFrame(pd.DataFrame({"row_key": range(600), "label": labels, "features": vectors.tolist()}))
-    spec = BoostingSpec(rounds=6, depth=3, rate=0.3)
-    trial = trial_lanes.trial_of(spec)
-    in_task = trial.score(list(trial.grow(BinnedTable(vectors, labels))), vectors)
-    monkeypatch.setattr(classifiers, "FEWEST_ROWS_PER_TASK", 200)
-    across_cluster = spec.fit(Examples.of(rows))
-    assert isinstance(across_cluster, MllibClassifier)
-    scored = frame(across_cluster.transform(rows)).sort_values("row_key")
-    np.testing.assert_allclose(scored.probability, in_task, rtol=1e-9, atol=1e-9)
-
-
-def test_cross_validation_gives_like_results_in_lanes_and_across_the_cluster(dataset, monkeypatch):
-    specs = [ForestSpec(trees=15, depth=4, weights="balanced_per_tree"), BoostingSpec(rounds=4, depth=2)]
-    in_lanes = frame(trial_lanes.cross_validate_in_lanes(dataset.train, specs, folds=3))
-    monkeypatch.setattr(trial_lanes, "MAX_CELLS", 0)
-    with pytest.raises(ValueError, match="too large"):
-        trial_lanes.cross_validate_in_lanes(dataset.train, specs, folds=3)
-    across_cluster = frame(cross_validate(dataset.train, specs, folds=3))
-    assert len(in_lanes) == 6 and (in_lanes.groupby("trial_no").n_cases.sum() == dataset.train.size).all()
-    assert_same_rows(
-        *[found[["trial_no", "fold_no", "n_cases", "roc_auc"]] for found in (in_lanes, across_cluster)], 0.02
-    )
+@pytest.mark.parametrize("spec", SPECS[1:], ids=lambda spec: type(spec).__name__)
+def test_a_model_follows_its_seed_and_not_the_core_count(spark, monkeypatch, spec):
+    noise = ", ".join(f"hash(id, {n}) / 2e9 + (id % 9 = 0)::int" for n in range(6))
+    rows = spark.range(12_000).selectExpr("id AS row_key", "(id % 9 = 0)::int AS label", f"array({noise}) AS features")
+    assert base.partition_count(12_000) == 4
+
+    def probabilities(cores: int, seed: int) -> np.ndarray:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = spec.fit(Examples.of(rows.repartition(cores), seed))
+        return frame(model.transform(rows.where("row_key < 500"))).sort_values("row_key").probability.to_numpy()
+
+    on_few_cores = probabilities(2, seed=1)
+    np.testing.assert_allclose(probabilities(8, seed=1), on_few_cores, atol=1e-9)
+    assert not np.allclose(probabilities(2, seed=5), on_few_cores)
+
+
+def test_all_models_of_a_job_share_one_layout(dataset, monkeypatch):
+    layouts, store = [], base.materialize
+    monkeypatch.setattr(base, "materialize", lambda rows: layouts.append(rows) or store(rows))
+    examples = replace(dataset.train)
+    for spec in (LogisticSpec(max_iterations=2), ForestSpec(2, 2), BoostingSpec(2, 2), KMeansSpec(2, 2)):
+        spec.fit(examples)
+    assert len(layouts) == 1
+
+
+@pytest.mark.parametrize("spec", SPECS[1:3], ids=lambda spec: type(spec).__name__)
+def test_flattened_trees_are_the_trees_that_mllib_grew(spark, dataset, spec):
+    examples = dataset.train
+    fitted = classifiers.train(spec.estimator(7), examples, spec.class_weights(examples.negatives, examples.positives))
+    flattened, original = spec.assemble(GrownTree.all_of(spark, fitted), examples.width), MllibClassifier(fitted)
+    assert_same_rows(*(frame(model.transform(examples.rows).drop("features")) for model in (flattened, original)))
+    np.testing.assert_allclose(flattened.importances(), original.importances(), atol=1e-12)
+
+
+def test_minimum_split_and_minimum_leaf_hold_separately(spark):
+    columns = "id AS row_key", "pmod(hash(id), 2) AS label", "array(sin(id), cos(id)) AS features"
+    rows = spark.range(600).selectExpr(*columns)
+    spec = ForestSpec(trees=5, depth=15, min_split=30, min_leaf=2, features="all")
+    grown = classifiers.grow(spec, Examples.of(rows))
+    sizes = np.concatenate([tree.n_rows[tree.kept_nodes(spec.min_split)] for tree in grown])
+    is_leaf = np.concatenate([tree.feature for tree in spec.assemble(grown, 2).trees]) == LEAF
+    assert sizes[~is_leaf].min() >= 30 and sizes[is_leaf].min() == 2
+    assert sizes[is_leaf].sum() == sum(tree.n_rows[0] for tree in grown)
 
 
-def test_a_restarted_search_of_a_large_table_runs_only_the_missing_fits(dataset, tmp_path, monkeypatch):
-    monkeypatch.setattr(trial_lanes, "MAX_CELLS", 0)
-    shallow, deep = ForestSpec(trees=3, depth=1), ForestSpec(trees=3, depth=3)
-    first = tuning.search_trees(dataset.train, {"forest": [shallow]}, folds=2, trials_folder=str(tmp_path))
-    fitted, fit = [], ForestSpec.fit
-    monkeypatch.setattr(ForestSpec, "fit", lambda spec, examples: fitted.append(spec) or fit(spec, examples))
-    second = tuning.search_trees(dataset.train, {"forest": [shallow, deep]}, folds=2, trials_folder=str(tmp_path))
-    assert fitted == [deep, deep] and second.fold_scores["forest"][0] == first.fold_scores["forest"][0]
+def test_balancing_per_tree_evens_out_each_tree_s_own_sample(dataset):
+    def root_probabilities(weights: str) -> set[float]:
+        return {tree.value[0] for tree in ForestSpec(trees=8, depth=0, weights=weights).fit(dataset.train).trees}
 
-    relabelled = Examples.of(dataset.train.rows.selectExpr("row_key", "1 - label AS label", "features"))
-    tuning.search_trees(relabelled, {"forest": [shallow]}, folds=2, trials_folder=str(tmp_path))
-    assert fitted[2:] == [shallow, shallow]
+    assert root_probabilities("balanced_per_tree") == {0.5} != root_probabilities("balanced")
 
 
-def test_isolation_trees_drawn_from_a_pool_get_full_samples(spark, monkeypatch):
-    monkeypatch.setattr(isolation, "POOL_FACTOR", 1)
-    copies = spark.range(20_000).selectExpr("id AS row_key", "0 AS label", "array(1D) AS features")
+def test_a_search_shares_its_fits_and_resumes_with_the_missing_ones(dataset, tmp_path, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(cross_validation, "grow", lambda spec, on: fitted.append(spec) or classifiers.grow(spec, on))
+
+    def search(examples: Examples, *specs, folder: str = "trials") -> list:
+        found = tuning.search_trees(examples, {"model": specs}, folds=2, trials_folder=str(tmp_path / folder))
+        return found.fold_scores["model"]
+
+    short, long, forest = BoostingSpec(rounds=2, depth=1), BoostingSpec(rounds=5, depth=1), ForestSpec(3, 3)
+    first = search(dataset.train, short, long)
+    assert fitted == [long, long]
+    assert search(dataset.train, short, long, forest)[:2] == first and fitted[2:] == [forest, forest]
+    np.testing.assert_allclose(search(dataset.train, short, folder="alone"), first[:1])
+
+    search(Examples.of(dataset.train.rows.selectExpr("row_key", "1 - label AS label", "features")), short)
+    assert fitted[4:] == [short] * 4
+
+
+@pytest.mark.parametrize("n_rows", [100, 300_000])
+def test_isolation_trees_get_full_samples_at_any_size(spark, n_rows):
+    copies = spark.range(n_rows).selectExpr("id AS row_key", "0 AS label", "array(1D) AS features")
     forest = IsolationSpec(trees=20, sample_size=64).fit(Examples.of(copies))
     # Equal rows cannot be split, so each tree is one leaf that tells how many rows it was given.
     assert [list(tree.value) for tree in forest.trees] == [[expected_path_length(64)]] * 20
@@ -158,7 +187,7 @@ def test_backpropagation_matches_finite_differences():
 
 @pytest.mark.parametrize("parts_per_sum", [200, 2])
 def test_averaging_over_shards_learns_a_low_dimensional_structure(spark, monkeypatch, parts_per_sum):
-    monkeypatch.setattr(autoencoder, "FEWEST_SHARD_ROWS", 500)
+    monkeypatch.setattr(base, "MOST_ROWS_PER_TASK", 500)
     monkeypatch.setattr(autoencoder, "MAX_PARTS_PER_SUM", parts_per_sum)
     random = np.random.default_rng(9)
     vectors = np.vstack([random.normal(size=(2000, 3)) @ random.normal(size=(3, 12)), random.normal(0, 1.7, (100, 12))])
@@ -185,6 +214,16 @@ def test_a_restarted_autoencoder_search_trains_only_the_missing_trials(dataset,
     assert asked_for == [2] and set(first.loss) < set(second.loss)
 
 
+def test_a_small_model_loads_from_a_large_table(spark, tiny_dir, tmp_path):
+    trees = spark.read.parquet(f"{tiny_dir}/saved_trees.parquet")
+    others = trees.join(spark.range(300)).selectExpr("string(id) AS model_name", "tree_no", "nodes")
+    writer = trees.union(others).write.option("parquet.enable.dictionary", "false")
+    writer.parquet(str(tmp_path / "saved_trees.parquet"), compression="none")
+    pq.write_table(pq.read_table(f"{tiny_dir}/saved_models.parquet"), tmp_path / "saved_models.parquet")
+    assert sum(part.stat().st_size for part in (tmp_path / "saved_trees.parquet").iterdir()) > 64 * 1024**2
+    assert load_pipelines(spark, str(tmp_path), ["boosted_trees"]) == load_pipelines(spark, tiny_dir, ["boosted_trees"])
+
+
 @pytest.mark.parametrize(
     "damage", [lambda nodes: nodes[:-1], lambda nodes: [{**nodes[0], "feature": "v99"}, *nodes[1:]]]
 )

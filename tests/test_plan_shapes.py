@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import runtime
+from riskloom.operators import accounts
 from riskloom.operators.card_features import usable_payments, with_model_inputs
+from riskloom.operators.loan_features import fit_loan_features
 from riskloom.operators.ordering import cumulative_counts, running_totals
-from riskloom.sources.tables import read_table
-from tests.support import plan
+from riskloom.sources.tables import read_bank, read_table
+from tests.support import assert_same_rows, frame, plan
 
 
 @pytest.fixture
@@ -110,6 +112,31 @@ def test_scans_are_pruned_and_filtered(spark, tiny_dir, explained):
     assert "In(model_name" in vote and "amount" not in vote and "Join" not in vote
 
 
+@pytest.mark.parametrize(("hot_account_rows", "scans"), [(10**6, 2), (100, 3)])
+def test_the_feature_table_scans_the_ledger_at_most_three_times(spark, tiny_dir, monkeypatch, hot_account_rows, scans):
+    (loans, ledger), rows_read = read_bank(spark, tiny_dir), spark.sparkContext.accumulator(0)
+    expected = frame(fit_loan_features(loans, ledger)[0].drop("category_shares"))
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(accounts, "HOT_ACCOUNT_ROWS", hot_account_rows)
+    table, _ = fit_loan_features(loans, ledger.mapInArrow(counting, ledger.schema))
+    assert_same_rows(frame(table.drop("category_shares")), expected)
+    assert rows_read.value == scans * ledger.count()
+
+
+@pytest.mark.parametrize("n_types", [3, 10_001])
+def test_any_number_of_categories_gets_its_shares(spark, n_types):
+    ledger = spark.range(n_types).selectExpr("id AS trans_id", "least(id, 1) AS account_id", "string(id) AS trans_type")
+    shares = frame(accounts.category_shares(ledger))
+    assert len(shares) == 2 * n_types and shares.groupby("account_id").share.sum().tolist() == pytest.approx([1, 1])
+    table, state = fit_loan_features(spark.range(2).toDF("account_id"), ledger)
+    assert state.categories.count() == n_types == sum(len(row.category_shares) for row in table.collect())
+
+
 def test_a_payload_is_parsed_once(spark, tiny_dir, explained):
     assert explained(plan("request_validation")(spark, tiny_dir)).count("parseJson") == 1
 
