@@ -125,7 +125,7 @@ def _search(
 ) -> DataFrame:
     tables, digits = block_tables(radius, classes.count()), F.hex("fingerprint")
     keys = [F.xxhash64(*[F.substring(digits, block.start + 1, len(block)) for block in table]) for table in tables]
-    patterns = ["".join("f" if any(at in block for block in table) else "0" for at in range(DIGITS)) for table in tables]
+    patterns = ["f" if any(at in block for block in table) else "0" for table in tables for at in range(DIGITS)]
     masks = _lanes(bytes.fromhex("".join(patterns)))
 
     def matches(rows: pa.RecordBatch, pairs: Pairs) -> Matches:

@@ -1,4 +1,4 @@
-"""Arrow and NumPy building blocks for the work that operators do inside a task, on a few megabytes of text at a time."""
+"""Arrow and NumPy building blocks for the work that operators do inside a task, on a megabyte of text at a time."""
 
 from collections.abc import Callable, Iterator
 from functools import cache, cached_property

@@ -168,7 +168,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, languages: list[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, that score at least ``min_score`` for a learned language, or for one of ``languages``."""
+    """The rows, unchanged, that score at least ``min_score`` for a learned language, or for one of ``languages``.
+
+    A model that knows no language can tell only that a text has no letter, and keeps all others.
+    """
+    if model.languages == [UNDETERMINED] and not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = [language for language in languages or model.languages if language != UNDETERMINED]
     verdict = model.identify(F.col("text"))
     return docs.where(verdict["lang_pred"].isin(wanted) & (verdict["score"] >= min_score))

@@ -63,7 +63,7 @@ def pack(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` end to end, ``n_tokens``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per ``sequence_id``: its ``ids`` end to end, ``n_tokens``, the ``doc_ids`` and their ``lengths``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     gathered = packed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
     return gathered.select(

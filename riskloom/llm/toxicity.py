@@ -149,7 +149,7 @@ def _summed(name: str) -> Column:
 
 
 def _telling_terms(counts: DataFrame, max_terms: int) -> list[Row]:
-    """For each ``left_out`` fold, the words and stems with the most evidence, and how many clean uses each can spare."""
+    """For each ``left_out`` fold, the words and stems with the most evidence, and the clean uses each can spare."""
     lengths = from_to(SHORTEST_STEM, F.least(F.length("text"), F.lit(LONGEST_STEM)))
     stems = (
         counts.withColumn("length", F.explode(lengths))

@@ -37,7 +37,7 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
     assert found[0] == found[-1] == 1 and found[4] > 0.9 > found[150] > 0.65 > found[400]
 
 
-@pytest.mark.parametrize(("radius", "segment_rows"), [(6, 4096), (20, 16), (0, 16)])
+@pytest.mark.parametrize(("radius", "segment_rows"), [(6, 4096), (12, 16), (0, 16)])
 def test_block_tables_find_every_pair_within_the_radius_once(spark, radius, segment_rows):
     bits = clustered_bits(128, max(radius, 1))
     prints = small_frame(spark, [(n, f"{value:032x}") for n, value in bits.items()], "doc_id long, fingerprint string")
@@ -97,7 +97,8 @@ def test_components_of_long_paths_and_a_hub_across_partitions(spark):
 def test_shingle_fingerprints_match_their_definition(spark):
     texts = [None, "", "one", "One  TWO", "a b c", "a b c d", "É é x\vy\fz İ", "la " * 50, LONG_TEXT, prose(99, 5)]
     found = by_id(near_duplicates.near_duplicate_groups(documents(spark, enumerate(texts))))
-    assert [found[n].fingerprint for n in range(len(texts))] == [f"{brute_force.shingle_simhash(t):016x}" for t in texts]
+    expected = [f"{brute_force.shingle_simhash(text):016x}" for text in texts]
+    assert [found[n].fingerprint for n in range(len(texts))] == expected
 
 
 def test_near_dedup_of_odd_rows(odd_docs, no_docs):

@@ -57,3 +57,4 @@ def test_odd_rows(odd_docs, no_docs, model):
 def test_without_labels_everything_is_undetermined(odd_docs):
     model = fit_language_model(odd_docs.withColumn("lang", F.lit(None)))
     assert set(tally(identify_languages(odd_docs, model), "lang_pred", "score")) == {("und", 0)}
+    assert keep_identified(odd_docs, model).count() == 6

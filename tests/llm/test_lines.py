@@ -40,7 +40,8 @@ def test_runs_are_compacted_by_level_and_joined_without_being_shuffled(spark, tm
 
 def test_a_later_delivery_loses_the_lines_that_the_index_knows(spark, tmp_path):
     def deliver(texts: dict) -> dict:
-        cleaned = dedup_lines(documents(spark, texts), min_documents=2, batches=1, index=LineIndex(spark, str(tmp_path)))
+        index = LineIndex(spark, str(tmp_path))
+        cleaned = dedup_lines(documents(spark, texts), min_documents=2, batches=1, index=index)
         return dict(cleaned.select("doc_id", "text").collect())
 
     new_line = prose(9, 8)

@@ -16,7 +16,8 @@ LABELS = "doc_id bigint, quality int"
 def text_of(n: int, language: str) -> str:
     """Clean prose for even numbers, and for odd ones one of three kinds of junk."""
     text = prose(60, n, language)
-    return [text.upper().replace(" ", "!! "), text.replace(" ", " | "), f"{prose(2, n)} " * 30][n % 3] if n % 2 else text
+    junk = [text.upper().replace(" ", "!! "), text.replace(" ", " | "), f"{prose(2, n)} " * 30]
+    return junk[n % 3] if n % 2 else text
 
 
 def test_updates_follow_the_published_rule():

@@ -4,19 +4,18 @@ import zlib
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from riskloom.llm import queries
+from riskloom.llm import queries, sql
 from riskloom.llm.tokens import END_ID, default_tokenizer_file
 from riskloom.runtime import concurrently
 from riskloom.sources.tables import read_table
 from tests.llm import brute_force
 from tests.llm.corpora import tally
-from tests.support import assert_same_rows, frame, read, roc_auc
+from tests.support import assert_same_rows, frame, read, roc_auc, run_sql
 from tests.test_lost_executors import losing_executor_state
 
 QUERIES = (
@@ -47,6 +46,15 @@ def texts(data_dir) -> dict[int, str]:
     return read(data_dir, "documents").set_index("doc_id").text.to_dict()
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(queries.substring_dedup, sql.SUBSTRING_DEDUP), (queries.line_dedup, sql.LINE_DEDUP)],
+    ids=["substrings", "lines"],
+)
+def test_a_query_matches_its_sql(results, data_dir, query, statement):
+    assert_same_rows(results[query].reset_index(), frame(run_sql(statement, data_dir)))
+
+
 def test_substring_dedup(results, texts):
     kept = brute_force.without_repeats(texts, 20)
     expected = {doc_id: brute_force.sha256(" ".join(words)) for doc_id, words in kept.items()}
@@ -146,5 +154,5 @@ def test_the_stages_cope_with_odd_rows(spark, odd_docs, tiny_dir):
 def test_an_empty_table_passes_through_the_pipeline(spark, tiny_dir, tmp_path):
     for name in ("documents", "benchmark"):
         read_table(spark, tiny_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
-    packed: pd.DataFrame = frame(corpus_pipeline.run(spark, str(tmp_path)))
+    packed = frame(corpus_pipeline.run(spark, str(tmp_path)))
     assert packed.empty and "sequence_id" in packed.columns
