@@ -97,6 +97,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Plan a file scan once, without storing it: every reader gets the same rows in the same partitions and order."""
+    scan, spark = rows._jdf, rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block."""

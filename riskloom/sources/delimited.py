@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import finite_sql
 from riskloom.functions.text import clean_text, strip
-from riskloom.runtime import lookup, materialize
+from riskloom.runtime import lookup, pinned
 from riskloom.sources import files
 from riskloom.sources.schemas import CARD_FIELD_NAMES, CARD_MEASURES, FRAUD_LABEL
 
@@ -133,10 +133,11 @@ def read_lines(
 ) -> DataFrame:
     """Read export files as numbered lines for :func:`parse_lines`, matching each file's header to the layout.
 
-    Columns may come in any order. A missing file, or a header that lacks a required column, is an error.
+    Columns may come in any order. A missing file, or a header that lacks a required column, is an error. The files
+    are read twice, first only to count their lines, and are never copied.
     """
     text, decoded = _read_text(spark, paths, options or {})
-    lines = materialize(
+    lines = pinned(
         text.select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split"),
