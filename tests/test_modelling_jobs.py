@@ -2,8 +2,10 @@
 
 import json
 import math
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -20,6 +22,9 @@ from riskloom.sources.schemas import CARD_FIELD_NAMES
 from riskloom.sources.tables import read_bank
 from tests.support import average_precision, frame, plan, read, report, roc_auc, run_folder, usable
 
+# The full boosting grid takes some 27,000 Spark jobs, so without FULL_SEARCHES it runs with a tenth of its rounds.
+ROUNDS_DIVISOR = 1 if os.environ.get("FULL_SEARCHES") else 10
+
 
 @pytest.fixture(scope="module")
 def started_jobs(spark, data_dir, dirty_dir, cards_path, tmp_path_factory) -> Iterator[dict[str, Future]]:
@@ -36,7 +41,9 @@ def started_jobs(spark, data_dir, dirty_dir, cards_path, tmp_path_factory) -> It
     def run(name: str, output: Path) -> tuple[pd.DataFrame, Path]:
         return frame(jobs[name](str(output))), output
 
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    boosters = [replace(spec, rounds=spec.rounds // ROUNDS_DIVISOR) for spec in tuning.GRIDS["boosted_trees"]]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(jobs)) as pool:
+        patch.setitem(tuning.GRIDS, "boosted_trees", boosters)
         yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in jobs}
 
 
@@ -241,7 +248,7 @@ def test_settings_and_scaling_are_chosen_on_the_command_line(spark, cards_path,
     options = ["--models", "random_forest", "--scaling", "standard", "--params", '{"random_forest": {"trees": 3}}']
     cli.main(["train-cards", cards_path, str(tmp_path), *options])
     forest = load_pipelines(spark, str(tmp_path))["random_forest"]
-    assert forest.model.fitted.getNumTrees == forest.details["params"]["trees"] == 3
+    assert len(forest.model.trees) == forest.details["params"]["trees"] == 3
     train = frame(card_training.card_dataset(spark.read.parquet(cards_path)).rows.where("data_split = 'train'"))
     np.testing.assert_allclose(forest.scaler.centres, train[forest.scaler.columns].mean())
 
@@ -330,6 +337,6 @@ def test_loan_study_bundles_a_forest_that_scores(spark, dirty_dir, tmp_path, sta
 def test_card_grid_search_marks_the_first_best_setting(started_jobs):
     grid = started_jobs["grid"].result()[0].sort_values(["cv_score", "params"], ascending=[False, True])
     assert grid.model_name.value_counts().to_dict() == {"boosted_trees": 27, "random_forest": 18}
-    assert {"trees=50,depth=5,split=2", "trees=50,depth=3,rate=0.01"} < set(grid.params)
+    assert {"trees=50,depth=5,split=2", f"trees={50 // ROUNDS_DIVISOR},depth=3,rate=0.01"} < set(grid.params)
     np.testing.assert_allclose(grid.cv_score, np.stack(grid.fold_scores).mean(axis=1))
     assert (grid.is_best == ~grid.model_name.duplicated()).all() and (grid.cv_score[grid.is_best] >= 0.45).all()
