@@ -144,7 +144,7 @@ def _mean_change(examples: DataFrame, n_shards: int, learner: Ftrl, state: np.nd
         z, n = (own - state)[:, changed]
         return pa.table({"feature": changed, "z": z, "n": n})
 
-    valid = examples.withColumn("text", F.make_valid_utf8("text"))
+    valid = examples.withColumn("text", F.make_valid_utf8("text")).repartitionById(n_shards, "shard")
     changes = valid.groupBy("shard").applyInArrow(on_executors(train), "feature bigint, z double, n double")
     summed = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
     change = np.zeros_like(state)

@@ -11,6 +11,7 @@ a third of the corpus shares costs its counter two records per block.
 
 import math
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -79,11 +80,9 @@ def remove_repeats(
 
     replies = None
     for half, length in pairwise([None, *level_lengths(window)]):
-        if length < window:
-            replies = answer(on_blocks(lambda block: block.sightings(half, length), replies, PACKETS), 2, _repeated)
-        else:
-            replies = answer(on_blocks(lambda block: block.claims(half, length), replies, PACKETS), 5, _later)
-    return on_blocks(lambda block: block.without_repeats(window, keep_spacing), replies, RESULT)
+        ask, n_fields, judge = (_Block.sightings, 2, _repeated) if length < window else (_Block.claims, 5, _later)
+        replies = answer(on_blocks(partial(ask, half=half, length=length), replies, PACKETS), n_fields, judge)
+    return on_blocks(partial(_Block.without_repeats, length=window, keep_spacing=keep_spacing), replies, RESULT)
 
 
 def level_lengths(window: int) -> list[int]:
