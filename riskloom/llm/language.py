@@ -53,7 +53,9 @@ NO_LETTER, OTHER_SCRIPT = 0, 1
 N_SCRIPTS = len(SCRIPT_RANGES) + 2
 # A language is a candidate for a script that at least this share of its words are in.
 MIN_SCRIPT_SHARE = 0.02
-N_GRAMS = 2**17
+GRAM_BITS = 17
+N_GRAMS = 2**GRAM_BITS
+NO_GRAM = 0
 LONGEST_GRAM = 4
 # The weight of all languages' n-gram shares in each language's own, which keeps an unseen n-gram possible.
 POOLED_SHARE = 0.02
@@ -88,7 +90,7 @@ class LanguageModel:
         ids, text_no = words.ids[lettered], words.text_no[lettered]
         counts = np.bincount(text_no, minlength=n_texts)
 
-        scores = self._word_scores(spelling)[:, ids]
+        scores = self._word_scores(spelling).take(ids, axis=1)
         scores[:, kernels.starts_of_runs(text_no)] += self.log_priors[:, None]
         path = viterbi(scores, counts, penalty)
 
@@ -112,15 +114,14 @@ class LanguageModel:
 
     def _word_scores(self, spelling: "_Spelling") -> np.ndarray:
         """Log odds against the best language, by language and word. A script that no language uses says nothing."""
-        word_no, gram = spelling.grams()
-        is_candidate = self.scripts[:, spelling.script]
-        scores = np.full(is_candidate.shape, -np.inf)
+        grams, is_candidate = spelling.grams(), self.scripts[:, spelling.script]
+        scores = np.full(is_candidate.shape, -np.inf, np.float32)
         for language in np.flatnonzero(is_candidate.any(axis=1)):
-            sums = np.bincount(word_no, self.log_shares[language, gram], len(spelling.script))
+            sums = np.add.reduceat(sum(map(self.log_shares[language].take, grams)), spelling.offsets[:-1])
             scores[language] = np.where(is_candidate[language], sums / LONGEST_GRAM, -np.inf)
         scores[:, ~is_candidate.any(axis=0)] = 0
         scores -= scores.max(axis=0)
-        return np.where(is_candidate, np.maximum(scores, -MAX_WORD_EVIDENCE), scores).astype(np.float32)
+        return np.where(is_candidate, np.maximum(scores, -MAX_WORD_EVIDENCE), scores)
 
 
 def fit_language_model(
@@ -145,7 +146,7 @@ def fit_language_model(
     )
     counts = np.zeros((len(languages), N_SCRIPTS + N_GRAMS))
     counts.flat[found["cell"].to_numpy()] = found["n"].to_numpy()
-    counts[:, NO_LETTER] = 0
+    counts[:, [NO_LETTER, N_SCRIPTS + NO_GRAM]] = 0
     scripts, grams = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in np.hsplit(counts, [N_SCRIPTS]))
     shares = (1 - POOLED_SHARE) * grams + POOLED_SHARE * grams.mean(axis=0)
     log_shares = np.log(shares, out=np.zeros_like(shares), where=shares > 0).astype(np.float32)
@@ -190,16 +191,17 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarra
     edges = kernels.offsets_of(np.bincount(step))
     slot, best = edges[step] + rank[text_no], np.empty_like(scores, order="C")
     best[:, slot] = scores
-    steps = list(zip([None, *edges[:-2].tolist()], edges[:-1].tolist(), edges[1:].tolist()))
+    # Where the words of the step before begin, and where those of the step itself begin and end.
+    steps = [memoryview(bounds) for bounds in (edges[:-2], edges[1:-1], edges[2:])]
 
-    for before, start, stop in steps:
+    best -= best.max(axis=0)
+    for before, start, stop in zip(*steps):
         here = best[:, start:stop]
-        if before is not None:
-            here += np.maximum(best[:, before : before + stop - start], -penalty)
+        here += np.maximum(best[:, before : before + stop - start], -penalty)
         here -= np.maximum.reduce(here)
 
     path, may_stay, slots = best.argmax(axis=0), best >= -penalty, np.arange(len(slot))
-    for before, start, stop in reversed(steps[1:]):
+    for before, start, stop in zip(*map(reversed, steps)):
         earlier, later = slice(before, before + stop - start), path[start:stop]
         np.copyto(path[earlier], later, where=may_stay[later, slots[earlier]])
     return path[slot]
@@ -220,20 +222,19 @@ class _Spelling:
     def __init__(self, vocabulary: pa.Array):
         points, offsets = kernels.code_points(pc.binary_join_element_wise("", pc.utf8_lower(vocabulary), "", " "))
         scripts = _script_of_code_point()[points]
-        self.script = np.maximum.reduceat(scripts, offsets[:-1])
-        self._letters = np.where(scripts == NO_LETTER, 0, points).astype(np.uint32)
-        self._word_no = np.repeat(np.arange(len(vocabulary), dtype=np.int32), np.diff(offsets))
+        self.offsets, self.script = offsets, np.maximum.reduceat(scripts, offsets[:-1])
+        self._letters = points * (scripts != NO_LETTER)
 
-    def grams(self) -> tuple[np.ndarray, np.ndarray]:
-        """The word and the hash of every n-gram that holds a letter."""
-        hashes, word_nos, grams = np.zeros_like(self._letters), [], []
+    def grams(self) -> list[np.ndarray]:
+        """By length, the hash of the n-gram at each character; ``NO_GRAM`` if it leaves its word or has no letter."""
+        hashes, grams, past_the_end = np.zeros_like(self._letters), [], []
         for extra in range(LONGEST_GRAM):
             hashes = (hashes + np.roll(self._letters, -extra)) * np.uint32(0x9E3779B1)
-            counted = (hashes != 0) & (np.arange(len(hashes)) + extra < len(hashes))
-            counted &= self._word_no == np.roll(self._word_no, -extra)
-            word_nos.append(self._word_no[counted])
-            grams.append(hashes[counted] // (2**32 // N_GRAMS))
-        return np.concatenate(word_nos), np.concatenate(grams)
+            grams.append((hashes >> (32 - GRAM_BITS)).astype(np.intp))
+            for starts in past_the_end:
+                grams[-1][starts] = NO_GRAM
+            past_the_end.append(self.offsets[1:] - extra - 1)
+        return grams
 
 
 def _count_features(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[pa.RecordBatch]:
@@ -244,8 +245,8 @@ def _count_features(batches: Iterator[pa.RecordBatch], languages: list[str]) ->
             for part in kernels.slices(texts):
                 words = kernels.Words(texts[part])
                 spelling, uses = _Spelling(words.vocabulary), np.bincount(words.ids)
-                word_no, gram = spelling.grams()
                 counts[:N_SCRIPTS] += np.bincount(spelling.script, uses, N_SCRIPTS)
-                counts[N_SCRIPTS:] += np.bincount(gram, uses[word_no], N_GRAMS)
+                for grams in spelling.grams():
+                    counts[N_SCRIPTS:] += np.bincount(grams, np.repeat(uses, np.diff(spelling.offsets)), N_GRAMS)
             filled = np.flatnonzero(counts)
             yield pa.record_batch({"cell": languages.index(label.as_py()) * len(counts) + filled, "n": counts[filled]})
