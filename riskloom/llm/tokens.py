@@ -79,6 +79,8 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, with no special token added."""
+        if not text:
+            return np.empty(0, np.uint32)
         if self._by_rank is not None and _is_ordinary(text):
             return self._by_rank.encode_to_numpy(text, allowed_special="all")
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -92,8 +94,6 @@ def _encoder(compressed_definition: bytes) -> Encoder:
 def _is_ordinary(text: str) -> bool:
     """Whether a text has no overlong run, and no character so new that two libraries might class it differently."""
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    if not len(points):
-        return False
     if len(points) > LONGEST_RUN:
         is_space = points <= ord(" ")
         changes = np.flatnonzero(is_space[1:] != is_space[:-1])

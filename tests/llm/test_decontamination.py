@@ -2,7 +2,6 @@
 
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import drop_contaminated, find_contamination, weighted_jaccard
