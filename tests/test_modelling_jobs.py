@@ -17,13 +17,19 @@ from riskloom import cli
 from riskloom.jobs import card_detection, card_scoring, card_training, loan_training
 from riskloom.jobs.loan_scoring import default_risk, score_loans
 from riskloom.models import tuning
+from riskloom.models.classifiers import ForestSpec, TreeSpec
 from riskloom.models.store import load_pipelines
 from riskloom.sources.schemas import CARD_FIELD_NAMES
 from riskloom.sources.tables import read_bank
 from tests.support import average_precision, frame, plan, read, report, roc_auc, run_folder, usable
 
-# The full boosting grid takes some 27,000 Spark jobs, so without FULL_SEARCHES it runs with a tenth of its rounds.
-ROUNDS_DIVISOR = 1 if os.environ.get("FULL_SEARCHES") else 10
+# A full search takes tens of thousands of Spark jobs, so without FULL_SEARCHES trials grow a tenth of their trees.
+TREES_DIVISOR = 1 if os.environ.get("FULL_SEARCHES") else 10
+
+
+def shortened(specs: list[TreeSpec]) -> list[TreeSpec]:
+    setting = "trees" if isinstance(specs[0], ForestSpec) else "rounds"
+    return [replace(spec, **{setting: spec.size // TREES_DIVISOR}) for spec in specs]
 
 
 @pytest.fixture(scope="module")
@@ -41,9 +47,11 @@ def started_jobs(spark, data_dir, dirty_dir, cards_path, tmp_path_factory) -> It
     def run(name: str, output: Path) -> tuple[pd.DataFrame, Path]:
         return frame(jobs[name](str(output))), output
 
-    boosters = [replace(spec, rounds=spec.rounds // ROUNDS_DIVISOR) for spec in tuning.GRIDS["boosted_trees"]]
+    forests, boosters = tuning.sample_forests, tuning.sample_boosters
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(jobs)) as pool:
-        patch.setitem(tuning.GRIDS, "boosted_trees", boosters)
+        patch.setitem(tuning.GRIDS, "boosted_trees", shortened(tuning.GRIDS["boosted_trees"]))
+        patch.setattr(tuning, "sample_forests", lambda *arguments: shortened(forests(*arguments)))
+        patch.setattr(tuning, "sample_boosters", lambda *arguments: shortened(boosters(*arguments)))
         yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in jobs}
 
 
@@ -337,6 +345,6 @@ def test_loan_study_bundles_a_forest_that_scores(spark, dirty_dir, tmp_path, sta
 def test_card_grid_search_marks_the_first_best_setting(started_jobs):
     grid = started_jobs["grid"].result()[0].sort_values(["cv_score", "params"], ascending=[False, True])
     assert grid.model_name.value_counts().to_dict() == {"boosted_trees": 27, "random_forest": 18}
-    assert {"trees=50,depth=5,split=2", f"trees={50 // ROUNDS_DIVISOR},depth=3,rate=0.01"} < set(grid.params)
+    assert {"trees=50,depth=5,split=2", f"trees={50 // TREES_DIVISOR},depth=3,rate=0.01"} < set(grid.params)
     np.testing.assert_allclose(grid.cv_score, np.stack(grid.fold_scores).mean(axis=1))
     assert (grid.is_best == ~grid.model_name.duplicated()).all() and (grid.cv_score[grid.is_best] >= 0.45).all()
