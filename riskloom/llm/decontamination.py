@@ -7,6 +7,8 @@
 3. The exact weighted Jaccard similarity of the shingles, each weighing as often as it occurs, decides.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,12 @@ from riskloom.runtime import broadcast_if_small, lookup, materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Windows at the least similarity are about ten bits from their passage; closer copies are nearer.
-RADIUS = 15
+# How often a window at the least similarity may lie outside the radius; closer copies do so far more rarely.
+MISS_CHANCE = 1e-4
 MIN_LINE_WORDS = 8
 BLOCKS = 8
 BLOCK_BITS = 8
+BITS = BLOCKS * BLOCK_BITS
 # Keeps a product that should be a whole number from being rounded up to the next.
 ROUNDING_SLACK = 1e-9
 
@@ -29,7 +32,7 @@ def find_contamination(
     benchmark: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
-    radius: int = RADIUS,
+    radius: int | None = None,
     min_line_words: int = MIN_LINE_WORDS,
 ) -> DataFrame:
     """One row for each document and benchmark item (``item_id``, ``text``) that it holds, with the best window.
@@ -37,7 +40,8 @@ def find_contamination(
     The passages looked for are each whole item and, as a question often leaks without its answer, each of its lines
     that has ``min_line_words`` words and is in no different item. Case, spacing and punctuation are ignored. Columns:
     ``doc_id``, ``item_id``, ``similarity``, the bit ``distance``, and the window's ``first_word`` (from 0) and
-    ``n_words``. The best window is the most similar, then the longest, then the first.
+    ``n_words``. The best window is the most similar, then the longest, then the first. The Hamming ``radius`` follows
+    from ``min_similarity`` unless it is given; see :func:`radius_for`.
 
     Texts of any length are read whole. Null and empty texts, and items of fewer than ``shingle_words`` words, match
     nothing. Repeated rows count once, and a null id is reported as null. Other columns are ignored. If either table
@@ -55,7 +59,7 @@ def drop_contaminated(
     benchmark: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
-    radius: int = RADIUS,
+    radius: int | None = None,
     min_line_words: int = MIN_LINE_WORDS,
 ) -> DataFrame:
     """The rows, unchanged, in whose text :func:`find_contamination` finds nothing, whether or not they have an id."""
@@ -65,6 +69,18 @@ def drop_contaminated(
     return docs.join(leaked, _row_key() == F.col(holder), "left_anti")
 
 
+def radius_for(min_similarity: float, miss_chance: float = MISS_CHANCE) -> int:
+    """The Hamming radius that holds all but ``miss_chance`` of the windows at ``min_similarity``: 23 bits at 0.8.
+
+    Each bit differs with the angle between the two sets of shingles, over pi. Of the radii that need the same index,
+    the largest is taken.
+    """
+    flip = math.acos(2 * min_similarity / (1 + min_similarity)) / math.pi
+    chances = [math.comb(BITS, apart) * flip**apart * (1 - flip) ** (BITS - apart) for apart in range(BITS + 1)]
+    radii = range(BLOCKS - 1, BITS, BLOCKS)
+    return next((radius for radius in radii if sum(chances[radius + 1 :]) <= miss_chance), BITS)
+
+
 def simhash(hashes: Column) -> Column:
     """The bits that are set in over half of an array of 64-bit hashes."""
 
@@ -73,7 +89,7 @@ def simhash(hashes: Column) -> Column:
             votes = F.size(F.filter(own, lambda value: value.bitwiseAND(bit) != 0))
             return F.when(2 * votes > F.size(own), so_far.bitwiseOR(bit)).otherwise(so_far)
 
-        bits = F.expr(f"array({', '.join(f'shiftleft(1L, {place})' for place in range(BLOCKS * BLOCK_BITS))})")
+        bits = F.expr(f"array({', '.join(f'shiftleft(1L, {place})' for place in range(BITS))})")
         return F.aggregate(bits, F.lit(0).cast("bigint"), add_bit)
 
     return let(hashes, of)
@@ -140,10 +156,11 @@ def _window_starts(texts: DataFrame, passages: DataFrame, width: int, min_simila
 
 
 def _matches(
-    docs: DataFrame, benchmark: DataFrame, width: int, min_similarity: float, radius: int, min_line_words: int
+    docs: DataFrame, benchmark: DataFrame, width: int, min_similarity: float, radius: int | None, min_line_words: int
 ) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("the least similarity must be above 0 and at most 1")
+    radius = radius_for(min_similarity) if radius is None else radius
     items = materialize(_passages(benchmark, width, min_line_words).withColumn("passage_id", F.xxhash64("passage")))
     passages = materialize(
         items.select("passage_id", "passage")

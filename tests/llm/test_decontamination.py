@@ -2,9 +2,10 @@
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.decontamination import drop_contaminated, find_contamination, weighted_jaccard
+from riskloom.llm.decontamination import drop_contaminated, find_contamination, radius_for, weighted_jaccard
 from riskloom.runtime import small_frame
 from tests.llm import brute_force
 from tests.llm.corpora import COMMON_TEXT, LONG_TEXT, documents, prose, tally
@@ -31,7 +32,7 @@ def test_the_same_leaks_as_brute_force(spark):
 
     texts = {n: f"{prose(n % 3 * 20, n, 'ol')} {leak()} {prose(n % 2 * 9, -n, 'ol')}" for n in range(120)}
     best = {(n, k): brute_force.best_window_similarity(texts[n], item) for n in texts for k, item in enumerate(items)}
-    found = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items)), radius=23).collect()
+    found = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items))).collect()
     assert {row[:2]: row.similarity for row in found} == {pair: value for pair, value in best.items() if value >= 0.8}
     assert any(row.similarity < 0.85 for row in found)
 
@@ -40,6 +41,20 @@ def test_the_same_leaks_as_brute_force(spark):
     assert max(row.distance for row in nearer) <= 9
 
 
+def test_the_radius_grows_as_the_least_similarity_falls():
+    assert [radius_for(similarity) for similarity in (1, 0.97, 0.8, 0.5)] == [7, 15, 23, 31]
+
+
+@pytest.mark.parametrize(("n_words", "similarity"), [(49, 0.8), (19, 0.5)])
+def test_no_leak_at_exactly_the_least_similarity_is_missed(spark, n_words, similarity):
+    items = {n: prose(n_words, 1000 + n).split() for n in range(200)}
+    docs = documents(spark, {n: " ".join([*words[:9], "changed", *words[10:]]) for n, words in items.items()})
+    known = benchmark(spark, [(n, " ".join(words)) for n, words in items.items()])
+    found = find_contamination(docs, known, min_similarity=similarity).collect()
+    assert sorted(row[:3] for row in found) == [(n, n, similarity) for n in items]
+    assert max(row.distance for row in found) > 15
+
+
 def test_reformatted_items_and_their_own_lines_count_but_a_shared_instruction_does_not(spark):
     instruction, question, answer = prose(10, 1), prose(12, 2), prose(15, 3)
     items = benchmark(spark, [(1, f"{instruction}\n{question}\n{answer}"), (2, f"{instruction}\n{prose(20, 4)}")])
