@@ -48,10 +48,8 @@ def validate_bank(spark: SparkSession, source: str, output: str, strict: bool =
     With ``strict``, a failed check or audit is an error once the reports are written.
     """
     with new_run(spark, output) as run:
-        loans, ledger = load_bank(run, source)
-        checks, coverage = run.write_tables(
-            {"checks": quality.validate_bank(loans, ledger), "coverage": quality.join_coverage(loans, ledger)}
-        )
+        checks, coverage = quality.audit_bank(*load_bank(run, source))
+        checks, coverage = run.write_tables({"checks": checks, "coverage": coverage})
     failed = [f"{row.table_name} {row.check_name}" for row in checks.where("NOT passed").collect()]
     _conclude(run, source, failed if coverage.first().is_valid else [*failed, "account coverage"], strict)
     return checks

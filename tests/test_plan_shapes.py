@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import runtime
-from riskloom.operators import accounts
+from riskloom.operators import accounts, quality
 from riskloom.operators.card_features import usable_payments, with_model_inputs
 from riskloom.operators.loan_features import fit_loan_features
 from riskloom.operators.ordering import cumulative_counts, running_totals
@@ -46,6 +46,18 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+def counting_reads(rows):
+    """The same rows, and a counter of how many of them have been read."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), rows_read
+
+
 def test_a_lookup_is_broadcast_only_when_small_and_hot_keys_are_split_otherwise(spark, explained, monkeypatch):
     facts = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS text")
     per_key = facts.groupBy("key").count()
@@ -114,20 +126,25 @@ def test_scans_are_pruned_and_filtered(spark, tiny_dir, explained):
 
 @pytest.mark.parametrize(("hot_account_rows", "scans"), [(10**6, 2), (100, 3)])
 def test_the_feature_table_scans_the_ledger_at_most_three_times(spark, tiny_dir, monkeypatch, hot_account_rows, scans):
-    (loans, ledger), rows_read = read_bank(spark, tiny_dir), spark.sparkContext.accumulator(0)
+    loans, ledger = read_bank(spark, tiny_dir)
     expected = frame(fit_loan_features(loans, ledger)[0].drop("category_shares"))
-
-    def counting(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
+    counted, rows_read = counting_reads(ledger)
     monkeypatch.setattr(accounts, "HOT_ACCOUNT_ROWS", hot_account_rows)
-    table, _ = fit_loan_features(loans, ledger.mapInArrow(counting, ledger.schema))
+    table, _ = fit_loan_features(loans, counted)
     assert_same_rows(frame(table.drop("category_shares")), expected)
     assert rows_read.value == scans * ledger.count()
 
 
+@pytest.mark.parametrize("absent", [[], ["trans_id", "account_id"]])
+def test_the_checks_and_the_account_audit_share_one_scan_of_the_ledger(spark, dirty_dir, absent):
+    loans, ledger = read_bank(spark, dirty_dir)
+    counted, rows_read = counting_reads(ledger := ledger.drop(*absent))
+    checks, coverage = quality.audit_bank(loans, counted)
+    assert_same_rows(frame(checks), frame(quality.validate_bank(loans, ledger)))
+    assert_same_rows(frame(coverage), frame(quality.join_coverage(loans, ledger)))
+    assert rows_read.value == ledger.count()
+
+
 @pytest.mark.parametrize("n_types", [3, 10_001])
 def test_any_number_of_categories_gets_its_shares(spark, n_types):
     ledger = spark.range(n_types).selectExpr("id AS trans_id", "least(id, 1) AS account_id", "string(id) AS trans_type")
