@@ -57,13 +57,15 @@ class UpsertTable:
     """A table in which a batch replaces the earlier rows that have the same keys.
 
     A batch holds only the changed rows. Every ``snapshot_every``-th one holds the whole table instead, which bounds
-    what a reader merges and lets a retention policy drop the batches before it.
+    what a reader merges and lets a retention policy drop the batches before it. A writer remembers where its last
+    batch left the table, so a stream lists the folder when it starts and never again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], snapshot_every: int = 20):
         self._batches = AppendTable(spark, folder, schema)
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._live_after: dict[int, list[str]] = {}
 
     def batch_numbers(self) -> list[int]:
         """The batches applied so far, ascending."""
@@ -71,25 +73,29 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Apply ``rows``, at most one per key, as batch ``batch_no``, unless that batch was applied already."""
-        live = self._live_folders()
+        live = self._live_folders(batch_no - 1)
         if len(live) < self._snapshot_every:
             self._batches.append(rows, batch_no)
         else:
             stored = self._batches.read(live)
             versions = stored.union(rows.withColumn(BATCH_NO, F.lit(batch_no)).select(*stored.columns))
             self._batches.append(self._newest(versions), batch_no, SNAPSHOT)
+        written = self._batches.committed(batch_no)[batch_no]
+        self._live_after = {batch_no: [written] if written.endswith(SNAPSHOT) else [*live, written]}
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        live = self._live_folders()
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current row of every key, or the one that it had after batch ``as_of``."""
+        live = self._live_folders(as_of)
         versions = self._batches.read(live)
         return self._newest(versions) if len(live) > 1 else versions.drop(BATCH_NO)
 
-    def _live_folders(self) -> list[str]:
+    def _live_folders(self, as_of: int | None) -> list[str]:
         """The batches from the last snapshot on. They are opened newest first, so older ones are never looked into."""
+        if as_of in self._live_after:
+            return self._live_after[as_of]
         names, live = files.names_in(self._batches.spark, self._batches.folder), []
         numbers = [int(name.partition("=")[2]) for name in names if name.startswith(BATCH_NO)]
-        for number in sorted(numbers, reverse=True):
+        for number in sorted((number for number in numbers if as_of is None or number <= as_of), reverse=True):
             live[:0] = self._batches.committed(number).values()
             if live and live[0].endswith(SNAPSHOT):
                 break

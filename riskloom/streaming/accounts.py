@@ -56,7 +56,8 @@ def flag_overdrawn_loans(
     def write_batch(accounts: DataFrame, batch_no: int) -> None:
         overdrawn.upsert(accounts, batch_no)
         borrowers = read_parquet(spark, loans).select("loan_id", ACCOUNT)
-        flagged = borrowers.join(lookup(overdrawn.read()), ACCOUNT).to(StructType.fromDDL(OVERDRAWN_SCHEMA))
-        table.upsert(flagged.subtract(table.read()), batch_no)
+        flagged = borrowers.join(lookup(overdrawn.read(as_of=batch_no)), ACCOUNT)
+        known = table.read(as_of=batch_no - 1)
+        table.upsert(flagged.to(StructType.fromDDL(OVERDRAWN_SCHEMA)).subtract(known), batch_no)
 
     return start(overdrafts(read_stream(spark, source, LEDGER_SCHEMA)), table, write_batch, checkpoint, every)

@@ -11,30 +11,41 @@ from riskloom.sources.batches import AppendTable, UpsertTable
 
 FEWEST_ROWS_PER_FILE = 2000
 
+BatchWriter = Callable[[DataFrame, int], None]
+
+
+def write_in_few_files(write: BatchWriter, rows: DataFrame, batch_no: int) -> None:
+    """Compute ``rows`` in all their tasks, and only then merge the partitions, so that no file is needlessly small."""
+    with cached(rows):
+        write(rows.coalesce(1 + rows.count() // FEWEST_ROWS_PER_FILE), batch_no)
+
 
 def start(
     stream: DataFrame,
     table: AppendTable | UpsertTable,
-    write_batch: Callable[[DataFrame, int], None],
+    write_batch: BatchWriter,
     checkpoint: str,
     every: str | None,
-    rows_made: str = "1",
+    merge_tasks: bool = True,
 ) -> StreamingQuery:
     """Hand each micro-batch's new and changed rows to ``write_batch``, to be put into ``table`` under its number.
 
     The stream polls at the interval ``every``, such as ``"30 seconds"``. Without one it works off what has arrived
     and stops. A table that is ahead of the ``checkpoint`` is refused, because it would ignore the coming batches.
-    ``rows_made`` is SQL for how many rows ``write_batch`` makes of one; a batch's tasks and files are sized by that.
+    A ``write_batch`` that has heavy work left to do turns ``merge_tasks`` off and sizes its own files afterwards.
     """
     written = table.batch_numbers()
     if written and not files.exists(stream.sparkSession, f"{checkpoint}/offsets/{written[-1]}"):
         raise ValueError(f"the output holds batch {written[-1]}, which the checkpoint {checkpoint} does not know")
 
     def on_batch(rows: DataFrame, batch_no: int) -> None:
-        with cached(rows):
-            # Stream state is committed only when the whole batch is computed, even if it was written before a restart.
-            n_rows = rows.selectExpr(f"coalesce(sum({rows_made}), 0)").first()[0]
-            write_batch(rows.coalesce(1 + n_rows // FEWEST_ROWS_PER_FILE), batch_no)
+        # Stream state is committed only when the whole batch is counted, even if it was written before a restart.
+        if merge_tasks:
+            write_in_few_files(write_batch, rows, batch_no)
+        else:
+            with cached(rows):
+                rows.count()
+                write_batch(rows, batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

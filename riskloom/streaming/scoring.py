@@ -18,9 +18,8 @@ from riskloom.sources.batches import AppendTable, UpsertTable
 from riskloom.sources.requests import allow_repeated_keys
 from riskloom.sources.schemas import REQUEST_SCHEMA
 from riskloom.sources.tables import read_stream
-from riskloom.streaming.runner import start
+from riskloom.streaming.runner import start, write_in_few_files
 
-N_RECORDS = "coalesce(array_size(records), 1)"
 HOUR_MICROS = 3_600_000_000
 ALERT_KEYS = ("hour_start", "model_used")
 ALERT_TOTALS = {
@@ -70,10 +69,11 @@ def score_requests(
     pipelines, table = load_pipelines(spark, store), reply_table(spark, output)
 
     def write_batch(triaged: DataFrame, batch_no: int) -> None:
-        table.append(replies(triaged, pipelines), batch_no)
-        refusal_table(spark, output).append(refusals(triaged), batch_no)
+        write_in_few_files(table.append, replies(triaged, pipelines), batch_no)
+        write_in_few_files(refusal_table(spark, output).append, refusals(triaged), batch_no)
 
-    return start(triage(_new_requests(spark, source), pipelines), table, write_batch, checkpoint, every, N_RECORDS)
+    requests = triage(_new_requests(spark, source), pipelines)
+    return start(requests, table, write_batch, checkpoint, every, merge_tasks=False)
 
 
 def track_hourly_alerts(
@@ -91,10 +91,11 @@ def track_hourly_alerts(
             .agg(*[F.expr(total).alias(name) for name, total in ALERT_TOTALS.items()], F.lit(True).alias("changed"))
         )
         totals = (
-            added.unionByName(table.read(), allowMissingColumns=True)
+            added.unionByName(table.read(as_of=batch_no - 1), allowMissingColumns=True)
             .groupBy(*ALERT_KEYS)
             .agg(*[F.sum(name).alias(name) for name in ALERT_TOTALS], F.max("changed").alias("changed"))
         )
-        table.upsert(totals.where("changed"), batch_no)
+        write_in_few_files(table.upsert, totals.where("changed"), batch_no)
 
-    return start(triage(_new_requests(spark, source), pipelines), table, write_batch, checkpoint, every, N_RECORDS)
+    requests = triage(_new_requests(spark, source), pipelines)
+    return start(requests, table, write_batch, checkpoint, every, merge_tasks=False)

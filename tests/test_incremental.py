@@ -11,10 +11,11 @@ from riskloom.jobs import profile_refresh
 from riskloom.jobs.profile_refresh import ProfileStore
 from riskloom.operators.accounts import account_profiles
 from riskloom.runtime import materialize
+from riskloom.sources import files
 from riskloom.sources.batches import AppendTable, UpsertTable
 from riskloom.sources.runs import latest_run, new_run
 from riskloom.sources.tables import read_table
-from riskloom.streaming import accounts, monitoring, scoring
+from riskloom.streaming import accounts, monitoring, runner, scoring
 from tests.support import assert_same_rows, frame, plan
 
 # For each query: its source table, its job, the job's further input, and the table it keeps.
@@ -59,6 +60,26 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= 3
 
 
+def test_a_writer_of_consecutive_batches_lists_the_table_once(spark, tmp_path, monkeypatch):
+    own, other = (UpsertTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=2) for _ in range(2))
+    listings, names_in = [], files.names_in
+    monkeypatch.setattr(files, "names_in", lambda *where: listings.append(where) or names_in(*where))
+    for batch_no in range(3):
+        own.upsert(spark.range(batch_no, batch_no + 1), batch_no)
+        assert own.read(as_of=batch_no).count() == batch_no + 1
+    assert len(listings) == 1
+
+    other.upsert(spark.range(3, 4), 3)
+    own.upsert(spark.range(4, 5), 4)
+    assert (own.read().count(), own.read(as_of=1).count()) == (5, 2)
+
+
+def test_tasks_are_merged_only_after_their_work_is_done(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "task int")
+    runner.write_in_few_files(table.append, spark.range(0, 40, 1, 4).selectExpr("spark_partition_id() AS task"), 0)
+    assert table.read().select("task").distinct().count() == 4 and len(table.read().inputFiles()) == 1
+
+
 def crash_after(monkeypatch, owner: type, method: str) -> None:
     """Make a write succeed and then fail, as if the job had died right after it."""
     original = getattr(owner, method)
