@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import (
     decontamination,
+    divergence,
     fingerprints,
     language,
     licenses,
     lines,
     near_duplicates,
     packing,
+    prefix_trie,
     quality,
+    secret_scans,
     substrings,
     tokens,
     toxicity,
@@ -86,6 +89,39 @@ def scan_licenses(spark: SparkSession, source: str, output: str) -> DataFrame:
     return _write(output, "licenses", licenses.scan_licenses(_documents(spark, source)).drop("text"))
 
 
+def scan_secrets(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    vocabulary_file: str | None = None,
+    max_chars_per_token: float = secret_scans.MAX_CHARS_PER_TOKEN,
+    redact: bool = False,
+) -> DataFrame:
+    """Write where every document holds credentials or, with ``redact``, the documents without them."""
+    settings = _documents(spark, source), vocabulary_file, max_chars_per_token
+    if redact:
+        return _write(output, "documents", secret_scans.redact_secrets(*settings))
+    return _write(output, "secrets", secret_scans.scan_secrets(*settings).drop("text"))
+
+
+def audit_sources(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    min_documents: int = divergence.MIN_DOCUMENTS,
+    top_terms: int = divergence.TOP_TERMS,
+) -> DataFrame:
+    """Write how far apart the sources of each language are, and the terms that each one overuses."""
+    return _write(output, "divergence", divergence.audit_sources(_documents(spark, source), min_documents, top_terms))
+
+
+def share_prefixes(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write the trie of a table of ``conv_id``, ``turn``, ``role`` and ``text``, and return its root."""
+    with new_run(spark, output) as run:
+        nodes, _ = run.write_tables(prefix_trie.prefix_trie(read_parquet(spark, source))._asdict())
+    return nodes.where("depth = 0")
+
+
 def train_filters(spark: SparkSession, source: str, labels: str, output: str) -> DataFrame:
     """Train and save the language, toxicity and quality models.
 
@@ -147,6 +183,9 @@ JOBS = {
     "dedup-near": dedup_near,
     "decontaminate": decontaminate,
     "scan-licenses": scan_licenses,
+    "scan-secrets": scan_secrets,
+    "audit-sources": audit_sources,
+    "share-prefixes": share_prefixes,
     "train-filters": train_filters,
     "annotate": annotate,
     "pack": pack,

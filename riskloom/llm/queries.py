@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontamination, language, licenses, lines, near_duplicates, quality, substrings, toxicity
+from riskloom.llm import (
+    decontamination,
+    divergence,
+    language,
+    licenses,
+    lines,
+    near_duplicates,
+    quality,
+    secret_scans,
+    substrings,
+    toxicity,
+)
 from riskloom.llm.columns import is_held_out, text_or_empty
 from riskloom.llm.packing import pack
 from riskloom.llm.tokens import token_pieces
@@ -83,6 +94,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select(*_verdict(GOOD_FROM))
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, every other source by how far its vocabulary lies, and the 200 most overused terms."""
+    return divergence.audit_sources(read_documents(spark, data_dir))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and a digest of the secrets of known shapes, and the spans of all secrets."""
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda own: F.concat_ws(":", own.kind, own.start, own.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda own: own.kind.isin(*kinds))
+
+    return secret_scans.scan_secrets(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scans.SHAPES],
+        F.sha2(listed(of_kinds(*secret_scans.SHAPES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
 

@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL that restates two of the corpus queries over a ``documents`` view. The tests compare them."""
+"""Plain DuckDB SQL that restates some of the corpus queries over a ``documents`` view. The tests compare them."""
 
 SUBSTRING_DEDUP = r"""
 WITH split AS (
@@ -39,3 +39,35 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_dropped), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc_no, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), kept AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*)::HUGEINT + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc_no) >= 3
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, q, count(doc_no) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n::HUGEINT + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p FROM counts
+), gaps AS (
+    SELECT lang, own.source, 'pair' AS part, other.source AS item,
+           (own.p - other.p) * (own.p - other.p) // other.p AS gap
+    FROM shares AS own JOIN shares AS other USING (lang, term) WHERE own.source != other.source
+    UNION ALL
+    SELECT lang, own.source, 'pair', other.source, 0
+    FROM sources AS own JOIN sources AS other USING (lang) WHERE own.source != other.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, sum(gap)::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY sum(gap) DESC, item))::INTEGER AS rank
+FROM gaps GROUP BY lang, source, part, item QUALIFY part = 'pair' OR rank <= 200
+"""

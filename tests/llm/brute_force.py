@@ -93,3 +93,30 @@ def edit_distance(one: str, other: str) -> int:
         for at, theirs in enumerate(other):
             row.append(min(above[at + 1] + 1, row[at] + 1, above[at] + (letter != theirs)))
     return row[-1]
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """For every prefix: least member, depth, parent's least member, members, children, leaves, savings and digest."""
+    members, children = {}, {}
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(conv_id)
+            children.setdefault(tuple(turns[:depth]), set()).update(turns[depth : depth + 1])
+    leaves, saved = dict.fromkeys(members, 0), dict.fromkeys(members, 0)
+    for prefix, ids in members.items():
+        for depth in range(len(prefix) + 1):
+            leaves[prefix[:depth]] += not children[prefix]
+            saved[prefix[:depth]] += (len(ids) - 1) * len(prefix[-1][1]) if prefix else 0
+    return sorted(
+        (
+            ids[0],
+            len(prefix),
+            members[prefix[:-1]][0] if prefix else None,
+            len(ids),
+            len(children[prefix]),
+            leaves[prefix],
+            saved[prefix],
+            sha256(",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix))),
+        )
+        for prefix, ids in members.items()
+    )
