@@ -34,6 +34,15 @@ def nearest_centre(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.concatenate([squared.argmin(axis=1) for _, squared, _ in _squared_distances(vectors, centres)])
 
 
+def least_distances(points: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """For each vector, its distances to the ``k`` nearest of all points, in any order."""
+    found, k, middle = [], min(k, len(points)), np.median(points, axis=0)
+    for step, squared, _ in _squared_distances(vectors - middle, points - middle):
+        nearest = np.argpartition(squared, k - 1, axis=1)[:, :k]
+        found.append(np.sqrt(((vectors[step, None] - points[nearest]) ** 2).sum(axis=2)))
+    return np.vstack(found)
+
+
 def rough_centres(sample: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` centres, by a few k-means steps from the first rows of a random sample."""
     centres = sample[:count]

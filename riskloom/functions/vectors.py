@@ -22,7 +22,9 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
-def map_vectors(kernel: Callable[[np.ndarray], np.ndarray | pa.Array], column: str, result_type: str) -> Column:
+def map_vectors(
+    kernel: Callable[[np.ndarray], np.ndarray | pa.Array], column: Column | str, result_type: str
+) -> Column:
     """Apply ``kernel``, which maps a matrix to one value per row, to Arrow batches of an array column."""
 
     def on_batch(vectors: pa.Array) -> pa.Array:

@@ -63,11 +63,13 @@ def study_detectors(
     models: Collection[str] = tuple(STUDY_SPECS),
     seed: int = SEED,
     test_share: float = TEST_SHARE,
+    csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
     """Fit anomaly detectors on the normal training payments alone, save them, and rank them on one holdout."""
     specs = {name: STUDY_SPECS[name] for name in choose(STUDY_SPECS, models)}
     with new_run(spark, output) as run:
-        dataset = card_dataset(load_cards(run, source), test_share, scaling="standard", seed=seed, normal_only=True)
+        cards = load_cards(run, source, csv_options)
+        dataset = card_dataset(cards, test_share, scaling="standard", seed=seed, normal_only=True)
         detectors = save_models(run, dataset, specs)
         ranked = dataset.comparison(dataset.test_scores(detectors, score="raw_score"))
         cutoffs = F.map_from_arrays(F.lit(list(detectors)), doubles(each.model.cutoff for each in detectors.values()))

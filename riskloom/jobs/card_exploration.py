@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.ingest import load_cards
 from riskloom.operators import correlation, describe, discrimination, quality, timeline
+from riskloom.sources.delimited import ReaderOptions
 from riskloom.sources.runs import new_run
 from riskloom.sources.schemas import CARD_COLUMNS, CARD_MEASURES, FRAUD_LABEL
 
@@ -57,10 +58,12 @@ def _digest(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def explore_cards(spark: SparkSession, source: str, output: str) -> DataFrame:
+def explore_cards(
+    spark: SparkSession, source: str, output: str, csv_options: ReaderOptions | None = None
+) -> DataFrame:
     """Write every exploration table, and return a digest, read from them, of how each column separates fraud."""
     with new_run(spark, output) as run:
-        cards = load_cards(run, source)
+        cards = load_cards(run, source, csv_options)
         tables = run.build_tables({name: partial(build, cards) for name, build in TABLES.items()})
         follow_ups = {
             "digest": _digest(tables),

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from riskloom.models.store import load_pipelines
 from riskloom.operators.card_features import is_scorable, unscorable_reason, usable_payments, with_model_inputs
 from riskloom.operators.ensembles import HYBRID_WEIGHTS
 from riskloom.operators.evaluation import DEFAULT_THRESHOLD, backtest
-from riskloom.runtime import cached, materialize
+from riskloom.runtime import cached, concurrently, materialize
 from riskloom.sources import requests
 from riskloom.sources.delimited import ReaderOptions
 from riskloom.sources.runs import new_run
@@ -117,16 +117,17 @@ def blend_cards(
     weights: Mapping[str, float] = HYBRID_WEIGHTS,
     combination: str = "weighted_average",
     threshold: float = DEFAULT_THRESHOLD,
+    csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
     """Score payments with a weighted average or vote of saved models, showing each member's part."""
     ensemble = Ensemble(load_pipelines(spark, store, weights), weights, combination, threshold)
     with new_run(spark, output) as run:
-        cards = load_cards(run, source)
+        cards = load_cards(run, source, csv_options)
         tables = {"predictions": ensemble_scores(cards, ensemble), "quarantine": _unscorable_payments(cards)}
         return run.write_tables(tables)[0]
 
 
-def triage(distinct_requests: DataFrame, known_models: Collection[str]) -> DataFrame:
+def triage(distinct_requests: DataFrame, known_models: Collection[str], *keep: str) -> DataFrame:
     """Decode requests and settle each one's ``model_used``, ``threshold`` and ``outcome``.
 
     The outcome is invalid, unknown_model or scored. Only refused requests keep their payload.
@@ -137,6 +138,7 @@ def triage(distinct_requests: DataFrame, known_models: Collection[str]) -> DataF
         "request_id",
         "received_at",
         "records",
+        *keep,
         model_used.alias("model_used"),
         F.expr(f"coalesce(nanvl(threshold, NULL), {DEFAULT_THRESHOLD})").alias("threshold"),
         outcome.otherwise("scored").alias("outcome"),
@@ -166,7 +168,7 @@ def replies(triaged: DataFrame, pipelines: Mapping[str, Scorer]) -> DataFrame:
             "amount",
         )
 
-    return reduce(DataFrame.unionByName, map(answer, pipelines))
+    return reduce(DataFrame.unionByName, concurrently(triaged.sparkSession, [partial(answer, n) for n in pipelines]))
 
 
 def refusals(triaged: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, replace
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,20 +17,23 @@ from riskloom.jobs.training import (
     importances,
     save_model,
     save_models,
+    save_winners,
     with_params,
     write_comparison,
     write_curves,
+    write_trials,
 )
 from riskloom.models import tuning
-from riskloom.models.base import FEATURES, Examples
-from riskloom.models.classifiers import BoostingSpec, ForestSpec, LogisticSpec
+from riskloom.models.base import FEATURES, Examples, Spec
+from riskloom.models.classifiers import LogisticSpec
 from riskloom.models.cross_validation import cross_validate
 from riskloom.models.dataset import Dataset
 from riskloom.models.ensemble import Ensemble
-from riskloom.models.isolation import IsolationSpec
-from riskloom.models.kmeans import KMeansSpec
+from riskloom.models.kinds import KINDS
 from riskloom.models.lof import LocalOutlierSpec
 from riskloom.models.pipeline import ScoringPipeline
+from riskloom.models.search import search
+from riskloom.models.spaces import GRIDS, expand
 from riskloom.operators import ensembles, evaluation, rebalancing
 from riskloom.operators.card_features import MODEL_INPUTS, fit_extended_features, usable_payments, with_model_inputs
 from riskloom.operators.evaluation import MODEL
@@ -45,17 +49,11 @@ from riskloom.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
-SPECS = {
-    "logistic_regression": LogisticSpec(),
-    "random_forest": ForestSpec(),
-    "boosted_trees": BoostingSpec(),
-    "isolation_forest": IsolationSpec(),
-    "kmeans": KMeansSpec(),
-    "lof": LocalOutlierSpec(),
-}
 CLASSIFIERS = ("logistic_regression", "random_forest", "boosted_trees")
 DEFAULT_MODELS = ("boosted_trees", "random_forest", "isolation_forest", "kmeans")
 STUDY_INPUTS = ("v14_squared", "amount_zscore")
+# How a grid's report words some settings.
+GRID_WORDS = {"rounds": "trees", "min_split": "split"}
 
 
 def _model_rows(cards: DataFrame) -> DataFrame:
@@ -96,7 +94,7 @@ def train_card_models(
     csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
     """Train the chosen card-fraud models on one split, save them, and rank them on the holdout."""
-    specs = with_params({name: SPECS[name] for name in choose(SPECS, models)}, params)
+    specs = with_params({name: KINDS[name] for name in choose(KINDS, models)}, params)
     with new_run(spark, output) as run:
         cards = load_cards(run, source, csv_options)
         dataset, _ = concurrently(
@@ -106,30 +104,45 @@ def train_card_models(
         return write_comparison(run, dataset, dataset.test_scores(save_models(run, dataset, specs)))
 
 
-def train_and_score(spark: SparkSession, source: str, output: str, model: str, seed: int = SEED) -> DataFrame:
+def train_and_score(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    model: str,
+    seed: int = SEED,
+    csv_options: ReaderOptions | None = None,
+) -> DataFrame:
     """Train and save one model, and score all usable payments with it, each marked with its ``data_split``."""
-    (name,) = choose(SPECS, [model])
+    (name,) = choose(KINDS, [model])
     with new_run(spark, output) as run:
-        dataset = card_dataset(load_cards(run, source), seed=seed)
-        scores = save_model(run, dataset, name, SPECS[name]).score(dataset.rows)
+        dataset = card_dataset(load_cards(run, source, csv_options), seed=seed)
+        scores = save_model(run, dataset, name, KINDS[name]).score(dataset.rows)
         return run.write_table("scores", scores.drop("row_key", "label", *MODEL_INPUTS))
 
 
 def explain_card_model(
-    spark: SparkSession, source: str, output: str, model: str = "random_forest", seed: int = SEED
+    spark: SparkSession,
+    source: str,
+    output: str,
+    model: str = "random_forest",
+    seed: int = SEED,
+    csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
     """Train and save one card classifier, and rank the model inputs by their importance to it."""
     (name,) = choose(CLASSIFIERS, [model])
     with new_run(spark, output) as run:
-        return importances(run, save_model(run, card_dataset(load_cards(run, source), seed=seed), name, SPECS[name]))
+        dataset = card_dataset(load_cards(run, source, csv_options), seed=seed)
+        return importances(run, save_model(run, dataset, name, KINDS[name]))
 
 
-def fit_logistic(spark: SparkSession, source: str, output: str, max_iterations: int = 1000) -> DataFrame:
+def fit_logistic(
+    spark: SparkSession, source: str, output: str, max_iterations: int = 1000, csv_options: ReaderOptions | None = None
+) -> DataFrame:
     """Fit and save a logistic model on all usable payments, and list its coefficients if both classes occur."""
     spec = LogisticSpec(max_iterations=max_iterations)
     schema = "feature string, coefficient double, importance double"
     with new_run(spark, output) as run:
-        cards = load_cards(run, source)
+        cards = load_cards(run, source, csv_options)
         if not all(rebalancing.class_counts(usable_payments(cards), FRAUD_LABEL)):
             return small_frame(spark, [], schema)
         dataset = card_dataset(cards, test_share=0)
@@ -141,18 +154,20 @@ def fit_logistic(spark: SparkSession, source: str, output: str, max_iterations:
     return small_frame(spark, [*coefficients, ("intercept", model.fitted.intercept, None)], schema)
 
 
-def score_local_outliers(spark: SparkSession, source: str, output: str, neighbours: int = 20) -> DataFrame:
+def score_local_outliers(
+    spark: SparkSession, source: str, output: str, neighbours: int = 20, csv_options: ReaderOptions | None = None
+) -> DataFrame:
     """Score each usable payment by its local outlier factor among the normal ones, and save the model."""
     spec = LocalOutlierSpec(neighbours)
     with new_run(spark, output) as run:
-        payments = usable_payments(load_cards(run, source))
+        payments = usable_payments(load_cards(run, source, csv_options))
         counts = rebalancing.class_counts(payments, FRAUD_LABEL)
         if counts[0] <= neighbours:
             return small_frame(spark, [], "txn_id bigint, fraud_label int, lof double, cutoff double, prediction int")
         scaler = Scaler.standard(payments.where(F.col(FRAUD_LABEL) == 0), CARD_MEASURES)
         rows = materialize(payments.select("txn_id", FRAUD_LABEL, scaler.vector()).toDF("row_key", "label", FEATURES))
         model, scored = spec.fit_transform(Examples(rows, *counts, len(CARD_MEASURES)))
-        details = {"features": scaler.columns, "params": asdict(spec), "cutoff": model.cutoff}
+        details = {"features": scaler.columns, "params": spec.settings(), "cutoff": model.cutoff}
         ScoringPipeline(scaler, model, details).save(spark, run.path("models/lof"))
     return scored.selectExpr("row_key AS txn_id", f"label AS {FRAUD_LABEL}", "raw_score AS lof", "cutoff", "prediction")
 
@@ -174,19 +189,20 @@ def train_rebalanced(
     method: str = "smote",
     test_share: float = TEST_SHARE,
     seed: int = SEED,
+    csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
     """Rebalance the training payments, fit three classifiers and a hybrid with a detector, and rank them by F1."""
     rebalancing.check_method(method)
     with new_run(spark, output) as run:
-        dataset = card_dataset(load_cards(run, source), test_share, seed=seed)
+        dataset = card_dataset(load_cards(run, source, csv_options), test_share, seed=seed)
         (balanced, n_synthetic), detector = concurrently(
             spark,
             [
                 lambda: _rebalanced(run, dataset, method),
-                lambda: save_models(run, dataset, {"isolation_forest": SPECS["isolation_forest"]}),
+                lambda: save_models(run, dataset, {"isolation_forest": KINDS["isolation_forest"]}),
             ],
         )
-        classifiers = save_models(run, balanced, {name: SPECS[name] for name in CLASSIFIERS})
+        classifiers = save_models(run, balanced, {name: KINDS[name] for name in CLASSIFIERS})
         hybrid = Ensemble(classifiers | detector, ensembles.HYBRID_WEIGHTS).save(spark, run.path("models/hybrid"))
         scores = dataset.test_scores(classifiers | {"hybrid": hybrid})
         comparison, *_ = concurrently(
@@ -201,32 +217,44 @@ def train_rebalanced(
 
 
 def _search_autoencoder(run: Run, dataset: Dataset, trials: int) -> tuple[DataFrame, ScoringPipeline]:
-    search = tuning.search_by_reconstruction(dataset.train, run.trials_folder, trials)
-    run.write_json("autoencoder_params", asdict(search.best_spec))
-    model = search.best_model.calibrated(search.rows, search.best_spec.quantile)
-    pipeline = save_model(run, dataset, "autoencoder", search.best_spec, model)
-    return run.write_table("autoencoder_trials", search.history), pipeline
+    found = tuning.search_by_reconstruction(dataset.train, run.trials_folder, trials)
+    run.write_json("autoencoder_params", found.best_spec.settings())
+    model = found.best_model.calibrated(found.rows, found.best_spec.quantile)
+    pipeline = save_model(run, dataset, "autoencoder", found.best_spec, model)
+    return run.write_table("autoencoder_trials", found.history), pipeline
 
 
 def search_card_autoencoder(
-    spark: SparkSession, source: str, output: str, trials: int = 20, seed: int = SEED
+    spark: SparkSession,
+    source: str,
+    output: str,
+    trials: int = 20,
+    seed: int = SEED,
+    csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
     """Search for the autoencoder that best reconstructs normal payments, save it, and list the trials."""
     with new_run(spark, output) as run:
-        return _search_autoencoder(run, card_dataset(load_cards(run, source), seed=seed), trials)[0]
+        return _search_autoencoder(run, card_dataset(load_cards(run, source, csv_options), seed=seed), trials)[0]
 
 
-def study_card_models(spark: SparkSession, source: str, output: str, trials: int = 20, seed: int = SEED) -> DataFrame:
+def study_card_models(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    trials: int = 20,
+    seed: int = SEED,
+    csv_options: ReaderOptions | None = None,
+) -> DataFrame:
     """Compare four standard models and a tuned autoencoder on an extended feature set, and name the best."""
     with new_run(spark, output) as run:
-        cards = load_cards(run, source)
+        cards = load_cards(run, source, csv_options)
         extended = fit_extended_features(cards)
         # Amounts that never vary have no z-score.
         dataset = card_dataset(cards, formulas={n: f"coalesce({extended[n]}, 0)" for n in STUDY_INPUTS}, seed=seed)
         pipelines, (_, autoencoder) = concurrently(
             spark,
             [
-                lambda: save_models(run, dataset, {name: SPECS[name] for name in DEFAULT_MODELS}),
+                lambda: save_models(run, dataset, {name: KINDS[name] for name in DEFAULT_MODELS}),
                 lambda: _search_autoencoder(run, dataset, trials),
             ],
         )
@@ -244,16 +272,20 @@ def cross_validate_cards(
     output: str,
     models: Collection[str] = CLASSIFIERS,
     folds: int = 5,
+    metric: str = "roc_auc",
+    params: Params | None = None,
     seed: int = SEED,
+    csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
-    """Cross-validate the card classifiers on shared folds, with each one's mean ROC-AUC and its deviation."""
-    names = choose(CLASSIFIERS, models)
+    """Cross-validate the card classifiers on shared folds, with each one's mean ``metric`` and its deviation."""
+    evaluation.check_metric(metric)
+    specs = with_params({name: KINDS[name] for name in choose(CLASSIFIERS, models)}, params)
     with new_run(spark, output) as run:
-        rows = _model_rows(load_cards(run, source)).select("txn_id", FRAUD_LABEL, F.array(*MODEL_INPUTS))
+        rows = _model_rows(load_cards(run, source, csv_options)).select("txn_id", FRAUD_LABEL, F.array(*MODEL_INPUTS))
         examples = Examples.of(rows.toDF("row_key", "label", FEATURES), seed)
         of_model = Window.partitionBy("trial_no")
-        report = cross_validate(examples, [SPECS[name] for name in names], folds, run.trials_folder).select(
-            series_name(names, "trial_no").alias(MODEL),
+        report = cross_validate(examples, list(specs.values()), folds, run.trials_folder).select(
+            series_name(list(specs), "trial_no").alias(MODEL),
             "fold_no",
             F.lit(examples.size).cast("bigint").alias("n_usable"),
             F.col("n_cases").alias("n_rows"),
@@ -261,8 +293,8 @@ def cross_validate_cards(
             "roc_auc",
             "average_precision",
             "f1",
-            F.avg("roc_auc").over(of_model).alias("mean_roc_auc"),
-            F.stddev_pop("roc_auc").over(of_model).alias("std_roc_auc"),
+            F.avg(metric).over(of_model).alias(f"mean_{metric}"),
+            F.stddev_pop(metric).over(of_model).alias(f"std_{metric}"),
         )
         return run.write_table("cross_validation", report)
 
@@ -271,17 +303,29 @@ def search_card_grids(
     spark: SparkSession,
     source: str,
     output: str,
-    models: Collection[str] = tuple(tuning.GRIDS),
+    models: Collection[str] = tuple(GRIDS),
+    grids: Params | None = None,
     folds: int = 3,
     metric: str = "average_precision",
     seed: int = SEED,
+    csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
-    """Cross-validate the full parameter grids of the tree models, then refit and save the best of each."""
-    grids = {name: sorted(tuning.GRIDS[name], key=tuning.as_grid_label) for name in choose(tuning.GRIDS, models)}
+    """Cross-validate every point of each model's parameter grid, then refit and save the best of each.
+
+    ``grids`` lists a model's values to try by setting, in place of its usual grid. Ties go to the first ``params``.
+    """
+    evaluation.check_metric(metric)
+    choose(choose(KINDS, models), grids)
+    grids = {name: (GRIDS | dict(grids or {})).get(name, {}) for name in models}
+
+    def label(name: str, spec: Spec) -> str:
+        return ",".join(f"{GRID_WORDS.get(setting, setting)}={spec.settings()[setting]}" for setting in grids[name])
+
+    points = {name: sorted(expand(KINDS[name], grid), key=partial(label, name)) for name, grid in grids.items()}
     with new_run(spark, output) as run:
-        dataset = card_dataset(load_cards(run, source), seed=seed)
-        search = tuning.search_trees(dataset.train, grids, folds, metric, run.trials_folder)
-        save_models(run, dataset, search.winners)
-        n_train = F.lit(dataset.train.size).cast("bigint").alias("n_train")
-        history = search.history(spark, tuning.as_grid_label)
-        return run.write_table("grid", history.select(MODEL, "params", n_train, "fold_scores", "cv_score", "is_best"))
+        dataset = card_dataset(load_cards(run, source, csv_options), seed=seed)
+        found = search(dataset.train, points, folds, metric, run.trials_folder)
+        history = found.history(spark, label).withColumn("n_train", F.lit(dataset.train.size).cast("bigint"))
+        reports = [partial(write_trials, run, f"{name}_trials", history.where(F.col(MODEL) == name)) for name in grids]
+        concurrently(spark, [partial(save_winners, run, dataset, found), *reports])
+    return history

@@ -10,6 +10,7 @@ from riskloom.operators.accounts import ACCOUNT, account_moments
 from riskloom.operators.discrimination import default_mean_gap
 from riskloom.operators.loan_features import LOAN_TERMS, feature_spread, is_default
 from riskloom.runtime import concurrently, lookup, partner_keys, prefilter
+from riskloom.sources.delimited import ReaderOptions
 from riskloom.sources.runs import Run, new_run
 from riskloom.sources.schemas import DEFAULT_LABEL, LOAN_STATUSES
 
@@ -61,10 +62,12 @@ def _describe_features(run: Run, loans: DataFrame, ledger: DataFrame) -> DataFra
     return run.write_table("digest", spread.join(effects, "feature", "left"))
 
 
-def explore_loans(spark: SparkSession, source: str, output: str) -> DataFrame:
+def explore_loans(
+    spark: SparkSession, source: str, output: str, csv_options: ReaderOptions | None = None
+) -> DataFrame:
     """Write every exploration table of loans and ledger, and return a digest of how each feature separates defaults."""
     with new_run(spark, output) as run:
-        loans, ledger = load_bank(run, source)
+        loans, ledger = load_bank(run, source, csv_options)
         digest, _ = concurrently(
             spark, [lambda: _describe_features(run, loans, ledger), lambda: _describe_sources(run, loans, ledger)]
         )

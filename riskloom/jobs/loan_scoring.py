@@ -1,5 +1,8 @@
 """Scoring loans with a saved model and the feature state that it was trained with. Nothing is fitted here."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,27 +10,43 @@ from riskloom.functions.bands import LOAN_RISK_LEVELS, band
 from riskloom.functions.numeric import flag
 from riskloom.jobs.ingest import load_bank
 from riskloom.jobs.loan_preparation import FEATURE_STATE, rounded_for_models
+from riskloom.models.pipeline import Scorer
 from riskloom.models.store import load_pipelines
 from riskloom.operators.loan_features import LoanFeatureState
-from riskloom.runtime import concurrently
+from riskloom.sources.delimited import ReaderOptions
 from riskloom.sources.runs import latest_run, new_run
 
 
+@dataclass(frozen=True)
+class LoanModel:
+    """A saved loan model together with the feature state that it was trained with."""
+
+    state: LoanFeatureState
+    pipeline: Scorer
+
+    @classmethod
+    def load(cls, spark: SparkSession, store: str, model: str = "random_forest") -> Self:
+        """Read it from the output folder of a loan training job. A missing model is an error."""
+        training_run = latest_run(spark, store)
+        state = LoanFeatureState.load(spark, training_run.path(FEATURE_STATE))
+        return cls(state, load_pipelines(spark, training_run.folder, [model])[model])
+
+    def score(self, loans: DataFrame, ledger: DataFrame) -> DataFrame:
+        """The loans, which need no status, with their features, ``probability``, ``prediction`` and ``risk_level``."""
+        table = self.state.transform(loans, ledger)
+        wide, columns = self.state.candidates(table.withColumn("_given", F.struct("*")))
+        scored = self.pipeline.score(rounded_for_models(wide, columns.values()))
+        risk_level = band("probability", LOAN_RISK_LEVELS).alias("risk_level")
+        return scored.select("_given.*", "probability", "prediction", risk_level)
+
+
 def default_risk(loans: DataFrame, ledger: DataFrame, store: str, model: str = "random_forest") -> DataFrame:
     """Add ``probability``, ``prediction`` and ``risk_level`` to loans, which need no status.
 
     ``store`` is the output folder of a loan training job. A missing model or input column is an error.
     """
-    spark = loans.sparkSession
-    training_run = latest_run(spark, store)
-    state = LoanFeatureState.load(spark, training_run.path(FEATURE_STATE))
-    pipelines, table = concurrently(
-        spark, [lambda: load_pipelines(spark, training_run.folder, [model]), lambda: state.transform(loans, ledger)]
-    )
-    wide, columns = state.candidates(table.withColumn("_given", F.struct(*loans.columns)))
-    scored = pipelines[model].score(rounded_for_models(wide, columns.values()))
-    risk_level = band("probability", LOAN_RISK_LEVELS).alias("risk_level")
-    return scored.select("_given.*", "probability", "prediction", risk_level)
+    scored = LoanModel.load(loans.sparkSession, store, model).score(loans, ledger)
+    return scored.select(*loans.columns, "probability", "prediction", "risk_level")
 
 
 def score_loans(
@@ -37,13 +56,14 @@ def score_loans(
     output: str,
     model: str = "random_forest",
     threshold: float | None = None,
+    csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
     """Write every loan with its default probability, decision and risk level.
 
     The decision is the model's own, unless a ``threshold`` on the probability is given.
     """
     with new_run(spark, output) as run:
-        scored = default_risk(*load_bank(run, source), store, model)
+        scored = default_risk(*load_bank(run, source, csv_options), store, model)
         if threshold is not None:
             scored = scored.withColumn("prediction", flag(F.col("probability") >= threshold))
         return run.write_table("scored_loans", scored)

@@ -1,28 +1,19 @@
 """Keeping a stored table of account profiles current as the ledger is delivered in parts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.accounts import ACCOUNT, PROFILE_COLUMNS, account_profiles
 from riskloom.runtime import lookup, materialize
-from riskloom.sources.batches import BATCH_NO, AppendTable, UpsertTable
+from riskloom.sources.batches import BATCH_NO, AppendTable, UpsertTable, may_be_among
 from riskloom.sources.tables import read_parquet
 
-MAX_LISTED_ACCOUNTS = 1000
 BOOKING_SCHEMA = f"{ACCOUNT} bigint, trans_id bigint, amount double, balance double"
 PROFILE_SCHEMA = f"{ACCOUNT} bigint, first_delivery bigint, last_delivery bigint, " + ", ".join(
     f"{name} {'bigint' if name == 'n_transactions' else 'double'}" for name in PROFILE_COLUMNS
 )
 
 
-def _may_be_among(accounts: DataFrame) -> Column:
-    """A test that Parquet can skip row groups by: the accounts themselves if they are few, else their range."""
-    n_accounts, first, last = accounts.agg(F.count("*"), F.min(ACCOUNT), F.max(ACCOUNT)).first()
-    if n_accounts > MAX_LISTED_ACCOUNTS:
-        return F.col(ACCOUNT).between(first, last)
-    return F.col(ACCOUNT).isin([row[ACCOUNT] for row in accounts.collect()])
-
-
 class ProfileStore:
     """The profiles, and beside them the few ledger columns that exact medians have to be recomputed from.
 
@@ -51,7 +42,7 @@ class ProfileStore:
         bookings, known = self._bookings.read(), self._profiles.read().select(ACCOUNT, "first_delivery")
         if applied:
             touched = lookup(bookings.where(F.col(BATCH_NO) == delivery_no).select(ACCOUNT).distinct())
-            may_be_touched = _may_be_among(touched)
+            may_be_touched = may_be_among(touched, ACCOUNT)
             bookings = materialize(bookings.where(may_be_touched).join(touched, ACCOUNT, "left_semi"))
             known = known.where(may_be_touched).join(touched, ACCOUNT, "left_semi")
         stamp = F.lit(delivery_no)

@@ -1,14 +1,15 @@
 """Steps that the card and loan training jobs share."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.models.base import Classifier, Model, Spec
 from riskloom.models.dataset import Dataset
 from riskloom.models.pipeline import ScoringPipeline
+from riskloom.models.search import Search
 from riskloom.operators import evaluation
 from riskloom.operators.importance import ranked_importances
 from riskloom.runtime import concurrently
@@ -26,14 +27,11 @@ def choose(offered: Collection[str], names: Collection[str] | None) -> list[str]
 
 
 def with_params(specs: Mapping[str, Spec], params: Params | None) -> dict[str, Spec]:
-    """The specs with the changes that ``params`` asks for; an unknown model or setting is an error."""
+    """The specs with the changes that ``params`` asks for; an unknown model or a bad setting is an error."""
     choose(specs, params)
-    changed = dict(specs)
-    for name, changes in (params or {}).items():
-        offered = list(asdict(specs[name]))
-        if unknown := [setting for setting in changes if setting not in offered]:
-            raise ValueError(f"unknown settings {unknown} for {name}; choose from {offered}")
-        changed[name] = replace(specs[name], **changes)
+    changed = {name: spec.changed((params or {}).get(name, {})) for name, spec in specs.items()}
+    for spec in changed.values():
+        spec.check()
     return changed
 
 
@@ -59,6 +57,18 @@ def save_models(run: Run, dataset: Dataset, specs: Mapping[str, Spec]) -> dict[s
     return dict(zip(specs, concurrently(run.spark, saves, dataset.train.concurrent_fits)))
 
 
+def save_winners(run: Run, dataset: Dataset, search: Search, suffix: str = "") -> dict[str, ScoringPipeline]:
+    """Save the refitted winner of each study of a search, under the study's name."""
+    winners = {study + suffix: winner for study, winner in search.winners.items()}
+    saves = [partial(save_model, run, dataset, name, *winner) for name, winner in winners.items()]
+    return dict(zip(winners, concurrently(run.spark, saves)))
+
+
+def write_trials(run: Run, name: str, history: DataFrame) -> None:
+    """Write the history of one study as CSV."""
+    run.write_report(name, history.withColumn("fold_scores", F.to_json("fold_scores")), "trial_no")
+
+
 def write_comparison(run: Run, dataset: Dataset, scores: DataFrame, rank_by: str = "average_precision") -> DataFrame:
     """Rank the models by their test scores, write the ranking as CSV and return it."""
     comparison = dataset.comparison(scores, rank_by)

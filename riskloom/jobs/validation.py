@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs.ingest import count_rejected_lines, load_bank, load_cards
 from riskloom.operators import quality
+from riskloom.sources.delimited import ReaderOptions
 from riskloom.sources.runs import Run, new_run
 
 log = logging.getLogger(__name__)
@@ -24,7 +25,12 @@ def _conclude(run: Run, source: str, failed: list[str], strict: bool) -> None:
 
 
 def validate_cards(
-    spark: SparkSession, source: str, output: str, for_training: bool = True, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    for_training: bool = True,
+    strict: bool = False,
+    csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
     """Check card payments, and write the report and every field that keeps a payment from being scored.
 
@@ -32,7 +38,7 @@ def validate_cards(
     are written, which stops a scheduled pipeline.
     """
     with new_run(spark, output) as run:
-        cards = load_cards(run, source)
+        cards = load_cards(run, source, csv_options)
         tables = {"checks": quality.validate_cards(cards, for_training)}
         if "txn_id" in cards.columns:
             tables["row_faults"] = quality.card_row_faults(cards)
@@ -42,13 +48,15 @@ def validate_cards(
     return checks
 
 
-def validate_bank(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
+def validate_bank(
+    spark: SparkSession, source: str, output: str, strict: bool = False, csv_options: ReaderOptions | None = None
+) -> DataFrame:
     """Check loans and ledger, audit their account overlap, and write both reports.
 
     With ``strict``, a failed check or audit is an error once the reports are written.
     """
     with new_run(spark, output) as run:
-        checks, coverage = quality.audit_bank(*load_bank(run, source))
+        checks, coverage = quality.audit_bank(*load_bank(run, source, csv_options))
         checks, coverage = run.write_tables({"checks": checks, "coverage": coverage})
     failed = [f"{row.table_name} {row.check_name}" for row in checks.where("NOT passed").collect()]
     _conclude(run, source, failed if coverage.first().is_valid else [*failed, "account coverage"], strict)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.vectors import map_vectors, to_lists, to_matrix
 from riskloom.models import network
-from riskloom.models.base import FEATURES, Detector, Examples, partition_count
+from riskloom.models.base import FEATURES, Detector, Examples, Spec, partition_count
 from riskloom.operators.detector_scores import DEFAULT_CUTOFF_QUANTILE
 from riskloom.operators.sampling import draw, hold_out
 from riskloom.runtime import materialize, on_executors, parallelism
@@ -50,7 +50,7 @@ def mirrored_widths(n_features: int, n_layers: int, bottleneck: int) -> tuple[in
 
 
 @dataclass(frozen=True)
-class AutoencoderSpec:
+class AutoencoderSpec(Spec):
     """Hidden ``widths`` and training settings. It stops after ``patience`` epochs without a lower held-out loss."""
 
     widths: tuple[int, ...]

@@ -3,9 +3,11 @@
 import math
 import threading
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field, fields, replace
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field, fields, replace
 from functools import cached_property
-from typing import Protocol, Self
+from numbers import Integral
+from typing import Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from riskloom.sources import files
 FEATURES = "features"
 VECTOR = "_vector"
 MOST_ROWS_PER_TASK = 500_000
+USUAL_PASSES = 100
 
 
 def partition_count(n_rows: int) -> int:
@@ -60,6 +63,11 @@ class Examples:
         """The number of rows."""
         return self.negatives + self.positives
 
+    @property
+    def class_ratio(self) -> float | None:
+        """Negatives per positive; ``None`` without positives."""
+        return self.negatives / self.positives if self.positives else None
+
     @property
     def is_weighted(self) -> bool:
         """Whether the rows bring their own weights."""
@@ -111,12 +119,38 @@ class Model(ABC):
         return cls(**files.read_json(spark, f"{folder}/model.json"))
 
 
-class Spec(Protocol):
+class Spec(ABC):
     """The settings of a model, as a dataclass that can fit it."""
 
+    @abstractmethod
     def fit(self, examples: Examples) -> Model:
         """Train on ``examples``."""
 
+    @property
+    def passes(self) -> int:
+        """About how many passes over the rows a fit makes, which tells a search what to start first."""
+        return USUAL_PASSES
+
+    def check(self) -> None:
+        """Raise ``ValueError`` for settings that cannot be fitted. A learner may find further faults when it runs."""
+
+    def settings(self) -> dict[str, object]:
+        """The settings by name, as plain values."""
+        return asdict(self)
+
+    def changed(self, changes: Mapping[str, object]) -> Self:
+        """A copy with other values for some settings; an unknown setting is an error."""
+        if unknown := [name for name in changes if name not in self.settings()]:
+            raise ValueError(f"unknown settings {unknown}; choose from {list(self.settings())}")
+        return replace(self, **changes)
+
+    def _require(self, kind: type, least: float, *names: str, strictly: bool = False) -> None:
+        for name in names:
+            value = getattr(self, name)
+            if not (isinstance(value, kind) and (value > least if strictly else value >= least)):
+                number, bound = "a whole number" if kind is Integral else "a number", "above" if strictly else "from"
+                raise ValueError(f"{name} must be {number} {bound} {least}, not {value}")
+
 
 class Classifier(Model):
     """A model that learns from labels, and flags from probability 0.5."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from numbers import Integral, Real
 from typing import Self
 
 import numpy as np
@@ -12,10 +12,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.vectors import map_vectors
-from riskloom.models.base import FEATURES, VECTOR, Classifier, Examples
-from riskloom.models.mllib_trees import GrownTree
-from riskloom.models.trees import Tree, sum_of_leaves
+from riskloom.models.base import FEATURES, VECTOR, Classifier, Examples, Spec
+from riskloom.models.mllib_trees import GrownTree, SummedTrees
+from riskloom.models.trees import Tree
+from riskloom.runtime import named_jobs
 
 MLLIB_COLUMNS = {
     "featuresCol": VECTOR,
@@ -26,6 +26,8 @@ MLLIB_COLUMNS = {
 }
 # Without this, a forest that was shown label 0 alone would give no probability for label 1.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+FOREST_WEIGHTS = ("balanced", "balanced_per_tree", "none")
+TREES_PER_PASS = 10
 
 
 def balanced_weights(negatives: int, positives: int) -> tuple[float, float]:
@@ -43,7 +45,8 @@ def train(estimator: Estimator, examples: Examples, class_weights: Sequence[floa
     )
     for name, column in MLLIB_COLUMNS.items():
         estimator.set(estimator.getParam(name), column)
-    return estimator.fit(rows)
+    with named_jobs(examples.spark, type(estimator).__name__):
+        return estimator.fit(rows)
 
 
 def _shares(amounts: np.ndarray) -> np.ndarray:
@@ -77,42 +80,48 @@ class MllibClassifier(Classifier):
 
 
 @dataclass(frozen=True)
-class Forest(Classifier):
+class Forest(SummedTrees, Classifier):
     """Trees whose outputs average to the probability of label 1, and each feature's share of their ``gains``."""
 
     trees: Sequence[Tree]
     gains: Sequence[float]
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
-        total = map_vectors(partial(sum_of_leaves, self.trees), FEATURES, "double")
-        return rows.withColumn("probability", total / len(self.trees))
+        return self.with_leaf_sum(rows, "probability", lambda total: total / len(self.trees))
 
     def importances(self) -> list[float]:
         return list(self.gains)
 
 
 @dataclass(frozen=True)
-class BoostedTrees(Classifier):
+class BoostedTrees(SummedTrees, Classifier):
     """Trees whose outputs add up to the log-odds of label 1. Those exported from elsewhere have no ``gains``."""
 
     trees: Sequence[Tree]
     gains: Sequence[float] = ()
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
-        log_odds = map_vectors(partial(sum_of_leaves, self.trees), FEATURES, "double")
-        return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+        return self.with_leaf_sum(rows, "probability", lambda log_odds: 1 / (1 + F.exp(-log_odds)))
 
     def importances(self) -> list[float]:
         return list(self.gains)
 
 
 @dataclass(frozen=True)
-class LogisticSpec:
+class LogisticSpec(Spec):
     """Minimises half the squared coefficients plus ``loss_weight`` times the class-balanced log loss."""
 
     loss_weight: float = 1.0
     max_iterations: int = 1000
 
+    @property
+    def passes(self) -> int:
+        return self.max_iterations
+
+    def check(self) -> None:
+        self._require(Real, 0, "loss_weight", strictly=True)
+        self._require(Integral, 0, "max_iterations")
+
     def fit(self, examples: Examples) -> MllibClassifier:
         """Train with MLlib, whose loss is a mean, not a sum; hence the division by the row count."""
         estimator = LogisticRegression(
@@ -125,7 +134,7 @@ class LogisticSpec:
 
 
 @dataclass(frozen=True)
-class ForestSpec:
+class ForestSpec(Spec):
     """A random forest. ``features`` tried at a split are sqrt, log2 or all.
 
     ``weights`` are balanced, balanced_per_tree or none. Balanced per tree, splits are chosen under the balanced
@@ -140,6 +149,17 @@ class ForestSpec:
     features: str = "sqrt"
     weights: str = "balanced"
 
+    @property
+    def passes(self) -> int:
+        """All trees grow a level in the same pass, which takes longer the more they are."""
+        return self.depth * (1 + self.trees // TREES_PER_PASS)
+
+    def check(self) -> None:
+        self._require(Integral, 1, "trees", "min_split", "min_leaf")
+        self._require(Integral, 0, "depth")
+        if self.weights not in FOREST_WEIGHTS:
+            raise ValueError(f"unknown weights {self.weights!r}; choose from {list(FOREST_WEIGHTS)}")
+
     @property
     def size(self) -> int:
         """The number of trees."""
@@ -152,8 +172,7 @@ class ForestSpec:
 
     def class_weights(self, negatives: int, positives: int) -> tuple[float, float]:
         """The weights of a row labelled 0 and of one labelled 1."""
-        balanced = balanced_weights(negatives, positives)
-        return {"balanced": balanced, "balanced_per_tree": balanced, "none": (1.0, 1.0)}[self.weights]
+        return (1.0, 1.0) if self.weights == "none" else balanced_weights(negatives, positives)
 
     def estimator(self, seed: int) -> RandomForestClassifier:
         """The MLlib learner."""
@@ -180,7 +199,7 @@ class ForestSpec:
 
 
 @dataclass(frozen=True)
-class BoostingSpec:
+class BoostingSpec(Spec):
     """Gradient-boosted trees under log loss. Positives weigh ``positive_weight``, by default negatives per positive."""
 
     rounds: int = 100
@@ -191,6 +210,18 @@ class BoostingSpec:
     positive_weight: float | None = None
     min_leaf: int = 20
 
+    @property
+    def passes(self) -> int:
+        """One for every level of every tree."""
+        return self.rounds * self.depth
+
+    def check(self) -> None:
+        self._require(Integral, 1, "rounds", "min_leaf")
+        self._require(Integral, 0, "depth")
+        self._require(Real, 0, "rate", "row_sample", "column_sample", strictly=True)
+        if self.positive_weight is not None:
+            self._require(Real, 0, "positive_weight")
+
     @property
     def size(self) -> int:
         """The number of trees."""
@@ -233,5 +264,6 @@ TreeSpec = ForestSpec | BoostingSpec
 
 def grow(spec: TreeSpec, examples: Examples) -> list[GrownTree]:
     """Have MLlib grow the trees of ``spec``."""
+    spec.check()
     weights = spec.class_weights(examples.negatives, examples.positives)
     return GrownTree.all_of(examples.spark, train(spec.estimator(examples.seed), examples, weights))

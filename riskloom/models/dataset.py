@@ -1,7 +1,7 @@
 """A labelled table split and scaled once, so that every model is trained and judged on the same rows."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -53,7 +53,7 @@ class Dataset:
         """Pair the scaler with a model made from ``spec``, which is trained now unless it is given."""
         model = model or spec.fit(self.train)
         cutoff = model.cutoff if isinstance(model, Detector) else evaluation.DEFAULT_THRESHOLD
-        details = {"features": self.feature_names, "params": asdict(spec), "cutoff": cutoff}
+        details = {"features": self.feature_names, "params": spec.settings(), "cutoff": cutoff}
         return ScoringPipeline(self.scaler, model, details, self.formulas)
 
     def test_scores(self, pipelines: Mapping[str, Scorer], score: str = "probability") -> DataFrame:

@@ -3,16 +3,16 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.vectors import map_vectors, to_matrix
-from riskloom.models.base import FEATURES, Detector, Examples
-from riskloom.models.trees import LEAF, TREE_SCHEMA, Tree, sum_of_leaves
+from riskloom.functions.vectors import to_matrix
+from riskloom.models.base import FEATURES, Detector, Examples, Spec
+from riskloom.models.mllib_trees import SummedTrees
+from riskloom.models.trees import LEAF, TREE_SCHEMA, Tree
 from riskloom.operators.detector_scores import CUTOFF_QUANTILES
 from riskloom.operators.sampling import uniform
 from riskloom.runtime import on_executors, parallelism
@@ -26,19 +26,19 @@ def expected_path_length(n_rows: int) -> float:
 
 
 @dataclass(frozen=True)
-class IsolationForest(Detector):
+class IsolationForest(SummedTrees, Detector):
     """Trees whose leaves hold path lengths. The raw score is 2 to the minus mean path length over the expected one."""
 
     trees: Sequence[Tree]
     expected_length: float
 
     def with_raw_score(self, rows: DataFrame) -> DataFrame:
-        mean_length = map_vectors(partial(sum_of_leaves, self.trees), FEATURES, "double") / len(self.trees)
-        return rows.withColumn("raw_score", F.pow(2.0, -mean_length / self.expected_length))
+        expected_sum = len(self.trees) * self.expected_length
+        return self.with_leaf_sum(rows, "raw_score", lambda total: F.pow(2.0, -total / expected_sum))
 
 
 @dataclass(frozen=True)
-class IsolationSpec:
+class IsolationSpec(Spec):
     """Grows each tree on its own ``sample_size`` normal rows; small samples are the method, not a shortcut."""
 
     trees: int = 100

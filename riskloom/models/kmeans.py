@@ -3,23 +3,26 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.functions.distances import nearest_centre
-from riskloom.functions.vectors import map_vectors
-from riskloom.models.base import FEATURES, VECTOR, Detector, Examples
+from riskloom.functions.numeric import double_sql
+from riskloom.models.base import FEATURES, VECTOR, Detector, Examples, Spec
 from riskloom.operators.detector_scores import CUTOFF_QUANTILES
 from riskloom.runtime import concurrently
 
 
-def _assign(centres: np.ndarray, vectors: np.ndarray) -> pa.StructArray:
-    cluster_no = nearest_centre(centres, vectors).astype(np.int32)
-    distance = np.linalg.norm(vectors - centres[cluster_no], axis=1)
-    return pa.StructArray.from_arrays([cluster_no, distance], ["cluster_no", "raw_score"])
+def _squared_distance(centre: Sequence[float]) -> str:
+    """SQL that adds its terms in pairs, which keeps the expression shallow for any number of features."""
+    offsets = [f"({FEATURES}[{no}] - {double_sql(value)})" for no, value in enumerate(centre)]
+    terms = [f"{offset} * {offset}" for offset in offsets]
+    while len(terms) > 1:
+        terms = [f"({' + '.join(pair)})" for pair in batched(terms, 2)]
+    return terms[0]
 
 
 @dataclass(frozen=True)
@@ -29,12 +32,13 @@ class KMeansDetector(Detector):
     centres: Sequence[Sequence[float]]
 
     def with_raw_score(self, rows: DataFrame) -> DataFrame:
-        nearest = map_vectors(partial(_assign, np.array(self.centres)), FEATURES, "cluster_no int, raw_score double")
-        return rows.withColumn("_nearest", nearest).select("*", "_nearest.*").drop("_nearest")
+        squares = rows.withColumn("_squares", F.expr(f"array({', '.join(map(_squared_distance, self.centres))})"))
+        cluster_no, distance = "int(array_position(_squares, array_min(_squares))) - 1", "sqrt(array_min(_squares))"
+        return squares.withColumns({"cluster_no": F.expr(cluster_no), "raw_score": F.expr(distance)}).drop("_squares")
 
 
 @dataclass(frozen=True)
-class KMeansSpec:
+class KMeansSpec(Spec):
     """Clusters all training rows, whatever their label, and keeps the tightest of several starts."""
 
     clusters: int = 8

@@ -1,14 +1,15 @@
 """Local outlier factor (Breunig et al. 2000): how much sparser a row's surroundings are than its neighbours'."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.base import FEATURES, Detector, Examples
+from riskloom.models.base import FEATURES, Detector, Examples, Spec
 from riskloom.operators.neighbours import NeighbourIndex
-from riskloom.runtime import lookup, materialize
+from riskloom.runtime import concurrently, lookup, materialize
 from riskloom.sources import files
 
 # Longer than a near-exact search needs, because the neighbours of an outlier all lie in one direction.
@@ -28,30 +29,32 @@ def _with_factor(rows: DataFrame, edges: DataFrame, known: DataFrame) -> DataFra
 
 @dataclass(frozen=True)
 class LocalOutlierFactor(Detector):
-    """The ``known`` normal rows as a table of ``id``, ``vector``, ``k_distance`` and ``density``.
+    """The ``index`` of the normal rows, saved with the model, and their ``id``, ``k_distance`` and ``density``.
 
     Rows to be scored need a unique ``row_key``, and count as new: a known row is never skipped as being the same one.
     """
 
+    index: NeighbourIndex
     known: DataFrame
-    neighbours: int
     reach: float
 
     def with_raw_score(self, rows: DataFrame) -> DataFrame:
-        edges = NeighbourIndex.build(self.known, self.neighbours).search(_points(rows), self.reach, exclude_self=False)
-        return _with_factor(rows, edges, self.known)
+        return _with_factor(rows, self.index.search(_points(rows), self.reach, exclude_self=False), self.known)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.known.write.parquet(f"{folder}/known")
-        files.write_json(spark, f"{folder}/model.json", {k: v for k, v in vars(self).items() if k != "known"})
+        writes = partial(self.index.save, f"{folder}/index"), partial(self.known.write.parquet, f"{folder}/known")
+        concurrently(spark, writes)
+        figures = {name: value for name, value in vars(self).items() if name not in ("index", "known")}
+        files.write_json(spark, f"{folder}/model.json", figures)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(spark.read.parquet(f"{folder}/known"), **files.read_json(spark, f"{folder}/model.json"))
+        tables = NeighbourIndex.load(spark, f"{folder}/index"), spark.read.parquet(f"{folder}/known")
+        return cls(*tables, **files.read_json(spark, f"{folder}/model.json"))
 
 
 @dataclass(frozen=True)
-class LocalOutlierSpec:
+class LocalOutlierSpec(Spec):
     """Judges a row by its nearest normal rows. A ``reach`` of 1 makes the neighbour search exact."""
 
     neighbours: int = 20
@@ -67,15 +70,16 @@ class LocalOutlierSpec:
         if examples.negatives <= self.neighbours:
             raise ValueError(f"the local outlier factor needs over {self.neighbours} normal rows")
         normal = _points(examples.normal().rows)
-        edges = materialize(NeighbourIndex.build(normal, self.neighbours).search(_points(examples.rows), self.reach))
+        index = NeighbourIndex.build(normal, self.neighbours)
+        edges = materialize(index.search(_points(examples.rows), self.reach))
         last = edges.where(F.col("neighbour_rank") == self.neighbours)
         densities = (
             edges.join(lookup(last.selectExpr("id AS neighbour_id", "distance AS k_distance")), "neighbour_id")
             .groupBy("id")
             .agg(F.max("distance").alias("k_distance"), F.expr(DENSITY).alias("density"))
         )
-        known = materialize(normal.join(densities, "id"))
+        known = materialize(densities.join(normal, "id", "left_semi"))
         scored = materialize(_with_factor(examples.rows.drop(FEATURES), edges, known))
-        model = LocalOutlierFactor(known, self.neighbours, self.reach)
+        model = LocalOutlierFactor(index, known, self.reach)
         model = model.calibrated(scored.where("label = 0"), self.quantile)
         return model, model.decide(scored)

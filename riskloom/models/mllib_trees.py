@@ -1,16 +1,27 @@
-"""Reading the trees that MLlib has grown into flat arrays, where they can be cut back, counted off and saved."""
+"""Moving trees between MLlib, which grows and walks them, and flat arrays, where they are cut back and saved."""
 
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.sql import SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.functions.vectors import to_matrix
+from riskloom.functions.vectors import to_lists, to_matrix
+from riskloom.models.base import FEATURES, VECTOR
 from riskloom.models.trees import LEAF, Tree
 from riskloom.runtime import scratch_folder
+from riskloom.sources import files
 
+LEAF_SUM = "_leaf_sum"
 SAVED_NODES = """treeID int, nodeData struct<id int, prediction double, impurityStats array<double>, rawCount bigint,
     gain double, leftChild int, rightChild int,
     split struct<featureIndex int, leftCategoriesOrThreshold array<double>>>"""
@@ -62,3 +73,61 @@ class GrownTree:
         """For each feature, the weighted impurity that its splits remove."""
         splits = self.splits(min_split)
         return np.bincount(self.feature[splits], (self.gain * node_weights)[splits], width)
+
+
+class SummedTrees:
+    """What a model with ``trees`` needs to be scored in the JVM.
+
+    MLlib walks the trees, so the plan stays the same size however many nodes they have.
+    """
+
+    trees: Sequence[Tree]
+
+    def with_leaf_sum(self, rows: DataFrame, name: str, finish: Callable[[Column], Column]) -> DataFrame:
+        """Add ``name``: what ``finish`` makes of the summed outputs of the leaves that a row's ``features`` reach."""
+        summed = self._regressor.transform(rows.withColumn(VECTOR, array_to_vector(F.col(FEATURES))))
+        return summed.withColumn(name, finish(F.col(LEAF_SUM))).drop(VECTOR, LEAF_SUM)
+
+    @cached_property
+    def _regressor(self) -> GBTRegressionModel:
+        """An additive model of the trees. MLlib takes nodes, too, only in its saved form."""
+        spark, n_trees = SparkSession.active(), len(self.trees)
+        folder, width = scratch_folder(spark, "trees"), 1 + max(0, *(max(features) for features, _, _ in self.trees))
+        columns = {"featuresCol": VECTOR, "predictionCol": LEAF_SUM}
+        whole = _metadata(spark, "GBTRegressionModel", columns, numFeatures=width, numTrees=n_trees)
+        each = _metadata(spark, "DecisionTreeRegressionModel", {})
+        weights = pa.table({"_1": np.arange(n_trees, dtype=np.int32), "_2": [each] * n_trees, "_3": np.ones(n_trees)})
+        files.write_bytes(spark, f"{folder}/metadata", whole.encode())
+        for name, table in {"treesMetadata": weights, "data": _saved_nodes(self.trees)}.items():
+            pq.write_table(table, content := pa.BufferOutputStream())
+            files.write_bytes(spark, f"{folder}/{name}", content.getvalue().to_pybytes())
+        return GBTRegressionModel.read().session(spark).load(folder)
+
+
+def _metadata(spark: SparkSession, kind: str, params: dict[str, str], **sizes: int) -> str:
+    header = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": kind, "sparkVersion": spark.version}
+    settings = {"timestamp": 0, "paramMap": params, "defaultParamMap": {"impurity": "variance"}}
+    return json.dumps(header | settings | sizes)
+
+
+def _saved_nodes(trees: Sequence[Tree]) -> pa.Table:
+    def struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    sizes = [len(features) for features, _, _ in trees]
+    feature, value, left = (np.concatenate(parts).astype(kind) for parts, kind in zip(zip(*trees), ("i4", "f8", "i4")))
+    is_leaf, zeros = feature == LEAF, np.zeros(len(feature))
+    # MLlib sends a value that equals the threshold to the left.
+    thresholds = to_lists(np.nextafter(value, -np.inf)[~is_leaf], ~is_leaf)
+    nodes = struct(
+        id=np.concatenate([np.arange(size, dtype=np.int32) for size in sizes]),
+        prediction=value,
+        impurity=zeros,
+        impurityStats=to_lists(np.tile(zeros, 3), np.full(len(zeros), 3)),
+        rawCount=zeros.astype(np.int64),
+        gain=zeros,
+        leftChild=np.where(is_leaf, -1, left),
+        rightChild=np.where(is_leaf, -1, left + 1),
+        split=struct(featureIndex=feature, leftCategoriesOrThreshold=thresholds, numCategories=np.full_like(left, -1)),
+    )
+    return pa.table({"treeID": np.repeat(np.arange(len(trees), dtype=np.int32), sizes), "nodeData": nodes})

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from string import Formatter
-from typing import Protocol, Self
+from typing import Protocol, Self, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from riskloom.functions.numeric import quoted
 from riskloom.models.autoencoder import Autoencoder
 from riskloom.models.base import FEATURES, Model
 from riskloom.models.classifiers import BoostedTrees, Forest, MllibClassifier
+from riskloom.models.external import StageModel
 from riskloom.models.isolation import IsolationForest
 from riskloom.models.kmeans import KMeansDetector
 from riskloom.models.lof import LocalOutlierFactor
@@ -22,11 +23,12 @@ from riskloom.sources.schemas import require_columns
 PIPELINE_MANIFEST = "pipeline.json"
 CLASSIFIERS = (MllibClassifier, Forest, BoostedTrees)
 DETECTORS = (IsolationForest, KMeansDetector, LocalOutlierFactor, Autoencoder)
-MODEL_KINDS = {kind.__name__: kind for kind in (*CLASSIFIERS, *DETECTORS)}
+MODEL_KINDS = {kind.__name__: kind for kind in (*CLASSIFIERS, *DETECTORS, StageModel)}
 
 
+@runtime_checkable
 class Scorer(Protocol):
-    """What the scoring jobs need of a pipeline, or of an ensemble of pipelines."""
+    """What the scoring jobs need of a pipeline, an ensemble or a caller's own model."""
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add at least ``probability`` and the 0/1 ``prediction`` to rows that have the unscaled inputs."""

@@ -8,36 +8,42 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.classifiers import BoostedTrees
-from riskloom.models.ensemble import ENSEMBLE_MANIFEST, Ensemble
+from riskloom.models.ensemble import SCORERS, load_scorer
 from riskloom.models.isolation import IsolationForest
-from riskloom.models.pipeline import PIPELINE_MANIFEST, Scorer, ScoringPipeline
+from riskloom.models.pipeline import Scorer, ScoringPipeline
 from riskloom.models.trees import LEAF, Tree
 from riskloom.operators.scaling import Scaler
 from riskloom.runtime import concurrently
 from riskloom.sources import files
 from riskloom.sources.runs import latest_run
-from riskloom.sources.tables import read_parquet, table_path
+from riskloom.sources.tables import read_table, table_path
 
-LOADERS = {PIPELINE_MANIFEST: ScoringPipeline.load, ENSEMBLE_MANIFEST: Ensemble.load}
 # The expected path length that exported isolation forests assume, that of 256-row samples.
 EXPORTED_PATH_LENGTH = 10.244771
 
 
+def saved_names(spark: SparkSession, store: str) -> list[str]:
+    """The names of the models in a store, which must exist."""
+    if _is_exported(spark, store):
+        return read_table(spark, store, "saved_models").select("model_name").toArrow()["model_name"].to_pylist()
+    manifests = files.find(spark, latest_run(spark, store).folder, f"models/*/{{{','.join(SCORERS)}}}")
+    return [path.split("/")[-2] for path in manifests]
+
+
 def load_pipelines(spark: SparkSession, store: str, names: Collection[str] | None = None) -> dict[str, Scorer]:
     """Load the named models, by default all. A missing store, or an unknown or damaged model, is an error."""
-    if files.exists(spark, table_path(files.require(spark, store), "saved_models")):
+    if _is_exported(spark, store):
         return _load_exported(spark, store, names)
     run = latest_run(spark, store)
-    saved = {
-        path.split("/")[-2]: load
-        for manifest, load in LOADERS.items()
-        for path in files.find(spark, run.folder, f"models/*/{manifest}")
-    }
-    names = _choose(names, list(saved))
-    loads = [partial(saved[name], spark, run.path(f"models/{name}")) for name in names]
+    names = _choose(names, saved_names(spark, run.folder))
+    loads = [partial(load_scorer, spark, run.path(f"models/{name}")) for name in names]
     return dict(zip(names, concurrently(spark, loads)))
 
 
+def _is_exported(spark: SparkSession, store: str) -> bool:
+    return files.exists(spark, table_path(files.require(spark, store), "saved_models"))
+
+
 def _choose(names: Collection[str] | None, saved: Sequence[str]) -> list[str]:
     if not saved:
         raise FileNotFoundError("the model store holds no models")
@@ -48,7 +54,7 @@ def _choose(names: Collection[str] | None, saved: Sequence[str]) -> list[str]:
 
 def _load_exported(spark: SparkSession, store: str, names: Collection[str] | None) -> dict[str, ScoringPipeline]:
     """Read ``saved_models``, with each model's scaler and score range, and ``saved_trees``, with a row per tree."""
-    tables = [read_parquet(spark, table_path(store, name)) for name in ("saved_models", "saved_trees")]
+    tables = [read_table(spark, store, name) for name in ("saved_models", "saved_trees")]
     names = _choose(names, tables[0].select("model_name").toArrow()["model_name"].to_pylist())
     reads = [table.where(F.col("model_name").isin(names)).toArrow for table in tables]
     models, trees = (chosen.to_pylist() for chosen in concurrently(spark, reads))

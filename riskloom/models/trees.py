@@ -1,13 +1,9 @@
-"""Binary trees as flat arrays, scored a whole Arrow batch at a time."""
+"""Binary trees as flat arrays, the form in which all tree models are kept and saved."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-
 LEAF = -1
-# Keeps the arrays of a step in the processor's cache.
-NODES_PER_STEP = 16_000
 TREE_SCHEMA = "feature array<bigint>, value array<double>, left array<bigint>"
 
 
@@ -20,24 +16,3 @@ class Tree(NamedTuple):
     feature: Sequence[int]
     value: Sequence[float]
     left: Sequence[int]
-
-
-def sum_of_leaves(trees: Sequence[Tree], vectors: np.ndarray) -> np.ndarray:
-    """For each row of ``vectors``, the summed outputs of all trees."""
-    sizes = [len(features) for features, _, _ in trees]
-    roots = np.cumsum([0, *sizes[:-1]])
-    feature, value, left = map(np.concatenate, zip(*trees))
-    is_leaf = feature == LEAF
-    # A leaf leads to itself and no number reaches its NaN split, so all trees can take the same number of steps.
-    onward = np.where(is_leaf, np.arange(len(left)), left + np.repeat(roots, sizes))
-    split, tested = np.where(is_leaf, np.nan, value), feature.clip(min=0)
-
-    sums, step = [], max(1, NODES_PER_STEP // len(trees))
-    for start in range(0, len(vectors), step):
-        block = vectors[start : start + step]
-        cells, row_starts = block.ravel(), np.arange(len(block))[:, None] * block.shape[1]
-        node = np.tile(roots, (len(block), 1))
-        while not is_leaf.take(node).all():
-            node = onward.take(node) + (cells.take(row_starts + tested.take(node)) >= split.take(node))
-        sums.append(value.take(node).sum(axis=1))
-    return np.concatenate(sums)

@@ -31,6 +31,12 @@ FALSE_ALERT_COST = 10.0
 MISSED_CASE_COST = 100.0
 
 
+def check_metric(metric: str) -> None:
+    """Raise ``ValueError`` unless ``metric`` is one of :data:`METRICS`."""
+    if metric not in METRICS:
+        raise ValueError(f"unknown metric {metric!r}; choose from {list(METRICS)}")
+
+
 def usable_scores(scores: DataFrame) -> DataFrame:
     """The rows of a score log that can be judged: a finite score, and a label and a prediction of 0 or 1."""
     return scores.where(is_finite("score") & F.col("true_label").isin(0, 1) & F.col("prediction").isin(0, 1))

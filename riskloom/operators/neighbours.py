@@ -12,19 +12,20 @@ both of bounded size, so a popular cell or a huge group of copies becomes more t
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import distances
 from riskloom.functions.vectors import to_lists, to_matrix
 from riskloom.operators.sampling import SEED, draw, uniform
-from riskloom.runtime import broadcast_if_small, materialize, on_executors, shuffle_partitions
+from riskloom.runtime import broadcast_if_small, concurrently, materialize, on_executors, shuffle_partitions
+from riskloom.sources import files
 
 POINTS_PER_CELL = 2048
 MAX_BLOCK_POINTS = 12_000
@@ -37,9 +38,12 @@ EXACT = 1.0
 # A neighbour rarely lies straight across a cell border: in many dimensions only a small part of its offset points
 # that way. Visiting just the borders within this share of the bound finds nearly all neighbours.
 NEAR_EXACT = 0.3
+# A point right on a radius stays inside it, however the two were rounded.
+RADIUS_SLACK = 1 + 1e-9
 
 VISIT_COLUMNS = {"id": "bigint", "vector": "array<double>", "bound": "double", "home": "bigint", "cell": "bigint"}
 VISIT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in VISIT_COLUMNS.items())
+CELL_SCHEMA = "cell bigint, id bigint, vector array<double>"
 FOUND_SCHEMA = "id bigint, neighbour_id array<bigint>, distance array<double>, compared bigint"
 
 
@@ -54,6 +58,15 @@ class _Cells(NamedTuple):
         rows = materialize(rows)
         return cls(rows, materialize(rows.groupBy("cell").count()))
 
+    def save(self, folder: str) -> None:
+        self.rows.select("cell", "id", "vector").sortWithinPartitions("cell").write.parquet(f"{folder}/vectors")
+        self.sizes.write.parquet(f"{folder}/sizes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "_Cells":
+        tables = {f"{folder}/vectors": CELL_SCHEMA, f"{folder}/sizes": "cell bigint, count bigint"}
+        return cls(*[spark.read.schema(schema).parquet(files.require(spark, path)) for path, schema in tables.items()])
+
     def meet(self, visits: DataFrame, block_size: int, kernel: Callable, schema: str) -> DataFrame:
         """Run ``kernel`` on every pairing of a lane of a cell's visits with a block of its vectors."""
         lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / MAX_LANE_QUERIES).alias("lanes"))
@@ -73,9 +86,15 @@ class _Cells(NamedTuple):
         return pairs.applyInArrow(on_executors(lambda lane, block: kernel(lane, block)), schema)
 
 
-def _as_visits(points: DataFrame) -> DataFrame:
-    """Points as unbounded visits to cell 0, which is all of space."""
-    return points.selectExpr("id", "vector", "double('inf') AS bound", "0L AS home", "0L AS cell")
+def _as_visits(points: DataFrame, bound: str = "double('inf')") -> DataFrame:
+    """Points as visits to cell 0, which is all of space."""
+    return points.selectExpr("id", "vector", f"{bound} AS bound", "0L AS home", "0L AS cell")
+
+
+def _first_copies(points: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors only the ``k + 1`` smallest ids: no other can be a neighbour."""
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
+    return points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
 
 
 def _cut(sample: pa.Table) -> pa.Table:
@@ -95,7 +114,7 @@ def _centres_of_parts(points: DataFrame, crowded: DataFrame, points_per_cell: in
         .withColumn("draw", uniform("centres", seed, "id"))
         .where(f"draw * count < {SAMPLED_PER_CENTRE} * parts")
         .groupBy("cell")
-        .applyInArrow(on_executors(_cut), "cell bigint, id bigint, vector array<double>")
+        .applyInArrow(on_executors(_cut), CELL_SCHEMA)
     )
 
 
@@ -154,13 +173,12 @@ class NeighbourIndex:
     def build(
         cls, points: DataFrame, k: int, points_per_cell: int = POINTS_PER_CELL, block_points: int = MAX_BLOCK_POINTS
     ) -> Self:
-        """Index ``points``. Of equal vectors only the ``k + 1`` smallest ids are kept: no other can be a neighbour.
+        """Index ``points``.
 
         A small table gets smaller cells, so that it is searched in the same way as a large one. Centres come from
         bounded samples. They decide how much is compared, never what an exact search finds.
         """
-        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
-        cells = _Cells.of(_as_visits(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)))
+        cells = _Cells.of(_as_visits(_first_copies(points, k)))
         n_points = cells.sizes.agg(F.sum("count")).first()[0] or 1
         top, further, points_per_cell = None, [], min(points_per_cell, math.ceil(10 * math.sqrt(n_points)))
         for cut_no in range(MAX_CUTS):
@@ -176,10 +194,34 @@ class NeighbourIndex:
                 cells = _Cells.of(_descend(cells.rows, further[-1], None))
         return cls(cells, top, further, k, block_points)
 
+    def including(self, points: DataFrame) -> Self:
+        """This index with further points, under other ids, in the cells that it has."""
+        added = self._route(_as_visits(_first_copies(points, self.k)), None)
+        return replace(self, points=_Cells.of(self.points.rows.unionByName(added, allowMissingColumns=True)))
+
+    def save(self, folder: str) -> None:
+        """Write the cells and the centres of all cuts into a new ``folder``."""
+        spark, levels = self.points.rows.sparkSession, [self.points, *self.further_centres]
+        concurrently(spark, [partial(cells.save, f"{folder}/cells-{no}") for no, cells in enumerate(levels)])
+        top = None if self.top_centres is None else self.top_centres.to_pydict()
+        sizes = {"levels": len(levels), "k": self.k, "block_points": self.block_points}
+        files.write_json(spark, f"{folder}/index.json", sizes | {"top_centres": top})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Open what :meth:`save` wrote, which takes no Spark job."""
+        saved = files.read_json(spark, f"{folder}/index.json")
+        points, *further = [_Cells.load(spark, f"{folder}/cells-{no}") for no in range(saved["levels"])]
+        top = saved["top_centres"] and pa.table(saved["top_centres"])
+        return cls(points, top, further, saved["k"], saved["block_points"])
+
     def search(self, queries: DataFrame, reach: float = EXACT, exclude_self: bool = True) -> DataFrame:
         """One row per query ``id`` and ``neighbour_rank`` from 1, with ``neighbour_id`` and the true ``distance``.
 
         Ties go to the smaller id. With ``exclude_self``, a point with the query's own id is not its neighbour.
+
+        Queries that have a ``radius`` column make this a range join: only points within it count, so there may be
+        fewer than ``k``, and the search takes one pass instead of two.
         """
         found = self._candidates(queries, reach, self.k + exclude_self)
         pairs = found.repartition("id").select("id", F.inline(F.arrays_zip("neighbour_id", "distance")))
@@ -194,6 +236,9 @@ class NeighbourIndex:
         return self._candidates(queries, reach, self.k + 1).agg(F.sum("compared")).first()[0] or 0
 
     def _candidates(self, queries: DataFrame, reach: float, wanted: int) -> DataFrame:
+        if "radius" in queries.columns:
+            visits = _as_visits(queries, f"radius * {RADIUS_SLACK}D")
+            return self._search_cells(self._route(visits, reach), wanted)
         at_home = self._route(_as_visits(queries), None)
         found = self._search_cells(at_home, wanted)
         if self.top_centres is None:

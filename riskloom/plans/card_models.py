@@ -79,7 +79,8 @@ def card_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated score of every point of the forest and boosting grids."""
-    return card_training.search_card_grids(spark, *_paths(spark, data_dir))
+    history = card_training.search_card_grids(spark, *_paths(spark, data_dir))
+    return history.select("model_name", "params", "n_train", "fold_scores", "cv_score", "is_best")
 
 
 def card_autoencoder_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def named_jobs(spark: SparkSession, name: str) -> Iterator[None]:
+    """Name the Spark jobs that this thread starts. Unnamed, each of their steps walks the call stack to find one."""
+    context = spark.sparkContext
+    before = {key: context.getLocalProperty(key) for key in ("callSite.short", "callSite.long")}
+    for key in before:
+        context.setLocalProperty(key, name)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            context.setLocalProperty(key, value)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Weigh a checkpointed table, and mark it for broadcast if it is within :data:`MAX_BROADCAST_BYTES`."""
     return F.broadcast(stored) if _fits_broadcast(stored) else stored

@@ -7,8 +7,9 @@ a number again does nothing, and what a failed attempt left behind is never read
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,24 @@ from riskloom.sources import files
 
 BATCH_NO = "batch_no"
 SNAPSHOT = "snapshot"
+MAX_LISTED_KEYS = 1000
+RUNS_PER_LEVEL = 4
+ROWS_PER_WRITE_TASK = 2_000_000
+
+
+def may_be_among(keys: DataFrame, key: str) -> Column:
+    """A test that Parquet can skip row groups by: the keys themselves if they are few, else their range."""
+    n_keys, first, last = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+    if n_keys > MAX_LISTED_KEYS:
+        return F.col(key).between(first, last)
+    return F.col(key).isin([value for (value,) in keys.select(key).collect()])
+
+
+def settled(spark: SparkSession, path: str, value: object) -> object:
+    """A setting that stored data depends on: the one kept at ``path``, or else ``value``, which is then kept."""
+    if not files.exists(spark, path):
+        files.write_json(spark, path, value)
+    return files.read_json(spark, path)
 
 
 @dataclass(frozen=True)
@@ -37,12 +56,13 @@ class AppendTable:
         """The finished batches, ascending."""
         return list(self.committed())
 
-    def append(self, rows: DataFrame, batch_no: int, tag: str = "rows") -> None:
+    def append(self, rows: DataFrame, batch_no: int, tag: str = "rows", partition_by: str | None = None) -> None:
         """Add ``rows`` as batch ``batch_no``, unless that batch is there already."""
         if not self.committed(batch_no):
             declared = rows.to(StructType.fromDDL(self.schema))
             writer = declared.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.folder}/{BATCH_NO}={batch_no}/attempt={uuid.uuid4().hex}-{tag}")
+            attempt = f"{self.folder}/{BATCH_NO}={batch_no}/attempt={uuid.uuid4().hex}-{tag}"
+            writer.parquet(attempt, partitionBy=partition_by)
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of all finished batches, or of the given batch folders, with their ``batch_no``."""
@@ -104,3 +124,68 @@ class UpsertTable:
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(BATCH_NO)))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age", BATCH_NO)
+
+
+class _Run(NamedTuple):
+    """The rows of the batches ``first`` to ``last``, merged ``level`` times."""
+
+    first: int
+    last: int
+    level: int
+    folder: str
+
+
+class BucketedTable:
+    """A growing table from which a batch reads only what can concern its keys, however large the table has become.
+
+    Rows come with a ``bucket``, of which there must be a bounded number. Each bucket is a folder, sorted by ``key``.
+    Now and then a batch takes the runs before it into its own, so a reader opens only logarithmically many.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str):
+        self._spark, self._schema, self._key = spark, schema, key
+        self._batches = AppendTable(spark, folder, f"{schema}, bucket bigint")
+        self._live_after: dict[int, list[_Run]] = {}
+
+    def batch_numbers(self) -> list[int]:
+        """The batches added so far, ascending."""
+        return self._batches.batch_numbers()
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Add ``rows`` as batch ``batch_no``, unless that batch is there already."""
+        kept, merged, level = list(self._runs(batch_no - 1)), [], 0
+        while len(peers := [run for run in kept if run.level == level]) >= RUNS_PER_LEVEL - 1:
+            kept, merged, level = kept[: -len(peers)], peers + merged, level + 1
+        first = merged[0].first if merged else batch_no
+        if not self._batches.committed(batch_no):
+            rows = rows.to(StructType.fromDDL(self._batches.schema))
+            for run in merged:
+                rows = rows.union(self._spark.read.schema(self._batches.schema).parquet(run.folder))
+            # The hash of the whole row spreads a hot key over several tasks.
+            tasks, order = 1 + rows.count() // ROWS_PER_WRITE_TASK, ("bucket", self._key)
+            in_order = rows.repartitionByRange(tasks, *order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
+            self._batches.append(in_order, batch_no, f"{level}-{first}", partition_by="bucket")
+        own = _Run(first, batch_no, level, self._batches.committed(batch_no)[batch_no])
+        self._live_after = {batch_no: [*kept, own], batch_no - 1: [*kept, *merged]}
+
+    def around(self, wanted: DataFrame, as_of: int) -> DataFrame:
+        """The rows up to batch ``as_of`` that have a ``bucket`` and key of ``wanted``, and maybe some beside them."""
+        runs = self._runs(as_of)
+        buckets = ",".join(str(bucket) for (bucket,) in wanted.select("bucket").distinct().collect()) if runs else ""
+        pattern = f"bucket={{{buckets}}}"
+        folders = [path for run in runs if buckets for path in files.find(self._spark, run.folder, pattern)]
+        if not folders:
+            return small_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders).where(may_be_among(wanted, self._key))
+
+    def _runs(self, as_of: int) -> list[_Run]:
+        """The runs that held all rows after batch ``as_of``. A writer remembers them, and lists the table only once."""
+        for written, runs in self._live_after.items():
+            if written <= as_of:
+                return runs
+        live = []
+        for last, folder in reversed(self._batches.committed().items()):
+            if last <= as_of and (not live or last < live[0].first):
+                level, first = map(int, folder.split("-")[-2:])
+                live.insert(0, _Run(first, last, level, folder))
+        return live

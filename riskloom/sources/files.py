@@ -77,11 +77,16 @@ def write_json(spark: SparkSession, path: str, document: object) -> None:
     write_bytes(spark, path, json.dumps(document, default=lambda value: value.tolist()).encode())
 
 
-def read_json(spark: SparkSession, path: str):
-    """Read a file written by :func:`write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file whole."""
     system, location = _locate(spark, require(spark, path))
     stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes()
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str):
+    """Read a file written by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))

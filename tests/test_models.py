@@ -11,14 +11,15 @@ from pyspark import SparkContext
 
 from riskloom.jobs.card_training import card_dataset
 from riskloom.models import autoencoder, base, classifiers, cross_validation, network, tuning
+from riskloom.models import search as searches
 from riskloom.models.autoencoder import AutoencoderSpec, mirrored_widths
 from riskloom.models.base import Classifier, Examples
-from riskloom.models.classifiers import BoostingSpec, ForestSpec, LogisticSpec, MllibClassifier
+from riskloom.models.classifiers import BoostedTrees, BoostingSpec, ForestSpec, LogisticSpec, MllibClassifier
 from riskloom.models.isolation import IsolationSpec, expected_path_length
-from riskloom.models.kmeans import KMeansSpec
+from riskloom.models.kmeans import KMeansDetector, KMeansSpec
 from riskloom.models.mllib_trees import GrownTree
 from riskloom.models.store import EXPORTED_PATH_LENGTH, load_pipelines
-from riskloom.models.trees import LEAF
+from riskloom.models.trees import LEAF, Tree
 from riskloom.operators.sampling import hold_out
 from tests.support import assert_same_rows, frame, model_inputs, plan, read, roc_auc, usable
 
@@ -104,6 +105,48 @@ def test_flattened_trees_are_the_trees_that_mllib_grew(spark, dataset, spec):
     np.testing.assert_allclose(flattened.importances(), original.importances(), atol=1e-12)
 
 
+@pytest.mark.parametrize("spec", SPECS[:5], ids=lambda spec: type(spec).__name__)
+def test_scoring_needs_no_python_on_the_executors(dataset, capsys, spec):
+    dataset.pipeline(spec).score(dataset.rows).explain()
+    physical = capsys.readouterr().out
+    assert "Python" not in physical and "Arrow" not in physical and "Exchange" not in physical
+
+
+def test_the_jvm_walks_trees_as_plain_python_does(spark):
+    random = np.random.default_rng(3)
+
+    def grown(n_splits: int) -> Tree:
+        nodes = [[LEAF, random.normal(), 0]]
+        for _ in range(n_splits):
+            leaf = random.choice([no for no, node in enumerate(nodes) if node[0] == LEAF][-3:])
+            nodes[leaf] = [int(random.integers(3)), float(random.integers(-2, 3)), len(nodes)]
+            nodes += [[LEAF, random.normal(), 0] for _ in range(2)]
+        return Tree(*zip(*nodes))
+
+    def walk(tree: Tree, vector: list[float], node: int = 0) -> float:
+        if tree.feature[node] == LEAF:
+            return tree.value[node]
+        return walk(tree, vector, tree.left[node] + (vector[tree.feature[node]] >= tree.value[node]))
+
+    trees = [grown(n_splits) for n_splits in (0, 1, 7, 60, 60)]
+    # Values on, just below and just above the split points.
+    on_split = random.integers(-2, 3, (500, 3)) * 1.0
+    vectors = np.nextafter(on_split, on_split + random.integers(-1, 2, (500, 3)))
+    scored = BoostedTrees(trees).transform(spark.createDataFrame(zip(vectors.tolist()), "features array<double>"))
+    for row in scored.collect():
+        assert row.probability == pytest.approx(1 / (1 + np.exp(-sum(walk(tree, row.features) for tree in trees))))
+
+
+def test_centres_as_expressions_give_the_nearest_and_the_first_in_a_tie(spark):
+    random = np.random.default_rng(4)
+    centres, vectors = random.integers(-2, 3, (6, 70)) * 1.0, random.integers(-2, 3, (300, 70)) * 1.0
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "no int, features array<double>")
+    scored = frame(KMeansDetector([*centres.tolist(), centres[0].tolist()]).transform(rows)).sort_values("no")
+    distances = np.linalg.norm(vectors[:, None] - centres, axis=2)
+    assert scored.cluster_no.tolist() == distances.argmin(axis=1).tolist()
+    np.testing.assert_allclose(scored.raw_score, distances.min(axis=1))
+
+
 def test_minimum_split_and_minimum_leaf_hold_separately(spark):
     columns = "id AS row_key", "pmod(hash(id), 2) AS label", "array(sin(id), cos(id)) AS features"
     rows = spark.range(600).selectExpr(*columns)
@@ -127,8 +170,8 @@ def test_a_search_shares_its_fits_and_resumes_with_the_missing_ones(dataset, tmp
     monkeypatch.setattr(cross_validation, "grow", lambda spec, on: fitted.append(spec) or classifiers.grow(spec, on))
 
     def search(examples: Examples, *specs, folder: str = "trials") -> list:
-        found = tuning.search_trees(examples, {"model": specs}, folds=2, trials_folder=str(tmp_path / folder))
-        return found.fold_scores["model"]
+        found = searches.search(examples, {"model": specs}, folds=2, trials_folder=str(tmp_path / folder))
+        return [trial.fold_scores for trial in found.trials["model"]]
 
     short, long, forest = BoostingSpec(rounds=2, depth=1), BoostingSpec(rounds=5, depth=1), ForestSpec(3, 3)
     first = search(dataset.train, short, long)

@@ -1,14 +1,17 @@
 """Neighbour search, and the oversampling and outlier factors built on it, against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from riskloom.functions.projections import Cuts
 from riskloom.jobs.card_scoring import score_cards
 from riskloom.jobs.card_training import score_local_outliers
 from riskloom.models.base import Examples
-from riskloom.models.lof import LocalOutlierSpec
-from riskloom.operators import neighbours, rebalancing
-from riskloom.operators.neighbours import NeighbourIndex
+from riskloom.models.lof import LocalOutlierFactor, LocalOutlierSpec
+from riskloom.operators import neighbours, projection_forest, rebalancing
+from riskloom.operators.neighbours import NeighbourIndex, as_points
+from riskloom.operators.projection_forest import approximate_neighbours
 from riskloom.sources.schemas import CARD_MEASURES, COMPONENTS
 from tests.support import assert_same_rows, frame, invented_cards, plan, read, roc_auc, true_neighbours, usable
 
@@ -69,6 +72,132 @@ def test_a_shortened_reach_still_finds_nine_in_ten(spark, data_dir):
         assert (found.distance.to_numpy() <= twentieth[found.id].to_numpy()).mean() >= 0.9
 
 
+def recall_of(pairs, vectors: np.ndarray, k: int) -> float:
+    """The share of true neighbours among those found for up to 400 points, whose ids are their positions."""
+    found, hits = frame(pairs).sort_values(["id", "neighbour_rank"]), []
+    assert len(found.query("id != neighbour_id").drop_duplicates(["id", "neighbour_id"])) == k * len(vectors)
+    assert found.equals(found.sort_values(["id", "distance", "neighbour_id"]))
+    np.testing.assert_allclose(found.distance, np.linalg.norm(vectors[found.id] - vectors[found.neighbour_id], axis=1))
+    lengths = found.distance.to_numpy().reshape(-1, k)
+    for at in range(0, len(vectors), -(-len(vectors) // 400)):
+        hits.append(lengths[at] <= np.sort(np.linalg.norm(vectors - vectors[at], axis=1))[k] + 1e-9)
+    return np.mean(hits)
+
+
+def test_the_forest_keeps_its_recall_at_a_cost_that_follows_the_points(spark):
+    random, costs = np.random.default_rng(7), {}
+    clustered = random.normal(0, 2, (12, 28))[random.integers(12, size=24_000)]
+    clustered += random.standard_t(5, clustered.shape) * 0.9 ** np.arange(28)
+    for n_points in (6000, 24_000):
+        found = approximate_neighbours(points(spark, np.arange(n_points), clustered[:n_points]), 20)
+        assert min(found.recall, recall_of(found.pairs, clustered[:n_points], 20)) >= 0.9
+        costs[n_points] = found.comparisons
+    assert costs[24_000] < 4**1.3 * costs[6000] and costs[24_000] < 0.1 * 24_000**2
+
+
+def test_trees_are_added_until_the_recall_is_reached_whatever_the_partitioning(spark):
+    vectors = np.random.default_rng(8).normal(size=(3000, 16))
+    table = points(spark, np.arange(3000), vectors)
+    found, again = (approximate_neighbours(rows, 5, leaf_points=40) for rows in (table, table.repartition(7)))
+    assert found.trees > projection_forest.FIRST_TREES and recall_of(found.pairs, vectors, 5) >= 0.9
+    assert_same_rows(frame(found.pairs), frame(again.pairs))
+
+
+def test_the_exact_search_takes_over_from_a_forest_that_falls_short(spark, monkeypatch):
+    monkeypatch.setattr(projection_forest, "MAX_TREES", projection_forest.FIRST_TREES)
+    ids, vectors = np.arange(600), np.random.default_rng(9).normal(size=(600, 40))
+    found = approximate_neighbours(points(spark, ids, vectors), 3, min_recall=0.999, leaf_points=8)
+    assert_same_rows(frame(found.pairs), true_neighbours(ids, vectors, 3))
+
+
+@pytest.mark.parametrize("n_points", [0, 1, 2, 21])
+def test_the_forest_gives_few_points_all_the_others(spark, n_points):
+    found = approximate_neighbours(points(spark, np.arange(n_points), np.eye(21)[:n_points]), 20)
+    assert found.pairs.count() == n_points * (n_points - 1)
+
+
+@pytest.mark.parametrize(("levels", "planes"), [(6, 0), (3, 3)])
+def test_a_huge_group_of_copies_is_dealt_over_many_regions(spark, levels, planes):
+    random = np.random.default_rng(10)
+    vectors = random.permutation(np.vstack([np.full((3000, 6), 0.3), random.normal(size=(6000, 6))]))
+    cuts = Cuts.fit(vectors[:1000], random.random(1000), levels, planes, random)
+    assert np.bincount(cuts.regions(vectors, random.random(9000))).max() < 1000
+    assert recall_of(approximate_neighbours(points(spark, np.arange(9000), vectors), 4).pairs, vectors, 4) >= 0.9
+
+
+def test_regions_are_rejoined_across_batches_and_stay_bounded(monkeypatch):
+    monkeypatch.setattr(projection_forest, "MAX_REGION_POINTS", 4)
+    batches = pa.table({"region": [1, 1, 1, 2, 2, 2, 2, 2, 2, 3]}).to_batches(max_chunksize=2)
+    parts = [part["region"].to_pylist() for part in projection_forest._regions(batches)]
+    assert parts == [[1] * 3, [2] * 4, [2] * 2, [3]]
+
+
+def test_a_range_join_finds_the_nearest_within_each_radius_and_on_it(spark):
+    random = np.random.default_rng(11)
+    ids, vectors = np.arange(900), random.integers(0, 8, (900, 4)).astype(float)
+    table = points(spark, ids, vectors)
+    index = NeighbourIndex.build(table.where("id % 2 = 0"), 3, 40, 25).including(table.where("id % 2 = 1"))
+    expected = true_neighbours(ids, vectors, 3).query("distance <= id % 3")
+    assert_same_rows(frame(index.search(table.selectExpr("*", "double(id % 3) AS radius"))), expected)
+
+
+def oversampled(spark, n_rows: int, columns: list[str]):
+    cards = spark.createDataFrame(invented_cards(n_rows, n_rows // 50)[["txn_id", "fraud_label", *columns]])
+    made = rebalancing.synthetic_positives(cards, "txn_id", "fraud_label", columns, columns)
+    return rebalancing.with_synthetic(cards, made, "txn_id").checkpoint()
+
+
+def test_segment_radii_spare_most_comparisons(spark):
+    columns = list(COMPONENTS[:12])
+    rows = oversampled(spark, 10_000, columns)
+    index = NeighbourIndex.build(as_points(rows.where("fraud_label = 0"), "txn_id", columns), 1)
+    positives = rebalancing.with_segment_radius(rows.where("fraud_label = 1"), "txn_id", columns).checkpoint()
+    assert positives.where("radius IS NULL").isEmpty()
+    in_range, unbounded = index.comparisons(positives), index.comparisons(positives.drop("radius"))
+    assert in_range < 0.05 * 9800 * 4900 and in_range < unbounded / 10
+
+
+@pytest.mark.parametrize("rows_per_stretch", [3, None])
+def test_links_among_overlapping_classes_equal_brute_force(spark, monkeypatch, rows_per_stretch):
+    rows = oversampled(spark, 1500, ["v1", "v2"])
+    if rows_per_stretch:
+        monkeypatch.setattr(rebalancing, "ROWS_PER_STRETCH", rows_per_stretch)
+    else:
+        rows = rows.selectExpr("txn_id", "fraud_label", "round(v1, 1) AS v1", "round(v2, 1) AS v2")
+    marked = frame(rebalancing.mark_tomek_links(rows, "txn_id", "fraud_label", ["v1", "v2"])).sort_values("txn_id")
+    places, labels = np.arange(len(marked)), marked.fraud_label.to_numpy()
+    nearest = true_neighbours(places, marked[["v1", "v2"]].to_numpy(), 1).neighbour_id.to_numpy()
+    linked = (nearest[nearest] == places) & (labels[nearest] != labels)
+    assert linked.sum() > 100 and marked.dropped.tolist() == linked.tolist()
+
+
+def test_approximate_oversampling_draws_nearly_all_ends_from_the_true_neighbours(spark, data_dir):
+    cards, made = usable(read(data_dir, "card_txn")), frame(plan("card_smote_approx")(spark, data_dir))
+    frauds = cards[cards.fraud_label == 1]
+    nearest = true_neighbours(frauds.txn_id.to_numpy(), frauds[list(COMPONENTS)].to_numpy(), 5)
+    assert len(made) == (len(cards) - len(frauds)) // 2 - len(frauds)
+    assert len(made.merge(nearest.rename(columns={"id": "base_id"}))) >= 0.9 * len(made)
+
+
+def test_a_saved_index_with_several_cuts_finds_the_same(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbours, "MAX_PARTS", 6)
+    ids, vectors = np.arange(500), np.random.default_rng(12).normal(size=(500, 3))
+    table = points(spark, ids, vectors)
+    NeighbourIndex.build(table, 4, 20, 50).save(str(tmp_path))
+    index = NeighbourIndex.load(spark, str(tmp_path))
+    assert index.further_centres
+    assert_same_rows(frame(index.search(table)), true_neighbours(ids, vectors, 4))
+
+
+def test_a_saved_outlier_model_scores_without_building_an_index(spark, monkeypatch, tmp_path):
+    rows = spark.range(700).selectExpr("id AS row_key", "0 AS label", "array(sin(id), cos(3 * id)) AS features")
+    model, new = LocalOutlierSpec(5).fit(Examples.of(rows.where("row_key < 600"))), rows.where("row_key >= 600")
+    model.save(spark, str(tmp_path))
+    monkeypatch.delattr(NeighbourIndex, "build")
+    reloaded = LocalOutlierFactor.load(spark, str(tmp_path))
+    assert_same_rows(*(frame(each.transform(new).drop("features")) for each in (reloaded, model)))
+
+
 def test_synthetic_frauds_lie_between_neighbouring_frauds(spark, data_dir):
     cards = usable(read(data_dir, "card_txn")).set_index("txn_id")
     frauds, made = cards[cards.fraud_label == 1], frame(plan("card_smote")(spark, data_dir))
