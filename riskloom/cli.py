@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom import catalogue
 from riskloom.jobs import (
     card_detection,
+    card_ensemble,
     card_exploration,
     card_sampling,
     card_scoring,
@@ -22,6 +23,7 @@ from riskloom.jobs import (
     loan_scoring,
     loan_training,
     model_evaluation,
+    model_selection,
     profile_refresh,
     validation,
 )
@@ -30,7 +32,7 @@ from riskloom.models import ensemble
 from riskloom.operators import evaluation, rebalancing, scaling
 from riskloom.runtime import build_session
 from riskloom.sources.delimited import ReaderOptions
-from riskloom.streaming import accounts, monitoring, scoring
+from riskloom.streaming import accounts, loans, monitoring, scoring
 
 JOBS = {
     "ingest": ingest.ingest_exports,
@@ -56,6 +58,7 @@ JOBS = {
     "score-cards": card_scoring.score_cards,
     "backtest-cards": card_scoring.backtest_cards,
     "blend-cards": card_scoring.blend_cards,
+    "build-card-ensemble": card_ensemble.build_ensemble,
     "decode-requests": card_scoring.decode_requests,
     "answer-requests": card_scoring.summarise_batch_requests,
     "refresh-profiles": profile_refresh.refresh_profiles,
@@ -67,17 +70,20 @@ JOBS = {
     "study-loans": loan_training.study_loan_tuning,
     "explain-loans": loan_training.explain_loan_forest,
     "score-loans": loan_scoring.score_loans,
+    "select-model": model_selection.select_model,
     "evaluate-models": model_evaluation.evaluate_models,
     "calibrate-detectors": model_evaluation.calibrate_detectors,
     "stream-replies": scoring.score_requests,
     "stream-hourly-alerts": scoring.track_hourly_alerts,
     "stream-profiles": accounts.track_profiles,
     "stream-overdrafts": accounts.flag_overdrawn_loans,
+    "stream-loan-scores": loans.score_arriving_loans,
     "stream-model-monitor": monitoring.monitor_models,
     "run-query": catalogue.run_query,
 }
 LIST_QUERIES = "list-queries"
-CONVERTERS = {int: int, float: float, float | None: float, Params | None: json.loads, ReaderOptions | None: json.loads}
+JSON_ARGUMENTS = (Params | None, ReaderOptions | None, model_selection.Candidates, card_ensemble.OwnModels | None)
+CONVERTERS = {int: int, float: float, float | None: float} | dict.fromkeys(JSON_ARGUMENTS, json.loads)
 ARGUMENT_HELP = {
     "source": "the input file or folder",
     "output": "the folder that receives the results",
@@ -88,12 +94,19 @@ ARGUMENT_HELP = {
     "metric": f"one of {', '.join(evaluation.METRICS)}; default: %(default)s",
     "scaling": f"one of {', '.join(scaling.SCALINGS)}; default: %(default)s",
     "params": 'changed model settings as JSON, such as {"random_forest": {"trees": 200}}',
+    "grids": 'values to try as JSON, such as {"random_forest": {"trees": [100, 300], "depth": [6, 12]}}',
+    "ranges": 'other ranges as JSON, such as {"boosted_trees": {"positive_weight": {"low": 1, "high": "3r"}}}',
+    "candidates": 'JSON, such as [{"model": "random_forest", "settings": {"min_leaf": [2, 10]}}]',
+    "domain": f"one of {', '.join(model_selection.DOMAINS)}",
+    "own": 'saved pyspark.ml pipeline models by name, as JSON, such as {"mine": "models/mine"}',
     "combination": f"one of {', '.join(ensemble.METHODS)}; default: %(default)s",
-    "weights": "the saved models to combine, each as MODEL=WEIGHT; default: %(default)s",
+    "weights": "the models to combine, each as MODEL=WEIGHT; default: %(default)s",
     "name": f"a name from {LIST_QUERIES}",
     "data_dir": "a folder that holds the tables as NAME.parquet",
     "delivery_no": "the delivery's number; later deliveries have higher ones",
-    "loans": "the Parquet table of loans",
+    "loans": "the Parquet table of loans, to which files may be added",
+    "ledger": "the Parquet table of the bookings so far",
+    "memory_seconds": "how long the stream's state keeps a request id; default: %(default)s",
     "every": "poll at this interval, such as '30 seconds', instead of stopping when the input is worked off",
     "csv_options": 'how to read CSV input, as JSON, such as {"sep": ";", "encoding": "ISO-8859-1"}',
 }

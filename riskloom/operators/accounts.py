@@ -251,15 +251,5 @@ def profile_summary(ledger: DataFrame) -> DataFrame:
 
 
 def overdrafts(ledger: DataFrame) -> DataFrame:
-    """Per overdrawn account: how often, how deep, and between which dates. Also runs on a stream."""
-    return (
-        _bookings(ledger)
-        .where("balance < 0")
-        .groupBy(ACCOUNT)
-        .agg(
-            F.count("*").alias("n_overdrafts"),
-            (-F.min("balance")).alias("negative_balance_depth"),
-            F.min("trans_date").alias("first_overdraft"),
-            F.max("trans_date").alias("last_overdraft"),
-        )
-    )
+    """The account, date and balance of the bookings that leave an account overdrawn."""
+    return _bookings(ledger).where("balance < 0").select(ACCOUNT, "trans_date", "balance")

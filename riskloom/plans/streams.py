@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.jobs.loan_training import train_loan_forest
 from riskloom.plans.scoring import REPLY_COLUMNS
 from riskloom.runtime import scratch_folder
 from riskloom.sources.tables import table_path
-from riskloom.streaming import accounts, monitoring, scoring
+from riskloom.streaming import accounts, loans, monitoring, scoring
 
 
 def _run_to_end(job: Callable[..., StreamingQuery], spark: SparkSession, *inputs: str) -> str:
@@ -41,6 +42,15 @@ def stream_overdrawn_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.overdrawn_table(spark, _run_to_end(accounts.flag_overdrawn_loans, spark, ledger, loans)).read()
 
 
+def stream_loan_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of every loan in the bank exports, by a forest that is trained on all stored loans and saved first."""
+    store = scratch_folder(spark, "loan-forest")
+    train_loan_forest(spark, data_dir, store, test_share=0)
+    lines, ledger = table_path(data_dir, "bank_csv_lines"), table_path(data_dir, "ledger")
+    scores = loans.score_table(spark, _run_to_end(loans.score_arriving_loans, spark, lines, ledger, store)).read()
+    return scores.drop("file_id", "line_no", "account_id")
+
+
 def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's volume, hit rate and mistakes per risk level."""
     output = _run_to_end(monitoring.monitor_models, spark, table_path(data_dir, "model_scores"))

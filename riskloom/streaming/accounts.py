@@ -1,15 +1,13 @@
 """Following the ledger as bookings arrive. The state is a few numbers per account, so no booking is too late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from riskloom.operators.accounts import ACCOUNT, account_moments, overdrafts
-from riskloom.runtime import lookup
-from riskloom.sources import files
-from riskloom.sources.batches import UpsertTable
+from riskloom.sources.batches import UpsertTable, settled
 from riskloom.sources.schemas import LEDGER_SCHEMA
-from riskloom.sources.tables import read_parquet, read_stream
+from riskloom.sources.tables import read_stream
 from riskloom.streaming.runner import start
 
 PROFILE_SCHEMA = (
@@ -17,10 +15,11 @@ PROFILE_SCHEMA = (
     "amount_min double, amount_max double, balance_mean double, balance_std double, balance_min double, "
     "balance_max double"
 )
-OVERDRAFT_SCHEMA = (
-    "account_id bigint, n_overdrafts bigint, negative_balance_depth double, first_overdraft date, last_overdraft date"
+OVERDRAWN_SCHEMA = (
+    "loan_id bigint, account_id bigint, n_overdrafts bigint, negative_balance_depth double, first_overdraft date, "
+    "last_overdraft date"
 )
-OVERDRAWN_SCHEMA = f"loan_id bigint, {OVERDRAFT_SCHEMA}"
+LANES = 8
 
 
 def profile_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -42,22 +41,35 @@ def track_profiles(
 
 
 def flag_overdrawn_loans(
-    spark: SparkSession, source: str, loans: str, output: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    loans: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    lanes: int = LANES,
 ) -> StreamingQuery:
-    """Flag the loans of each account that goes overdrawn.
+    """Flag the loans of each account that goes overdrawn: how often, how deep, and between which dates.
 
-    The table at ``loans`` is read anew for every batch and held against all overdrawn accounts, so a loan added
-    later is flagged by the next batch, whether or not its account has a booking in it.
+    Files that land in ``loans`` are followed like the bookings, and both meet in one state keyed by account. So a
+    batch reads and writes only the accounts that it changes, and a loan that comes after the overdraft is flagged.
+    An account's loans are dealt into ``lanes`` that each carry its totals; a checkpoint keeps its first number of them.
     """
-    files.require(spark, loans)
-    table = overdrawn_table(spark, output)
-    overdrawn = UpsertTable(spark, f"{output}/overdrawn_accounts", OVERDRAFT_SCHEMA, [ACCOUNT])
-
-    def write_batch(accounts: DataFrame, batch_no: int) -> None:
-        overdrawn.upsert(accounts, batch_no)
-        borrowers = read_parquet(spark, loans).select("loan_id", ACCOUNT)
-        flagged = borrowers.join(lookup(overdrawn.read(as_of=batch_no)), ACCOUNT)
-        known = table.read(as_of=batch_no - 1)
-        table.upsert(flagged.to(StructType.fromDDL(OVERDRAWN_SCHEMA)).subtract(known), batch_no)
-
-    return start(overdrafts(read_stream(spark, source, LEDGER_SCHEMA)), table, write_batch, checkpoint, every)
+    lanes, table = settled(spark, f"{checkpoint}/lanes.json", lanes), overdrawn_table(spark, output)
+    borrowed = read_stream(spark, loans, f"loan_id bigint, {ACCOUNT} bigint").dropna(subset=ACCOUNT)
+    booked = overdrafts(read_stream(spark, source, LEDGER_SCHEMA))
+    flagged = (
+        borrowed.withColumn("lane", F.pmod(F.hash("loan_id"), lanes))
+        .unionByName(booked.withColumn("lane", F.explode(F.lit(list(range(lanes))))), allowMissingColumns=True)
+        .groupBy(ACCOUNT, "lane")
+        .agg(
+            F.collect_set("loan_id").alias("loan_id"),
+            F.count("balance").alias("n_overdrafts"),
+            (-F.min("balance")).alias("negative_balance_depth"),
+            F.min("trans_date").alias("first_overdraft"),
+            F.max("trans_date").alias("last_overdraft"),
+        )
+        .where("n_overdrafts > 0")
+        .withColumn("loan_id", F.explode("loan_id"))
+    )
+    return start(flagged, table, table.upsert, checkpoint, every)

@@ -32,7 +32,8 @@ def start(
 
     The stream polls at the interval ``every``, such as ``"30 seconds"``. Without one it works off what has arrived
     and stops. A table that is ahead of the ``checkpoint`` is refused, because it would ignore the coming batches.
-    A ``write_batch`` that has heavy work left to do turns ``merge_tasks`` off and sizes its own files afterwards.
+    A ``write_batch`` that has heavy work left to do turns ``merge_tasks`` off. It sizes its own files afterwards, and
+    is spared the empty batches.
     """
     written = table.batch_numbers()
     if written and not files.exists(stream.sparkSession, f"{checkpoint}/offsets/{written[-1]}"):
@@ -44,8 +45,8 @@ def start(
             write_in_few_files(write_batch, rows, batch_no)
         else:
             with cached(rows):
-                rows.count()
-                write_batch(rows, batch_no)
+                if rows.count():
+                    write_batch(rows, batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -1,9 +1,11 @@
 """Scoring requests as they arrive.
 
-A request may be delivered again and may arrive any time late, so every request id stays in the stream's state.
+A request may be delivered again, and any time late. The stream's state holds only the ids of the last hours, and all
+answered ids are also kept in a table bucketed by the hour of their request. Only a request old enough to have left
+the state is looked up there, in its own hour, so neither the state nor the work of a batch grows with the history.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.jobs.card_scoring import REFUSAL_SCHEMA, REPLY_SCHEMA, refusals, replies, triage
+from riskloom.models.pipeline import Scorer
 from riskloom.models.store import load_pipelines
-from riskloom.runtime import on_executors
-from riskloom.sources.batches import AppendTable, UpsertTable
+from riskloom.runtime import cached, concurrently, on_executors
+from riskloom.sources.batches import AppendTable, BucketedTable, UpsertTable, settled
 from riskloom.sources.requests import allow_repeated_keys
 from riskloom.sources.schemas import REQUEST_SCHEMA
 from riskloom.sources.tables import read_stream
-from riskloom.streaming.runner import start, write_in_few_files
+from riskloom.streaming.runner import BatchWriter, start, write_in_few_files
 
 HOUR_MICROS = 3_600_000_000
+MEMORY_SECONDS = 24 * 3600
+# Hours a year apart share a bucket. One more holds the requests that were dated well ahead of the stream's clock.
+HOUR_BUCKETS, AHEAD_BUCKET = 365 * 24, -1
 ALERT_KEYS = ("hour_start", "model_used")
 ALERT_TOTALS = {
     "n_requests": "count_if(item_no = 1)",
@@ -56,28 +62,76 @@ def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
 
 
-def _new_requests(spark: SparkSession, source: str) -> DataFrame:
+def _answer_once(
+    spark: SparkSession,
+    source: str,
+    pipelines: Mapping[str, Scorer],
+    table: AppendTable | UpsertTable,
+    write_batch: BatchWriter,
+    checkpoint: str,
+    every: str | None,
+    memory_seconds: int,
+) -> StreamingQuery:
+    """Hand ``write_batch`` each request, triaged, in the one batch that it first arrives in.
+
+    An id stays in the state for ``memory_seconds`` after its first arrival. Unless that was over half this time ahead
+    of its ``received_at``, a copy that is less than half this time old is therefore sure to meet it there.
+    """
+    if settled(spark, f"{checkpoint}/memory_seconds.json", memory_seconds) != memory_seconds:
+        raise ValueError(f"the checkpoint {checkpoint} was started with another memory_seconds")
     allow_repeated_keys(spark)
+    answered = BucketedTable(spark, f"{checkpoint}/answered", "request_id bigint", "request_id")
     arrivals = read_stream(spark, source, REQUEST_SCHEMA)
-    return arrivals.mapInArrow(on_executors(_without_nearby_copies), REQUEST_SCHEMA).dropDuplicates(["request_id"])
+    arrivals = arrivals.mapInArrow(on_executors(_without_nearby_copies), REQUEST_SCHEMA)
+    # The watermark follows the stream's own clock, so it expires the state and never drops a request for being late.
+    timed = arrivals.withColumn("arrived_at", F.current_timestamp())
+    timed = timed.withWatermark("arrived_at", f"{memory_seconds} seconds")
+    unseen = timed.dropDuplicatesWithinWatermark(["request_id"])
+    age_seconds = (F.unix_micros("arrived_at") - F.unix_micros("received_at")) / 1e6
+    hour = F.pmod(F.floor(F.unix_micros("received_at") / HOUR_MICROS), HOUR_BUCKETS)
+    kept_in = F.when(age_seconds >= -memory_seconds / 2, hour).otherwise(AHEAD_BUCKET)
+    sought_in = F.array_compact(F.array(F.when(age_seconds >= memory_seconds / 2, hour), F.lit(AHEAD_BUCKET)))
+
+    def write_first_arrivals(triaged: DataFrame, batch_no: int) -> None:
+        known = answered.around(triaged.select("request_id", F.explode(sought_in).alias("bucket")), batch_no - 1)
+        with cached(triaged.join(known, "request_id", "left_anti")) as fresh:
+            ids = fresh.select("request_id", kept_in.alias("bucket"))
+            concurrently(spark, [lambda: answered.append(ids, batch_no), lambda: write_batch(fresh, batch_no)])
+
+    requests = triage(unseen, pipelines, "arrived_at")
+    return start(requests, table, write_first_arrivals, checkpoint, every, merge_tasks=False)
 
 
 def score_requests(
-    spark: SparkSession, source: str, store: str, output: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    store: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    memory_seconds: int = MEMORY_SECONDS,
 ) -> StreamingQuery:
     """Answer each payment of each request exactly once, and quarantine the refused requests."""
     pipelines, table = load_pipelines(spark, store), reply_table(spark, output)
 
     def write_batch(triaged: DataFrame, batch_no: int) -> None:
-        write_in_few_files(table.append, replies(triaged, pipelines), batch_no)
-        write_in_few_files(refusal_table(spark, output).append, refusals(triaged), batch_no)
+        writes = [
+            lambda: write_in_few_files(table.append, replies(triaged, pipelines), batch_no),
+            lambda: write_in_few_files(refusal_table(spark, output).append, refusals(triaged), batch_no),
+        ]
+        concurrently(spark, writes)
 
-    requests = triage(_new_requests(spark, source), pipelines)
-    return start(requests, table, write_batch, checkpoint, every, merge_tasks=False)
+    return _answer_once(spark, source, pipelines, table, write_batch, checkpoint, every, memory_seconds)
 
 
 def track_hourly_alerts(
-    spark: SparkSession, source: str, store: str, output: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    store: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    memory_seconds: int = MEMORY_SECONDS,
 ) -> StreamingQuery:
     """Keep the totals of scored payments and alerts per UTC hour and model; a late request counts in its own hour."""
     pipelines, table = load_pipelines(spark, store), alert_table(spark, output)
@@ -97,5 +151,4 @@ def track_hourly_alerts(
         )
         write_in_few_files(table.upsert, totals.where("changed"), batch_no)
 
-    requests = triage(_new_requests(spark, source), pipelines)
-    return start(requests, table, write_batch, checkpoint, every, merge_tasks=False)
+    return _answer_once(spark, source, pipelines, table, write_batch, checkpoint, every, memory_seconds)
