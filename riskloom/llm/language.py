@@ -62,7 +62,6 @@ POOLED_SHARE = 0.02
 MAX_WORD_EVIDENCE = 6.0
 SWITCH_PENALTY = 12.0
 DOCUMENTS_PER_LANGUAGE = 5000
-MAX_LANGUAGES = 200
 MIN_SCORE = 0.5
 # Bounds the bytes of text that are decoded at once, times the number of languages.
 LATTICE_BYTES = 8 * 1024**2
@@ -124,15 +123,13 @@ class LanguageModel:
         return np.where(is_candidate, np.maximum(scores, -MAX_WORD_EVIDENCE), scores)
 
 
-def fit_language_model(
-    docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES
-) -> LanguageModel:
-    """Learn the ``max_languages`` most frequent values of ``lang`` from about ``per_language`` whole texts each.
+def fit_language_model(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
+    """Learn every value of ``lang`` from about ``per_language`` whole texts. Each adds half a megabyte to the model.
 
     Rows with a null id, text or language are ignored. If none is left, the model knows only ``und``.
     """
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("label")).dropna()
-    sizes = dict(labelled.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_languages).collect())
+    sizes = dict(labelled.groupBy("label").count().collect())
     if not sizes:
         return LanguageModel([UNDETERMINED], np.zeros(1), np.zeros((1, N_SCRIPTS), bool), np.zeros((1, N_GRAMS)))
     languages = sorted(sizes)

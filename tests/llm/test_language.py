@@ -44,6 +44,18 @@ def test_spans_follow_the_switches_but_not_a_stray_word(spark, model):
     assert tally(keep_identified(documents(spark, texts), model, languages=["ol"]), "doc_id") == {(2,): 1}
 
 
+def test_the_rarest_of_many_languages_is_learned_too(spark):
+    rows = [(no, prose(9, no), f"tag{no // 2}") for no in range(410)] + [(999, "αβγ δεζ ηθι", "el")]
+    docs = documents(spark, rows, ", lang string")
+    model = fit_language_model(docs)
+    assert len(model.languages) == 206 and keep_identified(docs.where("lang = 'el'"), model).count() == 1
+
+
+def test_equally_many_words_go_to_the_first_language_by_name(spark, model):
+    (row,) = identify_languages(documents(spark, {1: f"{prose(20, 1, 'ру')} {prose(20, 2)}"}), model).collect()
+    assert (row.lang_pred, row.score) == ("ka", pytest.approx(0.5))
+
+
 def test_odd_rows(odd_docs, no_docs, model):
     found = identify_languages(odd_docs, model)
     rows = by_id(found)
