@@ -5,6 +5,7 @@ import os
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -27,6 +28,8 @@ BYTE_LEVEL_WORDS = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The rank encoder takes time quadratic in the length of a word or a run of white space.
 LONGEST_RUN = 2048
+# Which code points are white space, up to the first after the last of them.
+IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 
 
 def default_tokenizer_file() -> str:
@@ -63,7 +66,8 @@ class Encoder:
     """Gives the ids that the ``tokenizers`` library gives.
 
     For a plain byte-level BPE whose ids follow its merge order, ``tiktoken`` computes the same ids from the same
-    vocabulary some twenty times faster. It gets the texts on which the two are sure to agree and it is fast.
+    vocabulary some twenty times faster. It gets the texts on which the two are sure to agree and it is fast, and
+    hands back any that it refuses.
     """
 
     def __init__(self, definition: str):
@@ -82,7 +86,8 @@ class Encoder:
         if not text:
             return np.empty(0, np.uint32)
         if self._by_rank is not None and _is_ordinary(text):
-            return self._by_rank.encode_to_numpy(text, allowed_special="all")
+            with suppress(ValueError):
+                return self._by_rank.encode_to_numpy(text, allowed_special="all")
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
@@ -95,7 +100,7 @@ def _is_ordinary(text: str) -> bool:
     """Whether a text has no overlong run, and no character so new that two libraries might class it differently."""
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     if len(points) > LONGEST_RUN:
-        is_space = points <= ord(" ")
+        is_space = IS_SPACE.take(points, mode="clip")
         changes = np.flatnonzero(is_space[1:] != is_space[:-1])
         if np.diff(changes, prepend=0, append=len(points)).max() > LONGEST_RUN:
             return False

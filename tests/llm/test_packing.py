@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from riskloom.llm import tokens
 from riskloom.llm.packing import assemble_sequences, best_fit, pack, pack_documents
 from riskloom.llm.tokens import END_ID, Encoder, default_tokenizer_file, token_pieces
 from riskloom.runtime import small_frame
@@ -41,6 +42,14 @@ def test_the_fast_encoder_gives_the_same_ids(tokenizer, encoder, parts):
     assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_very_long_run_of_mixed_white_space_is_encoded(tokenizer, encoder, monkeypatch):
+    text = "a" + "\x20\xa0" * 500_001 + "b"
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert not tokens._is_ordinary(text) and encoder.encode(text).tolist() == expected
+    monkeypatch.setattr(tokens, "LONGEST_RUN", len(text))
+    assert encoder.encode(text).tolist() == expected
+
+
 def test_other_kinds_of_tokenizer_work_too(spark):
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Some  WORDS, twice: some words"
     (piece,) = token_pieces(documents(spark, {1: text}), path).collect()
