@@ -13,7 +13,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.llm import kernels
@@ -35,7 +35,6 @@ EDIT_FACTOR, QUOTED_FACTOR, REPORTED_FACTOR, ADDRESSED_FACTOR = 0.8, 0.1, 0.4, 1
 # Past this many hits in a hundred words, denser is no more toxic.
 SATURATING_DENSITY = 0.02
 DOCUMENTS_PER_CLASS = 5000
-MAX_TERMS = 2000
 # A term is at least this many times more frequent in toxic documents, with at least this G statistic.
 MIN_RATIO, MIN_EVIDENCE = 20.0, 16.0
 SHORTEST_STEM, LONGEST_STEM, MIN_STEM_WORDS = 3, 8, 3
@@ -71,9 +70,8 @@ def fit_toxicity_model(
     label: str = "toxic",
     known_terms: Sequence[str] = (),
     per_class: int = DOCUMENTS_PER_CLASS,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
-    """Learn up to ``max_terms`` terms beside ``known_terms``, and the curve, from about ``per_class`` texts per label.
+    """Learn all terms with enough evidence, beside ``known_terms``, from about ``per_class`` texts per label.
 
     The curve is fitted on hits from lexicons that have not seen the text at hand, so that it expects no more of the
     lexicon than new texts will give. Without usable labels, the model has the known terms and the usual curve.
@@ -84,7 +82,7 @@ def fit_toxicity_model(
         .groupBy(F.col("col").alias("text"))
         .agg(*[_by_fold(name, F.col("label") == value) for name, value in (("toxic", 1), ("clean", 0))])
     )
-    chosen = _telling_terms(counts, max_terms)
+    chosen = _telling_terms(counts)
     known = [Term(word.lower(), max_edits=usual_edits(word)) for word in known_terms]
     edits, harmless = _tolerances(counts, [row for row in chosen if row.left_out == FOLDS and not row.is_stem], known)
 
@@ -148,8 +146,8 @@ def _summed(name: str) -> Column:
     return F.array(*[F.sum(F.col(name)[fold]) for fold in range(FOLDS + 1)]).alias(name)
 
 
-def _telling_terms(counts: DataFrame, max_terms: int) -> list[Row]:
-    """For each ``left_out`` fold, the words and stems with the most evidence, and the clean uses each can spare."""
+def _telling_terms(counts: DataFrame) -> list[Row]:
+    """For each ``left_out`` fold, the words and stems with enough evidence, and the clean uses each can spare."""
     lengths = from_to(SHORTEST_STEM, F.least(F.length("text"), F.lit(LONGEST_STEM)))
     stems = (
         counts.withColumn("length", F.explode(lengths))
@@ -166,13 +164,10 @@ def _telling_terms(counts: DataFrame, max_terms: int) -> list[Row]:
     cells = ((toxic, (toxic + clean) * share), (clean, (toxic + clean) * (1 - share)))
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     spare = toxic * (1 - share) / share / MIN_RATIO - clean - 0.5
-    rank = F.row_number().over(Window.partitionBy("left_out").orderBy(F.desc("evidence"), "text", "is_stem"))
     return (
         terms.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(FOLDS))))
         .select("left_out", "text", "is_stem", evidence.alias("evidence"), spare.alias("spare"))
         .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("spare") >= 0))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= max_terms)
         .collect()
     )
 
@@ -194,8 +189,8 @@ def _tolerances(counts: DataFrame, words: list[Row], known: list[Term]) -> tuple
         row.text: max(n for n in range(usual_edits(row.text) + 1) if uses[row.text, n] <= row.spare) for row in words
     }
     allowed = F.lit(np.array([edits.get(term.text, term.max_edits) for term in terms], np.int32))
-    reached = near_misses.where(F.col("edits") <= F.get(allowed, "term")).orderBy(F.desc("uses"), "text")
-    return edits, [Term(row.text, 0.0) for row in reached.limit(MAX_TERMS).collect()]
+    reached = near_misses.where(F.col("edits") <= F.get(allowed, "term"))
+    return edits, sorted(Term(row.text, 0.0) for row in reached.collect())
 
 
 def _bare(vocabulary: pa.Array) -> pa.Array:
