@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 NOT_LETTER_OR_DIGIT = r"[^\p{L}\p{M}\p{N}]+"
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}]"
 HOLDOUT_FOLDS = 5
 
 
@@ -57,8 +59,13 @@ def split_words(text: Column, separators: str = WHITE_SPACE) -> Column:
 
 
 def plain_words(text: Column) -> Column:
-    """The lower-cased runs of letters and digits: the words of a text whatever its case, spacing and punctuation."""
-    return split_words(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), NOT_LETTER_OR_DIGIT)
+    """The lower-cased runs of letters and digits: the words of a text whatever its case, spacing and punctuation.
+
+    In a script that is written without spaces, every character is a word.
+    """
+    # The outer range is far cheaper to test than all the inner ones, and rules out most other scripts.
+    spaced = F.regexp_replace(F.lower(text), rf"[\u0E00-\x{{323AF}}&&{UNSPACED}]", " $0 ")
+    return split_words(F.replace(spaced, F.lit("ß"), F.lit("ss")), NOT_LETTER_OR_DIGIT)
 
 
 def from_to(first: Column | int, last: Column) -> Column:

@@ -8,6 +8,7 @@
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +44,11 @@ def find_contamination(
     ``n_words``. The best window is the most similar, then the longest, then the first. The Hamming ``radius`` follows
     from ``min_similarity`` unless it is given; see :func:`radius_for`.
 
-    Texts of any length are read whole. Null and empty texts, and items of fewer than ``shingle_words`` words, match
-    nothing. Repeated rows count once, and a null id is reported as null. Other columns are ignored. If either table
-    is empty, so is the result.
+    An item of fewer than ``shingle_words`` words is one shingle, so it matches wherever all its words stand in a row,
+    however common they are. In scripts written without spaces, every character counts as a word.
+
+    Texts of any length are read whole. Null and empty texts and items match nothing. Repeated rows count once, and a
+    null id is reported as null. Other columns are ignored. If either table is empty, so is the result.
     """
     matches = _matches(docs, benchmark, shingle_words, min_similarity, radius, min_line_words)
     window = F.struct("similarity", "distance", "first_word", "n_words")
@@ -113,7 +116,7 @@ def _row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
-def _passages(benchmark: DataFrame, width: int, min_line_words: int) -> DataFrame:
+def _passages(benchmark: DataFrame, min_line_words: int) -> DataFrame:
     """The distinct ``item_id`` and ``passage`` words to look for."""
     items = benchmark.select("item_id", text_or_empty().alias("text")).withColumn("whole", plain_words(F.col("text")))
     lines = items.withColumn("line", F.explode(F.split("text", "\n")))
@@ -121,7 +124,7 @@ def _passages(benchmark: DataFrame, width: int, min_line_words: int) -> DataFram
     lines = lines.where(F.size("passage") >= min_line_words)
     own = lines.groupBy("passage").agg((F.min("item") == F.max("item")).alias("is_own")).where("is_own")
     own_lines = lines.join(own, "passage", "left_semi").select("item_id", "passage")
-    passages = own_lines.union(items.select("item_id", "whole")).where(F.size("passage") >= width)
+    passages = own_lines.union(items.select("item_id", "whole")).where(F.size("passage") > 0)
     return passages.distinct()
 
 
@@ -161,7 +164,14 @@ def _matches(
     if not 0 < min_similarity <= 1:
         raise ValueError("the least similarity must be above 0 and at most 1")
     radius = radius_for(min_similarity) if radius is None else radius
-    items = materialize(_passages(benchmark, width, min_line_words).withColumn("passage_id", F.xxhash64("passage")))
+    items = materialize(_passages(benchmark, min_line_words).withColumn("passage_id", F.xxhash64("passage")))
+    own_width = F.least(F.size("passage"), F.lit(width))
+    widths = sorted({width, *items.agg(F.collect_set(own_width)).first()[0]})
+    found = [_matches_at_width(docs, items.where(own_width == each), each, min_similarity, radius) for each in widths]
+    return reduce(DataFrame.union, found)
+
+
+def _matches_at_width(docs: DataFrame, items: DataFrame, width: int, min_similarity: float, radius: int) -> DataFrame:
     passages = materialize(
         items.select("passage_id", "passage")
         .distinct()

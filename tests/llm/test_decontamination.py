@@ -63,14 +63,21 @@ def test_reformatted_items_and_their_own_lines_count_but_a_shared_instruction_do
     assert sorted(find_contamination(docs, items).collect()) == [(1, 1, 1.0, 0, 2, 37), (2, 1, 1.0, 0, 0, 12)]
 
 
+def test_short_items_and_unspaced_scripts_are_found_and_a_tie_goes_to_the_first_window(spark):
+    items = benchmark(spark, [(1, "Who wrote Moby Dick?"), (2, "谁写了这本关于𩸽鲸的小说？")])
+    twice = "so who wrote Moby Dick, who wrote Moby Dick"
+    docs = documents(spark, {1: twice, 2: "请问谁写了这本关于𩸽鲸的小说呢", 3: "Who wrote Moby? 谁写了这本书"})
+    assert sorted(find_contamination(docs, items).collect()) == [(1, 1, 1.0, 0, 1, 4), (2, 2, 1.0, 0, 2, 12)]
+
+
 def test_odd_rows(spark, odd_docs, no_docs, capsys):
     ending = " ".join(LONG_TEXT.split()[-21:-1])
     items = benchmark(spark, [(1, COMMON_TEXT), (1, COMMON_TEXT), (None, ending), (3, None), (4, ""), (5, "1234")])
-    found = find_contamination(odd_docs, items)
-    assert tally(found, "doc_id", "item_id") == dict.fromkeys([(4, 1), (5, 1), (6, 1), (None, 1), (9, None)], 1)
+    found, leaks = find_contamination(odd_docs, items), [(4, 1), (5, 1), (6, 1), (None, 1), (7, 5), (9, None)]
+    assert tally(found, "doc_id", "item_id") == dict.fromkeys(leaks, 1)
     found.explain()
     assert "Python" not in capsys.readouterr().out
     clean = drop_contaminated(odd_docs, items)
-    assert clean.columns == odd_docs.columns and set(tally(clean, "doc_id")) == {(1,), (2,), (3,), (7,), (None,)}
+    assert clean.columns == odd_docs.columns and set(tally(clean, "doc_id")) == {(1,), (2,), (3,), (None,)}
     assert find_contamination(no_docs, items).isEmpty()
     assert drop_contaminated(odd_docs, benchmark(spark, [])).count() == odd_docs.count()
