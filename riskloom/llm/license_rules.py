@@ -102,7 +102,15 @@ VERSIONED = [
     ("cdla-permissive", "permissive", f"(?:cdla|community data {LICENSE} agreement) permissive", ["1.0", "2.0"]),
 ]
 
-# Abbreviations that mean a licence only with a version after them.
+# What shows that an abbreviation means a licence: one of these right before it, or the word itself soon after.
+LEAD_INS = [f"{LICENSE} ", f"{LICENSE}s ", "identifier ", "mit or "] + [
+    f"{verb} under {article}"
+    for verb in (f"{LICENSE}d", "released", "distributed", "available")
+    for article in ("", "the ")
+]
+AS_LICENSE = f"(?:{'|'.join(f'(?<={words})' for words in LEAD_INS)}|(?=(?:[^ ]+ ){{1,6}}{LICENSE}))"
+
+# Abbreviations that mean a licence only there, and with a version after them.
 ABBREVIATED = [
     ("apache", ["1.1", "2.0"]),
     ("mpl", ["1.1", "2.0"]),
@@ -295,7 +303,8 @@ def _with_versions() -> list[tuple[str, str, str]]:
             rules.append((label, "cc", f"cc {short} {number}"))
             rules.append((label, "attribution", f"(?:creative commons )?{full} (?:{LICENSE} )?{number}"))
             rules.append((label, "creativecommons", f"creativecommons org licenses {short} {number}"))
-    for label, keyword, name, versions in [*VERSIONED, *((name, name, name, known) for name, known in ABBREVIATED)]:
+    abbreviated = [(name, name, AS_LICENSE + name, known) for name, known in ABBREVIATED]
+    for label, keyword, name, versions in [*VERSIONED, *abbreviated]:
         rules += [(f"{label}-{version}", keyword, name + _version(version)) for version in versions]
     return rules
 

@@ -22,6 +22,10 @@ NOTICES = {
     "Creative Commons Attribution-NonCommercial 4.0 International": ["cc-by-nc-4.0"],
     "© 2020 Someone. Tous droits réservés.": ["copyright", "reserved"],
     "Er kam mit dem Apache-Hubschrauber; a license to submit.": [],
+    "We run the Apache 2 web server.": [],
+    "They won in the EPL 2-0.": [],
+    "Released under the EPL 2.0. License: Apache-2.0": ["apache-2.0", "epl-2.0"],
+    "It is MPL v2 licensed.": ["mpl-2.0"],
 }
 
 
