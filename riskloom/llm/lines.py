@@ -67,15 +67,21 @@ class LineIndex:
                 live.append(run)
         return live
 
-    def owners(self) -> DataFrame:
-        """Each known ``line_hash`` once, with the ``doc_id`` that owns it."""
-        return reduce(DataFrame.union, map(self._read, self.runs()), small_frame(self.spark, [], RUN))
+    def owners(self, lines: DataFrame | None = None) -> DataFrame:
+        """Each known ``line_hash`` once, with the ``doc_id`` that owns it; given ``lines``, only their hashes."""
+        runs = list(map(self._read, self.runs()))
+        if lines is not None:
+            wanted = self._by_hash(lines).hint("merge")
+            runs = [run.join(wanted, "line_hash", "left_semi") for run in runs]
+        return reduce(DataFrame.union, runs, small_frame(self.spark, [], RUN))
+
+    def next_holders(self) -> "LineIndex":
+        """An index of the same kind, inside this one, for the next document after the owner to hold each line."""
+        return LineIndex(self.spark, f"{self.folder}/next", self.runs_per_level)
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The distinct hashes of ``lines`` that are in no run, each with the largest ``doc_id`` that holds it."""
-        fresh = lines.groupBy("line_hash").agg(F.max("doc_id").alias("doc_id"))
-        if self.buckets != shuffle_partitions(self.spark):
-            fresh = fresh.repartition(self.buckets, "line_hash")
+        fresh = self._by_hash(lines)
         for run in self.runs():
             fresh = fresh.join(self._read(run).hint("merge"), "line_hash", "left_anti")
         return fresh
@@ -89,6 +95,12 @@ class LineIndex:
             merged = reduce(DataFrame.union, map(self._read, peers)).repartition(self.buckets, "line_hash")
             runs[-len(peers) :] = [self._write(merged, peers[0].first, peers[-1].last, peers[0].level + 1)]
 
+    def _by_hash(self, lines: DataFrame) -> DataFrame:
+        """One row per hash, laid out like the runs."""
+        largest = lines.groupBy("line_hash").agg(F.max("doc_id").alias("doc_id"))
+        is_aligned = self.buckets == shuffle_partitions(self.spark)
+        return largest if is_aligned else largest.repartition(self.buckets, "line_hash")
+
     def _write(self, rows: DataFrame, first: int, last: int, level: int) -> Run:
         path = files.qualified(self.spark, f"{self.folder}/run-{first}-{last}-level{level}-{uuid.uuid4().hex}")
         with self._table_name() as name:
@@ -124,7 +136,7 @@ def dedup_lines(
 
     Lines end at a line feed. They are compared by a 128-bit hash, without outer ASCII white space and with A to Z
     lower-cased; those then shorter than ``min_chars`` always stay. ``batches`` does not affect the result. With the
-    ``index`` of earlier deliveries, a known line keeps its old owner, which counts as one of its documents.
+    ``index`` of earlier deliveries, a known line keeps its old owner, and the documents that held it then count too.
 
     All rows and columns are kept. With ``counts``, ``n_lines`` (before) and ``n_dropped`` are added, replacing
     columns of those names. A null or empty text is one empty line and stays as it is; texts of any length are read
@@ -132,7 +144,7 @@ def dedup_lines(
     """
     spark = docs.sparkSession
     folder = scratch_folder(spark, "lines")
-    index = index or LineIndex(spark, f"{folder}/index")
+    lasts, index = index is not None, index or LineIndex(spark, f"{folder}/index")
     texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
     shares = [cut / batches for cut in range(batches)]
     bounds = sorted(set((texts.agg(F.percentile_approx("doc_id", shares)).first()[0] or [])[1:]))
@@ -144,9 +156,14 @@ def dedup_lines(
     for number in range(len(bounds) + 1):
         index.add(lines.where(F.col("batch") == number))
 
-    # Joined on the hash and the id together, a line that a third of the corpus holds is spread over all tasks.
-    borrowed = materialize(lines.drop("batch").join(index.owners(), ["line_hash", "doc_id"], "left_anti"))
-    common = borrowed.groupBy("line_hash").agg(F.count_distinct("doc_id").alias("borrowers"))
+    borrowed = holders = remaining = _not_owned(lines.drop("batch"), index)
+    # With its owner and a holder in the delivery at hand, a line needs this many more to be common.
+    for _ in range(min_documents - 2 if lasts else 0):
+        index = index.next_holders()
+        index.add(remaining)
+        holders = holders.unionByName(index.owners(borrowed), allowMissingColumns=True)
+        remaining = _not_owned(remaining, index)
+    common = holders.groupBy("line_hash").agg(F.count_distinct("doc_id").alias("borrowers"))
     common = common.where(F.col("borrowers") + 1 >= min_documents).select("line_hash")
     holder = unused_name(docs, "dropped")
     dropped = (
@@ -168,6 +185,11 @@ def dedup_lines(
     return docs.join(lookup(dropped), is_own, "left").withColumns(changed).drop(holder)
 
 
+def _not_owned(lines: DataFrame, index: LineIndex) -> DataFrame:
+    """Joined on the hash and the id together, a line that a third of the corpus holds is spread over all tasks."""
+    return materialize(lines.join(index.owners(lines), ["line_hash", "doc_id"], "left_anti"))
+
+
 def _hash_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in kernels.slices(batch["text"]):

@@ -50,6 +50,27 @@ def test_a_later_delivery_loses_the_lines_that_the_index_knows(spark, tmp_path):
         assert deliver({2: f"{COMMON_TEXT}\n{new_line}"}) == {2: new_line}
 
 
+@pytest.mark.parametrize("min_documents", [3, 4])
+def test_holders_that_arrive_separately_add_up(spark, tmp_path, min_documents):
+    def n_dropped(doc_id: int) -> int:
+        docs, index = documents(spark, {doc_id: COMMON_TEXT}), LineIndex(spark, str(tmp_path))
+        return dedup_lines(docs, min_documents=min_documents, batches=1, index=index).first().n_dropped
+
+    assert [n_dropped(doc_id) for doc_id in (1, 2, *range(2, min_documents + 1))] == [0] * min_documents + [1]
+
+
+def test_a_delivery_looks_its_owners_up_without_shuffling_a_run(spark, tmp_path, capsys):
+    index = LineIndex(spark, str(tmp_path))
+    lines = spark.range(9).selectExpr("binary(string(id)) line_hash", "id doc_id")
+    for part in ("doc_id < 4", "doc_id >= 4"):
+        index.add(lines.where(part))
+    owners = index.owners(lines.where("doc_id IN (3, 4)"))
+    owners.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == plan.count("Bucketed: true") == plan.count("Exchange") == 2
+    assert sorted(row.doc_id for row in owners.collect()) == [3, 4]
+
+
 def test_odd_rows(odd_docs, no_docs):
     cleaned = dedup_lines(odd_docs)
     assert cleaned.columns == [*odd_docs.columns, "n_dropped"]
