@@ -7,13 +7,13 @@ from typing import Self
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.base import FEATURES, VECTOR, Classifier, Examples, Spec
-from riskloom.models.mllib_trees import GrownTree, SummedTrees
+from riskloom.models.mllib_trees import BoostingLearner, ForestLearner, GrownTree, SummedTrees
 from riskloom.models.trees import Tree
 from riskloom.runtime import named_jobs
 
@@ -37,7 +37,7 @@ def balanced_weights(negatives: int, positives: int) -> tuple[float, float]:
 
 def train(estimator: Estimator, examples: Examples, class_weights: Sequence[float]) -> Transformer:
     """Fit an MLlib classifier across the cluster. Its weights are a projection of the layout that all models share."""
-    is_forest = isinstance(estimator, RandomForestClassifier)
+    is_forest = isinstance(estimator, ForestLearner)
     rows = examples.laid_out().select(
         F.col("label").cast("double").alias("label", metadata=BINARY_LABEL if is_forest else None),
         (F.get(F.lit([float(weight) for weight in class_weights]), "label") * F.col("weight")).alias("_weight"),
@@ -174,9 +174,9 @@ class ForestSpec(Spec):
         """The weights of a row labelled 0 and of one labelled 1."""
         return (1.0, 1.0) if self.weights == "none" else balanced_weights(negatives, positives)
 
-    def estimator(self, seed: int) -> RandomForestClassifier:
+    def estimator(self, seed: int) -> ForestLearner:
         """The MLlib learner."""
-        return RandomForestClassifier(
+        return ForestLearner(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf,
@@ -236,9 +236,9 @@ class BoostingSpec(Spec):
         """The weights of a row labelled 0 and of one labelled 1."""
         return 1.0, self.positive_weight or max(negatives, 1) / max(positives, 1)
 
-    def estimator(self, seed: int) -> GBTClassifier:
+    def estimator(self, seed: int) -> BoostingLearner:
         """The MLlib learner, which samples the columns anew at every split."""
-        return GBTClassifier(
+        return BoostingLearner(
             maxIter=self.rounds,
             maxDepth=self.depth,
             stepSize=self.rate,

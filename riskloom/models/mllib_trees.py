@@ -9,7 +9,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,11 +27,42 @@ from riskloom.runtime import scratch_folder
 from riskloom.sources import files
 
 LEAF_SUM = "_leaf_sum"
+REGRESSORS = "org.apache.spark.ml.regression"
 SAVED_NODES = """treeID int, nodeData struct<id int, prediction double, impurityStats array<double>, rawCount bigint,
     gain double, leftChild int, rightChild int,
     split struct<featureIndex int, leftCategoriesOrThreshold array<double>>>"""
 
 
+class _Unwrapped:
+    """Keeps PySpark from making a Python object of every tree of a model, at hundreds of calls into the JVM each."""
+
+    trees = ()
+
+
+class _ForestModel(_Unwrapped, RandomForestClassificationModel):
+    pass
+
+
+class _BoostedModel(_Unwrapped, GBTClassificationModel):
+    pass
+
+
+class _AdditiveModel(_Unwrapped, GBTRegressionModel):
+    pass
+
+
+class ForestLearner(RandomForestClassifier):
+    """MLlib's random forest, leaving the trees that it grows in the JVM."""
+
+    _create_model = _ForestModel
+
+
+class BoostingLearner(GBTClassifier):
+    """MLlib's gradient boosting, leaving the trees that it grows in the JVM."""
+
+    _create_model = _BoostedModel
+
+
 @dataclass(frozen=True)
 class GrownTree:
     """A tree's nodes as MLlib numbers them. ``stats`` are class weights in a forest, and moments in boosting."""
@@ -101,11 +137,12 @@ class SummedTrees:
         for name, table in {"treesMetadata": weights, "data": _saved_nodes(self.trees)}.items():
             pq.write_table(table, content := pa.BufferOutputStream())
             files.write_bytes(spark, f"{folder}/{name}", content.getvalue().to_pybytes())
-        return GBTRegressionModel.read().session(spark).load(folder)
+        reader = getattr(spark._jvm, f"{REGRESSORS}.GBTRegressionModel").read().session(spark._jsparkSession)
+        return _AdditiveModel(reader.load(folder))
 
 
 def _metadata(spark: SparkSession, kind: str, params: dict[str, str], **sizes: int) -> str:
-    header = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": kind, "sparkVersion": spark.version}
+    header = {"class": f"{REGRESSORS}.{kind}", "uid": kind, "sparkVersion": spark.version}
     settings = {"timestamp": 0, "paramMap": params, "defaultParamMap": {"impurity": "variance"}}
     return json.dumps(header | settings | sizes)
 
