@@ -8,7 +8,7 @@ from riskloom.jobs.loan_preparation import LoanMatrix
 from riskloom.operators import describe, quality
 from riskloom.operators.accounts import ACCOUNT, account_moments
 from riskloom.operators.discrimination import default_mean_gap
-from riskloom.operators.loan_features import LOAN_TERMS, feature_spread, is_default
+from riskloom.operators.loan_features import LOAN_TERMS, is_default
 from riskloom.runtime import concurrently, lookup, partner_keys, prefilter
 from riskloom.sources.delimited import ReaderOptions
 from riskloom.sources.runs import Run, new_run
@@ -52,12 +52,8 @@ def _describe_sources(run: Run, loans: DataFrame, ledger: DataFrame) -> None:
 
 def _describe_features(run: Run, loans: DataFrame, ledger: DataFrame) -> DataFrame:
     matrix = LoanMatrix.build(loans, ledger)
-    spread, ranking = run.build_tables(
-        {
-            "feature_spread": lambda: feature_spread(matrix.rows, matrix.candidates),
-            "discrimination": matrix.discrimination,
-        }
-    ).values()
+    builders = {"feature_spread": matrix.spread, "discrimination": matrix.discrimination}
+    spread, ranking = run.build_tables(builders).values()
     effects = ranking.select("feature", "mean_good", "mean_default", "cohens_d", "effect_size", "ks_stat", "d_rank")
     return run.write_table("digest", spread.join(effects, "feature", "left"))
 

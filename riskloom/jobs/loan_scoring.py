@@ -12,7 +12,7 @@ from riskloom.jobs.ingest import load_bank
 from riskloom.jobs.loan_preparation import FEATURE_STATE, rounded_for_models
 from riskloom.models.pipeline import Scorer
 from riskloom.models.store import load_pipelines
-from riskloom.operators.loan_features import LoanFeatureState
+from riskloom.operators.loan_features import LoanFeatureState, numeric_features
 from riskloom.sources.delimited import ReaderOptions
 from riskloom.sources.runs import latest_run, new_run
 
@@ -33,9 +33,8 @@ class LoanModel:
 
     def score(self, loans: DataFrame, ledger: DataFrame) -> DataFrame:
         """The loans, which need no status, with their features, ``probability``, ``prediction`` and ``risk_level``."""
-        table = self.state.transform(loans, ledger)
-        wide, columns = self.state.candidates(table.withColumn("_given", F.struct("*")))
-        scored = self.pipeline.score(rounded_for_models(wide, columns.values()))
+        table = self.state.transform(loans, ledger).withColumn("_given", F.struct("*"))
+        scored = self.pipeline.score(rounded_for_models(table, numeric_features(table)))
         risk_level = band("probability", LOAN_RISK_LEVELS).alias("risk_level")
         return scored.select("_given.*", "probability", "prediction", risk_level)
 

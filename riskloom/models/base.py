@@ -9,6 +9,7 @@ from functools import cached_property
 from numbers import Integral
 from typing import Self
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,9 +98,12 @@ class Examples:
     @cached_property
     def _layout(self) -> DataFrame:
         weight = "weight" if self.is_weighted else F.lit(1).alias("weight")
-        rows = self.rows.select("row_key", "label", FEATURES, weight)
+        dense = array_to_vector(F.col(FEATURES)).alias(FEATURES, metadata={"ml_attr": {"num_attrs": self.width}})
+        rows = self.rows.select("row_key", "label", weight, dense)
+        # The assembler makes a vector sparse if most of it is 0, which is then neither shuffled nor stored.
+        rows = VectorAssembler(inputCols=[FEATURES], outputCol=VECTOR).transform(rows).drop(FEATURES)
         ordered = rows.repartition(partition_count(self.size), "row_key").sortWithinPartitions("row_key")
-        return materialize(ordered.select("label", "weight", array_to_vector(F.col(FEATURES)).alias(VECTOR)))
+        return materialize(ordered.withMetadata(VECTOR, {}).drop("row_key"))
 
 
 class Model(ABC):

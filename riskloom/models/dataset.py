@@ -1,7 +1,7 @@
 """A labelled table split and scaled once, so that every model is trained and judged on the same rows."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from riskloom.models.pipeline import Scorer, ScoringPipeline, score_with_each
 from riskloom.operators import evaluation
 from riskloom.operators.sampling import SEED, TEST_SHARE, stratified_split
 from riskloom.operators.scaling import Scaler
+from riskloom.operators.shares import CategoryDictionary
 from riskloom.runtime import materialize
 
 
@@ -37,17 +38,21 @@ class Dataset:
         seed: int = SEED,
         formulas: Mapping[str, str] | None = None,
         normal_only: bool = False,
+        categories: Sequence[str] = (),
     ) -> Self:
         """Split by label and fit a scaler on the training part, or on its rows labelled 0 if ``normal_only``.
 
         ``features`` maps names to columns. ``formulas`` are those of the columns that a saved model must derive itself.
+        ``categories`` are further features, read from the rows' map of category shares.
         """
         split = stratified_split(materialize(rows), key, label, test_share, seed=seed)
         split = split.withColumns({"row_key": F.col(key), "label": F.col(label)})
         train = split.where("data_split = 'train' AND label = 0" if normal_only else "data_split = 'train'")
         scaler = Scaler.fit(train, list(features.values()), scaling)
+        if categories:
+            scaler = replace(scaler, categories=CategoryDictionary.fit(train, categories))
         examples = Examples.of(train.select("row_key", "label", scaler.vector().alias(FEATURES)), seed)
-        return cls(split, list(features), scaler, examples, formulas or {})
+        return cls(split, [*features, *categories], scaler, examples, formulas or {})
 
     def pipeline(self, spec: Spec, model: Model | None = None) -> ScoringPipeline:
         """Pair the scaler with a model made from ``spec``, which is trained now unless it is given."""

@@ -50,7 +50,7 @@ class ScoringPipeline:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the model's output columns; a missing input column is an error."""
         used = [name for formula in self.formulas.values() for _, name, _, _ in Formatter().parse(formula) if name]
-        require_columns(rows, [name for name in dict.fromkeys(self.scaler.columns + used) if name not in self.formulas])
+        require_columns(rows, [name for name in dict.fromkeys(self.scaler.inputs + used) if name not in self.formulas])
         own = {name: formula.format_map({c: quoted(c) for c in used}) for name, formula in self.formulas.items()}
         return self.model.transform(rows.withColumn(FEATURES, self.scaler.vector(own))).drop(FEATURES)
 

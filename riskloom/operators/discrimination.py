@@ -9,6 +9,7 @@ from riskloom.functions.bands import EFFECT_SIZES, band
 from riskloom.functions.numeric import EPSILON, quoted
 from riskloom.operators.rank_tests import rank_tests
 from riskloom.operators.series import melt_by_class, per_feature
+from riskloom.operators.shares import share_separation
 from riskloom.runtime import small_frame
 
 SIGNIFICANCE = 0.001
@@ -24,8 +25,11 @@ CLASS_MOMENTS = {
 
 def class_effects(values: DataFrame, names: Sequence[str], sample_variance: bool = True) -> DataFrame:
     """Per feature of :func:`melt_by_class`: each class's count, mean and variance, Cohen's d and its band."""
-    var = "var" if sample_variance else "population_var"
     moments = per_feature(values, names, *[F.expr(formula).alias(name) for name, formula in CLASS_MOMENTS.items()])
+    return _with_effect_size(moments, "var" if sample_variance else "population_var")
+
+
+def _with_effect_size(moments: DataFrame, var: str) -> DataFrame:
     cohens_d = F.expr(f"abs(mean1 - mean0) / (sqrt(({var}0 + {var}1) / 2) + {EPSILON})")
     return moments.withColumn("cohens_d", cohens_d).withColumn("effect_size", band("cohens_d", EFFECT_SIZES))
 
@@ -76,16 +80,22 @@ def effect_size_summary(report: DataFrame) -> DataFrame:
 
 
 def default_discrimination(
-    table: DataFrame, columns: dict[str, str], label: str, top_n: int = 15, min_cohens_d: float = 0.2
+    table: DataFrame,
+    columns: Sequence[str],
+    categories: DataFrame,
+    label: str,
+    top_n: int = 15,
+    min_cohens_d: float = 0.2,
 ) -> DataFrame:
-    """Rank the loan features, given as name and column, and mark the strongest; empty with too few of either class.
+    """Rank the loans' ``columns`` and shares of ``categories``, and mark the strongest; empty if a class is too small.
 
     Derived ratios carry rounding noise, so the distributions are compared at six decimal places.
     """
-    millionths = table.withColumns({column: F.expr(f"rint({quoted(column)} * 1e6)") for column in columns.values()})
-    tests = rank_tests(millionths, columns, label).select("feature", "ks_stat", "ks_p")
-    values = melt_by_class(table, list(columns.values()), label)
-    report = class_effects(values, list(columns), sample_variance=False).join(tests, "feature")
+    millionths = table.withColumns({column: F.expr(f"rint({quoted(column)} * 1e6)") for column in columns})
+    tests = rank_tests(millionths, dict(zip(columns, columns)), label).select("feature", "ks_stat", "ks_p")
+    report = class_effects(melt_by_class(table, columns, label), columns, sample_variance=False).join(tests, "feature")
+    shares = _with_effect_size(share_separation(table, categories, label), "population_var")
+    report = report.unionByName(shares, allowMissingColumns=True)
     return with_effect_rank(report.where(f"n0 >= {MIN_GOOD_LOANS} AND n1 >= {MIN_DEFAULTS}"), decimals=9).selectExpr(
         "feature",
         "mean0 AS mean_good",

@@ -18,6 +18,7 @@ from riskloom.operators.accounts import ACCOUNT, LedgerUsage
 from riskloom.operators.ordering import cumulative_counts
 from riskloom.operators.quantiles import column_quantiles
 from riskloom.operators.series import melt, per_feature
+from riskloom.operators.shares import share_spread
 from riskloom.runtime import concurrently, lookup, materialize, partner_keys, prefilter
 from riskloom.sources import files
 from riskloom.sources.schemas import DEFAULT_LABEL, DEFAULT_STATUS, require_columns
@@ -156,15 +157,6 @@ class LoanFeatureState:
         joined, _ = _join_features(loans, ledger, amounts, self.categories)
         return _in_order(_with_flags(joined, self.cutoffs))
 
-    def candidates(self, table: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-        """The table with a column per category share, and the column that holds each numeric feature."""
-        names = sorted(self.categories.toArrow()["feature"].to_pylist())
-        shares = {name: f"share_{number}" for number, name in enumerate(names)}
-        wide = table.withColumns(
-            {shares[name]: F.coalesce(F.try_element_at("category_shares", F.lit(name)), F.lit(0.0)) for name in shares}
-        )
-        return wide.drop("category_shares"), {name: name for name in NUMERIC_FEATURES if name in table.columns} | shares
-
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the state into ``folder``; the categories and the counts of the amounts go there as tables."""
         self.categories.write.parquet(f"{folder}/categories")
@@ -195,13 +187,18 @@ def fit_loan_features(loans: DataFrame, ledger: DataFrame) -> tuple[DataFrame, L
     return _in_order(_with_flags(joined, state.cutoffs)), state
 
 
-def feature_spread(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Each feature's extremes and deviation, and whether it is ``kept`` because it varies at all."""
+def numeric_features(table: DataFrame) -> list[str]:
+    """The numeric feature columns that ``table`` has, in their fixed order."""
+    return [name for name in NUMERIC_FEATURES if name in table.columns]
+
+
+def feature_spread(table: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each numeric feature's and share's extremes and deviation, and whether it is ``kept`` because it varies."""
     return per_feature(
-        melt(table, list(columns.values())),
-        list(columns),
+        melt(table, numeric_features(table)),
+        numeric_features(table),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.expr("if(max(value) = min(value), 0D, stddev_samp(value))").alias("std"),
         F.expr("(max(value) > min(value)) <=> true").alias("kept"),
-    )
+    ).unionByName(share_spread(table, categories))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import double_sql, quoted, with_finite
 from riskloom.operators.quantiles import QUARTILES, column_quantiles
 from riskloom.operators.series import melt, per_feature
+from riskloom.operators.shares import SHARES, CategoryDictionary
 from riskloom.sources import files
 from riskloom.sources.schemas import require_columns
 
@@ -22,11 +23,20 @@ SCALINGS = ("robust", "standard")
 
 @dataclass(frozen=True)
 class Scaler:
-    """Maps each column to ``(x - centre) / spread``. A column that had no values has no centre and becomes null."""
+    """Maps each column to ``(x - centre) / spread``. A column that had no values has no centre and becomes null.
+
+    With a dictionary of ``categories``, their scaled shares follow the columns in the :meth:`vector`.
+    """
 
     columns: list[str]
     centres: list[float | None]
     spreads: list[float]
+    categories: CategoryDictionary | None = None
+
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that :meth:`vector` reads."""
+        return [*self.columns, SHARES] if self.categories else self.columns
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], scaling: str) -> Self:
@@ -58,7 +68,8 @@ class Scaler:
 
     def vector(self, sources: Mapping[str, str] | None = None) -> Column:
         """The scaled columns as one array, in fitted order. ``sources`` gives SQL to use in place of some of them."""
-        return F.expr(f"array({', '.join(self._formulas(sources or {}))})")
+        scaled = F.expr(f"array({', '.join(self._formulas(sources or {}))})")
+        return F.concat(scaled, self.categories.vector()) if self.categories else scaled
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the columns, centres and spreads into ``folder``."""
@@ -67,7 +78,9 @@ class Scaler:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what :meth:`save` wrote."""
-        return cls(**files.read_json(spark, f"{folder}/scaler.json"))
+        saved = files.read_json(spark, f"{folder}/scaler.json")
+        categories = saved.pop("categories", None)
+        return cls(**saved, categories=categories and CategoryDictionary(**categories))
 
     def _formulas(self, sources: Mapping[str, str]) -> list[str]:
         values = [f"({sources[name]})" if name in sources else quoted(name) for name in self.columns]

@@ -80,8 +80,9 @@ def test_saved_feature_state_gives_a_few_loans_the_features_they_had_among_all(s
     table, state = fit_loan_features(loans, ledger)
     state.save(spark, str(tmp_path))
     state, few = LoanFeatureState.load(spark, str(tmp_path)), F.col("loan_id") % 7 == 0
-    again = state.candidates(state.transform(loans.where(few), ledger))[0]
-    assert_same_rows(frame(again), frame(state.candidates(table.where(few))[0]))
+    shares = F.to_json(F.array_sort(F.map_entries("category_shares")))
+    again, expected = state.transform(loans.where(few), ledger), table.where(few)
+    assert_same_rows(*(frame(rows.withColumn("category_shares", shares)) for rows in (again, expected)))
 
     unseen = spark.createDataFrame(
         [(1, None, -1e12), (2, None, 1e12)], "loan_id bigint, account_id bigint, amount double"

@@ -69,7 +69,8 @@ def test_describe_corrects_for_sample_size_and_knows_its_limits(spark):
 @pytest.mark.parametrize(("good", "defaults", "reported"), [(9, 5, 0), (10, 4, 0), (10, 5, 1)])
 def test_loan_features_are_ranked_only_with_enough_of_both_classes(spark, good, defaults, reported):
     rows = spark.range(good + defaults).selectExpr("double(id) AS x", f"int(id >= {good}) AS label")
-    assert default_discrimination(rows, {"x": "x"}, "label").count() == reported
+    no_categories = spark.createDataFrame([], "feature string")
+    assert default_discrimination(rows, ["x"], no_categories, "label").count() == reported
 
 
 def test_a_single_moment_in_time_falls_into_the_first_bucket(spark):
