@@ -6,6 +6,11 @@ from riskloom.jobs import card_detection, card_training
 from riskloom.runtime import scratch_folder
 from riskloom.sources.tables import table_path
 
+OWN_GRIDS = {
+    "random_forest": {"trees": [50, 100], "depth": [5, 10], "min_split": [2, 5]},
+    "boosted_trees": {"rounds": [25, 50], "depth": [3, 5], "rate": [0.1, 0.2]},
+}
+
 
 def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "card_txn"), scratch_folder(spark, "card-models")
@@ -83,6 +88,11 @@ def card_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select("model_name", "params", "n_train", "fold_scores", "cv_score", "is_best")
 
 
+def card_own_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state and cross-validated score of every point of a caller's own, smaller forest and boosting grids."""
+    return card_training.search_card_grids(spark, *_paths(spark, data_dir), grids=OWN_GRIDS).drop("seconds")
+
+
 def card_autoencoder_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty autoencoder trials, scored by how well they reconstruct normal payments."""
     return card_training.search_card_autoencoder(spark, *_paths(spark, data_dir))

@@ -5,7 +5,6 @@ import math
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -17,41 +16,34 @@ from riskloom import cli
 from riskloom.jobs import card_detection, card_scoring, card_training, loan_training
 from riskloom.jobs.loan_scoring import default_risk, score_loans
 from riskloom.models import tuning
-from riskloom.models.classifiers import ForestSpec, TreeSpec
 from riskloom.models.store import load_pipelines
 from riskloom.sources.schemas import CARD_FIELD_NAMES
 from riskloom.sources.tables import read_bank
 from tests.support import average_precision, frame, plan, read, report, roc_auc, run_folder, usable
 
-# A full search takes tens of thousands of Spark jobs, so without FULL_SEARCHES trials grow a tenth of their trees.
-TREES_DIVISOR = 1 if os.environ.get("FULL_SEARCHES") else 10
-
-
-def shortened(specs: list[TreeSpec]) -> list[TreeSpec]:
-    setting = "trees" if isinstance(specs[0], ForestSpec) else "rounds"
-    return [replace(spec, **{setting: spec.size // TREES_DIVISOR}) for spec in specs]
+# A search at the usual sizes takes tens of thousands of Spark jobs, so it runs only with FULL_SEARCHES.
+FULL_SEARCHES = bool(os.environ.get("FULL_SEARCHES"))
+FEW_TREES = {"low": 5, "high": 50}
+RANGES = None if FULL_SEARCHES else {"random_forest": {"trees": FEW_TREES}, "boosted_trees": {"rounds": FEW_TREES}}
 
 
 @pytest.fixture(scope="module")
 def started_jobs(spark, data_dir, dirty_dir, cards_path, tmp_path_factory) -> Iterator[dict[str, Future]]:
     """The result and output folder of the slow jobs, run side by side: boosting a small table leaves the cores idle."""
     jobs = {
-        "grid": partial(card_training.search_card_grids, spark, f"{data_dir}/card_txn.parquet"),
         "card_study": partial(card_training.study_card_models, spark, cards_path, trials=1),
         "training": partial(loan_training.train_loan_models, spark, data_dir),
-        "tuning": partial(loan_training.tune_loan_models, spark, data_dir, trials=3),
-        "study": partial(loan_training.study_loan_tuning, spark, dirty_dir, trials=2, autoencoder_trials=3),
+        "tuning": partial(loan_training.tune_loan_models, spark, data_dir, trials=3, ranges=RANGES),
+        "study": partial(
+            loan_training.study_loan_tuning, spark, dirty_dir, trials=2, autoencoder_trials=3, ranges=RANGES
+        ),
         "rebalanced": partial(card_training.train_rebalanced, spark, cards_path, method="undersample"),
     }
 
     def run(name: str, output: Path) -> tuple[pd.DataFrame, Path]:
         return frame(jobs[name](str(output))), output
 
-    forests, boosters = tuning.sample_forests, tuning.sample_boosters
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(jobs)) as pool:
-        patch.setitem(tuning.GRIDS, "boosted_trees", shortened(tuning.GRIDS["boosted_trees"]))
-        patch.setattr(tuning, "sample_forests", lambda *arguments: shortened(forests(*arguments)))
-        patch.setattr(tuning, "sample_boosters", lambda *arguments: shortened(boosters(*arguments)))
+    with ThreadPoolExecutor(len(jobs)) as pool:
         yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in jobs}
 
 
@@ -342,9 +334,52 @@ def test_loan_study_bundles_a_forest_that_scores(spark, dirty_dir, tmp_path, sta
     assert len(scored) == n_loans and (scored.prediction == (scored.probability >= 0.1)).all()
 
 
-def test_card_grid_search_marks_the_first_best_setting(started_jobs):
-    grid = started_jobs["grid"].result()[0].sort_values(["cv_score", "params"], ascending=[False, True])
-    assert grid.model_name.value_counts().to_dict() == {"boosted_trees": 27, "random_forest": 18}
-    assert {"trees=50,depth=5,split=2", f"trees={50 // TREES_DIVISOR},depth=3,rate=0.01"} < set(grid.params)
+def assert_marks_the_first_best(grid: pd.DataFrame, n_points: dict[str, int]) -> None:
+    grid = grid.sort_values(["cv_score", "params"], ascending=[False, True])
+    assert grid.model_name.value_counts().to_dict() == n_points
+    assert {"trees=50,depth=5,split=2", "trees=50,depth=3,rate=0.1"} < set(grid.params)
     np.testing.assert_allclose(grid.cv_score, np.stack(grid.fold_scores).mean(axis=1))
     assert (grid.is_best == ~grid.model_name.duplicated()).all() and (grid.cv_score[grid.is_best] >= 0.45).all()
+
+
+@pytest.mark.parametrize("name", ["card_own_grid_search", *(["card_grid_search"] if FULL_SEARCHES else [])])
+def test_a_grid_search_marks_the_first_best_setting(result, name):
+    n_points = {"card_own_grid_search": (8, 8), "card_grid_search": (27, 18)}[name]
+    assert_marks_the_first_best(result, dict(zip(("boosted_trees", "random_forest"), n_points)))
+
+
+@pytest.mark.parametrize("name", ["loan_tree_search"])
+def test_the_loan_tree_search(result, name):
+    assert len(result) == 12 and (result.state == "COMPLETE").all() and result.reason.isna().all()
+    for _, trials in result.groupby("model_name"):
+        assert_tracks_the_best(trials, "cv_score")
+        assert trials.params.nunique() == 6 and trials.cv_score.max() > 0.3
+
+
+@pytest.mark.parametrize("name", ["model_selection_job"])
+def test_model_selection_goes_on_past_a_failed_trial(result, name):
+    assert result.study.value_counts().to_dict() == {"cards": 5, "loans": 3}
+    assert result.loc[result.state == "FAIL", ["study", "trial_no"]].values.tolist() == [["cards", 1]]
+    for (study, trials), n_folds, least in zip(result.dropna(subset="cv_mean").groupby("study"), (5, 3), (0.85, 0.3)):
+        scores = np.stack(trials.fold_scores)
+        np.testing.assert_allclose(trials[["cv_mean", "cv_std"]].T, [scores.mean(axis=1), scores.std(axis=1)])
+        assert scores.shape[1] == n_folds and trials.index[trials.is_best].tolist() == [trials.cv_mean.idxmax()]
+        assert (trials.test_score.notna() == trials.is_best).all() and trials.test_score.max() > least, study
+
+
+@pytest.mark.parametrize("name", ["card_ensemble_job"])
+def test_the_ensemble_blends_saved_new_and_own_models(spark, result, data_dir, name):
+    members = result[[f"{member}_score" for member in ("boosted", "isolation", "forest", "kmeans", "own")]]
+    np.testing.assert_allclose(result.ensemble_score, members.mean(axis=1))
+    saved = frame(plan("card_hybrid_scoring")(spark, data_dir)).merge(result, on="txn_id")
+    assert (saved.boosted_score == saved.supervised_score).all()
+    assert (saved.isolation_score == saved.anomaly_score).all()
+    test = result[result.data_split == "test"]
+    assert len(saved) == len(usable(read(data_dir, "card_txn")))
+    assert average_precision(test.fraud_label, test.ensemble_score) > 0.7
+
+
+@pytest.mark.parametrize("name", ["card_stage_validation"])
+def test_spark_s_validator_picks_an_isolation_forest(result, name):
+    assert len(result) == 3 and result.index[result.is_best].tolist() == [result.cv_mean.idxmax()]
+    assert result.test_score.max() > 0.3
