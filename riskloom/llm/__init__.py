@@ -1,5 +1,5 @@
 """Preparing a text corpus for language-model training: deduplication, filtering, decontamination and packing.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``. Nothing else in the library imports this
-subpackage.
+The operators take a DataFrame with an integer ``doc_id`` and a ``text``; the prefix trie takes the turns of
+conversations. Nothing else in the library imports this subpackage.
 """
