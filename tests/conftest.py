@@ -48,6 +48,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 def started_queries(request, spark) -> Iterator[dict[str, Future]]:
     """The queries of a module's selected tests, run side by side: one small query leaves most cores idle."""
     tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    tests = [test for test in tests if not test.get_closest_marker("skip")]
     folders = [request.getfixturevalue(test.callspec.params.get("tables", "data_dir")) for test in tests]
     queries = [plan(test.callspec.params["name"]) for test in tests]
     pool = ThreadPoolExecutor(6)

@@ -21,7 +21,7 @@ from riskloom.sources.schemas import CARD_FIELD_NAMES
 from riskloom.sources.tables import read_bank
 from tests.support import average_precision, frame, plan, read, report, roc_auc, run_folder, usable
 
-# A search at the usual sizes takes tens of thousands of Spark jobs, so it runs only with FULL_SEARCHES.
+# A search at the usual sizes takes many thousands of Spark jobs, so it runs only with FULL_SEARCHES.
 FULL_SEARCHES = bool(os.environ.get("FULL_SEARCHES"))
 FEW_TREES = {"low": 5, "high": 50}
 RANGES = None if FULL_SEARCHES else {"random_forest": {"trees": FEW_TREES}, "boosted_trees": {"rounds": FEW_TREES}}
@@ -356,7 +356,7 @@ def test_the_loan_tree_search(result, name):
         assert trials.params.nunique() == 6 and trials.cv_score.max() > 0.3
 
 
-@pytest.mark.parametrize("name", ["model_selection_job"])
+@pytest.mark.parametrize("name", ["model_selection_job"] if FULL_SEARCHES else [])
 def test_model_selection_goes_on_past_a_failed_trial(result, name):
     assert result.study.value_counts().to_dict() == {"cards": 5, "loans": 3}
     assert result.loc[result.state == "FAIL", ["study", "trial_no"]].values.tolist() == [["cards", 1]]
@@ -379,7 +379,7 @@ def test_the_ensemble_blends_saved_new_and_own_models(spark, result, data_dir, n
     assert average_precision(test.fraud_label, test.ensemble_score) > 0.7
 
 
-@pytest.mark.parametrize("name", ["card_stage_validation"])
+@pytest.mark.parametrize("name", ["card_stage_validation"] if FULL_SEARCHES else [])
 def test_spark_s_validator_picks_an_isolation_forest(result, name):
     assert len(result) == 3 and result.index[result.is_best].tolist() == [result.cv_mean.idxmax()]
     assert result.test_score.max() > 0.3
