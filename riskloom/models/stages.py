@@ -18,6 +18,7 @@ from riskloom.models.kinds import spec_of
 from riskloom.models.pipeline import ScoringPipeline
 from riskloom.operators.evaluation import MODEL, check_metric, model_metrics, usable_scores
 from riskloom.operators.sampling import SEED, with_row_key
+from riskloom.runtime import materialize
 from riskloom.sources.schemas import require_columns
 
 
@@ -108,6 +109,7 @@ class RiskEvaluator(Evaluator, HasLabelCol, _Outputs):
         if isinstance(dataset.schema[self.getProbabilityCol()].dataType, VectorUDT):
             score = F.get(vector_to_array(score), 1)
         scores = dataset.select(F.lit(self.uid), score, self.getLabelCol(), self.getPredictionCol())
-        usable = usable_scores(scores.toDF(MODEL, "score", "true_label", "prediction"))
+        # Stored first, or the filter would be pushed below the model and each of the passes would score the rows again.
+        usable = usable_scores(materialize(scores.toDF(MODEL, "score", "true_label", "prediction")))
         found = model_metrics(usable.withColumn("true_label", F.col("true_label").cast("int"))).first()
         return float(found[metric] or 0) if found else 0.0
