@@ -1,10 +1,13 @@
 """Finding benchmark text in a corpus by SimHash, in DataFrame functions alone.
 
 1. Windows as long as a benchmark passage are fingerprinted. A window with too few benchmark shingles cannot pass the
-   final check, so one join of the corpus's shingles tells, without loss, which windows are worth it.
+   final check, so one join of the corpus's shingles tells, without loss, which windows are worth it. If the benchmark
+   has too many shingles to broadcast, a Bloom filter of them keeps the corpus out of that join's shuffle.
 2. Multi-index hashing (Norouzi et al. 2012) finds every passage of that length within the Hamming radius: of eight
    blocks, some block differs in at most an eighth of the radius, and the index lists each block with those variants.
-3. The exact weighted Jaccard similarity of the shingles, each weighing as often as it occurs, decides.
+   Only distinct fingerprints take part, and a second, independent one rules out the pairs that are near by chance.
+3. The exact weighted similarity of the shingles decides. Shared shingles weigh as much as the words that they cover,
+   so a changed word costs one word, and not all five shingles that it stands in.
 """
 
 import math
@@ -13,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.bloom import probably_among
 from riskloom.llm.columns import from_to, ids_and_texts, let, plain_words, shingles, text_or_empty, unused_name
 from riskloom.runtime import broadcast_if_small, lookup, materialize
 
@@ -26,6 +30,10 @@ BLOCK_BITS = 8
 BITS = BLOCKS * BLOCK_BITS
 # Keeps a product that should be a whole number from being rounded up to the next.
 ROUNDING_SLACK = 1e-9
+MAX_BROADCAST_SHINGLES = 1_000_000
+# The hits and windows of a long text are gathered by overlapping stretches, which start this many words apart.
+STRETCH_WORDS = 25_000
+PRINTS = ["size", "fingerprint", "second"]
 
 
 def find_contamination(
@@ -41,8 +49,9 @@ def find_contamination(
     The passages looked for are each whole item and, as a question often leaks without its answer, each of its lines
     that has ``min_line_words`` words and is in no different item. Case, spacing and punctuation are ignored. Columns:
     ``doc_id``, ``item_id``, ``similarity``, the bit ``distance``, and the window's ``first_word`` (from 0) and
-    ``n_words``. The best window is the most similar, then the longest, then the first. The Hamming ``radius`` follows
-    from ``min_similarity`` unless it is given; see :func:`radius_for`.
+    ``n_words``. The best window has the highest :func:`shingle_similarity`; ties go to the longest, then the first.
+    At 0.8, shared shingles must cover eight words in nine. The Hamming ``radius`` follows from ``min_similarity``
+    unless it is given; see :func:`radius_for`.
 
     An item of fewer than ``shingle_words`` words is one shingle, so it matches wherever all its words stand in a row,
     however common they are. In scripts written without spaces, every character counts as a word.
@@ -75,13 +84,16 @@ def drop_contaminated(
 def radius_for(min_similarity: float, miss_chance: float = MISS_CHANCE) -> int:
     """The Hamming radius that holds all but ``miss_chance`` of the windows at ``min_similarity``: 23 bits at 0.8.
 
-    Each bit differs with the angle between the two sets of shingles, over pi. Of the radii that need the same index,
-    the largest is taken.
+    Of the radii that need the same index, the largest is taken.
     """
-    flip = math.acos(2 * min_similarity / (1 + min_similarity)) / math.pi
-    chances = [math.comb(BITS, apart) * flip**apart * (1 - flip) ** (BITS - apart) for apart in range(BITS + 1)]
-    radii = range(BLOCKS - 1, BITS, BLOCKS)
-    return next((radius for radius in radii if sum(chances[radius + 1 :]) <= miss_chance), BITS)
+    return min(BITS, _farthest(min_similarity, BITS, miss_chance) // BLOCKS * BLOCKS + BLOCKS - 1)
+
+
+def _farthest(similarity: float, bits: int, miss_chance: float = MISS_CHANCE) -> int:
+    """How many of so many ``bits`` differ at most. Each does with the angle between two sets of words, over pi."""
+    flip = math.acos(2 * similarity / (1 + similarity)) / math.pi
+    chances = [math.comb(bits, apart) * flip**apart * (1 - flip) ** (bits - apart) for apart in range(bits + 1)]
+    return next(apart for apart in range(bits + 1) if sum(chances[apart + 1 :]) <= miss_chance)
 
 
 def simhash(hashes: Column) -> Column:
@@ -98,18 +110,44 @@ def simhash(hashes: Column) -> Column:
     return let(hashes, of)
 
 
-def weighted_jaccard(one: Column, other: Column) -> Column:
-    """The sum of the smaller counts of each value over the sum of the larger, for two non-empty string arrays."""
+def shingle_similarity(one: Column, other: Column, width: int = SHINGLE_WORDS) -> Column:
+    """The weight of the shingles that two non-empty arrays of words share, over the weight of their union.
+
+    Shared shingles weigh the words that they cover in both arrays, and the union all words, the shared ones once. A
+    word that is covered more often on one side counts as often as on the other.
+    """
+
+    def covered(words: Column, shared: Column) -> Column:
+        def places(shingle: Column, at: Column) -> Column:
+            return from_to(at, F.when(F.array_contains(shared, shingle), at + width - 1))
+
+        own = F.array_distinct(F.flatten(F.transform(spelled(words), places)))
+        return _numbered(F.transform(own, lambda at: words[at]))
+
+    def spelled(words: Column) -> Column:
+        return shingles(words, width, lambda own: F.array_join(own, " "))
+
+    def weight(shared: Column) -> Column:
+        return F.size(F.array_intersect(covered(one, shared), covered(other, shared)))
 
-    def numbered(values: Column) -> Column:
-        """Tell the copies of a value apart, so that a set intersection counts them."""
-        return let(
-            F.array_sort(values),
-            lambda own: F.transform(own, lambda value, at: F.concat_ws("#", value, at - F.array_position(own, value))),
-        )
+    in_common = let(F.array_intersect(spelled(one), spelled(other)), weight)
+    return let(in_common, lambda n: n / (F.size(one) + F.size(other) - n))
 
-    shared = F.size(F.array_intersect(numbered(one), numbered(other)))
-    return let(shared, lambda n: n / (F.size(one) + F.size(other) - n))
+
+def _numbered(words: Column) -> Column:
+    """Tell the copies of a word apart, so that a set of them keeps their count."""
+    return let(
+        F.sort_array(words),
+        lambda own: F.transform(own, lambda word, at: F.concat_ws("#", word, at - F.array_position(own, word))),
+    )
+
+
+def _with_prints(rows: DataFrame, words: str) -> DataFrame:
+    """Add the ``size`` of an array of words, its ``fingerprint`` and an independent ``second`` one."""
+    hashed = rows.withColumn("hashes", F.transform(_numbered(F.col(words)), lambda word: F.xxhash64(word)))
+    rehashed = F.transform("hashes", lambda value: F.xxhash64(value))
+    prints = F.size(words), simhash(F.col("hashes")), simhash(rehashed)
+    return hashed.withColumns(dict(zip(PRINTS, prints))).drop("hashes")
 
 
 def _row_key() -> Column:
@@ -134,28 +172,78 @@ def _blocks(fingerprint: str) -> Column:
     return F.array(*[value + (n << BLOCK_BITS) for n, value in enumerate(values)])
 
 
-def _window_starts(texts: DataFrame, passages: DataFrame, width: int, min_similarity: float) -> DataFrame:
-    """By ``row_key`` and passage ``size`` in shingles, the ``starts`` of the windows that could be similar enough."""
-    sizes = passages.select(F.explode(shingles(F.col("passage"), width)).alias("shingle"), "size").distinct()
+def _hits(texts: DataFrame, passages: DataFrame, width: int) -> DataFrame:
+    """Each word ``at`` which a text starts a shingle of some passage, once for every ``size`` of such passages."""
+    sizes = passages.select(F.explode(shingles(F.col("passage"), width)).alias("shingle"), "size")
+    sizes = materialize(sizes.distinct())
     hashed = texts.select("row_key", shingles(plain_words(F.col("text")), width).alias("shingles"))
+    hashed = hashed.withColumn("n_words", F.size("shingles") + width - 1)
     # The outer explode keeps the optimizer from computing the shingles again, to test that there are some.
-    hits = (
-        hashed.withColumn("n_shingles", F.size("shingles"))
-        .select("row_key", "n_shingles", F.posexplode_outer("shingles").alias("at", "shingle"))
-        .join(lookup(sizes), "shingle")
-        .groupBy("row_key", "n_shingles", "size")
-        .agg(F.array_sort(F.collect_set("at")).alias("hits"))
-    )
-    at, size, span = F.col("hits"), F.col("size"), F.least("size", "n_shingles")
+    places = hashed.select("row_key", "n_words", F.posexplode_outer("shingles").alias("at", "shingle"))
+    if sizes.count() <= MAX_BROADCAST_SHINGLES:
+        return places.join(F.broadcast(sizes), "shingle")
+    return probably_among(places, sizes, "shingle").join(sizes.hint("merge"), "shingle")
+
+
+def _window_starts(hits: DataFrame, width: int, min_similarity: float) -> DataFrame:
+    """By ``row_key``, ``stretch`` and passage ``size``, the ``starts`` of the windows that could be similar enough."""
+    size, first = F.col("size"), F.col("stretch") * STRETCH_WORDS
+    span = F.least("size", "n_words")
     needed = F.ceil((size + span) * min_similarity / (1 + min_similarity) - ROUNDING_SLACK).cast("int")
+    # A hit counts in every stretch in which a window that holds it can start.
+    stretches = f"sequence(int(greatest(at + {width} - size, 0) DIV {STRETCH_WORDS}), int(at DIV {STRETCH_WORDS}))"
+    words = F.flatten(F.transform(F.sort_array("hits"), lambda at: F.sequence(at, at + width - 1)))
+    gathered = (
+        hits.withColumn("stretch", F.explode(F.expr(stretches)))
+        .groupBy("row_key", "stretch", "n_words", "size")
+        .agg(F.collect_set("at").alias("hits"))
+        .where(F.size("hits") * width >= needed)
+    )
+
+    def led_by(at: Column, no: Column) -> Column:
+        """The windows in which this one of the covered words is the first, and enough follow."""
+        earliest = F.greatest(first, F.get(at, no - 1) + 1, at[no + needed - 1] - span + 1)
+        return from_to(earliest, F.least(at[no], F.col("n_words") - span, first + STRETCH_WORDS - 1))
+
+    def starts_over(at: Column) -> Column:
+        return F.flatten(F.transform(from_to(0, F.size(at) - needed), lambda no: led_by(at, no)))
+
+    starts = let(F.array_distinct(words), starts_over)
+    return gathered.select("row_key", "stretch", "size", starts.alias("starts")).where("size(starts) > 0")
+
+
+def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
+    """A row for each start: ``row_key``, ``first_word`` and the words of the ``window``."""
+    wanted = starts.groupBy("row_key", "stretch").agg(F.collect_list(F.struct("size", "starts")).alias("wanted"))
+    first = (F.col("stretch") * STRETCH_WORDS).alias("first")
+    words = F.slice(plain_words(F.col("text")), first + 1, STRETCH_WORDS + F.array_max("wanted.size"))
+    return (
+        texts.join(lookup(wanted), "row_key")
+        .select("row_key", "wanted", first, words.alias("words"))
+        .select("row_key", "first", "words", F.inline_outer("wanted"))
+        .withColumn("first_word", F.explode_outer("starts"))
+        .selectExpr("row_key", "first_word", "slice(words, first_word - first + 1, size) AS window", "size AS sought")
+    )
 
-    def led_by(hit: Column) -> Column:
-        """The windows in which this hit is the first, and enough follow."""
-        earliest = F.greatest(F.lit(0), F.get(at, hit - 1) + 1, at[hit + needed - 1] - span + 1)
-        return from_to(earliest, F.least(at[hit], F.col("n_shingles") - span))
 
-    starts = F.flatten(F.transform(from_to(0, F.size(at) - needed), led_by))
-    return hits.select("row_key", "size", starts.alias("starts")).where("size(starts) > 0")
+def _near_passages(windows: DataFrame, passages: DataFrame, radius: int, min_similarity: float) -> DataFrame:
+    """For the distinct :data:`PRINTS` of the windows, each ``passage_id`` within the radius, with its ``distance``."""
+    flips = [mask for mask in range(2**BLOCK_BITS) if mask.bit_count() <= radius // BLOCKS]
+    index = (
+        passages.selectExpr("passage_id", "size", "fingerprint AS target", "second AS second_target")
+        .withColumn("block", F.explode(_blocks("target")))
+        .withColumn("flip", F.explode(F.lit(flips)))
+        .withColumn("block", F.expr("block ^ flip"))
+    )
+    probes = materialize(windows.select(PRINTS).distinct()).withColumn("block", F.explode(_blocks("fingerprint")))
+    farthest = _farthest(min_similarity, 2 * BITS)
+    return (
+        index.join(broadcast_if_small(probes), ["size", "block"])
+        .withColumn("distance", F.expr("bit_count(fingerprint ^ target)"))
+        .where(f"distance <= {radius} AND distance + bit_count(second ^ second_target) <= {farthest}")
+        .select(*PRINTS, "passage_id", "distance")
+        .distinct()
+    )
 
 
 def _matches(
@@ -172,46 +260,19 @@ def _matches(
 
 
 def _matches_at_width(docs: DataFrame, items: DataFrame, width: int, min_similarity: float, radius: int) -> DataFrame:
-    passages = materialize(
-        items.select("passage_id", "passage")
-        .distinct()
-        .withColumns({"size": F.size("passage") - width + 1, "target": simhash(shingles(F.col("passage"), width))})
-    )
-    flips = [mask for mask in range(2**BLOCK_BITS) if mask.bit_count() <= radius // BLOCKS]
-    index = (
-        passages.select("passage_id", "size", "target", F.explode(_blocks("target")).alias("block"))
-        .withColumn("flip", F.explode(F.lit(flips)))
-        .select("passage_id", "size", "target", F.col("block").bitwiseXOR(F.col("flip")).alias("block"))
-    )
-
+    passages = materialize(_with_prints(items.select("passage_id", "passage").distinct(), "passage"))
     texts = ids_and_texts(docs).select(_row_key().alias("row_key"), "text")
-    wanted = _window_starts(texts, passages, width, min_similarity)
-    wanted = lookup(wanted.groupBy("row_key").agg(F.collect_list(F.struct("size", "starts")).alias("wanted")))
-
-    def cut(words: Column) -> Column:
-        def window(size: Column, start: Column) -> Column:
-            own = F.slice(words, start + 1, size + width - 1)
-            fields = {"size": size, "first_word": start, "window": own, "fingerprint": simhash(shingles(own, width))}
-            return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-        return F.flatten(F.transform("wanted", lambda own: F.transform(own.starts, lambda at: window(own["size"], at))))
-
-    windows = texts.join(wanted, "row_key").select("row_key", F.inline_outer(let(plain_words(F.col("text")), cut)))
-    # A pair may meet in several blocks; only the first of them goes on.
-    near_blocks = F.filter(_blocks("differing"), lambda block: F.bit_count(block % 2**BLOCK_BITS) <= radius // BLOCKS)
-    is_first = F.shiftright(F.get(near_blocks, 0), BLOCK_BITS) == F.shiftright("block", BLOCK_BITS)
-    candidates = (
-        windows.withColumn("block", F.explode(_blocks("fingerprint")))
-        .join(broadcast_if_small(index), ["size", "block"])
-        .withColumn("differing", F.col("fingerprint").bitwiseXOR(F.col("target")))
-        .withColumn("distance", F.bit_count("differing"))
-        .where((F.col("distance") <= radius) & is_first)
-    )
-    spelled = [shingles(F.col(words), width, lambda own: F.array_join(own, " ")) for words in ("window", "passage")]
-    scored = candidates.join(broadcast_if_small(passages.select("passage_id", "passage")), "passage_id").select(
+    starts = _window_starts(_hits(texts, passages, width), width, min_similarity)
+    # A text that is shorter than a passage is one window, which is still held against passages of the size sought.
+    windows = materialize(_with_prints(_windows(texts, starts), "window").withColumn("size", F.col("sought")))
+
+    near = lookup(_near_passages(windows, passages, radius, min_similarity))
+    met = lookup(passages.join(near, "passage_id", "left_semi").select("passage_id", "passage"))
+    scored = windows.join(near, PRINTS).join(met, "passage_id")
+    scored = scored.select(
         "row_key",
         "passage_id",
-        weighted_jaccard(*spelled).alias("similarity"),
+        shingle_similarity(F.col("window"), F.col("passage"), width).alias("similarity"),
         "distance",
         F.col("first_word").cast("bigint"),
         F.size("window").cast("bigint").alias("n_words"),

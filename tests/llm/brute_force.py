@@ -1,11 +1,13 @@
 """The operators' definitions in the plainest Python, to hold the Spark jobs against."""
 
 import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
+import regex
 import xxhash
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -40,6 +42,55 @@ def shingle_simhash(text: str | None, width: int = 3) -> int:
     return int("0" + "".join("01"[2 * column.count("1") > len(hashes)] for column in columns), 2)
 
 
+def weighted_simhash(text: str | None) -> str:
+    golden, full = 0x9E3779B97F4A7C15, 2**64
+
+    def mixed(value: int) -> int:
+        value %= full
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % full
+        return value
+
+    def hashed(word: bytes) -> int:
+        if len(word) > 16:
+            return xxhash.xxh64_intdigest(word)
+        head = mixed(int.from_bytes(word[:8], "little") + len(word) * golden)
+        return mixed(head + int.from_bytes(word[8:], "little")) if len(word) > 8 else head
+
+    own, votes = [word.encode() for word in words((text or "").lower())], [0] * 128
+    for term, count in Counter([*zip(own), *pairwise(own)]).items():
+        low = mixed(hashed(term[0]) if len(term) == 1 else mixed(hashed(term[0]) * golden + hashed(term[1])))
+        bits, weight = mixed(low) << 64 | low, round(16 * sum(min(len(w), 16) for w in term) * (1 + math.log(count)))
+        votes = [vote + (weight if bits >> place & 1 else -weight) for place, vote in enumerate(votes)]
+    return sum((vote > 0) << place for place, vote in enumerate(votes)).to_bytes(16, "little").hex()
+
+
+def best_fit_fills(lengths: list[int], capacity: int) -> list[int]:
+    fills = []
+    for length in sorted(lengths, reverse=True):
+        if roomy := [fill for fill in fills if fill + length <= capacity]:
+            fills[fills.index(max(roomy))] += length
+        else:
+            fills.append(length)
+    return sorted(fills)
+
+
+def license_detections(text: str, rules) -> list[tuple[int, int, str]]:
+    """Every rule on the text, whatever its keyword, and every detection held against every other."""
+    spaced = " ".join(["", *re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate(ASCII_LOWER)), ""])
+    found = [
+        (set(range(spaced.count(" ", 0, match.start()), spaced.count(" ", 0, match.end()))), (rule.priority, -no), rule)
+        for no, rule in enumerate(rules)
+        for match in regex.finditer(f" (?:{rule.pattern})(?= )", spaced)
+    ]
+
+    def is_suppressed(span: set[int], rank: tuple) -> bool:
+        return any(other > span or (other & span and not other < span and theirs > rank) for other, theirs, _ in found)
+
+    kept = [(span, rule) for span, rank, rule in found if rule.is_base or not is_suppressed(span, rank)]
+    return sorted((min(span), max(span), rule.label) for span, rule in kept)
+
+
 def components(nodes, links) -> dict[int, int]:
     group = {node: {node} for node in nodes}
     for one, other in links:
@@ -69,6 +120,20 @@ def without_common_lines(texts: dict[int, str | None], min_chars: int = 20, min_
 
 
 def best_window_similarity(text: str, passage: str, width: int = 5) -> float:
+    def covered(own: list[str], other: list[str]) -> Counter:
+        theirs = {tuple(other[start : start + width]) for start in range(len(other) - width + 1)}
+        starts = [start for start in range(len(own)) if tuple(own[start : start + width]) in theirs]
+        return Counter(own[at] for at in {at for start in starts for at in range(start, start + width)})
+
+    def similarity(window: list[str]) -> float:
+        shared = (covered(window, wanted) & covered(wanted, window)).total()
+        return shared / (len(window) + len(wanted) - shared)
+
+    have, wanted = (re.findall(r"[^\W_]+", own.lower().replace("ß", "ss")) for own in (text, passage))
+    return max(similarity(have[start : start + len(wanted)]) for start in range(max(1, len(have) - len(wanted) + 1)))
+
+
+def best_window_jaccard(text: str, passage: str, width: int = 5) -> float:
     def shingled(own: str) -> list[tuple]:
         plain = re.findall(r"[^\W_]+", own.lower().replace("ß", "ss"))
         return [tuple(plain[start : start + width]) for start in range(len(plain) - width + 1)]

@@ -5,7 +5,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.decontamination import drop_contaminated, find_contamination, radius_for, weighted_jaccard
+from riskloom.llm import decontamination
+from riskloom.llm.bloom import probably_among
+from riskloom.llm.decontamination import drop_contaminated, find_contamination, radius_for, shingle_similarity
 from riskloom.runtime import small_frame
 from tests.llm import brute_force
 from tests.llm.corpora import COMMON_TEXT, LONG_TEXT, documents, prose, tally
@@ -16,11 +18,24 @@ def benchmark(spark, items):
 
 
 def test_repeated_shingles_weigh_as_often_as_they_occur(spark):
-    similarity = weighted_jaccard(F.lit(list("aaabc")), F.lit(list("abbda")))
+    similarity = shingle_similarity(F.lit(list("aaabc")), F.lit(list("abbda")), width=1)
     assert spark.range(1).select(similarity).first()[0] == 3 / 7
 
 
-def test_the_same_leaks_as_brute_force(spark):
+def test_only_words_in_shared_shingles_count(spark):
+    others = "abcdeXghijk", "abXdefghijk", "kjihgfedcba"
+    found = spark.range(1).select(*[shingle_similarity(F.lit(list("abcdefghijk")), F.lit(list(o))) for o in others])
+    assert found.first() == (10 / 12, 8 / 14, 0)
+
+
+def test_the_bloom_filter_passes_every_key_and_few_others(spark):
+    keys, rows = (spark.range(n).select("id", F.xxhash64("id").alias("slot")) for n in (20_000, 220_000))
+    for max_slots, most_others in ((2**20, 1500), (500, 200_000)):
+        passed = tally(probably_among(rows, keys, "slot", max_slots).selectExpr("id < 20000 AS is_key"), "is_key")
+        assert passed[True,] == 20_000 and 0 < passed[False,] < most_others
+
+
+def test_the_same_leaks_as_brute_force(spark, monkeypatch):
     random, items = Random(4), [prose(n, 50 + n) for n in (5, 12, 13, 49, 50, 90)] + ["la di " * 12]
 
     def leak() -> str:
@@ -35,6 +50,14 @@ def test_the_same_leaks_as_brute_force(spark):
     found = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items))).collect()
     assert {row[:2]: row.similarity for row in found} == {pair: value for pair, value in best.items() if value >= 0.8}
     assert any(row.similarity < 0.85 for row in found)
+    unweighted = {(n, k) for n, k in best if brute_force.best_window_jaccard(texts[n], items[k]) >= 0.8}
+    assert unweighted < {row[:2] for row in found}
+
+    with monkeypatch.context() as large_inputs:
+        large_inputs.setattr(decontamination, "MAX_BROADCAST_SHINGLES", 0)
+        large_inputs.setattr(decontamination, "STRETCH_WORDS", 7)
+        filtered = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items))).collect()
+    assert sorted(filtered) == sorted(found)
 
     nearer = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items)), radius=9).collect()
     assert {row[:2] for row in found if row.distance <= 9} <= {row[:2] for row in nearer}
@@ -45,16 +68,30 @@ def test_the_radius_grows_as_the_least_similarity_falls():
     assert [radius_for(similarity) for similarity in (1, 0.97, 0.8, 0.5)] == [7, 15, 23, 31]
 
 
-@pytest.mark.parametrize(("n_words", "similarity"), [(49, 0.8), (19, 0.5)])
+@pytest.mark.parametrize(("n_words", "similarity"), [(45, 0.8), (21, 0.5)])
 def test_no_leak_at_exactly_the_least_similarity_is_missed(spark, n_words, similarity):
     items = {n: prose(n_words, 1000 + n).split() for n in range(200)}
-    docs = documents(spark, {n: " ".join([*words[:9], "changed", *words[10:]]) for n, words in items.items()})
+    lost = round(n_words * (1 - similarity) / (1 + similarity))
+    texts = {n: " ".join([*words[:9], prose(lost, n, "ol"), *words[9 + lost :]]) for n, words in items.items()}
+    docs = documents(spark, texts)
     known = benchmark(spark, [(n, " ".join(words)) for n, words in items.items()])
     found = find_contamination(docs, known, min_similarity=similarity).collect()
     assert sorted(row[:3] for row in found) == [(n, n, similarity) for n in items]
     assert max(row.distance for row in found) > 15
 
 
+def test_a_short_item_is_found_with_a_word_changed_added_or_left_out_but_its_half_is_not(spark):
+    items = {n: prose(n, n).split() for n in range(11, 40)}
+    texts = {}
+    for n, words in items.items():
+        before, (middle, *after) = words[: n // 2], words[n // 2 :]
+        for kind, rest in enumerate([["changed", *after], ["added", middle, *after], after, []]):
+            texts[100 * kind + n] = " ".join([prose(9, n, "ol"), *before, *rest, prose(30, -n, "ol")])
+    known = benchmark(spark, [(n, " ".join(words)) for n, words in items.items()])
+    found = tally(find_contamination(documents(spark, texts), known), "doc_id", "item_id")
+    assert set(found) == {(100 * kind + n, n) for n in items for kind in range(3)}
+
+
 def test_reformatted_items_and_their_own_lines_count_but_a_shared_instruction_does_not(spark):
     instruction, question, answer = prose(10, 1), prose(12, 2), prose(15, 3)
     items = benchmark(spark, [(1, f"{instruction}\n{question}\n{answer}"), (2, f"{instruction}\n{prose(20, 4)}")])
