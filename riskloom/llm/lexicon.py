@@ -16,7 +16,7 @@ MAX_STATES = 200_000
 
 
 class Term(NamedTuple):
-    """A word that matches within ``max_edits``, or a stem that matches every word it begins.
+    """A word that matches within ``max_edits``, or a stem that matches every word whose beginning does.
 
     A word of weight 0 is known to be harmless: matching it exactly keeps it from counting as another's misspelling.
     """

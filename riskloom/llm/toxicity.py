@@ -5,7 +5,6 @@ hit counts less the more edits it takes, much less inside quotation marks or bes
 a second-person pronoun. A logistic curve turns a text's hits into a probability.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -84,12 +83,13 @@ def fit_toxicity_model(
     )
     chosen = _telling_terms(counts)
     known = [Term(word.lower(), max_edits=usual_edits(word)) for word in known_terms]
-    edits, harmless = _tolerances(counts, [row for row in chosen if row.left_out == FOLDS and not row.is_stem], known)
+    edits, harmless = _tolerances(counts, [row for row in chosen if row.left_out == FOLDS], known)
 
     def model_without(fold: int) -> ToxicityModel:
         own = [row for row in chosen if row.left_out == fold]
-        learned = [Term(row.text, 1.0, 0 if row.is_stem else edits.get(row.text, 0), row.is_stem) for row in own]
-        return ToxicityModel((*known, *sorted(learned), *harmless))
+        learned = [Term(row.text, 1.0, edits.get((row.text, row.is_stem), 0), row.is_stem) for row in own]
+        shields = [Term(word["text"], 0.0) for word in harmless if word["clean"][fold]]
+        return ToxicityModel((*known, *sorted(learned), *sorted(shields)))
 
     def scanned(fold: int) -> DataFrame:
         features = F.array(*_features(model_without(fold).scan(F.col("text"))))
@@ -172,25 +172,31 @@ def _telling_terms(counts: DataFrame) -> list[Row]:
     )
 
 
-def _tolerances(counts: DataFrame, words: list[Row], known: list[Term]) -> tuple[dict[str, int], list[Term]]:
-    """The edits that each learned word can be allowed, and the harmless words that lie within reach of some term.
+def _tolerances(counts: DataFrame, chosen: list[Row], known: list[Term]) -> tuple[dict[tuple, int], list[dict]]:
+    """The edits that each learned word and stem can be allowed, and the harmless words within reach of some term.
 
-    A word's allowance stops where the clean texts' words that it would match make it too common in them.
+    The words of the clean examples shield themselves, so only new harmless words can be mistaken for a term. Those
+    are about as frequent as the ones seen just once (Good 1953), and an allowance stops where they would make the term
+    too common in clean texts. Words that one term gives up may fall to another, so this is repeated until all hold.
     """
-    terms = (*known, *sorted(Term(row.text, max_edits=usual_edits(row.text)) for row in words))
-    nearest = kernels.per_text(partial(_nearest_terms, terms=terms), F.col("text"), "struct<term int, edits int>")
-    innocent = counts.select("text", F.col("clean")[FOLDS].alias("uses")).where("uses > 0")
-    near_misses = materialize(with_fields(innocent, nearest).where("edits > 0"))
-    uses = Counter()
-    for term, distance, n in near_misses.groupBy("term", "edits").sum("uses").collect():
-        for allowance in range(distance, terms[term].max_edits + 1):
-            uses[terms[term].text, allowance] += n
-    edits = {
-        row.text: max(n for n in range(usual_edits(row.text) + 1) if uses[row.text, n] <= row.spare) for row in words
-    }
-    allowed = F.lit(np.array([edits.get(term.text, term.max_edits) for term in terms], np.int32))
-    reached = near_misses.where(F.col("edits") <= F.get(allowed, "term"))
-    return edits, sorted(Term(row.text, 0.0) for row in reached.collect())
+    spare = {(row.text, row.is_stem): row.spare for row in chosen}
+    edits = {key: usual_edits(key[0]) for key in sorted(spare)}
+
+    def lexicon() -> tuple[Term, ...]:
+        return (*known, *(Term(text, 1.0, allowed, is_stem) for (text, is_stem), allowed in edits.items()))
+
+    nearest = kernels.per_text(partial(_nearest_terms, terms=lexicon()), F.col("text"), "struct<term int, edits int>")
+    innocent = counts.select("text", "clean", F.col("clean")[FOLDS].alias("uses")).where("uses > 0")
+    near_misses = with_fields(innocent, nearest).where("edits > 0").toArrow()
+    words, seen_once = near_misses["text"].combine_chunks(), near_misses["uses"].to_numpy() == 1
+    while True:
+        term, _ = matcher(lexicon()).match(words)
+        reached = term != NO_TERM
+        taken = np.bincount(term[reached & seen_once], minlength=len(known) + len(edits))[len(known) :]
+        exceeded = [key for key, n_uses in zip(edits, taken) if n_uses > spare[key]]
+        if not exceeded:
+            return edits, near_misses.filter(reached).to_pylist()
+        edits.update({key: edits[key] - 1 for key in exceeded})
 
 
 def _bare(vocabulary: pa.Array) -> pa.Array:
