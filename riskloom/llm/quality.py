@@ -27,8 +27,7 @@ BIAS = 0
 DOCUMENTS_PER_CLASS = 10_000
 SHARD_DOCUMENTS = 2000
 ROUNDS = 3
-# A shard makes as many passes per round as this many updates take, so that small training sets converge too.
-MIN_UPDATES = 1500
+PASSES = 4
 LOWER, UPPER, DIGIT, OTHER = 1, 2, 4, 8
 
 
@@ -81,11 +80,13 @@ def fit_quality_model(
     per_class: int = DOCUMENTS_PER_CLASS,
     rounds: int = ROUNDS,
     learner: Ftrl = Ftrl(),
+    passes: int = PASSES,
 ) -> QualityModel:
     """Learn a 0/1 ``label`` from about ``per_class`` whole texts of each class, weighted back to their true shares.
 
-    Shards and the order within them follow from the ids alone, so the model does not depend on the cluster. Without
-    usable labels every text scores 0.5.
+    In each of the ``rounds``, every shard makes ``passes`` over its examples, however many they are. Shards and the
+    order within them follow from the ids alone, so the model does not depend on the cluster. Without usable labels
+    every text scores 0.5.
     """
     examples = labelled_texts(docs, labels, label, per_class)
     n_examples, mean_weight = examples.agg(F.count("*"), F.avg("weight")).first()
@@ -96,7 +97,7 @@ def fit_quality_model(
         shuffled = sharded.withColumns(
             {"order": F.xxhash64("doc_id", F.lit(round_no)), "weight": F.col("weight") / mean_weight}
         )
-        state = state + _mean_change(shuffled, n_shards, learner, state)
+        state = state + _mean_change(shuffled, n_shards, learner, state, passes)
     return QualityModel(learner.weights(state).astype(np.float32))
 
 
@@ -127,7 +128,7 @@ def sparse_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return text_no, features, np.where(features == BIAS, 1.0, values)
 
 
-def _mean_change(examples: DataFrame, n_shards: int, learner: Ftrl, state: np.ndarray) -> np.ndarray:
+def _mean_change(examples: DataFrame, n_shards: int, learner: Ftrl, state: np.ndarray, passes: int) -> np.ndarray:
     """Train every shard from ``state`` and average how they changed it."""
 
     def train(shard: pa.Table) -> pa.Table:
@@ -138,7 +139,7 @@ def _mean_change(examples: DataFrame, n_shards: int, learner: Ftrl, state: np.nd
             edges = np.append(np.flatnonzero(features == BIAS), len(features))
             vectors += [(features[start:stop], values[start:stop]) for start, stop in pairwise(edges)]
         labelled = list(zip(vectors, shard["label"].to_pylist(), shard["weight"].to_pylist(), strict=True))
-        for vector, label, weight in labelled * math.ceil(MIN_UPDATES / len(labelled)):
+        for vector, label, weight in labelled * passes:
             learner.update(own, *vector, label, weight)
         changed = np.flatnonzero(own[1] != state[1])
         z, n = (own - state)[:, changed]
