@@ -23,6 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the documents that are mostly in one of the languages learned from the corpus's own ``lang`` tags.
 
     Null texts and texts without a letter go. A row's own tag and id may be null, and repeated rows share a verdict.
+    A very long text is judged by all its words, and a tie of languages goes to the first by name.
     """
     docs = spread(docs)
     return language.keep_identified(docs, language.fit_language_model(docs.where(~is_held_out())))
@@ -32,7 +33,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop the lines of 20 characters or more that three documents share, except in the last, and update ``n_chars``.
 
     Every row stays, also one that is left empty. Null texts and rows without an id are unchanged, and repeated rows
-    count as one document.
+    count as one document. Very long texts and lines are read and compared whole.
     """
     cleaned = lines.dedup_lines(docs, counts=False)
     if "n_chars" not in docs.columns:
@@ -43,20 +44,25 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of fingerprints that steps of up to 3 bits connect, once.
 
-    Null and empty texts form one group. Rows without an id stay.
+    Null and empty texts form one group, and a very long text votes with all its shingles. Rows without an id stay. Of
+    repeated rows that differ in other columns, the one stays that sorts first as JSON.
     """
     return near_duplicates.drop_near_duplicates(spread(docs), shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark passage, with or without an id. Null and empty texts stay."""
+    """Drop every row that holds a benchmark passage, with or without an id.
+
+    Null and empty texts stay, a very long text is searched to its end, and repeated rows share a verdict.
+    """
     return decontamination.drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids, their checksum and its place in a sequence of 1,024 tokens.
 
-    Every row is packed, repeated or without an id; a null or empty text gives the end token alone.
+    Every row is packed, repeated or without an id; a null or empty text gives the end token alone. A very long text
+    is cut into as many pieces as it takes, and pieces of equal length follow a hash of their ids.
     """
     packed = packing.pack_documents(spread(docs)).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")

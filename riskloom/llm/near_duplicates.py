@@ -58,7 +58,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    If that row is repeated, one copy stays. Rows without an id all stay.
+    If that id and text are repeated, the copy stays that sorts first as JSON. Rows without an id all stay.
     """
     verdicts = materialize(
         near_duplicate_groups(docs, shingle_words, max_distance)
@@ -73,7 +73,10 @@ def drop_near_duplicates(
         return docs.alias("docs").join(ids, F.col("docs.doc_id") == F.col("listed.doc_id"), how)
 
     kept, repeated = listed(verdicts, "left_anti"), verdicts.where("stays")
-    return kept if repeated.isEmpty() else kept.union(listed(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    if repeated.isEmpty():
+        return kept
+    copies = listed(repeated, "left_semi").select(F.struct("*").alias("copy")).groupBy("copy.doc_id", "copy.text")
+    return kept.union(copies.agg(F.min_by("copy", F.to_json("copy")).alias("copy")).select("copy.*"))
 
 
 def group_fingerprints(

@@ -1,8 +1,9 @@
 """Removing repeated passages by level-wise doubling.
 
 A window of words can only be repeated if both its halves are. So short windows are counted over the whole corpus,
-only the repeated ones are extended to twice their length and counted again, and so on, until no candidate survives
-or the wanted length is reached. Longer repeats need no further level: they are unions of repeats of that length.
+only the repeated ones are extended to twice their length and counted again, and so on up to the wanted length. Longer
+repeats need no further level: they are unions of repeats of that length. All levels are one plan, so that they share
+one shuffle of the texts; once no candidate survives, the remaining ones run with nothing to send or count.
 
 The texts are shuffled once, into blocks of a few megabytes. At each level a block sends the hashes of its candidates
 to the blocks that count them, and hears back which are repeated. It first merges its own copies, so a passage that
