@@ -1,10 +1,15 @@
 """Reports on tables so small that every expected number was worked out by hand."""
 
+import math
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.jobs.card_scoring import backtest_cards
 from riskloom.operators import accounts, describe, ensembles, evaluation, loan_features
 from riskloom.runtime import small_frame
+from tests.support import invented_cards
 
 SCORED = "model_name string, true_label int, prediction int, score double"
 # Two caught, one false alert, one missed and three rightly passed; a positive and a negative tie at 0.7.
@@ -87,3 +92,25 @@ def test_risk_flags(spark):
     flags = loan_features.risk_flags(small_frame(spark, amounts, "account_id bigint, amount double"), ledger)
     columns = "account_id loan_to_balance had_negative_balance high_balance_volatility risk_flag_count"
     assert_rows(flags, columns, [(1, 1, 1, 1, 2), (2, 90, 0, 0, 1), (3, 2, 0, 0, 0), (4, 3, 0, 0, 0), (5, 0, 0, 0, 0)])
+
+
+def test_backtest_of_a_saved_tree(spark, tmp_path):
+    """The tree gives v1 of 0 to 3 the probabilities 0.2, 0.4, 0.5 and 0.8. The last two payments are unusable."""
+    values = [1.5, 0.5, 2.5, *(math.log(p / (1 - p)) for p in (0.2, 0.4, 0.5, 0.8))]
+    nodes = [{"node_no": no, "is_leaf": no > 3, "feature": "v1", "node_value": x} for no, x in enumerate(values, 1)]
+    name, scaler = {"model_name": "boosted_trees"}, [{"feature": "v1", "center": 0.0, "spread": 1.0}]
+    model = name | {"score_min": 0.0, "score_max": 1.0, "scaler": scaler}
+    pd.DataFrame([model]).to_parquet(tmp_path / "saved_models.parquet")
+    pd.DataFrame([name | {"tree_no": 0, "nodes": nodes}]).to_parquet(tmp_path / "saved_trees.parquet")
+    cards = invented_cards(10, 0).assign(
+        v1=[3.0, 3, 2, 1, 1, 0, 0, 0, 3, 3],
+        fraud_label=pd.array([1, 0, 1, 0, 1, 1, 0, 0, 2, 1], "int32"),
+        amount=[100.0, 5, 40, 7, 25, 8, 3, 3, 50, -1],
+    )
+    cards.to_parquet(tmp_path / "cards.parquet")
+
+    found = backtest_cards(spark, str(tmp_path / "cards.parquet"), str(tmp_path), str(tmp_path / "out"))
+    decisions = [(30, 3, 2, 1, 2, 2 / 3), (50, 2, 1, 2, 3, 4 / 7), (70, 1, 1, 3, 3, 1 / 3)]
+    assert_rows(found, "threshold_pct tp fp fn tn f1", decisions)
+    assert_rows(found, "missed_amount amount_cost flat_cost", [(8, 28, 120), (33, 43, 210), (73, 83, 310)])
+    assert_rows(found, "n_cases roc_auc average_precision", [(8, 10 / 16, (1 / 2 + 2 / 3 + 3 / 5 + 4 / 8) / 4)] * 3)
