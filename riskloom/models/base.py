@@ -10,7 +10,7 @@ from numbers import Integral
 from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ from riskloom.functions.numeric import flag, rescale
 from riskloom.operators.evaluation import DEFAULT_THRESHOLD
 from riskloom.operators.quantiles import column_quantiles
 from riskloom.operators.sampling import SEED
+from riskloom.operators.scaling import Scaler
 from riskloom.runtime import MAX_CONCURRENT_JOBS, cached, materialize, parallelism
 from riskloom.sources import files
 
@@ -36,6 +37,28 @@ def partition_count(n_rows: int) -> int:
     return max(2, math.ceil(math.sqrt(n_rows / 1000)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
 
 
+def with_features(rows: DataFrame, scaler: Scaler, sources: Mapping[str, str] | None = None) -> DataFrame:
+    """Add the scaled ``features``. With many categories they come from a sparse vector, which is added too."""
+    if scaler.is_sparse:
+        return _with_dense_view(rows.withColumn(VECTOR, scaler.sparse_vector(sources)))
+    return rows.withColumn(FEATURES, scaler.vector(sources)).drop(VECTOR)
+
+
+def with_vector(rows: DataFrame) -> DataFrame:
+    """Give rows that have only ``features`` the MLlib vector of them."""
+    return rows if VECTOR in rows.columns else rows.withColumn(VECTOR, array_to_vector(F.col(FEATURES)))
+
+
+def materialize_features(rows: DataFrame) -> DataFrame:
+    """Store rows with ``features``; of those that have a sparse vector, only that."""
+    return _with_dense_view(materialize(rows.drop(FEATURES))) if VECTOR in rows.columns else materialize(rows)
+
+
+def _with_dense_view(rows: DataFrame) -> DataFrame:
+    """The optimizer drops this array again unless a model reads it; trees and linear models read the vector."""
+    return rows.withColumn(FEATURES, vector_to_array(F.col(VECTOR)))
+
+
 @dataclass(frozen=True)
 class Examples:
     """Training rows with ``row_key``, a ``label`` of 0 or 1 and a ``features`` array, and their dimensions.
@@ -54,7 +77,8 @@ class Examples:
     @classmethod
     def of(cls, rows: DataFrame, seed: int = SEED) -> Self:
         """Measure ``rows``, of which there must be at least one."""
-        counted = rows.selectExpr("count_if(label = 0)", "count_if(label = 1)", f"max(size({FEATURES}))").first()
+        width = F.unwrap_udt(VECTOR)["size"] if VECTOR in rows.columns else F.size(FEATURES)
+        counted = rows.agg(F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)"), F.max(width)).first()
         if not counted[2]:
             raise ValueError("there are no usable rows or no features to train on")
         return cls(rows, *counted, seed)
@@ -98,8 +122,8 @@ class Examples:
     @cached_property
     def _layout(self) -> DataFrame:
         weight = "weight" if self.is_weighted else F.lit(1).alias("weight")
-        dense = array_to_vector(F.col(FEATURES)).alias(FEATURES, metadata={"ml_attr": {"num_attrs": self.width}})
-        rows = self.rows.select("row_key", "label", weight, dense)
+        given = F.col(VECTOR).alias(FEATURES, metadata={"ml_attr": {"num_attrs": self.width}})
+        rows = with_vector(self.rows).select("row_key", "label", weight, given)
         # The assembler makes a vector sparse if most of it is 0, which is then neither shuffled nor stored.
         rows = VectorAssembler(inputCols=[FEATURES], outputCol=VECTOR).transform(rows).drop(FEATURES)
         ordered = rows.repartition(partition_count(self.size), "row_key").sortWithinPartitions("row_key")

@@ -8,11 +8,11 @@ from typing import Self
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.base import FEATURES, VECTOR, Classifier, Examples, Spec
+from riskloom.models.base import VECTOR, Classifier, Examples, Spec, with_vector
 from riskloom.models.mllib_trees import BoostingLearner, ForestLearner, GrownTree, SummedTrees
 from riskloom.models.trees import Tree
 from riskloom.runtime import named_jobs
@@ -62,7 +62,7 @@ class MllibClassifier(Classifier):
     fitted: Transformer
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
-        scored = self.fitted.transform(rows.withColumn(VECTOR, array_to_vector(F.col(FEATURES))))
+        scored = self.fitted.transform(with_vector(rows))
         probability = vector_to_array(F.col("_probabilities"))[1]
         return scored.withColumn("probability", probability).drop(VECTOR, "_probabilities")
 

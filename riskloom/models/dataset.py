@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.base import FEATURES, Detector, Examples, Model, Spec
+from riskloom.models.base import FEATURES, VECTOR, Detector, Examples, Model, Spec, with_features
 from riskloom.models.pipeline import Scorer, ScoringPipeline, score_with_each
 from riskloom.operators import evaluation
 from riskloom.operators.sampling import SEED, TEST_SHARE, stratified_split
@@ -51,7 +51,9 @@ class Dataset:
         scaler = Scaler.fit(train, list(features.values()), scaling)
         if categories:
             scaler = replace(scaler, categories=CategoryDictionary.fit(train, categories))
-        examples = Examples.of(train.select("row_key", "label", scaler.vector().alias(FEATURES)), seed)
+        scaled = with_features(train, scaler)
+        forms = [name for name in (FEATURES, VECTOR) if name in scaled.columns]
+        examples = Examples.of(scaled.select("row_key", "label", *forms), seed)
         return cls(split, [*features, *categories], scaler, examples, formulas or {})
 
     def pipeline(self, spec: Spec, model: Model | None = None) -> ScoringPipeline:

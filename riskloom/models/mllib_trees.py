@@ -1,7 +1,7 @@
 """Moving trees between MLlib, which grows and walks them, and flat arrays, where they are cut back and saved."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -15,15 +15,14 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.vectors import to_lists, to_matrix
-from riskloom.models.base import FEATURES, VECTOR
+from riskloom.models.base import VECTOR, Model, with_vector
 from riskloom.models.trees import LEAF, Tree
-from riskloom.runtime import scratch_folder
+from riskloom.runtime import concurrently, scratch_folder
 from riskloom.sources import files
 
 LEAF_SUM = "_leaf_sum"
@@ -121,7 +120,7 @@ class SummedTrees:
 
     def with_leaf_sum(self, rows: DataFrame, name: str, finish: Callable[[Column], Column]) -> DataFrame:
         """Add ``name``: what ``finish`` makes of the summed outputs of the leaves that a row's ``features`` reach."""
-        summed = self._regressor.transform(rows.withColumn(VECTOR, array_to_vector(F.col(FEATURES))))
+        summed = self._regressor.transform(with_vector(rows))
         return summed.withColumn(name, finish(F.col(LEAF_SUM))).drop(VECTOR, LEAF_SUM)
 
     @cached_property
@@ -141,6 +140,11 @@ class SummedTrees:
         return _AdditiveModel(reader.load(folder))
 
 
+def hand_over(spark: SparkSession, models: Iterable[Model]) -> None:
+    """Give MLlib the trees of several models side by side, instead of one after another as each first scores."""
+    concurrently(spark, [lambda own=model: own._regressor for model in models if isinstance(model, SummedTrees)])
+
+
 def _metadata(spark: SparkSession, kind: str, params: dict[str, str], **sizes: int) -> str:
     header = {"class": f"{REGRESSORS}.{kind}", "uid": kind, "sparkVersion": spark.version}
     settings = {"timestamp": 0, "paramMap": params, "defaultParamMap": {"impurity": "variance"}}

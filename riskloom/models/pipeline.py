@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import quoted
 from riskloom.models.autoencoder import Autoencoder
-from riskloom.models.base import FEATURES, Model
+from riskloom.models.base import FEATURES, VECTOR, Model, with_features
 from riskloom.models.classifiers import BoostedTrees, Forest, MllibClassifier
 from riskloom.models.external import StageModel
 from riskloom.models.isolation import IsolationForest
 from riskloom.models.kmeans import KMeansDetector
 from riskloom.models.lof import LocalOutlierFactor
+from riskloom.models.mllib_trees import hand_over
 from riskloom.operators.scaling import Scaler
 from riskloom.sources import files
 from riskloom.sources.schemas import require_columns
@@ -52,7 +53,7 @@ class ScoringPipeline:
         used = [name for formula in self.formulas.values() for _, name, _, _ in Formatter().parse(formula) if name]
         require_columns(rows, [name for name in dict.fromkeys(self.scaler.inputs + used) if name not in self.formulas])
         own = {name: formula.format_map({c: quoted(c) for c in used}) for name, formula in self.formulas.items()}
-        return self.model.transform(rows.withColumn(FEATURES, self.scaler.vector(own))).drop(FEATURES)
+        return self.model.transform(with_features(rows, self.scaler, own)).drop(FEATURES, VECTOR)
 
     def save(self, spark: SparkSession, folder: str) -> Self:
         """Write everything into a new ``folder`` and return the pipeline as read back from it."""
@@ -80,6 +81,7 @@ def score_with_each(
     outputs: Sequence[str] = ("probability AS score", "prediction"),
 ) -> DataFrame:
     """One row per input row and pipeline, in one scan: ``keep``, ``model_name`` and the pipeline's ``outputs``."""
+    hand_over(rows.sparkSession, [each.model for each in pipelines.values() if isinstance(each, ScoringPipeline)])
     verdicts = [f"_verdict_{number}" for number in range(len(pipelines))]
     for column, (name, pipeline) in zip(verdicts, pipelines.items()):
         verdict = F.struct(F.lit(name).alias("model_name"), *map(F.expr, outputs))

@@ -8,8 +8,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions.numeric import double_sql, quoted, with_finite
 from riskloom.operators.quantiles import QUARTILES, column_quantiles
@@ -19,6 +21,8 @@ from riskloom.sources import files
 from riskloom.sources.schemas import require_columns
 
 SCALINGS = ("robust", "standard")
+# Up to this many categories, an array of them all is cheaper to build than a sparse vector.
+MOST_DENSE_CATEGORIES = 256
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,11 @@ class Scaler:
         """The columns that :meth:`vector` reads."""
         return [*self.columns, SHARES] if self.categories else self.columns
 
+    @property
+    def is_sparse(self) -> bool:
+        """Whether there are so many categories that :meth:`sparse_vector` is the cheaper form."""
+        return bool(self.categories) and len(self.categories.scales) > MOST_DENSE_CATEGORIES
+
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], scaling: str) -> Self:
         """Fit by one of :data:`SCALINGS`."""
@@ -68,8 +77,23 @@ class Scaler:
 
     def vector(self, sources: Mapping[str, str] | None = None) -> Column:
         """The scaled columns as one array, in fitted order. ``sources`` gives SQL to use in place of some of them."""
-        scaled = F.expr(f"array({', '.join(self._formulas(sources or {}))})")
-        return F.concat(scaled, self.categories.vector()) if self.categories else scaled
+        return F.concat(self._array(sources), self.categories.vector()) if self.categories else self._array(sources)
+
+    def sparse_vector(self, sources: Mapping[str, str] | None = None) -> Column:
+        """The values of :meth:`vector` as a sparse MLlib vector, built in the JVM without ever holding the zeros."""
+        columns = self._array(sources).cast("array<double>")
+        entries = F.transform(columns, lambda value, slot: F.struct(slot.alias("slot"), value.alias("value")))
+        size = len(self.columns)
+        if self.categories:
+            entries, size = F.concat(entries, self.categories.entries(size)), size + len(self.categories.scales)
+
+        def stored_form(own: Column) -> Column:
+            parts = {"type": F.lit(0), "size": F.lit(size), "indices": own["slot"], "values": own["value"]}
+            return F.struct(*[part.alias(name) for name, part in parts.items()])
+
+        # No function makes a vector from its parts, but the JSON reader takes one in the form that MLlib stores.
+        stored = F.transform(F.array(F.filter(entries, lambda entry: entry["value"] != 0)), stored_form)[0]
+        return F.from_json(F.to_json(F.struct(stored.alias("own"))), StructType().add("own", VectorUDT()))["own"]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the columns, centres and spreads into ``folder``."""
@@ -82,6 +106,9 @@ class Scaler:
         categories = saved.pop("categories", None)
         return cls(**saved, categories=categories and CategoryDictionary(**categories))
 
+    def _array(self, sources: Mapping[str, str] | None) -> Column:
+        return F.expr(f"array({', '.join(self._formulas(sources or {}))})")
+
     def _formulas(self, sources: Mapping[str, str]) -> list[str]:
         values = [f"({sources[name]})" if name in sources else quoted(name) for name in self.columns]
         fitted = zip(values, self.centres, self.spreads, strict=True)

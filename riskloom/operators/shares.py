@@ -7,6 +7,7 @@ account for the missing ones, which are all 0, by their number.
 
 import json
 import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -19,6 +20,7 @@ from riskloom.operators.quantiles import QUARTILES, OrderStatistics
 from riskloom.runtime import small_frame
 
 SHARES = "category_shares"
+CATEGORIES_PER_BUCKET = 4
 
 
 def _entries(rows: DataFrame, *keep: Column) -> DataFrame:
@@ -26,6 +28,14 @@ def _entries(rows: DataFrame, *keep: Column) -> DataFrame:
     return rows.select(*keep, F.explode(shares).alias("feature", "value"))
 
 
+def _own_shares() -> Column:
+    return F.coalesce(SHARES, F.create_map().cast("map<string, double>"))
+
+
+def _constant(value: dict | list, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def _per_category(entries: DataFrame, categories: DataFrame, *aggregates: Column) -> DataFrame:
     """One row for each fitted category, also for one without entries. The aggregates must ignore a row of nulls."""
     marked = entries.unionByName(categories.withColumn("is_fitted", F.lit(True)), allowMissingColumns=True)
@@ -103,7 +113,28 @@ class CategoryDictionary:
 
     def vector(self) -> Column:
         """A row's scaled shares as one array. A category that the dictionary lacks adds nothing."""
-        scales = F.from_json(F.lit(json.dumps(self.scales)), "map<string, array<double>>")
-        own = F.coalesce(SHARES, F.create_map().cast("map<string, double>"))
+        scales, own = _constant(self.scales, "map<string, array<double>>"), _own_shares()
         scaled = F.map_zip_with(scales, own, lambda _, by, share: (F.coalesce(share, F.lit(0.0)) - by[0]) / by[1])
         return F.slice(F.map_values(scaled), 1, len(self.scales))
+
+    def entries(self, first_slot: int = 0) -> Column:
+        """The ``slot`` and ``value`` of the elements of :meth:`vector` that need not be 0, in slot order.
+
+        These are the row's own categories and those that most rows have, so the cost of a row does not grow with the
+        dictionary. Spark searches a map from end to end, which is why the dictionary is dealt into small ones.
+        """
+        buckets = [{} for _ in range(1 + len(self.scales) // CATEGORIES_PER_BUCKET)]
+        for slot, (name, scale) in enumerate(self.scales.items(), first_slot):
+            buckets[zlib.crc32(name.encode()) % len(buckets)][name] = [*scale, slot]
+        dictionary = _constant(buckets, "array<map<string, array<double>>>")
+        centred = _constant({name: 0 for name, (centre, _) in self.scales.items() if centre}, "map<string, double>")
+
+        def looked_up(name: Column, share: Column, absent: Column) -> Column:
+            bucket = dictionary[(F.crc32(name.cast("binary")) % len(buckets)).cast("int")]
+            return F.struct(F.coalesce(share, absent).alias("share"), F.try_element_at(bucket, name).alias("by"))
+
+        def scaled(own: Column) -> Column:
+            return F.struct(own.by[2].cast("int").alias("slot"), ((own.share - own.by[0]) / own.by[1]).alias("value"))
+
+        found = F.map_values(F.map_zip_with(_own_shares(), centred, looked_up))
+        return F.sort_array(F.transform(F.filter(found, lambda own: own.by.isNotNull()), scaled))

@@ -9,6 +9,10 @@ from riskloom.jobs import loan_training
 from riskloom.jobs.loan_preparation import select_loan_features
 from riskloom.jobs.loan_scoring import default_risk
 from riskloom.models.base import VECTOR
+from riskloom.models.classifiers import BoostingSpec
+from riskloom.models.dataset import Dataset
+from riskloom.models.search import search
+from riskloom.operators import scaling
 from riskloom.operators.shares import CategoryDictionary, share_spread
 from riskloom.runtime import small_frame
 from riskloom.sources.tables import read_bank
@@ -35,6 +39,33 @@ def test_scaling_counts_the_zeros_that_are_not_stored(shares):
     np.testing.assert_allclose(scaled, (dense - dense.median()) / spread, atol=1e-12)
 
 
+def test_the_sparse_vector_holds_the_values_of_the_array(shares):
+    rows, dense = shares
+    scaler = scaling.Scaler(["no"], [3.0], [2.0], CategoryDictionary.fit(rows, list(dense)))
+    rows = rows.union(rows.limit(1).selectExpr("-1", "NULL"))
+    for array, sparse in rows.select(scaler.vector(), scaler.sparse_vector()).collect():
+        assert sparse.toArray().tolist() == array and len(sparse.values) == np.count_nonzero(array)
+
+
+def test_a_search_gives_the_same_on_sparse_vectors_and_scoring_builds_no_array(shares, monkeypatch, capsys):
+    rows, dense = shares
+    rows = rows.selectExpr("*", "int(map_contains_key(category_shares, 'c40') OR no % 9 = 0) AS risky").checkpoint()
+
+    def searched(most_dense: int):
+        monkeypatch.setattr(scaling, "MOST_DENSE_CATEGORIES", most_dense)
+        dataset = Dataset.prepare(rows, "no", "risky", {"no": "no"}, categories=list(dense))
+        found = search(dataset.train, {"boosted": [BoostingSpec(rounds=2, depth=2, min_leaf=2)]}, folds=2)
+        scored = dataset.pipeline(*found.winners["boosted"]).score(rows)
+        return found.trials["boosted"][0].fold_scores, scored
+
+    (dense_folds, from_arrays), (sparse_folds, from_vectors) = searched(1000), searched(0)
+    assert sparse_folds == pytest.approx(dense_folds) and from_vectors.columns == from_arrays.columns
+    np.testing.assert_allclose(*(frame(own).sort_values("no").probability for own in (from_vectors, from_arrays)))
+    from_vectors.explain()
+    plan = capsys.readouterr().out
+    assert "features" not in plan and "Python" not in plan and "crc32" in plan
+
+
 def test_the_spread_counts_the_zeros_that_are_not_stored(spark, shares):
     rows, dense = shares
     found = frame(share_spread(rows, small_frame(spark, zip(dense), "feature string"))).set_index("feature")
