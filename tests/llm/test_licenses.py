@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from riskloom.llm.license_rules import RULES, Rule
+from riskloom.llm.license_rules import AS_LICENSE, GAP, RULES, Rule
 from riskloom.llm.licenses import scan_licenses
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, tally
@@ -45,6 +45,29 @@ def test_every_rule_compiles_and_spells_out_its_keyword():
     assert all(re.compile(rule.pattern).groups == 0 and rule.keyword in rule.pattern for rule in RULES)
 
 
+def spelled_out(pattern: str, random: Random) -> str:
+    """Words that match a signature, with each of its choices made at random."""
+
+    def choose(group: re.Match) -> str:
+        kind, options, optional = group.groups()
+        return "" if kind == "!" or (optional and random.random() < 0.5) else random.choice(options.split("|"))
+
+    text = pattern.replace(AS_LICENSE, "license ").replace(GAP, " some words").replace("[0-9]{2}", "24")
+    text = re.sub(r"\[(\w+)]", lambda letters: random.choice(letters[1]), text)
+    text = re.sub(r"([\w ])\?", lambda letter: random.choice([letter[1], ""]), text)
+    while (simpler := re.sub(r"\(\?([:!])([^()]*)\)(\??)", choose, text)) != text:
+        text = simpler
+    return random.choice(text.split("|"))
+
+
+def test_every_rule_finds_its_own_spellings_through_its_keyword(spark):
+    random = Random(1)
+    examples = sorted({(no, spelled_out(rule.pattern, random)) for no, rule in enumerate(RULES) for _ in range(8)})
+    never_suppressed = [rule._replace(is_base=True) for rule in RULES]
+    scanned = scan_licenses(documents(spark, examples), never_suppressed)
+    assert [row.text for row in scanned.where("NOT array_contains(detections.rule_no, doc_id)").collect()] == []
+
+
 def test_containment_then_priority_then_order_resolve_overlaps(spark):
     rules = [
         Rule("inner", "b", "b", 99),
