@@ -17,6 +17,9 @@ from riskloom.operators.detector_scores import CUTOFF_QUANTILES
 from riskloom.operators.sampling import uniform
 from riskloom.runtime import on_executors, parallelism
 
+# The trees draw from a pool of this many times the rows that they need together, so two seldom get the same row.
+POOL_FACTOR = 10
+
 
 def expected_path_length(n_rows: int) -> float:
     """The mean number of random splits that isolate one of ``n_rows``."""
@@ -48,12 +51,8 @@ class IsolationSpec(Spec):
     def fit(self, examples: Examples) -> IsolationForest:
         """Draw all samples in one scan, grow the trees in parallel, and calibrate on every normal row."""
         normal, seed = examples.normal(), examples.seed
-        # A tree takes its lowest draws. Ten standard deviations of headroom let all others go before the shuffle.
-        headroom = self.sample_size + 10 * math.sqrt(self.sample_size) + 50
         grown = (
-            normal.rows.withColumn("tree_no", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
-            .select("tree_no", uniform("isolation", seed, "row_key", "tree_no").alias("draw"), FEATURES)
-            .where(F.col("draw") < headroom / normal.size)
+            self._candidates(normal)
             .repartition(min(self.trees, parallelism(examples.spark)), "tree_no")
             .groupBy("tree_no")
             .applyInArrow(on_executors(lambda rows: self._grow(rows, seed)), f"tree_no bigint, {TREE_SCHEMA}")
@@ -63,6 +62,18 @@ class IsolationSpec(Spec):
         forest = IsolationForest(trees, expected_path_length(min(self.sample_size, normal.size)) or 1.0)
         return forest.calibrated(normal.rows, self.quantile)
 
+    def _candidates(self, normal: Examples) -> DataFrame:
+        """For each ``tree_no``, random rows with a ``draw``. Only a pool of bounded size is offered to every tree."""
+        # A tree takes its lowest draws. Ten standard deviations of headroom let all others go before the shuffle.
+        headroom = self.sample_size + 10 * math.sqrt(self.sample_size) + 50
+        pool_size = min(normal.size, POOL_FACTOR * self.trees * headroom)
+        return (
+            normal.rows.where(uniform("isolation pool", normal.seed, "row_key") < pool_size / normal.size)
+            .withColumn("tree_no", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
+            .select("tree_no", uniform("isolation", normal.seed, "row_key", "tree_no").alias("draw"), FEATURES)
+            .where(F.col("draw") < headroom / pool_size)
+        )
+
     def _grow(self, rows: pa.Table, seed: int) -> pa.Table:
         tree_no = rows["tree_no"][0].as_py()
         random = np.random.default_rng([seed, tree_no])

@@ -191,6 +191,13 @@ def test_isolation_trees_get_full_samples_at_any_size(spark, n_rows):
     assert [list(tree.value) for tree in forest.trees] == [[expected_path_length(64)]] * 20
 
 
+def test_isolation_trees_sample_all_of_a_table_that_is_larger_than_their_pool(spark):
+    rows = spark.range(200_000).selectExpr("id AS row_key", "0 AS label", "array(double(id)) AS features")
+    forest = IsolationSpec(trees=20, sample_size=64).fit(Examples.of(rows))
+    splits = [value for tree in forest.trees for feature, value in zip(tree.feature, tree.value) if feature != LEAF]
+    assert np.histogram(splits, 4, (0, 200_000))[0].min() > len(splits) / 6
+
+
 def test_logistic_coefficients_are_the_minimiser(spark, data_dir):
     cards = usable(read(data_dir, "card_txn"))
     inputs, labels = model_inputs(cards), cards.fraud_label.to_numpy()
