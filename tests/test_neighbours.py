@@ -235,6 +235,13 @@ def test_rebalancing_methods(spark, method, n_fraud, expected):
     assert rebalancing.class_counts(balanced, "fraud_label") == expected
 
 
+def test_rebalancing_with_a_least_recall_builds_no_exact_index(spark, monkeypatch):
+    monkeypatch.delattr(NeighbourIndex, "build")
+    cards = spark.createDataFrame(invented_cards(1000, 200))
+    balanced = rebalancing.rebalance(cards, "txn_id", "fraud_label", ["v1", "v2"], "smote", min_recall=0.9)
+    assert rebalancing.class_counts(balanced, "fraud_label") == (800, 400)
+
+
 def test_boundary_cleaning_takes_equally_from_both_classes(spark):
     cards = spark.createDataFrame(invented_cards(300, 30))
     cleaned = rebalancing.rebalance(cards, "txn_id", "fraud_label", ["v1", "v2"], "smote_tomek")
