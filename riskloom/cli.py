@@ -97,6 +97,7 @@ ARGUMENT_HELP = {
     "grids": 'values to try as JSON, such as {"random_forest": {"trees": [100, 300], "depth": [6, 12]}}',
     "ranges": 'other ranges as JSON, such as {"boosted_trees": {"positive_weight": {"low": 1, "high": "3r"}}}',
     "candidates": 'JSON, such as [{"model": "random_forest", "settings": {"min_leaf": [2, 10]}}]',
+    "prune_by": "keep one in so many trials after each short rehearsal, such as 5; default: 1, all trials in full",
     "domain": f"one of {', '.join(model_selection.DOMAINS)}",
     "own": 'saved pyspark.ml pipeline models by name, as JSON, such as {"mine": "models/mine"}',
     "combination": f"one of {', '.join(ensemble.METHODS)}; default: %(default)s",

@@ -32,7 +32,7 @@ from riskloom.models.ensemble import Ensemble
 from riskloom.models.kinds import KINDS
 from riskloom.models.lof import LocalOutlierSpec
 from riskloom.models.pipeline import ScoringPipeline
-from riskloom.models.search import search
+from riskloom.models.pruning import KEEP_ALL, check_pruning, pruned_search
 from riskloom.models.spaces import GRIDS, expand
 from riskloom.operators import ensembles, evaluation, rebalancing
 from riskloom.operators.card_features import MODEL_INPUTS, fit_extended_features, usable_payments, with_model_inputs
@@ -172,12 +172,12 @@ def score_local_outliers(
     return scored.selectExpr("row_key AS txn_id", f"label AS {FRAUD_LABEL}", "raw_score AS lof", "cutoff", "prediction")
 
 
-def _rebalanced(run: Run, dataset: Dataset, method: str) -> tuple[Dataset, int]:
+def _rebalanced(run: Run, dataset: Dataset, method: str, min_recall: float | None) -> tuple[Dataset, int]:
     """The dataset with its training rows rebalanced over the scaled inputs, and how many rows are synthetic."""
-    train = dataset.scaler.transform(dataset.rows.where("data_split = 'train'"))
-    rows = rebalancing.rebalance(train, "row_key", "label", MODEL_INPUTS, method, seed=dataset.train.seed)
+    train, seed = dataset.scaler.transform(dataset.rows.where("data_split = 'train'")), dataset.train.seed
+    rows = rebalancing.rebalance(train, "row_key", "label", MODEL_INPUTS, method, seed=seed, min_recall=min_recall)
     rows = materialize(rows.select("row_key", "label", "is_synthetic", F.array(*MODEL_INPUTS).alias(FEATURES)))
-    before, after = dataset.train, Examples.of(rows, dataset.train.seed)
+    before, after = dataset.train, Examples.of(rows, seed)
     report_class_counts(run, (before.negatives, before.positives), (after.negatives, after.positives))
     return replace(dataset, train=after), rows.where("is_synthetic").count()
 
@@ -190,15 +190,19 @@ def train_rebalanced(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     csv_options: ReaderOptions | None = None,
+    min_recall: float | None = None,
 ) -> DataFrame:
-    """Rebalance the training payments, fit three classifiers and a hybrid with a detector, and rank them by F1."""
+    """Rebalance the training payments, fit three classifiers and a hybrid with a detector, and rank them by F1.
+
+    For millions of frauds, ``min_recall`` allows a faster search that finds only that share of their true neighbours.
+    """
     rebalancing.check_method(method)
     with new_run(spark, output) as run:
         dataset = card_dataset(load_cards(run, source, csv_options), test_share, seed=seed)
         (balanced, n_synthetic), detector = concurrently(
             spark,
             [
-                lambda: _rebalanced(run, dataset, method),
+                lambda: _rebalanced(run, dataset, method, min_recall),
                 lambda: save_models(run, dataset, {"isolation_forest": KINDS["isolation_forest"]}),
             ],
         )
@@ -309,12 +313,15 @@ def search_card_grids(
     metric: str = "average_precision",
     seed: int = SEED,
     csv_options: ReaderOptions | None = None,
+    prune_by: int = KEEP_ALL,
 ) -> DataFrame:
     """Cross-validate every point of each model's parameter grid, then refit and save the best of each.
 
     ``grids`` lists a model's values to try by setting, in place of its usual grid. Ties go to the first ``params``.
+    With ``prune_by``, short rehearsals decide which few points are worth cross-validating in full.
     """
     evaluation.check_metric(metric)
+    check_pruning(prune_by)
     choose(choose(KINDS, models), grids)
     grids = {name: (GRIDS | dict(grids or {})).get(name, {}) for name in models}
 
@@ -324,7 +331,7 @@ def search_card_grids(
     points = {name: sorted(expand(KINDS[name], grid), key=partial(label, name)) for name, grid in grids.items()}
     with new_run(spark, output) as run:
         dataset = card_dataset(load_cards(run, source, csv_options), seed=seed)
-        found = search(dataset.train, points, folds, metric, run.trials_folder)
+        found = pruned_search(dataset.train, points, folds, metric, run.trials_folder, prune_by)
         history = found.history(spark, label).withColumn("n_train", F.lit(dataset.train.size).cast("bigint"))
         reports = [partial(write_trials, run, f"{name}_trials", history.where(F.col(MODEL) == name)) for name in grids]
         concurrently(spark, [partial(save_winners, run, dataset, found), *reports])

@@ -162,6 +162,10 @@ class Spec(ABC):
     def check(self) -> None:
         """Raise ``ValueError`` for settings that cannot be fitted. A learner may find further faults when it runs."""
 
+    def shortened(self, parts: int) -> Self:
+        """A stand-in that does about one of so many ``parts`` of the work; the same settings if there is none."""
+        return self
+
     def settings(self) -> dict[str, object]:
         """The settings by name, as plain values."""
         return asdict(self)

@@ -1,5 +1,6 @@
 """Logistic regression, random forests and gradient-boosted trees, all trained by MLlib, weighted for rare positives."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from numbers import Integral, Real
@@ -28,6 +29,8 @@ MLLIB_COLUMNS = {
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 FOREST_WEIGHTS = ("balanced", "balanced_per_tree", "none")
 TREES_PER_PASS = 10
+# The curvature of MLlib's log loss is at most 2, so a step up to this rate cannot overshoot.
+MAX_STEADY_RATE = 0.5
 
 
 def balanced_weights(negatives: int, positives: int) -> tuple[float, float]:
@@ -160,6 +163,10 @@ class ForestSpec(Spec):
         if self.weights not in FOREST_WEIGHTS:
             raise ValueError(f"unknown weights {self.weights!r}; choose from {list(FOREST_WEIGHTS)}")
 
+    def shortened(self, parts: int) -> Self:
+        """Fewer trees, down to as many as one pass grows anyway."""
+        return replace(self, trees=max(math.ceil(self.trees / parts), min(self.trees, TREES_PER_PASS)))
+
     @property
     def size(self) -> int:
         """The number of trees."""
@@ -222,6 +229,11 @@ class BoostingSpec(Spec):
         if self.positive_weight is not None:
             self._require(Real, 0, "positive_weight")
 
+    def shortened(self, parts: int) -> Self:
+        """Fewer rounds at a higher rate, so that a slow learner is not judged by its first steps."""
+        rate = max(self.rate, min(self.rate * parts, MAX_STEADY_RATE))
+        return replace(self, rounds=math.ceil(self.rounds / parts), rate=rate)
+
     @property
     def size(self) -> int:
         """The number of trees."""

@@ -93,6 +93,12 @@ def card_own_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_training.search_card_grids(spark, *_paths(spark, data_dir), grids=OWN_GRIDS).drop("seconds")
 
 
+def card_pruned_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of a caller's own grids: its rank if a rehearsal pruned it, and else its cross-validated score."""
+    history = card_training.search_card_grids(spark, *_paths(spark, data_dir), grids=OWN_GRIDS, prune_by=4)
+    return history.drop("seconds")
+
+
 def card_autoencoder_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty autoencoder trials, scored by how well they reconstruct normal payments."""
     return card_training.search_card_autoencoder(spark, *_paths(spark, data_dir))

@@ -348,6 +348,16 @@ def test_a_grid_search_marks_the_first_best_setting(result, name):
     assert_marks_the_first_best(result, dict(zip(("boosted_trees", "random_forest"), n_points)))
 
 
+@pytest.mark.parametrize("name", ["card_pruned_grid_search"])
+def test_a_pruned_grid_search_lists_every_point_and_scores_a_quarter(result, name):
+    finalists, pruned = (result[result.state == state] for state in ("COMPLETE", "PRUNED"))
+    assert finalists.model_name.value_counts().to_dict() == {"boosted_trees": 2, "random_forest": 2}
+    np.testing.assert_allclose(np.stack(finalists.fold_scores).sum(axis=1) / 3, finalists.cv_score)
+    assert set(result.index[result.is_best]) == set(finalists.groupby("model_name").cv_score.idxmax())
+    assert (finalists.cv_score >= 0.45).all()
+    assert len(pruned) == 12 and pruned.cv_score.isna().all() and pruned.reason.str.match("ranked [3-8] of 8").all()
+
+
 @pytest.mark.parametrize("name", ["loan_tree_search"])
 def test_the_loan_tree_search(result, name):
     assert len(result) == 12 and (result.state == "COMPLETE").all() and result.reason.isna().all()

@@ -1,8 +1,8 @@
-"""Searches: their spaces, the order of their fits, failed trials, restarts and the refit of the winner."""
+"""Searches: their spaces, the order of their fits, failed and pruned trials, restarts and the refit of the winner."""
 
 import json
 import threading
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import fmean, pstdev
 
 import numpy as np
@@ -17,6 +17,7 @@ from riskloom.jobs.model_selection import select_model
 from riskloom.models.base import Examples, Model, Spec
 from riskloom.models.classifiers import BoostingSpec, ForestSpec, LogisticSpec
 from riskloom.models.cross_validation import cross_validate, with_folds
+from riskloom.models.pruning import pruned_search
 from riskloom.models.search import search
 from riskloom.models.spaces import GRIDS, RANGES, expand
 from riskloom.sources.schemas import CARD_FIELD_NAMES
@@ -38,6 +39,9 @@ class OneFeature(Spec, Model):
     def passes(self) -> int:
         return self.cost
 
+    def shortened(self, parts: int) -> "OneFeature":
+        return replace(self, cost=self.cost // parts, waits=False)
+
     def fit(self, examples: Examples) -> Model:
         FITS.append((self, examples.size))
         if self in BROKEN:
@@ -148,6 +152,43 @@ def test_failed_trials_are_recorded_never_win_and_are_tried_again_after_a_restar
         cross_validate(examples, specs[1:2], 2)
 
 
+def test_stand_ins_have_fewer_trees_and_boost_as_far_as_is_steady():
+    assert [ForestSpec(trees).shortened(5).trees for trees in (4, 30, 101)] == [4, 10, 21]
+    boosters = [BoostingSpec(101, rate=rate).shortened(4) for rate in (0.01, 0.2, 0.8)]
+    assert boosters == [BoostingSpec(26, rate=rate) for rate in (0.04, 0.5, 0.8)]
+
+
+def test_rehearsals_leave_the_winner_of_the_full_search_and_are_not_repeated(spark, examples, tmp_path):
+    specs = [OneFeature(0, 100), OneFeature(2, 300), OneFeature(1, 500), OneFeature(2, 260, waits=True)]
+    studies = {"study": specs, "alone": [OneFeature(1, 7)]}
+    found = pruned_search(examples, studies, 3, trials_folder=str(tmp_path), prune_by=2)
+    fold_fits = sorted(spec.cost for spec, size in FITS if size < 300)
+    assert fold_fits == sorted([25, 75, 125, 65] + [150, 130] * 2 + [260, 7] * 3)
+
+    history = frame(found.history(spark).where("model_name = 'study'"))
+    assert history.state.tolist() == ["PRUNED"] * 3 + ["COMPLETE"] and found.winners["study"][0] is specs[3]
+    assert history.reason[:3].str[:13].tolist() == ["ranked 4 of 4", "ranked 2 of 2", "ranked 3 of 4"]
+    assert history.is_best.tolist() == history.cv_score.notna().tolist()
+    assert [json.loads(params)["cost"] for params in history.params] == [spec.cost for spec in specs]
+    folds = frame(with_folds(examples, 3)).groupby("fold_no")
+    scores = [average_precision(fold.label, fold.features.str[2]) for _, fold in folds]
+    np.testing.assert_allclose(history.fold_scores[3], scores)
+
+    FITS.clear()
+    assert pruned_search(examples, studies, 3, trials_folder=str(tmp_path), prune_by=2).trials == found.trials
+    assert {size for _, size in FITS} == {300}
+
+
+def test_a_trial_that_fails_in_a_rehearsal_or_after_it_never_wins(examples):
+    BROKEN.update([OneFeature(2, 10), OneFeature(2, 90)])
+    early = [OneFeature(2, 30), BoostingSpec(rounds="many"), OneFeature(0)]
+    late = [OneFeature(0), OneFeature(1), OneFeature(2, 90)]
+    found = pruned_search(examples, {"early": early, "late": late, "hopeless": early[1:2] * 3}, 2, prune_by=3)
+    states = [[trial.state for trial in trials] for trials in found.trials.values()]
+    assert states == [["FAIL", "FAIL", "COMPLETE"], ["PRUNED", "PRUNED", "FAIL"], ["FAIL"] * 3]
+    assert list(found.winners) == ["early"] and "rounds" in found.trials["early"][1].reason
+
+
 def test_candidates_from_the_command_line_are_searched_on_a_csv_export(spark, cards_path, tmp_path):
     export, store, cards = tmp_path / "cards.csv", tmp_path / "store", pd.read_parquet(cards_path)
     named = cards.drop(columns="txn_id").rename(columns=CARD_FIELD_NAMES | {"fraud_label": "Class"})
@@ -182,6 +223,7 @@ def test_a_selected_loan_model_scores_loans(spark, tiny_dir, tmp_path):
         ({"candidates": [{"model": "svm"}]}, "unknown model kind"),
         ({"candidates": []}, "needs candidates"),
         ({"domain": "cars"}, "unknown domain"),
+        ({"prune_by": 0}, "pruned by a whole number"),
     ],
 )
 def test_a_bad_choice_fails_before_anything_is_read(spark, tmp_path, choice, message):
