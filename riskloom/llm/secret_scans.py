@@ -75,6 +75,7 @@ def scan_secrets(
     vocabulary_file: str | None = None,
     max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
     min_chars: int = MIN_CHARS,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add ``secrets`` to every row: the ``kind``, ``start``, ``end`` and ``chars_per_token`` of each one in ``text``.
 
@@ -84,6 +85,8 @@ def scan_secrets(
     ordered by start, and in a tie by kind as listed here. ``vocabulary_file`` is a ``tiktoken`` rank file on the
     machine that submits the job; it is sent to the executors.
 
+    With ``whole_assignments``, an assign span starts at the name, such as "password", instead of at the value.
+
     This is one projection with no shuffle. Texts of any length are read whole, and a null or empty one has no
     secrets. The new column replaces one of the same name; repeated rows, null ids and empty tables pass through.
     """
@@ -91,7 +94,8 @@ def scan_secrets(
     def listed(texts: pa.Array, found: list[list[Secret]]) -> pa.Array:
         return pa.array(found, pa.list_(SECRET_TYPE))
 
-    return docs.withColumn("secrets", _scanned(docs, listed, SECRETS, vocabulary_file, max_chars_per_token, min_chars))
+    secrets = _scanned(docs, listed, SECRETS, vocabulary_file, max_chars_per_token, min_chars, whole_assignments)
+    return docs.withColumn("secrets", secrets)
 
 
 def redact_secrets(
@@ -115,13 +119,19 @@ def redact_secrets(
 
 
 def _scanned(
-    docs: DataFrame, finish: Callable, result_type: str, vocabulary_file: str | None, limit: float, min_chars: int
+    docs: DataFrame,
+    finish: Callable,
+    result_type: str,
+    vocabulary_file: str | None,
+    limit: float,
+    min_chars: int,
+    whole_matches: bool = False,
 ) -> Column:
     with open(vocabulary_file or default_vocabulary_file(), "rb") as source:
         ranks = docs.sparkSession.sparkContext.broadcast(zlib.compress(source.read(), 1))
 
     def scan(texts: pa.Array) -> pa.Array:
-        return finish(texts, _find(texts, _encoding(ranks.value), limit, min_chars))
+        return finish(texts, _find(texts, _encoding(ranks.value), limit, min_chars, whole_matches))
 
     return kernels.per_text(scan, F.col("text"), result_type)
 
@@ -146,7 +156,9 @@ def _is_harmless(run: re.Match) -> bool:
     return bool(HARMLESS.fullmatch(run[0]) or ANNOUNCEMENT.search(run.string, before, run.start()))
 
 
-def _find(texts: pa.Array, encoding: tiktoken.Encoding, limit: float, min_chars: int) -> list[list[Secret]]:
+def _find(
+    texts: pa.Array, encoding: tiktoken.Encoding, limit: float, min_chars: int, whole_matches: bool
+) -> list[list[Secret]]:
     def chars_per_token(string: str) -> float:
         pieces = (string[at : at + PIECE_CHARS] for at in range(0, len(string), PIECE_CHARS))
         return len(string) / sum(len(encoding.encode_ordinary(piece)) for piece in pieces)
@@ -155,7 +167,7 @@ def _find(texts: pa.Array, encoding: tiktoken.Encoding, limit: float, min_chars:
     for kind, (pattern, fewest) in SHAPES.items():
         for text_no, match in _matches(texts, pattern):
             if len(match[1]) >= fewest:
-                found[text_no].append(Secret(kind, *match.span(1), chars_per_token(match[1])))
+                found[text_no].append(Secret(kind, *match.span(0 if whole_matches else 1), chars_per_token(match[1])))
     for text_no, run in _matches(texts, f"[A-Za-z0-9+/_-]{{{min_chars},}}={{0,2}}"):
         if not _is_harmless(run) and (ratio := chars_per_token(run[0])) < limit:
             found[text_no].append(Secret(RANDOM, *run.span(), ratio))

@@ -25,9 +25,9 @@ PLAIN_SHAPES = [
 KEY = "q7Zr2XkP9vLm4TbW8nYc3HdJ"
 
 
-def known_shapes(text: str) -> list[tuple[str, int, int]]:
+def known_shapes(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, fewest in PLAIN_SHAPES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= fewest
@@ -119,9 +119,25 @@ def test_the_query_digests_the_known_shapes_and_leaves_clean_documents_alone(spa
     found = frame(queries.secret_scan(spark, data_dir)).merge(read(data_dir, "documents"))
     assert len(found) == len(read(data_dir, "documents")) and found.n_assign.any()
     for row in found.itertuples():
-        spans = known_shapes(row.text)
+        spans = known_shapes(row.text, whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == sha256(",".join(listed))
         assert [row.n_assign, row.n_access, row.n_hex] == [sum(s[0] == own[0] for s in spans) for own in PLAIN_SHAPES]
         assert [span for span in row.spans.split(",") if span and not span.startswith(RANDOM)] == listed
         assert spans or not row.spans
+
+
+def test_the_query_spans_whole_matches_in_odd_texts(spark, tmp_path):
+    pieces = ["PASSWD", "Api_Key", "ſecret", "token", "=", ": ", '"', "\0", "\r\n", "\ufeff", "\U0010ffff", "abc"]
+    pieces += ["AKIA" + "Z" * 8, "Z" * 8, "0123456789ab"]
+    random = Random(5)
+    texts = [f"😀 token = '{'0f' * 12}'", f"{'f' * 23}apikey=abcdef", None, "", f"{'é ' * 600_000}secret=abcdef"]
+    texts += ["".join(random.choices(pieces, k=random.randint(1, 12))) for _ in range(5000)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.secret_scan(spark, str(tmp_path)))
+    assert found[0].base_sha256 == sha256("assign:2:35,hex:11:35")
+    assert found[1].base_sha256 == sha256("hex:0:24,assign:23:36")
+    for no, text in enumerate(texts):
+        spans, row = known_shapes(text or "", whole_matches=True), found[no]
+        assert row.base_sha256 == sha256(",".join(":".join(map(str, span)) for span in spans))
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(s[0] == own[0] for s in spans) for own in PLAIN_SHAPES]
