@@ -1,5 +1,8 @@
 """The library's models and exact metrics as ``pyspark.ml`` stages, for a caller's own pipelines and validators."""
 
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 from typing import Self
 
 from pyspark.ml import Estimator, Model
@@ -67,6 +70,14 @@ class _ModelReader(DefaultParamsReader):
         return model
 
 
+def _prepare(dataset: DataFrame, inputs: Sequence[str], label: str, scaling: str, seed: int) -> Dataset:
+    """Key, store and scale the rows that are complete and labelled."""
+    require_columns(dataset, [*inputs, label])
+    rows = dataset.where(is_finite(*inputs) & F.col(label).isin(0, 1))
+    rows = with_row_key(rows.select(*map(quoted, inputs), F.col(label).cast("int")))
+    return Dataset.prepare(rows, "row_key", label, dict(zip(inputs, inputs)), 0, scaling, seed)
+
+
 class RiskEstimator(Estimator, HasInputCols, HasLabelCol, HasSeed, _Outputs):
     """Scales the ``inputCols`` and fits one of the library's models, on the rows that are complete and labelled."""
 
@@ -79,14 +90,24 @@ class RiskEstimator(Estimator, HasInputCols, HasLabelCol, HasSeed, _Outputs):
         self._setDefault(kind="random_forest", settings={}, scaling="robust", seed=SEED)
         self._set(**params)
 
+    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, RiskModel]]:
+        """Fit a model per map, from any threads. Maps that agree in inputs, label, scaling and seed share rows."""
+        lock, prepare, estimators = threading.Lock(), cache(partial(_prepare, dataset)), list(map(self.copy, paramMaps))
+
+        def prepare_once(*how: object) -> Dataset:
+            with lock:
+                return prepare(*how)
+
+        return map(lambda no: (no, estimators[no]._fit_on(prepare_once)), range(len(estimators)))
+
     def _fit(self, dataset: DataFrame) -> RiskModel:
+        return self._fit_on(partial(_prepare, dataset))
+
+    def _fit_on(self, prepare: Callable[..., Dataset]) -> RiskModel:
         spec = spec_of(self.getOrDefault(self.kind)).changed(self.getOrDefault(self.settings))
         spec.check()
-        inputs, label, scaling = self.getInputCols(), self.getLabelCol(), self.getOrDefault(self.scaling)
-        require_columns(dataset, [*inputs, label])
-        rows = dataset.where(is_finite(*inputs) & F.col(label).isin(0, 1))
-        rows = with_row_key(rows.select(*map(quoted, inputs), F.col(label).cast("int")))
-        prepared = Dataset.prepare(rows, "row_key", label, dict(zip(inputs, inputs)), 0, scaling, self.getSeed())
+        inputs, label, scaling = tuple(self.getInputCols()), self.getLabelCol(), self.getOrDefault(self.scaling)
+        prepared = prepare(inputs, label, scaling, self.getSeed())
         return self._copyValues(RiskModel(prepared.pipeline(spec)))
 
 

@@ -16,6 +16,7 @@ from riskloom.jobs.card_scoring import score_cards
 from riskloom.jobs.card_training import card_dataset
 from riskloom.jobs.model_selection import select_model
 from riskloom.models.classifiers import ForestSpec
+from riskloom.models.dataset import Dataset
 from riskloom.models.ensemble import Ensemble, load_scorer
 from riskloom.models.external import ObjectScorer, StageSpec
 from riskloom.models.stages import RiskEstimator, RiskEvaluator
@@ -156,3 +157,15 @@ def test_spark_s_cross_validator_tunes_a_library_model(dataset):
     found = CrossValidator(estimator=forest, estimatorParamMaps=grid, **settings).fit(folded)
     assert found.avgMetrics[0] == pytest.approx(0.1, abs=0.01) and found.avgMetrics[1] > 0.9
     assert found.bestModel.pipeline.details["params"]["depth"] == 3
+
+
+def test_the_settings_of_a_grid_share_their_prepared_rows(spark, monkeypatch):
+    rows = spark.range(200).selectExpr("sin(id) AS x", "cos(3 * id) AS y", "int(id % 9 = 0) AS label")
+    stage, prepare, prepared = RiskEstimator(kind="isolation_forest", inputCols=["x", "y"]), Dataset.prepare, []
+    grid = [{stage.settings: {"trees": 3, "sample_size": size}} for size in (16, 32)]
+    grid.append(grid[0] | {stage.scaling: "standard"})
+    alone = stage.fit(rows, grid[1])
+    monkeypatch.setattr(Dataset, "prepare", lambda *given: prepared.append(given) or prepare(*given))
+    first, second, rescaled = (model.pipeline for model in stage.fit(rows, grid))
+    assert len(prepared) == 2
+    assert second == alone.pipeline and first.model != second.model and rescaled.scaler != first.scaler
