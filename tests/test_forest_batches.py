@@ -17,9 +17,9 @@ def test_a_large_table_grows_the_same_trees_in_smaller_batches(spark, monkeypatc
     train, budgets = classifiers.train, []
     monkeypatch.setattr(classifiers, "train", lambda *on: budgets.append(on[0].getMaxMemoryInMB()) or train(*on))
     batched = spec.fit(examples)
-    assert budgets == [16]
+    assert budgets == [2]
     assert not any(other.grows_in_batches(examples) for other in (replace(spec, depth=15), ForestSpec(depth=5)))
     monkeypatch.setattr(classifiers, "LEAST_ROWS_FOR_BATCHES", 10**9)
     at_once = spec.fit(examples)
-    assert budgets == [16, 256] and batched.trees == at_once.trees
+    assert budgets == [2, 256] and batched.trees == at_once.trees
     np.testing.assert_allclose(batched.gains, at_once.gains, atol=1e-12)
